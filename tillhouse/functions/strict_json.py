@@ -1,13 +1,22 @@
 """Strict reading of untrusted JSON, inside the JVM.
 
 `from_json` alone is too forgiving for an API's bodies: it reads a number as a string and ignores
-whatever follows the first value. Scalar fields are therefore declared as VARIANT, which keeps their
-JSON type, and converted by the functions below.
+whatever follows the first value. Scalar fields are therefore read as VARIANT, which keeps their JSON
+type, and converted by the functions below. Numbers are exact, except that an unquoted one with an
+exponent is a double.
 """
 
-from pyspark.sql import Column
+from collections.abc import Mapping
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# An object's fields by name: each is `SCALAR`, or a required list of objects with the given fields.
+Fields = Mapping[str, "Fields | None"]
+SCALAR = None
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -16,22 +25,20 @@ _STRICT = {
 _NUMBER = r"\A-?\d++(\.\d++)?([eE][-+]?\d{1,3})?\z"
 
 
-def parse_object(body: Column, fields: str) -> Column:
-    """Parse `body` by the DDL in `fields`. Keep the result as a column and read it with `parsed_object`.
+def with_parsed_object(rows: DataFrame, body: str, fields: Fields, name: str) -> DataFrame:
+    """Add the struct `name` with the declared `fields` of `body`; null unless that is a strict JSON object.
 
-    The body is parsed as the first element of a list that ends in a marker, so the marker comes
-    second only if the body is exactly one complete value.
+    Other fields are ignored, and of a repeated field the last counts.
     """
-    enclosed = F.concat(F.lit('{"__enclosed":['), body, F.lit(',{"__end":true}]}'))
-    schema = f"__enclosed array<struct<{fields}, __end boolean>>, __corrupt string"
-    return F.from_json(enclosed, schema, _STRICT)
+    parsed, document = F.col(name), _document(F.col(name))
 
+    def only_replaced_values_were_unfit(as_text: Column) -> Column:
+        return as_text["__corrupt"].isNull() & _holds_last_values(document, _document(as_text), fields)
 
-def parsed_object(parsed: Column) -> tuple[Column, Column]:
-    """From the result of `parse_object`: whether the body was a strict JSON object, and its fields."""
-    values = parsed["__enclosed"]
-    is_whole = parsed["__corrupt"].isNull() & (F.array_size(values) == 2) & F.get(values, 1)["__end"]
-    return is_whole.eqNullSafe(True), F.get(values, 0)
+    second_look = F.exists(F.array(_parse(F.col(body), _untyped(fields))), only_replaced_values_were_unfit)
+    sound = F.when(parsed["__corrupt"].isNull(), document).when(second_look, document)
+    rows = rows.withColumn(name, _parse(F.col(body), _typed(fields)))
+    return rows.withColumn(name, F.when(_ends_with_marker(parsed), sound))
 
 
 def is_absent(value: Column) -> Column:
@@ -58,3 +65,45 @@ def as_whole_number(value: Column, data_type: str) -> Column:
     return F.when(text.rlike(r"\A-?\d++\z"), text.try_cast(data_type)).when(
         is_whole, number.try_cast(data_type)
     )
+
+
+def _parse(body: Column, declared: str) -> Column:
+    """Parse a body as the first element of a list that ends in a marker."""
+    enclosed = F.concat(F.lit('{"__enclosed":['), body, F.lit(',{"__end":true}]}'))
+    schema = f"__enclosed array<struct<{declared}, __end boolean>>, __corrupt string"
+    return F.from_json(enclosed, schema, _STRICT)
+
+
+def _typed(fields: Fields) -> str:
+    return ", ".join(f"{n} array<struct<{_typed(f)}>>" if f else f"{n} variant" for n, f in fields.items())
+
+
+def _untyped(fields: Fields) -> str:
+    return ", ".join(f"{name} string" for name in fields)
+
+
+def _document(parsed: Column) -> Column:
+    return F.get(parsed["__enclosed"], 0)
+
+
+def _ends_with_marker(parsed: Column) -> Column:
+    """The marker comes second only if the body is exactly one complete value."""
+    return (F.array_size(parsed["__enclosed"]) == 2) & F.get(parsed["__enclosed"], 1)["__end"]
+
+
+def _holds_last_values(typed: Column, untyped: Column, fields: Fields) -> Column:
+    """Whether each typed field has the value that came last, rather than an earlier one that fitted.
+
+    Any value fits when read as text, so `untyped` always has the last.
+    """
+
+    def holds_last(name: str) -> Column:
+        kept, last, nested = typed[name], untyped[name], fields[name]
+        if nested is SCALAR:
+            return last.isNull() | ~last.rlike(r"\A[\[{]") | (kept.cast("string") == last)
+        elements, texts = (F.from_json(last, f"array<struct<{form(nested)}>>") for form in (_typed, _untyped))
+        each_holds = F.zip_with(elements, texts, lambda a, b: _holds_last_values(a, b, nested))
+        same_list = last.startswith("[") & (kept.cast("string") == elements.cast("string"))
+        return same_list & F.forall(each_holds, lambda holds: holds)
+
+    return reduce(and_, map(holds_last, fields))

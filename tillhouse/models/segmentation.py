@@ -5,9 +5,8 @@ from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tillhouse.functions.numbers import mean
 from tillhouse.models.features import SEED, complete_measures, z_score_expressions
@@ -28,8 +27,8 @@ def fit_segments(rfm: DataFrame, starts: int = STARTS, seed: int = SEED) -> Fitt
 
     Clusters are numbered and named by falling mean spend, so equal clusterings read alike.
     """
-    buyers, seen = materialize_measuring(complete_measures(rfm))
-    if not seen["rows"]:
+    buyers, seen = _buyers_to_cluster(rfm)
+    if not seen["differ"]:
         model = PipelineModel([adding("0 AS cluster", f"'{SEGMENT_LABELS[0]}' AS segment_label")])
         return Fitted(model, score_segments(model, buyers))
 
@@ -57,9 +56,9 @@ def segment_count_elbow(rfm: DataFrame, max_k: int = 6, starts: int = 4, seed: i
 
     Where inertia stops falling steeply, further segments explain little.
     """
-    buyers, seen = materialize_measuring(complete_measures(rfm))
+    buyers, seen = _buyers_to_cluster(rfm)
     scaled = buyers.selectExpr("customer_id", *z_score_expressions(buyers))
-    sizes = range(2, max_k + 1) if seen["rows"] else []
+    sizes = range(2, max_k + 1) if seen["differ"] else []
     assigned = assembling(_SCALED).transform(scaled).withColumn("cluster_of_1", F.lit(0))
     for k, k_means in zip(sizes, _best_k_means(scaled, seen["rows"], sizes, starts, seed)):
         assigned = k_means.setPredictionCol(f"cluster_of_{k}").transform(assigned)
@@ -80,6 +79,12 @@ def segment_count_elbow(rfm: DataFrame, max_k: int = 6, starts: int = 4, seed: i
     )
 
 
+def _buyers_to_cluster(rfm: DataFrame) -> tuple[DataFrame, dict]:
+    """The complete buyers, their number, and whether any two `differ`, without which k-means has no work."""
+    point = F.struct(*MEASURES)
+    return materialize_measuring(complete_measures(rfm), differ=F.min(point) != F.max(point))
+
+
 def _best_k_means(
     scaled: DataFrame, rows: int, sizes: Sequence[int], starts: int, seed: int
 ) -> list[KMeansModel]:

@@ -111,40 +111,40 @@ def _summarize(judged: DataFrame) -> DataFrame:
     """Per product and stretch: units taken and refused, and the openings for which every decision stands."""
     margin, quantity = F.col("margin"), F.col("quantity")
     just_enough = F.col("opening") - margin
-    return (
-        judged.groupBy("product_id", RANGE, "stock")
-        .agg(
-            total(F.when(F.col("confirmed"), quantity)).alias("taken"),
-            total(F.when((margin < 0) & (quantity > 0), quantity)).alias("refused"),
-            F.max(F.when(margin >= 0, just_enough).otherwise(_NO_STOCK)).alias("lowest"),
-            F.min(F.when(margin < 0, just_enough - 1).otherwise(-_NO_STOCK)).alias("highest"),
-        )
+    return judged.groupBy("product_id", RANGE, "stock", "opening").agg(
+        total(F.when(F.col("confirmed"), quantity)).alias("taken"),
+        total(F.when((margin < 0) & (quantity > 0), quantity)).alias("refused"),
+        (F.bool_or(margin >= 0) & F.bool_or(margin < 0)).eqNullSafe(True).alias("ran_out"),
+        F.max(F.when(margin >= 0, just_enough).otherwise(_NO_STOCK)).alias("lowest"),
+        F.min(F.when(margin < 0, just_enough - 1).otherwise(-_NO_STOCK)).alias("highest"),
     )
 
 
 def _chain(summaries: DataFrame) -> DataFrame:
     """Carry each product's stock through its stretches, flagging those it enters outside their margin.
 
-    A flagged stretch is assumed to sell all it can. That only steers the next guess.
+    A flagged stretch is assumed to sell all it can, and if the product ran out in it, to end as it did
+    before. These assumptions only steer the next guess.
     """
-    stretch = RANGE
+    read = ("product_id", "stock", "opening", "taken", "refused", "ran_out", "lowest", "highest")
+    written = ["product_id", RANGE, "opening", "stale"]
 
     def carry(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = stock = None
         for batch in batches:
-            names = ("product_id", "stock", "taken", "refused", "lowest", "highest")
             openings, stale = [], []
-            for product, stored, taken, refused, lowest, highest in zip(
-                *(batch[name].to_numpy().tolist() for name in names)
-            ):
+            rows = zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in read))
+            for product, stored, guess, taken, refused, ran_out, lowest, highest in rows:
                 if product != current:
                     current, stock = product, stored
                 openings.append(stock)
                 stale.append(not lowest <= stock <= highest)
-                demand = taken + refused if stock > highest else taken
-                stock = max(stock - demand, min(stock, 0)) if stale[-1] else stock - taken
-            columns = [batch["product_id"], batch[stretch], pa.array(openings, pa.int64()), pa.array(stale)]
-            yield pa.record_batch(columns, ["product_id", stretch, "opening", "stale"])
+                if stale[-1]:
+                    stock = max(stock - taken - refused, guess - taken if ran_out else min(stock, 0))
+                else:
+                    stock -= taken
+            keys = batch.select(written[:2]).columns
+            yield pa.record_batch([*keys, pa.array(openings, pa.int64()), pa.array(stale, pa.bool_())], written)
 
     ordered = summaries.repartition("product_id").sortWithinPartitions("product_id", RANGE)
     return ordered.mapInArrow(carry, f"product_id bigint, {RANGE} int, opening bigint, stale boolean")

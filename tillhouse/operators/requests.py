@@ -16,12 +16,13 @@ from tillhouse.sources.tables import MONEY, MONEY_SUM
 MALFORMED = "malformed"
 INVALID_EVENT_TYPE = "invalid_event_type"
 
-EVENT_BODY = "event_type variant, product_id variant, customer_id variant, session_id variant"
-ORDER_BODY = (
-    "customer_name variant, customer_email variant, customer_country variant, customer_city variant, "
-    "session_id variant, items array<struct<product_id variant, quantity variant, unit_price variant>>"
-)
+# The fields that the two kinds of request body may carry.
+EVENT_BODY = dict.fromkeys(("event_type", "product_id", "customer_id", "session_id"), json.SCALAR)
 ORDER_HEADER = ("customer_name", "customer_email", "customer_country", "customer_city", "session_id")
+ORDER_BODY = {
+    **dict.fromkeys(ORDER_HEADER, json.SCALAR),
+    "items": dict.fromkeys(("product_id", "quantity", "unit_price"), json.SCALAR),
+}
 
 
 def delivered_once(log: DataFrame) -> DataFrame:
@@ -41,17 +42,17 @@ def parse_event_requests(log: DataFrame) -> DataFrame:
 
     Product and customer ids need not exist: tracking must not depend on the catalog being current.
     """
-    is_object, body = json.parsed_object(F.col("_parsed"))
+    body = F.col("_fields")
     typed = {
         "customer_id": json.as_whole_number(body["customer_id"], "bigint"),
         "product_id": json.as_whole_number(body["product_id"], "bigint"),
         "event_type": json.as_text(body["event_type"]),
         "session_id": json.as_text(body["session_id"]),
     }
-    well_formed = is_object & _fields_fit(body, typed, required={"event_type"})
+    well_formed = _fields_fit(body, typed, required={"event_type"})
     known_type = F.col("event_type").isin(*FUNNEL_STAGES)
     reason = F.when(~well_formed, MALFORMED).when(~known_type, INVALID_EVENT_TYPE)
-    decoded = log.withColumn("_parsed", json.parse_object(F.col("body"), EVENT_BODY)).withColumns(typed)
+    decoded = json.with_parsed_object(log, "body", EVENT_BODY, "_fields").withColumns(typed)
     return decoded.select(*log.columns, computed_once(reason.alias("reason"), *typed))
 
 
@@ -62,15 +63,12 @@ def rejected_event_requests(parsed: DataFrame) -> DataFrame:
 
 def parse_order_requests(log: DataFrame) -> DataFrame:
     """Add `well_formed` and, only where it holds, the header fields, `n_lines` and the typed `items`."""
-    is_object, body = json.parsed_object(F.col("_parsed"))
+    body = F.col("_fields")
     typed = {name: json.as_text(body[name]) for name in ORDER_HEADER}
-    well_formed = (
-        is_object
-        & _fields_fit(body, typed, required={"customer_name", "customer_email"})
-        & F.forall("items", _item_is_complete).eqNullSafe(True)
-    )
+    header_fits = _fields_fit(body, typed, required={"customer_name", "customer_email"})
+    well_formed = header_fits & F.forall("items", _item_is_complete).eqNullSafe(True)
     decoded = (
-        log.withColumn("_parsed", json.parse_object(F.col("body"), ORDER_BODY))
+        json.with_parsed_object(log, "body", ORDER_BODY, "_fields")
         .withColumns({**typed, "items": F.transform(body["items"], _typed_item)})
         .withColumns({"well_formed": well_formed, "n_lines": F.array_size("items")})
     )

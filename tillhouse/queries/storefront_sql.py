@@ -105,3 +105,16 @@ SELECT product_id, count(*) AS cart_sessions, count(*) FILTER (abandoned) AS aba
        abandoned_sessions / cart_sessions AS abandonment_rate
 FROM outcomes GROUP BY product_id
 """
+
+EXACT_MONTHLY_AUDIENCE = """
+SELECT coalesce(month, 'all') AS period,
+       count(*) FILTER (is_event) AS event_count, count(*) FILTER (NOT is_event) AS n_orders,
+       count(DISTINCT nullif(session_id, '')) AS sessions,
+       count(DISTINCT customer_id) FILTER (is_event) AS visitors,
+       count(DISTINCT customer_id) FILTER (NOT is_event) AS buyers
+FROM (
+    SELECT strftime(created_at, '%Y-%m') AS month, true AS is_event, session_id, customer_id FROM shop_events
+    UNION ALL SELECT strftime(created_at, '%Y-%m'), false, NULL, customer_id FROM shop_orders
+)
+WHERE month IS NOT NULL GROUP BY ROLLUP (month)
+"""

@@ -179,3 +179,9 @@ LIVE_CART_ACTIONS = Table(
     "live_cart_actions", "seq bigint, cart_id string, product_id bigint, action string", key=("seq",)
 )
 MERGED_ORDER_LINES = Table("merged_order_lines", "id bigint, order_id bigint, product_id bigint")
+
+
+def table_named(name: str) -> Table:
+    """The table declared here under `name`, or else one that takes its schema from its files."""
+    declared = (value for value in globals().values() if isinstance(value, Table))
+    return next((table for table in declared if table.name == name), Table(name))
