@@ -23,6 +23,14 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def small_ranges():
+    """Makes the sample tables large enough to be split into many key ranges, as real ones are."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("tillhouse.operators.ordering.ROWS_PER_RANGE", 150)
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_shop():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

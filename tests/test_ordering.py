@@ -37,7 +37,7 @@ def test_ranges_are_consecutive_and_split_a_hot_group(table, rows):
 
 @pytest.mark.parametrize("ranges", [1, 16, 3000])
 def test_sums_do_not_depend_on_the_number_of_ranges(table, rows, ranges, monkeypatch):
-    monkeypatch.setattr(ordering, "MIN_RANGES", ranges)
+    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", len(rows) / ranges)
     so_far, sizes, expected = Counter(), Counter(row[0] for row in rows), []
     for name, _, row_id, value in in_order(rows):
         so_far[name] += value

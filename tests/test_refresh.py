@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import assert_rows, run_sql
 from tillhouse.models.segmentation import SEGMENT_LABELS
+from tillhouse.operators.recommendations import product_recommendations
 from tillhouse.plans import dashboard, refresh, scoring, training
 from tillhouse.plans.warehouse import build_warehouse
 from tillhouse.queries import models, recommendations_sql, reports_sql, warehouse_sql
@@ -106,7 +107,7 @@ def test_saved_models_score_as_they_did_before_saving(spark, refreshed, sample_s
     orders = Shop(spark, sample_shop).fact_orders
     assert_rows(scoring.score_buyers(spark, refreshed.models.location, orders), stored)
     similarities = scoring.load_similarities(spark, refreshed.models.location)
-    assert_rows(similarities.nearest(3), refreshed.warehouse.read(T.ML_RECOMMENDATIONS).collect())
+    assert_rows(product_recommendations(similarities), refreshed.warehouse.read(T.ML_RECOMMENDATIONS).collect())
 
 
 def test_training_again_straight_from_the_orders_gives_the_same_scores(spark, refreshed, sample_shop):

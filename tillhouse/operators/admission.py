@@ -1,9 +1,9 @@
 """Deciding, in arrival order, which checkout requests the stock can serve.
 
-A running sum cannot answer this: a refused request leaves its stock to later ones, and a request
-with several lines ties products together. So the log is cut into consecutive stretches of bounded
-size, which also splits the lines of a best seller, and the stretches are judged side by side, each
-from a guess of the stock at its start.
+Lines of products with enough stock for all demand always pass. For the others a running sum is no
+answer: a refused request leaves its stock to later ones, and a request with several lines ties
+products together. So the log is cut into consecutive stretches of bounded size, which also splits the
+lines of a best seller, and the stretches are judged side by side, each from a guess of its opening stock.
 
 A judged stretch tells, per product, how much it took and how far its opening stock could move
 without changing a decision. Chaining these summaries gives better guesses, and only stretches whose
@@ -48,11 +48,7 @@ def admit_orders(
     """
     requests, seen = materialize_measuring(requests)
     stretches = KeyRanges(requests, ["seq"], seen["rows"], math.ceil(seen["rows"] / requests_per_stretch))
-    catalog = products.select(F.col("id").alias("product_id"), "stock", F.lit(True).alias("known"))
-    lines = request_lines(stretches.assign(requests), RANGE).drop("unit_price")
-    stock = F.coalesce(F.col("stock").cast("bigint"), F.lit(_NO_STOCK))
-    lines = lookup(lines, catalog, "product_id", "left").withColumns({"stock": stock, "opening": stock})
-
+    lines = _contested(request_lines(stretches.assign(requests), RANGE).drop("unit_price"), products)
     failures = _settle(lines, stretches.count).where(F.col("margin") < 0)
     reason = F.when(F.col("known"), INSUFFICIENT_STOCK).otherwise(UNKNOWN_PRODUCT)
     refusals = failures.select("seq", reason.alias("outcome"), F.col("line_no").alias("failed_line"))
@@ -60,9 +56,18 @@ def admit_orders(
     return requests.join(refusals, "seq", "left").withColumn("outcome", outcome)
 
 
+def _contested(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """The lines of products whose stock cannot cover all demand, with that stock as the first guess."""
+    demand = lines.groupBy("product_id").agg(F.sum(F.greatest("quantity", F.lit(0))).alias("demand"))
+    catalog = products.select(F.col("id").alias("product_id"), "stock", F.lit(True).alias("known"))
+    scarce = demand.join(catalog, "product_id", "left").where("stock IS NULL OR stock < demand")
+    stock = F.coalesce(F.col("stock").cast("bigint"), F.lit(_NO_STOCK))
+    return lookup(lines, scarce.drop("demand"), "product_id").withColumns({"stock": stock, "opening": stock})
+
+
 def _settle(lines: DataFrame, stretch_count: int) -> DataFrame:
     """Judge the stretches until each one's opening stock agrees with those before it."""
-    judged = _judge(lines)
+    judged = _judge(lines, stretch_count)
     for _ in range(stretch_count - 1):
         judged = materialize(judged)
         openings, seen = materialize_measuring(
@@ -73,12 +78,12 @@ def _settle(lines: DataFrame, stretch_count: int) -> DataFrame:
             break
         is_stale = F.col(RANGE).isin(seen["stale"])
         again = judged.where(is_stale).drop("opening").join(openings, ["product_id", RANGE])
-        judged = judged.where(~is_stale).unionByName(_judge(again.select(lines.columns)))
+        judged = judged.where(~is_stale).unionByName(_judge(again.select(lines.columns), stretch_count))
     return judged
 
 
-def _judge(lines: DataFrame) -> DataFrame:
-    """Replay each stretch from its `opening` stock.
+def _judge(lines: DataFrame, stretch_count: int) -> DataFrame:
+    """Replay each stretch, in a task of its own, from its `opening` stock.
 
     Adds `confirmed`, and `margin`: stock minus quantity, null for lines after a request's first failure.
     """
@@ -104,7 +109,7 @@ def _judge(lines: DataFrame) -> DataFrame:
         return stretch.append_column("confirmed", pa.array(confirmed, pa.bool_()))
 
     schema = lines.schema.toNullable().add("margin", "long").add("confirmed", "boolean")
-    return lines.groupBy(RANGE).applyInArrow(replay, schema)
+    return lines.repartitionById(stretch_count, F.col(RANGE)).groupBy(RANGE).applyInArrow(replay, schema)
 
 
 def _summarize(judged: DataFrame) -> DataFrame:

@@ -11,8 +11,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tillhouse.functions.once import computed_once
 
-ROWS_PER_RANGE = 500_000
-MIN_RANGES = 16
+ROWS_PER_RANGE = 65_536
 MAX_RANGES = 20_000
 _SAMPLES_PER_RANGE = 20
 
@@ -30,7 +29,7 @@ class KeyRanges:
     """
 
     def __init__(self, frame: DataFrame, columns: Sequence[str], rows: int, count: int | None = None):
-        count = min(count or max(MIN_RANGES, math.ceil(rows / ROWS_PER_RANGE)), MAX_RANGES)
+        count = min(count or math.ceil(rows / ROWS_PER_RANGE), MAX_RANGES)
         self.columns = list(columns)
         # Borders travel as text, which is exact for every key type and free of time zone conversions.
         as_text = ArrayType(StructType([StructField(name, StringType()) for name in columns]))
@@ -91,6 +90,9 @@ class SplitWindow:
             window = Window.partitionBy(*partition).orderBy(*order)
             return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, end))
 
+        own = self._frame.withColumns({n: summed(n, value, piece, self._order) for n, value in values.items()})
+        if self._ranges.count == 1:
+            return own.drop(RANGE)
         pieces = self._frame.where(self._touches_border()).groupBy(*piece)
         owed = pieces.agg(*[F.sum(value).alias(name) for name, value in values.items()]).select(
             *piece,
@@ -100,8 +102,7 @@ class SplitWindow:
             ],
         )
         return (
-            self._frame.withColumns({n: summed(n, value, piece, self._order) for n, value in values.items()})
-            .join(F.broadcast(owed), piece, "left")
+            own.join(F.broadcast(owed), piece, "left")
             .withColumns({name: F.col(name) + F.coalesce(f"_owed_{name}", F.lit(0)) for name in values})
             .drop(RANGE, *[f"_owed_{name}" for name in values])
         )
@@ -126,7 +127,7 @@ def keys_at_positions(
         return {}
     ranges = KeyRanges(frame, columns, rows)
     ranged = ranges.assign(frame.select(*columns))
-    sizes = dict(ranged.groupBy(RANGE).count().collect())
+    sizes = dict(ranged.groupBy(RANGE).count().collect()) if ranges.count > 1 else {0: rows}
     starts = [0, *accumulate(sizes.get(number, 0) for number in range(ranges.count))]
     wanted = sorted({bisect_left(starts, position) - 1 for position in positions})
     start = F.map_from_arrays(F.lit(wanted), F.lit([starts[number] for number in wanted]))[F.col(RANGE)]
@@ -149,4 +150,4 @@ def top_per_group(
     else:
         negated = frame.withColumn("_negated", -F.col(score))
         ranked = SplitWindow(negated, ["_negated", tiebreak], groups).row_numbers(name).drop("_negated")
-    return ranked.where(F.col(name) <= k)
+    return ranked.where(F.col(name) <= k).withColumn(name, F.col(name).cast("int"))

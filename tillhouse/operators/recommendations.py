@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import ratio
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.neighbors import approximately_nearest, nearest
 from tillhouse.operators.ordering import top_per_group
 from tillhouse.operators.similarity import ProductSimilarities
 
@@ -13,15 +14,14 @@ RECOMMENDATIONS = 3
 
 def product_recommendations(similarities: ProductSimilarities, k: int = RECOMMENDATIONS) -> DataFrame:
     """Each sold product's `k` most similar others, exactly. Scores of 0 fill lists that would be short."""
-    return similarities.nearest(k).withColumnRenamed("other_product_id", "recommended_product_id")
+    return nearest(similarities, k)
 
 
 def approx_product_neighbors(
-    similarities: ProductSimilarities, k: int = RECOMMENDATIONS, quality: float = 0.9
+    similarities: ProductSimilarities, k: int = RECOMMENDATIONS, grid: int = 8
 ) -> DataFrame:
-    """Up to `k` neighbours with true, positive scores, each at least `quality` of the best at its rank."""
-    found = similarities.nearest(k, quality).where("similarity_score > 0")
-    return found.withColumnRenamed("other_product_id", "recommended_product_id")
+    """Nearly each product's `k` most similar others, with true scores. A finer `grid` misses fewer."""
+    return approximately_nearest(similarities, k, grid)
 
 
 def customer_recommendations(

@@ -10,8 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import FUNNEL_STAGES, stage_order
-from tillhouse.functions.numbers import ratio
-from tillhouse.operators.joins import lookup
+from tillhouse.functions.numbers import ratio, total
+from tillhouse.operators.joins import broadcast_if_small, lookup
+from tillhouse.runtime import materialize, materialize_measuring
+
+_BYTES_PER_OPEN_SESSION = 100
 
 
 def session_key() -> Column:
@@ -21,13 +24,12 @@ def session_key() -> Column:
 
 def session_summary(events: DataFrame) -> DataFrame:
     """Each session's span, size, distinct products viewed, furthest funnel stage and latest customer."""
-    signed_in = F.when(F.col("customer_id").isNotNull(), F.struct("created_at", "id", "customer_id"))
     events = _in_sessions(events)
     # Kept apart because a struct in the buffer would turn the aggregation of all events into a sort.
     customers = (
         events.where(F.col("customer_id").isNotNull())
         .groupBy("session_id")
-        .agg(F.max(signed_in)["customer_id"].alias("customer_id"))
+        .agg(F.max(F.struct("created_at", "id", "customer_id"))["customer_id"].alias("customer_id"))
     )
     sessions = events.groupBy("session_id").agg(
         F.min("created_at").alias("started_at"),
@@ -42,25 +44,36 @@ def session_summary(events: DataFrame) -> DataFrame:
 def session_funnel(events: DataFrame) -> DataFrame:
     """Per funnel stage: the sessions that show it at all, and those that passed every stage so far in order.
 
-    A session reaches a stage with its earliest such event that is not before it reached the last one.
+    The first and last time of each stage decide nearly every session in one aggregation. The others
+    lose the events that are too early to matter and are aggregated again, which fixes the time of at
+    least one more stage each time.
     """
-    events = _in_sessions(events)
-    tallies, reached = [], None
-    for place, stage in enumerate(FUNNEL_STAGES, 1):
-        at_stage = events.where(_is(stage)).select("session_id", "created_at")
-        in_order = at_stage.where(F.col("created_at").isNotNull())
-        if reached is not None:
-            in_order = lookup(in_order, reached, "session_id").where("created_at >= reached_at")
-        reached = in_order.groupBy("session_id").agg(F.min("created_at").alias("reached_at"))
-        tallies.append(
-            at_stage.agg(F.count_distinct("session_id").alias("sessions")).select(
-                F.lit(place).alias("stage_order"),
-                F.lit(stage).alias("event_type"),
-                "sessions",
-                reached.agg(F.count("reached_at")).scalar().alias("ordered_sessions"),
-            )
+    stage = stage_order(F.col("event_type")).alias("stage")
+    staged = _in_sessions(events).where(F.col("event_type").isin(*FUNNEL_STAGES))
+    staged = staged.select("session_id", "created_at", stage)
+    open_bytes = F.sum(F.octet_length("open.session_id") + _BYTES_PER_OPEN_SESSION)
+    outcomes, seen = materialize_measuring(_funnel_outcomes(staged), open_bytes=open_bytes)
+    tallies = [outcomes]
+    while seen["open_bytes"]:
+        not_before = broadcast_if_small(outcomes.where("open IS NOT NULL").select("open.*"), seen["open_bytes"])
+        in_time = F.col("created_at") >= F.element_at("not_before", F.col("stage"))
+        staged = materialize(lookup(staged, not_before, "session_id").where(in_time).drop("not_before"))
+        outcomes, seen = materialize_measuring(_funnel_outcomes(staged), open_bytes=open_bytes)
+        tallies.append(outcomes.withColumn("shown", F.lit(0)))
+
+    def sessions_with(condition: Column) -> Column:
+        return total(F.when(condition, F.col("count")))
+
+    stages = [
+        F.struct(
+            F.lit(place).alias("stage_order"),
+            F.lit(name).alias("event_type"),
+            sessions_with(F.col("shown").bitwiseAND(1 << place) != 0).alias("sessions"),
+            sessions_with(F.col("reached") >= place).alias("ordered_sessions"),
         )
-    return reduce(DataFrame.union, tallies)
+        for place, name in enumerate(FUNNEL_STAGES, 1)
+    ]
+    return reduce(DataFrame.union, tallies).agg(F.array(*stages).alias("stages")).select(F.inline("stages"))
 
 
 def abandoned_cart_products(events: DataFrame, products: DataFrame) -> DataFrame:
@@ -107,6 +120,35 @@ def product_funnel(products: DataFrame, events: DataFrame, order_lines: DataFram
     )
 
 
+def _funnel_outcomes(staged: DataFrame) -> DataFrame:
+    """Count sessions by the stages `shown`, as bits, and the stage `reached` in order.
+
+    Per stage, `soonest` is a time before which it cannot have been reached, and `surely` one by which
+    it was. A session for which only the first exists stays `open`, with its id and its `soonest` times.
+    """
+    places = range(1, len(FUNNEL_STAGES) + 1)
+    spans = [
+        F.expr(f"{end}(created_at) FILTER (WHERE stage = {n}) AS {end}_{n}") for n in places for end in ("min", "max")
+    ]
+    sessions = staged.groupBy("session_id").agg(F.expr("bit_or(1 << stage) AS shown"), *spans)
+    sessions = sessions.selectExpr("*", "min_1 AS soonest_1", "min_1 AS surely_1")
+    for n in places[1:]:
+        soonest, surely = f"soonest_{n - 1}", f"surely_{n - 1}"
+        sessions = sessions.selectExpr(
+            "*",
+            f"CASE WHEN max_{n} >= {soonest} THEN greatest(min_{n}, {soonest}) END AS soonest_{n}",
+            f"CASE WHEN min_{n} >= {surely} THEN min_{n} WHEN max_{n} >= {surely} THEN max_{n} END AS surely_{n}",
+        )
+    at_most, at_least = (
+        F.expr(" + ".join(f"int({bound}_{n} IS NOT NULL)" for n in places)) for bound in ("soonest", "surely")
+    )
+    still_open = F.struct("session_id", F.array(*[f"soonest_{n}" for n in places]).alias("not_before"))
+    decided = at_most == at_least
+    return sessions.groupBy(
+        "shown", F.when(decided, at_least).alias("reached"), F.when(~decided, still_open).alias("open")
+    ).count()
+
+
 def _in_sessions(events: DataFrame) -> DataFrame:
     return events.where(F.col("session_id") != "")
 

@@ -1,30 +1,28 @@
 """Cosine similarity between products, each being the vector of quantities its customers bought.
 
 A customer with m products links m * (m - 1) / 2 pairs, and a showroom's account buys nearly the whole
-catalog. So the few largest baskets, the bulk ones, are not expanded into pairs: their quantities are
-kept beside each product and added in when a pair is scored. `ProductSimilarities.nearest` searches
-them only as deep as it must to prove its answer. Every customer counts in every score.
+catalog. So the largest baskets, the bulk ones, are not expanded into pairs: their quantities are kept
+beside each product and added in when a pair is scored. Every customer counts in every score.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import total
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordering import top_per_group
-from tillhouse.runtime import concurrently, materialize, materialize_measuring
+from tillhouse.runtime import concurrently, materialize
 
-# A basket with more products than this is large: it is either bulk, or paired in tiles of this size.
+# A basket with more products than this is paired in tiles of about this size.
 TILE_SIZE = 128
-MAX_BULK_BASKETS = 32
 
-_PAIR = ["product_id", "other_product_id"]
-_SHELF = ["customer_id", "sign"]
-_ROUNDING = 1e-14
+# A basket is bulk if it alone would make more pairs than the matrix has entries, and is one of the largest.
+MAX_BULK_BASKETS = 64
+
+PAIR = ["product_id", "other_product_id"]
 
 
 def customer_product_matrix(fact_order_items: DataFrame) -> DataFrame:
@@ -40,9 +38,8 @@ def wide_matrix(matrix: DataFrame, product_ids: Sequence[int]) -> DataFrame:
 def item_similarity(matrix: DataFrame) -> DataFrame:
     """Every pair of products with a non-zero score, lower id first, and how many buyers they share."""
     entries = _entries(matrix)
-    pairs = _pair_sums(entries, _large_baskets(entries)).where("dot != 0")
-    scored = _with_both_products(pairs, _norms(entries))
-    return scored.select(*_PAIR, "shared_customers", _cosine(F.col("dot")))
+    scored = with_both_products(pair_sums(entries).where("dot != 0"), _norms(entries))
+    return scored.select(*PAIR, "shared_customers", cosine(F.col("dot")))
 
 
 @dataclass(frozen=True)
@@ -60,93 +57,28 @@ class ProductSimilarities:
     def of(cls, matrix: DataFrame) -> "ProductSimilarities":
         """Compute both halves from `customer_product_matrix`."""
         entries = _entries(matrix)
-        large = _large_baskets(entries)
-        largest = large.orderBy(F.desc("size"), "customer_id").take(MAX_BULK_BASKETS)
-        if len(largest) < MAX_BULK_BASKETS:
-            large = large.limit(0)
-        is_bulk = F.col("customer_id").isin([basket.customer_id for basket in largest])
+        largest = _large_baskets(entries).orderBy(F.desc("size"), "customer_id").take(MAX_BULK_BASKETS)
+        budget = entries.count() if largest else 0
+        is_bulk = F.col("customer_id").isin([customer for customer, size in largest if size**2 > 2 * budget])
         quantities = F.map_from_entries(F.collect_list(F.struct("customer_id", "quantity"))).alias("bulk")
         bulk = entries.where(is_bulk & (F.col("quantity") != 0)).groupBy("product_id").agg(quantities)
-        halves = _norms(entries).join(bulk, "product_id", "left"), _pair_sums(entries.where(~is_bulk), large)
+        halves = _norms(entries).join(bulk, "product_id", "left"), pair_sums(entries.where(~is_bulk))
         return cls(*concurrently(matrix.sparkSession, [partial(materialize, half) for half in halves]))
 
     def scores(self, wanted: DataFrame) -> DataFrame:
-        """The exact score of each distinct pair of sold products in `wanted`, lower id first."""
-        return self._score(_lower_id_first(wanted).distinct().join(self.pairs, _PAIR, "left"))
-
-    def nearest(self, k: int, quality: float = 1.0) -> DataFrame:
-        """Each product's `k` most similar others, lower id first on ties. Scores of 0 and below compete too.
-
-        Besides its stored pairs, a product is compared with the front of each shelf that it is on (see
-        `_shelves`). What lies further back bounds the score of everything unseen, and only products
-        whose k-th score does not beat that bound look deeper: the threshold algorithm of Fagin, Lotem
-        and Naor (2001). With `quality` below 1 the search ends sooner, and the score at each rank
-        is at least that share of the best possible positive one.
-        """
-        shelves, pairs, unsettled = self._shelves(), self.pairs.select(*_PAIR, "dot"), None
-        depth, settled = k + 1, []
-        while True:
-            offers = _offers(_among(shelves, unsettled), shelves, depth + 1)
-            offered = _lower_id_first(offers.where(F.col("place") <= depth))
-            candidates = pairs.unionByName(offered, allowMissingColumns=True)
-            scores = self._score(candidates.groupBy(*_PAIR).agg(F.max("dot").alias("dot")))
-            best = top_per_group(
-                _among(_both_ways(scores), unsettled), ["product_id"], "similarity_score", _PAIR[1], k
-            )
-            unseen = offers.where(F.col("place") > depth).groupBy("product_id")
-            bounds = unseen.agg(F.sum("worth").alias("bound"), F.max(_PAIR[1]).alias("lowest_tying_id"))
-            in_doubt = (F.col("rank") == k) & _can_be_beaten(quality)
-            best, seen = materialize_measuring(
-                best.join(bounds, "product_id", "left").withColumn("in_doubt", in_doubt),
-                in_doubt=F.count_if("in_doubt"),
-            )
-            if not seen["in_doubt"]:
-                return reduce(DataFrame.union, settled, best).select(
-                    "product_id", F.col("rank").cast("int"), _PAIR[1], "similarity_score"
-                )
-            unsettled = best.where("in_doubt").select("product_id")
-            settled.append(best.join(unsettled, "product_id", "left_anti"))
-            pairs = _lower_id_first(_among(_both_ways(self.pairs), unsettled), "dot")
-            depth *= 8
-
-    def _shelves(self) -> DataFrame:
-        """Lists of products to search by falling `weight`, then rising id.
-
-        Each bulk basket has one for its positive and one for its negative quantities, since only like
-        signs raise a score. One more holds all products at weight 0 and supplies the zero scores.
-        """
-        in_bulk = self.products.select("*", F.explode("bulk").alias("customer_id", "quantity")).select(
-            "product_id",
-            "customer_id",
-            F.signum("quantity").cast("int").alias("sign"),
-            F.sqrt(F.col("quantity") ** 2 / F.col("norm2")).alias("weight"),
-        )
-        return in_bulk.union(self.products.select("product_id", F.lit(0), F.lit(0), F.lit(0.0)))
-
-    def _score(self, pairs: DataFrame) -> DataFrame:
-        shared = F.map_values(F.map_zip_with("bulk", "other_bulk", lambda _, a, b: F.zeroifnull(a * b)))
-        dot = F.zeroifnull("dot") + F.zeroifnull(F.aggregate(shared, F.lit(0.0), lambda a, b: a + b))
-        return _with_both_products(pairs, self.products).select(*_PAIR, _cosine(dot))
-
-
-def _entries(matrix: DataFrame) -> DataFrame:
-    """Doubles hold sums of whole quantities exactly up to 2 ** 53, and unlike longs cannot overflow."""
-    return materialize(matrix.withColumn("quantity", F.col("quantity").cast("double")))
+        """The score of each distinct pair of sold products in `wanted`, lower id first."""
+        return self.complete(lower_id_first(wanted).distinct().join(self.pairs, PAIR, "left"))
 
-
-def _norms(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("product_id").agg(F.sum(F.col("quantity") * F.col("quantity")).alias("norm2"))
-
-
-def _large_baskets(entries: DataFrame) -> DataFrame:
-    sizes = entries.where("quantity != 0").groupBy("customer_id").agg(F.count("*").alias("size"))
-    return sizes.where(F.col("size") > TILE_SIZE)
+    def complete(self, pairs: DataFrame) -> DataFrame:
+        """Score pairs that carry their stored `dot`, or null if they have none."""
+        dot = F.zeroifnull("dot") + F.zeroifnull(bulk_dot("bulk", "other_bulk"))
+        return with_both_products(pairs, self.products).select(*PAIR, cosine(dot))
 
 
-def _pair_sums(entries: DataFrame, large_baskets: DataFrame) -> DataFrame:
+def pair_sums(entries: DataFrame) -> DataFrame:
     """Dot products and shared buyers. A large basket is paired tile by tile, so many tasks share it."""
     tiles = F.coalesce(F.ceil(F.col("size") / TILE_SIZE), F.lit(1))
-    tiled = lookup(entries.where("quantity != 0"), large_baskets, "customer_id", "left").withColumns(
+    tiled = lookup(entries.where("quantity != 0"), _large_baskets(entries), "customer_id", "left").withColumns(
         {"tile": F.pmod(F.xxhash64("product_id"), tiles), "last_tile": tiles - 1}
     )
     left = tiled.withColumn("other_tile", F.explode(F.sequence("tile", "last_tile")))
@@ -165,8 +97,8 @@ def _pair_sums(entries: DataFrame, large_baskets: DataFrame) -> DataFrame:
         .where("tile < other_tile OR product_id < other_product_id")
     )
     return (
-        _lower_id_first(pairs, "quantity", "other_quantity")
-        .groupBy(*_PAIR)
+        lower_id_first(pairs, "quantity", "other_quantity")
+        .groupBy(*PAIR)
         .agg(
             F.count("*").alias("shared_customers"),
             F.sum(F.col("quantity") * F.col("other_quantity")).alias("dot"),
@@ -174,45 +106,49 @@ def _pair_sums(entries: DataFrame, large_baskets: DataFrame) -> DataFrame:
     )
 
 
-def _with_both_products(pairs: DataFrame, products: DataFrame) -> DataFrame:
+def with_both_products(pairs: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the columns of `products` for both sides of each pair, the second under the prefix `other_`."""
     others = products.toDF(*[f"other_{name}" for name in products.columns])
     return lookup(lookup(pairs, products, "product_id"), others, "other_product_id")
 
 
-def _cosine(dot: Column) -> Column:
-    """One division of two whole numbers comes first, so mathematically equal scores are equal doubles."""
+def bulk_dot(left: str, right: str) -> Column:
+    """The dot product of two products' bulk quantities; null if either has none."""
+    shared = F.map_values(F.map_zip_with(left, right, lambda _, a, b: F.zeroifnull(a * b)))
+    return F.aggregate(shared, F.lit(0.0), lambda so_far, term: so_far + term)
+
+
+def cosine(dot: Column) -> Column:
+    """The score of a pair from `with_both_products`.
+
+    One division of two whole numbers comes first, so mathematically equal scores are equal doubles
+    as long as the product of the squared norms is below 2 ** 53.
+    """
     squared = F.try_divide(dot * dot, F.col("norm2") * F.col("other_norm2"))
     return F.when(dot == 0, 0.0).otherwise(F.signum(dot) * F.sqrt(squared)).alias("similarity_score")
 
 
-def _offers(searching: DataFrame, shelves: DataFrame, places: int) -> DataFrame:
-    """For each row of `searching`, the first `places` products of its shelf and what they add to a score."""
-    fronts = top_per_group(shelves, _SHELF, "weight", "product_id", places, "place").withColumnsRenamed(
-        {"product_id": "other_product_id", "weight": "other_weight"}
-    )
-    asks = searching.withColumn("place", F.explode(F.sequence(F.lit(1), F.lit(places))))
-    offers = lookup(asks, fronts, [*_SHELF, "place"])
-    return offers.select(*_PAIR, "place", (F.col("weight") * F.col("other_weight")).alias("worth"))
+def lower_id_first(pairs: DataFrame, *carried: str) -> DataFrame:
+    """Pairs of different products in their stored direction, with the `carried` columns."""
+    different = pairs.where("product_id != other_product_id")
+    return different.select(F.least(*PAIR).alias(PAIR[0]), F.greatest(*PAIR).alias(PAIR[1]), *carried)
 
 
-def _can_be_beaten(quality: float) -> Column:
-    """Whether an unseen product could displace this one, by a higher score or by a tie and a lower id."""
-    score, bound = F.col("similarity_score"), F.col("bound")
-    if quality < 1:
-        return F.greatest(score, F.lit(0.0)) < bound * quality
-    loses_ties = F.col("other_product_id") >= F.col("lowest_tying_id")
-    return F.when(loses_ties, score <= bound * (1 + _ROUNDING)).otherwise(score < bound * (1 - _ROUNDING))
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Each pair as seen from either of its products."""
+    swapped = F.struct(F.col(PAIR[1]).alias(PAIR[0]), F.col(PAIR[0]).alias(PAIR[1]))
+    return pairs.select(F.inline(F.array(F.struct(*PAIR), swapped)), *pairs.drop(*PAIR).columns)
 
 
-def _among(rows: DataFrame, products: DataFrame | None) -> DataFrame:
-    return rows if products is None else lookup(rows, products, "product_id", "left_semi")
+def _entries(matrix: DataFrame) -> DataFrame:
+    """Doubles hold sums of whole quantities exactly up to 2 ** 53, and unlike longs cannot overflow."""
+    return materialize(matrix.withColumn("quantity", F.col("quantity").cast("double")))
 
 
-def _lower_id_first(pairs: DataFrame, *carried: str) -> DataFrame:
-    different = pairs.where("product_id != other_product_id")
-    return different.select(F.least(*_PAIR).alias(_PAIR[0]), F.greatest(*_PAIR).alias(_PAIR[1]), *carried)
+def _norms(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("product_id").agg(F.sum(F.col("quantity") * F.col("quantity")).alias("norm2"))
 
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    swapped = F.struct(F.col(_PAIR[1]).alias(_PAIR[0]), F.col(_PAIR[0]).alias(_PAIR[1]))
-    return pairs.select(F.inline(F.array(F.struct(*_PAIR), swapped)), *pairs.drop(*_PAIR).columns)
+def _large_baskets(entries: DataFrame) -> DataFrame:
+    sizes = entries.where("quantity != 0").groupBy("customer_id").agg(F.count("*").alias("size"))
+    return sizes.where(F.col("size") > TILE_SIZE)

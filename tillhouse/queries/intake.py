@@ -32,9 +32,9 @@ def init_store(spark: SparkSession, folder: str) -> DataFrame:
 def rejected_event_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the event requests that intake would refuse, and return them with the reason."""
     shop = Shop(spark, folder)
-    rejected = requests.rejected_event_requests(requests.parse_event_requests(shop.read(T.EVENT_REQUESTS)))
+    parsed = requests.parse_event_requests(requests.delivered_once(shop.read(T.EVENT_REQUESTS)))
     store = Store(spark, shop.new_store())
-    quarantined = store.replace(T.REJECTED_EVENT_REQUESTS, requests.delivered_once(rejected))
+    quarantined = store.replace(T.REJECTED_EVENT_REQUESTS, requests.rejected_event_requests(parsed))
     store.commit()
     return quarantined
 
