@@ -3,9 +3,12 @@
 import json
 import math
 import os
+import random
 import uuid
+from contextlib import redirect_stdout
 from datetime import datetime
 from decimal import Decimal
+from io import StringIO
 
 import duckdb
 import pyarrow as pa
@@ -89,6 +92,12 @@ def assert_rows(actual, expected):
     assert not different[:3]
 
 
+def plan_of(rows, mode="simple"):
+    with redirect_stdout(StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
 def product(product_id, stock=10, price=100):
     return (product_id, f"Watch {product_id}", "classic", price, stock, None, NOON)
 
@@ -101,3 +110,14 @@ def checkout(seq, *items, email="a@shop.example", **fields):
     """A checkout request for (product, quantity) or (product, quantity, price) items. The buyer is made up."""
     lines = [dict(zip(("product_id", "quantity", "unit_price"), (*item, 10))) for item in items]
     return (seq, NOON, json.dumps({"customer_name": "A", "customer_email": email, "items": lines, **fields}))
+
+
+def random_cart_actions(count):
+    """A kiosk's cart takes half of the presses and is rarely cleared. Product 3 is not in the catalog."""
+    draw, actions = random.Random(5), []
+    for seq in draw.sample(range(-count, 10 * count), count):
+        cart_id = draw.choice(["kiosk", f"cart {draw.randrange(count // 30)}"])
+        clearing = 0.1 if cart_id == "kiosk" else 5
+        action = draw.choices(["add", "inc", "dec", "Add", "remove", "checkout"], [25, 25, 45, 3, clearing, clearing])
+        actions.append((seq, NOON, cart_id, draw.choice([1, 1, 1, 2, 3, None]), *action))
+    return actions + draw.sample(actions, count // 10)

@@ -70,7 +70,11 @@ def test_planted_segments_are_found_and_named_by_spend(spark):
     assert_rows(scores.select("customer_id", "cluster", "segment_label"), expected)
 
 
-@pytest.mark.parametrize("spends", [[], [5], [5, 5, 5], [5, 7, 5], [1] * 200 + [2, 3, 10**9]], ids=len)
+@pytest.mark.parametrize(
+    "spends",
+    [[], [5], [5, 5], [5, 7, 5], [1] * 200 + [2, 3, 10**9], [1] * 300 + [2, 10**4, 10**8]],
+    ids=len,
+)
 def test_as_many_segments_as_distinct_buyers_up_to_four(spark, spends):
     buyers = frame(spark, RFM, [(n, 3, 1, spend) for n, spend in enumerate(spends)])
     labels = dict(zip(sorted(set(spends), reverse=True), segmentation.SEGMENT_LABELS))
@@ -117,6 +121,15 @@ def test_a_value_model_that_saw_nobody_predicts_zero(examples):
     assert scores.select("predicted_ltv").distinct().collect() == [(0.0,)]
 
 
+def test_models_fit_on_the_fewest_possible_customers(examples):
+    pair = [examples.where(F.col("churned") == label).first() for label in (0, 1)]
+    one = examples.withColumn("held_out", F.col("customer_id") != pair[0].customer_id)
+    predictions = lifetime_value.fit_ltv(one, trees=3).scores.select("predicted_ltv").distinct()
+    assert_rows(predictions, [(pair[0].ltv,)])
+    two = examples.withColumn("held_out", ~F.col("customer_id").isin([row.customer_id for row in pair]))
+    assert churn.fit_churn(two).scores.where("NOT held_out AND churn_prediction != churned").isEmpty()
+
+
 def test_the_churn_forecast_ranks_unseen_customers_better_than_chance(spark, sample_shop):
     scores = models.churn_backtest(spark, sample_shop).toPandas()
     assert scores.churn_probability.between(0, 1).all() and scores.held_out.sum() == math.ceil(len(scores) / 5)

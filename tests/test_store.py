@@ -31,6 +31,19 @@ def test_changes_appear_together_and_only_at_the_commit(spark, tmp_path):
     assert_rows(Store(spark, tmp_path).read(OTHER), [(2024, 1), (None, 2)])
 
 
+def test_replaced_and_abandoned_folders_are_listed_as_unused(spark, tmp_path):
+    def folder_of(rows):
+        return Path(rows.inputFiles()[0]).parent.name
+
+    store = Store(spark, tmp_path)
+    replaced = folder_of(store.replace(NOTES, notes(spark, (1, "old"))))
+    for write in (store.replace, store.append, store.upsert):
+        write(NOTES, notes(spark, (2, "new")))
+    store.commit()
+    abandoned = folder_of(store.replace(NOTES, notes(spark, (3, "never published"))))
+    assert {Path(path).name for path in Store(spark, tmp_path).unused_folders()} == {replaced, abandoned}
+
+
 def test_the_second_of_two_writers_fails(spark, tmp_path):
     first, second = Store(spark, tmp_path), Store(spark, tmp_path)
     first.marks["by"], second.marks["by"] = "first", "second"

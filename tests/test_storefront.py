@@ -2,25 +2,14 @@ import random
 from datetime import datetime, timedelta
 
 from tests.one_at_a_time import fill_carts
-from tests.support import NOON, assert_rows, frame, product, run_sql, write_shop
+from tests.support import assert_rows, frame, product, random_cart_actions, run_sql, write_shop
+from tillhouse.functions.labels import FUNNEL_STAGES
 from tillhouse.operators import carts, catalog, sessions
 from tillhouse.queries import storefront, storefront_sql
-from tillhouse.functions.labels import FUNNEL_STAGES
 from tillhouse.sources.readers import read_table
 from tillhouse.sources.tables import CART_ACTIONS, EVENTS, PRODUCTS
 
 
-def random_cart_actions(count):
-    """A kiosk's cart takes half of the presses and is rarely cleared. Product 3 is not in the catalog."""
-    draw, actions = random.Random(5), []
-    for seq in draw.sample(range(-count, 10 * count), count):
-        cart_id = draw.choice(["kiosk", f"cart {draw.randrange(count // 30)}"])
-        clearing = 0.1 if cart_id == "kiosk" else 5
-        action = draw.choices(["add", "inc", "dec", "Add", "remove", "checkout"], [25, 25, 45, 3, clearing, clearing])
-        actions.append((seq, NOON, cart_id, draw.choice([1, 1, 1, 2, 3, None]), *action))
-    return actions + draw.sample(actions, count // 10)
-
-
 def test_carts_hold_what_pressing_the_buttons_in_turn_leaves(spark):
     actions, prices = random_cart_actions(3000), {1: 10.0, 2: 0.25}
     products = frame(spark, PRODUCTS, [product(number, price=price) for number, price in prices.items()])

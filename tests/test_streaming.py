@@ -6,8 +6,19 @@ import pytest
 
 from tests.odd_rows import ODD_ROWS
 from tests.one_at_a_time import fill_carts, read_event, serve_checkouts
-from tests.support import INPUT_TABLES, NOON, assert_rows, checkout, file_rows, frame, order, product, write_file
-from tests.test_storefront import random_cart_actions
+from tests.support import (
+    INPUT_TABLES,
+    NOON,
+    assert_rows,
+    checkout,
+    file_rows,
+    frame,
+    order,
+    plan_of,
+    product,
+    random_cart_actions,
+    write_file,
+)
 from tillhouse.plans.setup import init_store
 from tillhouse.queries import streams
 from tillhouse.sources import tables as T
@@ -74,6 +85,16 @@ def test_a_crash_between_storing_a_batch_and_recording_it_applies_nothing_twice(
     assert sorted(row[column] for row in Store(spark, feed.store).read(target).collect()) == expected
 
 
+def test_batches_are_planned_adaptively_so_that_hot_keys_are_split(spark, feed):
+    plans = []
+
+    def note_plan(_, batch):
+        plans.append(plan_of(batch.distinct()))
+
+    deliver(spark, lambda *_: feed.start(feed.read(spark, T.ORDERS), note_plan), feed, T.ORDERS, [order(1, 1, 5)])
+    assert "AdaptiveSparkPlan" in plans[0]
+
+
 def test_a_late_order_becomes_a_customers_first(spark, feed):
     early = [order(5, 1, 50, "2024-06-01"), order(6, 2, 1, None)]
     deliver(spark, marts.stream_customer_totals, feed, T.ORDERS, early)

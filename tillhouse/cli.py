@@ -117,6 +117,11 @@ def _show(spark: SparkSession, store: str, table: str | None) -> DataFrame | Non
     return opened.read(T.table_named(table))
 
 
+def _unused(spark: SparkSession, store: str) -> None:
+    """List the folders that only old versions and stopped runs refer to."""
+    print("\n".join(Store(spark, store).unused_folders()))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="Web shop analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -154,4 +159,5 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--max-files-per-batch", type=int)
     command("query", _query, "folder", names=sorted(all_queries()))
     command("show", _show, "store").add_argument("table", nargs="?")
+    command("unused", _unused, "store")
     return parser

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.customers import customer_totals
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordering import keys_at_positions
+from tillhouse.operators.ordering import is_after, keys_at_positions
 from tillhouse.operators.rfm import MEASURES, mart_rfm
 from tillhouse.runtime import materialize, materialize_measuring
 
@@ -116,6 +116,6 @@ def train_test_split(
     if not test_rows:
         return customers.withColumn("held_out", F.lit(False))
     drawn = customers.withColumn("_draw", F.xxhash64(F.lit(seed), "customer_id"))
-    draw, customer_id = keys_at_positions(drawn, ["_draw", "customer_id"], [test_rows], rows)[test_rows]
-    held_out = (F.col("_draw") < draw) | ((F.col("_draw") == draw) & (F.col("customer_id") <= customer_id))
-    return drawn.withColumn("held_out", held_out).drop("_draw")
+    key = ["_draw", "customer_id"]
+    last_held_out = keys_at_positions(drawn, key, [test_rows], rows)[test_rows]
+    return drawn.withColumn("held_out", ~is_after(key, last_held_out)).drop("_draw")

@@ -88,16 +88,35 @@ def _buyers_to_cluster(rfm: DataFrame) -> tuple[DataFrame, dict]:
 def _best_k_means(
     scaled: DataFrame, rows: int, sizes: Sequence[int], starts: int, seed: int
 ) -> list[KMeansModel]:
-    """For each number of clusters, the start with the least squared distance. All starts run side by side."""
+    """For each of the ascending numbers of clusters, the start with the least squared distance.
+
+    All starts run side by side. Random starts can leave a cluster unused, or do worse than one cluster
+    fewer did. Such a size gets a second set of starts, drawn from many more candidate centres.
+    """
     points = training_vectors(scaled.select("customer_id", *_SCALED), _SCALED, [], rows).persist()
-    try:
-        fits = [
-            partial(KMeans(k=k, seed=seed + start, maxIter=MAX_ITERATIONS).fit, points)
-            for k in sizes
+
+    def fit(ks: Sequence[int], first_seed: int, init_steps: int) -> list[KMeansModel]:
+        estimators = [
+            KMeans(k=k, seed=first_seed + start, initSteps=init_steps, maxIter=MAX_ITERATIONS)
+            for k in ks
             for start in range(starts)
         ]
-        models = concurrently(scaled.sparkSession, fits)
+        return concurrently(scaled.sparkSession, [partial(each.fit, points) for each in estimators])
+
+    def best_of(models: list[KMeansModel]) -> list[KMeansModel]:
+        return [min((model for model in models if model.getK() == k), key=_cost) for k in sizes]
+
+    try:
+        best = best_of(fit(sizes, seed, init_steps=2))
+        poor = [
+            model.getK()
+            for fewer, model in zip([*best[:1], *best], best)
+            if _cost(model) > _cost(fewer) or (0 in model.summary.clusterSizes and _cost(model) > 0)
+        ]
+        return best_of(best + fit(poor, seed + starts, init_steps=12))
     finally:
         points.unpersist()
-    attempts = (models[first : first + starts] for first in range(0, len(models), starts))
-    return [min(same_k, key=lambda model: model.summary.trainingCost) for same_k in attempts]
+
+
+def _cost(model: KMeansModel) -> float:
+    return model.summary.trainingCost

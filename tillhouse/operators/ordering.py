@@ -140,6 +140,14 @@ def keys_at_positions(
     return dict(found.collect())
 
 
+def is_after(columns: Sequence[str], key: Sequence) -> Column:
+    """Whether a row's numeric `columns` sort after `key`, such as one from `keys_at_positions`."""
+    first, value = F.col(columns[0]), key[0]
+    if len(columns) == 1:
+        return first > value
+    return F.when(first == value, is_after(columns[1:], key[1:])).otherwise(first > value)
+
+
 def top_per_group(
     frame: DataFrame, groups: Sequence[str], score: str, tiebreak: str, k: int, name: str = "rank"
 ) -> DataFrame:

@@ -4,15 +4,17 @@ A score needs no rank, only the four keys at which quintiles end. Those are sele
 scoring is then a plain projection, so the buyers are never sorted.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import elapsed_days
 from tillhouse.functions.labels import rfm_segment
-from tillhouse.operators.ordering import keys_at_positions
-from tillhouse.runtime import materialize_measuring
+from tillhouse.functions.once import computed_once
+from tillhouse.operators.ordering import is_after, keys_at_positions
+from tillhouse.runtime import concurrently, materialize_measuring
 
 MEASURES = ("recency", "frequency", "monetary")
 SCORES = ("r_score", "f_score", "m_score")
@@ -36,21 +38,14 @@ def mart_rfm(fact_orders: DataFrame) -> DataFrame:
     quintiles are equally large even though most buyers order once.
     """
     buyers, counts = _counted_buyers(fact_orders)
-    # One selection serves all measures: sorted by name, each one's positions follow the previous one's.
-    ends, offset = {}, 0
-    for measure in sorted(MEASURES):
-        ends[measure] = [offset + end for end in _quintile_ends(counts[measure])]
-        offset += counts[measure]
-    values = buyers.unpivot("customer_id", list(MEASURES), "measure", "value").where("value IS NOT NULL")
-    keys = keys_at_positions(values, ["measure", "value", "customer_id"], sum(ends.values(), []), offset)
 
-    def beyond(measure: str, end: int) -> Column:
-        value, edge = F.col(measure), F.lit(keys[end].value).cast(buyers.schema[measure].dataType)
-        if measure == "recency":
-            return value > edge
-        return (value > edge) | ((value == edge) & (F.col("customer_id") > keys[end].customer_id))
+    def quintile(measure: str) -> Column:
+        key, ends = [measure, "customer_id"], _quintile_ends(counts[measure])
+        found = keys_at_positions(buyers.dropna(subset=measure), key, ends, counts[measure])
+        compared = key[:1] if measure == "recency" else key
+        return _one_more_than_passed([is_after(compared, found[end]) for end in ends])
 
-    return _scored(buyers, {measure: [beyond(measure, end) for end in ends[measure]] for measure in MEASURES})
+    return _scored(buyers, concurrently(buyers.sparkSession, [partial(quintile, m) for m in MEASURES]))
 
 
 def approx_rfm_scores(fact_orders: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -66,7 +61,8 @@ def approx_rfm_scores(fact_orders: DataFrame, accuracy: int = 10_000) -> DataFra
         return F.percentile_approx(F.col(measure).cast("double"), fractions, accuracy).alias(measure)
 
     edges = buyers.agg(*map(sketch, MEASURES)).first()
-    return _scored(buyers, {m: [F.col(m).cast("double") > edge for edge in edges[m] or []] for m in MEASURES})
+    passed = [[F.col(m).cast("double") > edge for edge in edges[m] or []] for m in MEASURES]
+    return _scored(buyers, [_one_more_than_passed(tests) for tests in passed])
 
 
 def _per_buyer(fact_orders: DataFrame) -> DataFrame:
@@ -99,15 +95,15 @@ def _quintile_ends(count: int) -> list[int]:
     return [quintile * (count - 1) // QUINTILES + 1 for quintile in range(1, QUINTILES) if count]
 
 
-def _scored(buyers: DataFrame, beyond: Mapping[str, Sequence[Column]]) -> DataFrame:
-    """Score each measure by how many of its quintile ends a buyer lies beyond."""
+def _one_more_than_passed(beyond_ends: Sequence[Column]) -> Column:
+    return sum((test.cast("int") for test in beyond_ends), F.lit(1))
 
-    def quintile(measure: str) -> Column:
-        return F.when(F.col(measure).isNotNull(), sum((test.cast("int") for test in beyond[measure]), 1))
 
-    scores = [QUINTILES + 1 - quintile("recency"), quintile("frequency"), quintile("monetary")]
+def _scored(buyers: DataFrame, quintiles: Sequence[Column]) -> DataFrame:
+    recency, frequency, monetary = quintiles
+    scores = [F.when(F.col("recency").isNotNull(), QUINTILES + 1 - recency), frequency, monetary]
     return (
-        buyers.withColumns(dict(zip(SCORES, scores)))
+        buyers.select("*", computed_once(*[score.alias(name) for name, score in zip(SCORES, scores)]))
         .withColumn("rfm_score", F.col("r_score") + F.col("f_score") + F.col("m_score"))
         .withColumn("segment", rfm_segment(F.col("rfm_score")))
     )

@@ -99,20 +99,20 @@ def purchase_events(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Run order intake and return its receipt for every request."""
     shop = Shop(spark, folder)
-    return with_doubles(shop.stored(_store_after_order_intake(shop), T.ORDER_RECEIPTS))
+    return with_doubles(shop.stored(_store_after_order_intake(shop, *T.SHOP_TABLES), T.ORDER_RECEIPTS))
 
 
 def upsert_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Run order intake and return the customer table, marking the buyers that it added."""
     shop = Shop(spark, folder)
-    merged = shop.stored(_store_after_order_intake(shop), T.CUSTOMERS)
+    merged = shop.stored(_store_after_order_intake(shop, T.PRODUCTS, T.CUSTOMERS), T.CUSTOMERS)
     return merged.withColumn("is_new", F.col("id") > largest_id(shop.read(T.CUSTOMERS)))
 
 
 def materialize_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Run order intake and return the lines that it stored, each with its order."""
     shop = Shop(spark, folder)
-    store = _store_after_order_intake(shop)
+    store = _store_after_order_intake(shop, T.PRODUCTS, T.CUSTOMERS, T.ORDERS, T.ORDER_ITEMS)
     lines, orders = shop.added_rows(store, T.ORDER_ITEMS), shop.added_rows(store, T.ORDERS)
     joined = lookup(lines, orders.withColumnRenamed("id", "order_id"), "order_id")
     return with_doubles(joined.select(*lines.columns, *orders.drop("id").columns))
@@ -121,7 +121,7 @@ def materialize_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 def remaining_stock(spark: SparkSession, folder: str) -> DataFrame:
     """Run order intake and return every product's stock before and after it."""
     shop = Shop(spark, folder)
-    sold = shop.added_rows(_store_after_order_intake(shop), T.ORDER_ITEMS)
+    sold = shop.stored(_store_after_order_intake(shop, T.PRODUCTS), T.ORDER_ITEMS)
     return fulfilment.remaining_stock(shop.read(T.PRODUCTS), sold).select(
         F.col("id").alias("product_id"), F.col("stock").alias("stock_before"), "units_taken", "stock_after"
     )
@@ -143,7 +143,9 @@ def _judged_requests(shop: Shop) -> DataFrame:
     return admission.admit_orders(_order_requests(shop), shop.read(T.PRODUCTS))
 
 
-def _store_after_order_intake(shop: Shop) -> str:
-    store = shop.new_store(*T.SHOP_TABLES)
+def _store_after_order_intake(shop: Shop, *tables: T.Table) -> str:
+    """A store that began with the folder's `tables`, the others empty, and then took in the order log."""
+    store = shop.new_store(*tables)
+    setup.init_store(shop.spark, store)
     intake.ingest_orders(shop.spark, shop.path(T.ORDER_REQUESTS), store)
     return store

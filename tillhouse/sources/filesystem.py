@@ -18,6 +18,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._client.exists(self._path(path))
 
+    def matching(self, pattern: str) -> list[str]:
+        return [found.getPath().toString() for found in self._client.globStatus(self._path(pattern)) or []]
+
     def make_folder(self, path: str) -> None:
         self._client.mkdirs(self._path(path))
 

@@ -39,6 +39,10 @@ class _Entry:
     upserts: list[str] = field(default_factory=list)
     last_id: int | None = None
 
+    @property
+    def folders(self) -> list[str]:
+        return [self.base, *(folder for folder, _ in self.appends)]
+
 
 class Store:
     """The latest version at a location, plus this object's own changes until `commit` publishes them.
@@ -68,7 +72,7 @@ class Store:
         if missing_ok and table not in self:
             return constant_rows(self.spark, table.schema)
         entry = self._entry(table.name)
-        rows = self._scan(table.schema, [entry.base, *(folder for folder, _ in entry.appends)])
+        rows = self._scan(table.schema, entry.folders)
         if table.partition_by:
             rows = table.conform(rows)
         if not entry.upserts:
@@ -149,6 +153,12 @@ class Store:
         self._files.create_text(self._manifest(self.version + 1), manifest)
         self.version += 1
 
+    def unused_folders(self) -> list[str]:
+        """Data folders that this version does not list. Delete them only while no job uses the location."""
+        listed = {folder for entry in self._entries.values() for folder in (*entry.folders, *entry.upserts)}
+        written = self._files.matching(f"{self.location}/*/{'[0-9a-f]' * 32}")
+        return sorted(path for path in written if "/".join(path.split("/")[-2:]) not in listed)
+
     def _entry(self, name: str) -> _Entry:
         if name not in self._entries:
             raise MissingTableError(f"{self.location} does not hold {name}.")
