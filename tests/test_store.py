@@ -64,6 +64,8 @@ def test_a_missing_table_is_an_error_unless_allowed(spark, tmp_path):
     store = Store(spark, tmp_path)
     with pytest.raises(MissingTableError):
         store.read(NOTES)
+    with pytest.raises(MissingTableError):
+        store.link(NOTES, str(tmp_path / "mistyped"))
     empty = store.read(NOTES, missing_ok=True)
     assert empty.isEmpty() and empty.dtypes == [("id", "bigint"), ("text", "string")]
 

@@ -91,7 +91,10 @@ class Store:
 
     def link(self, table: Table, path: str) -> None:
         """Start a table from existing Parquet data, which is neither copied nor ever changed."""
-        self._entries[table.name] = _Entry(FileSystem(self.spark, path).absolute(path))
+        files = FileSystem(self.spark, path)
+        if not files.exists(path):
+            raise MissingTableError(f"There is no {table.name} at {path}.")
+        self._entries[table.name] = _Entry(files.absolute(path))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as read back."""
