@@ -51,6 +51,6 @@ def empty_shop(spark, tmp_path_factory):
     return write_shop(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["sample_shop", "odd_shop", "empty_shop"])
+@pytest.fixture(scope="module", params=["sample_shop", "odd_shop", "empty_shop"])
 def any_shop(request):
     return request.getfixturevalue(request.param)

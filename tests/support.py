@@ -9,6 +9,8 @@ from contextlib import redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from io import StringIO
+from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -92,6 +94,10 @@ def assert_rows(actual, expected):
     assert not different[:3]
 
 
+def folder_of(rows):
+    return Path(urlparse(rows.inputFiles()[0]).path).parent
+
+
 def plan_of(rows, mode="simple"):
     with redirect_stdout(StringIO()) as text:
         rows.explain(mode)

@@ -1,5 +1,7 @@
 """Each query against its statement in SQL: on sample data, on odd rows and on empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_rows, run_sql
@@ -88,9 +90,22 @@ STATED_IN_SQL = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(spark, any_shop):
+    """The queries are independent and far too small to fill the cores, so they run ahead side by side."""
+
+    def run(query):
+        result = query(spark, any_shop)
+        return result.columns, result.collect()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(run, query) for query, _ in STATED_IN_SQL}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query, sql", STATED_IN_SQL, ids=[query.__name__ for query, _ in STATED_IN_SQL])
-def test_query_matches_its_sql(spark, any_shop, query, sql):
-    columns, rows = run_sql(any_shop, sql)
-    result = query(spark, any_shop)
-    assert result.columns == columns
-    assert_rows(result, rows)
+def test_query_matches_its_sql(results, any_shop, query, sql):
+    columns, rows = results[query].result()
+    stated_columns, stated_rows = run_sql(any_shop, sql)
+    assert columns == stated_columns
+    assert_rows(rows, stated_rows)

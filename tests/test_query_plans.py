@@ -45,13 +45,13 @@ def settings(spark, values):
 )
 def test_no_step_is_a_cross_join_or_a_row_at_a_time_udf(spark, small_shop, monkeypatch, query):
     plans, frame_class = [], type(spark.range(1))
-    checkpoint = frame_class.checkpoint
+    writer_of = frame_class.write.fget
 
     def recording(rows):
         plans.append(plan_of(rows))
-        return checkpoint(rows)
+        return writer_of(rows)
 
-    monkeypatch.setattr(frame_class, "checkpoint", recording)
+    monkeypatch.setattr(frame_class, "write", property(recording))
     plans.append(plan_of(query(spark, small_shop)))
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", "".join(plans))
 
@@ -77,12 +77,6 @@ def test_lookup_matches_keys_of_different_widths(spark):
     assert joins.lookup(spark.range(5).toDF("key"), narrow, "key").count() == 3
 
 
-def test_only_a_side_that_measured_small_is_broadcast(spark):
-    side = spark.range(3)
-    assert "broadcast" in plan_of(joins.broadcast_if_small(side, 1000), "extended")
-    assert joins.broadcast_if_small(side, joins.MAX_BROADCAST_BYTES + 1) is side
-
-
 def test_top_k_trims_each_group_before_the_shuffle(spark):
     rows = spark.range(100).selectExpr("id", "id % 3 AS shelf", "id % 7 AS score")
     assert re.search("WindowGroupLimit .* Partial", plan_of(top_per_group(rows, ["shelf"], "score", "id", 3)))

@@ -1,10 +1,18 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, file_rows, frame
-from tillhouse.runtime import checkpoint_root, materialize, scratch_folder
+from tests.support import assert_rows, file_rows, folder_of, frame
+from tillhouse.runtime import (
+    checkpoint_root,
+    concurrently,
+    discarding_intermediates,
+    materialize,
+    scratch_folder,
+)
 from tillhouse.sources.database import read_database
 from tillhouse.sources.readers import FORMAT_OPTIONS, read_sources, read_table, table_path
 from tillhouse.sources.tables import CUSTOMERS, ORDERS, PRODUCTS, SHOP_TABLES
@@ -48,8 +56,17 @@ def test_database_tables_are_read_in_id_ranges_and_given_the_declared_types(spar
 def test_scratch_data_goes_to_the_configured_checkpoint_folder(spark):
     root = checkpoint_root(spark)
     assert root == spark.conf.get("spark.checkpoint.dir", root)
-    assert scratch_folder(spark, "x").startswith(root) and root in spark.sparkContext.getCheckpointDir()
-    assert "ReliableCheckpointRDD" in materialize(spark.range(3)).rdd.toDebugString().decode()
+    assert scratch_folder(spark, "x").startswith(root)
+    assert folder_of(materialize(spark.range(3))).parent == Path(urlparse(root).path)
+
+
+def test_a_job_removes_its_own_intermediates_and_no_others(spark):
+    given = materialize(spark.range(3))
+    with discarding_intermediates():
+        made = [materialize(given), *concurrently(spark, [lambda: materialize(given)])]
+        assert all(folder_of(rows).exists() for rows in made)
+    assert not any(folder_of(rows).exists() for rows in made)
+    assert given.count() == 3
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

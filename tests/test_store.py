@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, folder_of, frame
 from tillhouse.sources import store as store_module
 from tillhouse.sources.store import MissingTableError, Store
 from tillhouse.sources.tables import Table
@@ -32,16 +32,13 @@ def test_changes_appear_together_and_only_at_the_commit(spark, tmp_path):
 
 
 def test_replaced_and_abandoned_folders_are_listed_as_unused(spark, tmp_path):
-    def folder_of(rows):
-        return Path(rows.inputFiles()[0]).parent.name
-
     store = Store(spark, tmp_path)
     replaced = folder_of(store.replace(NOTES, notes(spark, (1, "old"))))
     for write in (store.replace, store.append, store.upsert):
         write(NOTES, notes(spark, (2, "new")))
     store.commit()
     abandoned = folder_of(store.replace(NOTES, notes(spark, (3, "never published"))))
-    assert {Path(path).name for path in Store(spark, tmp_path).unused_folders()} == {replaced, abandoned}
+    assert set(Store(spark, tmp_path).unused_folders()) == {f"file:{replaced}", f"file:{abandoned}"}
 
 
 def test_the_second_of_two_writers_fails(spark, tmp_path):

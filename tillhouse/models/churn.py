@@ -33,7 +33,7 @@ def fit_churn(
 
     If training sees one class only, the model answers with that class; if it sees nobody, with 0.
     """
-    training = examples.where(~F.col("held_out")).select("customer_id", *features, "churned")
+    training = examples.where(~F.col("held_out"))
     class_sizes = dict(training.groupBy("churned").count().collect())
     if len(class_sizes) < 2:
         stages = [adding(f"{max(class_sizes, default=0)}D AS churn_probability")]
@@ -46,7 +46,8 @@ def fit_churn(
             seed=seed,
             **(FULLY_GROWN if fully_grown else PRUNED),
         )
-        vectors = training_vectors(training, features, ["churned"], sum(class_sizes.values()))
+        rows = sum(class_sizes.values())
+        vectors = training_vectors(training, ["customer_id"], features, ["churned"], rows)
         stages = [assembling(features), forest.fit(vectors)]
     model = PipelineModel(stages)
     return Fitted(model, score_churn(model, examples))

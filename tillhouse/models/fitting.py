@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 
-from tillhouse.runtime import materialize
+from tillhouse.runtime import checkpoint_root
 
 # A fit is hundreds of short passes, so a task must hold enough rows to be worth scheduling each time.
 MIN_ROWS_PER_TASK = 25_000
@@ -32,13 +32,16 @@ def assembling(columns: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(columns), outputCol="features")
 
 
-def training_vectors(examples: DataFrame, features: Sequence[str], carried: Sequence[str], rows: int) -> DataFrame:
+def training_vectors(
+    examples: DataFrame, key: Sequence[str], features: Sequence[str], carried: Sequence[str], rows: int
+) -> DataFrame:
     """The vector `features` and the `carried` columns of about `rows` examples, checkpointed for a fit.
 
     MLlib draws its random numbers per partition and in row order. Placing and sorting rows by their
-    content makes a seeded fit repeatable, however the examples were read.
+    unique `key` makes a seeded fit repeatable, however the examples were read.
     """
     cores = examples.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, min(cores, rows // MIN_ROWS_PER_TASK), math.ceil(rows / MAX_ROWS_PER_TASK))
-    placed = examples.repartition(tasks, *examples.columns).sortWithinPartitions(*examples.columns)
-    return materialize(assembling(features).transform(placed).select("features", *carried))
+    placed = examples.repartition(tasks, *key).sortWithinPartitions(*key)
+    checkpoint_root(examples.sparkSession)
+    return assembling(features).transform(placed).select("features", *carried).checkpoint()

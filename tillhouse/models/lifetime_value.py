@@ -51,7 +51,7 @@ def fit_ltv(
             maxBins=_MAX_SPLIT_POINTS,
             seed=seed,
         )
-        vectors = training_vectors(cells, cell, ["ltv", "customers"], seen["rows"])
+        vectors = training_vectors(cells, cell, cell, ["ltv", "customers"], seen["rows"])
         stages = [grid, assembling(cell), boosting.fit(vectors)]
     model = PipelineModel(stages)
     return Fitted(model, score_ltv(model, examples))

@@ -93,7 +93,7 @@ def _best_k_means(
     All starts run side by side. Random starts can leave a cluster unused, or do worse than one cluster
     fewer did. Such a size gets a second set of starts, drawn from many more candidate centres.
     """
-    points = training_vectors(scaled.select("customer_id", *_SCALED), _SCALED, [], rows).persist()
+    points = training_vectors(scaled, ["customer_id"], _SCALED, [], rows).persist()
 
     def fit(ks: Sequence[int], first_seed: int, init_steps: int) -> list[KMeansModel]:
         estimators = [

@@ -1,10 +1,8 @@
-"""Joins that stay parallel when one key holds much of the data."""
+"""A many-to-one join that stays parallel when one key holds much of the data."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 64 * 2**20
-
 
 def lookup(rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join `rows` to a table with few rows per key, in a shape whose hot keys Spark can split.
@@ -15,14 +13,7 @@ def lookup(rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str =
     shuffles of its own.
     """
     keys = [on] if isinstance(on, str) else on
-    key_hash = F.hash(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    types = dict(rows.dtypes)
+    key_hash = F.hash(*[F.col(key).try_cast(types[key]) for key in keys])
     left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, per_key))
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
-
-
-def broadcast_if_small(frame: DataFrame, measured_bytes: int) -> DataFrame:
-    """Broadcast a checkpointed side of known size, which spares the other side its shuffle.
-
-    Spark would judge a checkpoint by the size of what it was computed from.
-    """
-    return F.broadcast(frame) if measured_bytes <= MAX_BROADCAST_BYTES else frame

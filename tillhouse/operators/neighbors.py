@@ -39,7 +39,7 @@ def nearest(similarities: ProductSimilarities, k: int) -> DataFrame:
     depth, unsettled, settled = k + 1, None, []
     while True:
         searching = _among(products, unsettled)
-        offers = _bulk_offers(searching, products, depth).union(_zero_offers(searching, products, depth))
+        offers = _bulk_offers(searching, similarities, depth).union(_zero_offers(searching, products, depth))
         best = _best(_among(_candidates(similarities, pairs, offers), unsettled), "product_id", k, "rank")
         standing = F.struct((-F.col("similarity_score")).alias("negated"), "other_product_id")
         last_offers = offers.where(F.col("place") == depth).groupBy("product_id")
@@ -62,7 +62,7 @@ def approximately_nearest(similarities: ProductSimilarities, k: int, grid: int)
 
     Directions are rounded to multiples of 1 / `grid`, so that far fewer of them need comparing.
     """
-    offers = _bulk_offers(similarities.products, similarities.products, k + 1, grid)
+    offers = _bulk_offers(similarities.products, similarities, k + 1, grid)
     candidates = _candidates(similarities, similarities.pairs, offers).where("similarity_score > 0")
     return _as_recommendations(_best(candidates, "product_id", k, "rank"))
 
@@ -80,19 +80,21 @@ def _zero_offers(searching: DataFrame, products: DataFrame, depth: int) -> DataF
     return lookup(places, lowest, "place").select(*PAIR, "place", "similarity_score")
 
 
-def _bulk_offers(searching: DataFrame, products: DataFrame, depth: int, grid: int | None = None) -> DataFrame:
+def _bulk_offers(
+    searching: DataFrame, similarities: ProductSimilarities, depth: int, grid: int | None = None
+) -> DataFrame:
     """For each searching product, the `depth` best positive scores that bulk baskets alone would give."""
 
     def with_directions(rows: DataFrame) -> DataFrame:
         in_bulk = rows.where(F.col("bulk").isNotNull()).withColumn("bulk_norm2", bulk_dot("bulk", "bulk"))
         return in_bulk.withColumns({"direction": _direction(grid), "share": F.expr("bulk_norm2 / norm2")})
 
-    if searching.where(F.col("bulk").isNotNull()).isEmpty():
+    if not similarities.has_bulk:
         return constant_rows(searching.sparkSession, _OFFER)
 
     # Within a direction, the product that owes most of its sales to bulk baskets is everybody's favourite.
-    members = top_per_group(with_directions(products), ["direction"], "share", "product_id", depth, "place")
-    members = materialize(members)
+    members = with_directions(similarities.products)
+    members = materialize(top_per_group(members, ["direction"], "share", "product_id", depth, "place"))
     leaders = members.where("place = 1")
 
     entries = leaders.select("product_id", F.explode("bulk").alias("customer_id", "quantity"))

@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import FUNNEL_STAGES, stage_order
 from tillhouse.functions.numbers import ratio, total
-from tillhouse.operators.joins import broadcast_if_small, lookup
+from tillhouse.operators.joins import lookup
 from tillhouse.runtime import materialize, materialize_measuring
 
-_BYTES_PER_OPEN_SESSION = 100
-
 
 def session_key() -> Column:
     """An event's session; null if it has none."""
@@ -51,14 +49,13 @@ def session_funnel(events: DataFrame) -> DataFrame:
     stage = stage_order(F.col("event_type")).alias("stage")
     staged = _in_sessions(events).where(F.col("event_type").isin(*FUNNEL_STAGES))
     staged = staged.select("session_id", "created_at", stage)
-    open_bytes = F.sum(F.octet_length("open.session_id") + _BYTES_PER_OPEN_SESSION)
-    outcomes, seen = materialize_measuring(_funnel_outcomes(staged), open_bytes=open_bytes)
+    outcomes, seen = materialize_measuring(_funnel_outcomes(staged), open=F.count("open"))
     tallies = [outcomes]
-    while seen["open_bytes"]:
-        not_before = broadcast_if_small(outcomes.where("open IS NOT NULL").select("open.*"), seen["open_bytes"])
+    while seen["open"]:
+        not_before = outcomes.where("open IS NOT NULL").select("open.*")
         in_time = F.col("created_at") >= F.element_at("not_before", F.col("stage"))
         staged = materialize(lookup(staged, not_before, "session_id").where(in_time).drop("not_before"))
-        outcomes, seen = materialize_measuring(_funnel_outcomes(staged), open_bytes=open_bytes)
+        outcomes, seen = materialize_measuring(_funnel_outcomes(staged), open=F.count("open"))
         tallies.append(outcomes.withColumn("shown", F.lit(0)))
 
     def sessions_with(condition: Column) -> Column:

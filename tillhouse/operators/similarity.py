@@ -7,7 +7,7 @@ beside each product and added in when a pair is scored. Every customer counts in
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,14 +65,22 @@ class ProductSimilarities:
         halves = _norms(entries).join(bulk, "product_id", "left"), pair_sums(entries.where(~is_bulk))
         return cls(*concurrently(matrix.sparkSession, [partial(materialize, half) for half in halves]))
 
+    @cached_property
+    def has_bulk(self) -> bool:
+        """Whether any basket was large enough to be kept as bulk."""
+        return not self.products.where(F.col("bulk").isNotNull()).isEmpty()
+
     def scores(self, wanted: DataFrame) -> DataFrame:
         """The score of each distinct pair of sold products in `wanted`, lower id first."""
         return self.complete(lower_id_first(wanted).distinct().join(self.pairs, PAIR, "left"))
 
     def complete(self, pairs: DataFrame) -> DataFrame:
         """Score pairs that carry their stored `dot`, or null if they have none."""
-        dot = F.zeroifnull("dot") + F.zeroifnull(bulk_dot("bulk", "other_bulk"))
-        return with_both_products(pairs, self.products).select(*PAIR, cosine(dot))
+        dot = F.zeroifnull("dot")
+        if self.has_bulk:
+            dot += F.zeroifnull(bulk_dot("bulk", "other_bulk"))
+        completed = with_both_products(pairs, self.products).withColumn("dot", dot)
+        return completed.select(*PAIR, cosine(F.col("dot")))
 
 
 def pair_sums(entries: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.reports import customers, funnel, insights, overview, products
-from tillhouse.runtime import concurrently
+from tillhouse.runtime import concurrently, discarding_intermediates
 from tillhouse.sources import tables as T
 from tillhouse.sources.store import Store
 from tillhouse.sources.tables import Table
@@ -78,6 +78,7 @@ def refresh_dashboard(spark: SparkSession, warehouse: str, years: Sequence[int]
     return deliver_reports(Store(spark, warehouse), years)
 
 
+@discarding_intermediates()
 def deliver_reports(warehouse: Store, years: Sequence[int] | None = None) -> DataFrame:
     """`refresh_dashboard` on an open store. All reports are published in one commit."""
     inputs = {table: warehouse.read(table, missing_ok=True) for table in INPUTS}

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.marts import advance_product_perf
 from tillhouse.operators.star_schema import fact_order_items
-from tillhouse.runtime import concurrently, materialize_measuring
+from tillhouse.runtime import concurrently, discarding_intermediates, materialize_measuring
 from tillhouse.sources.store import Store
 from tillhouse.sources.tables import FACT_ORDER_ITEMS, MART_PRODUCT_PERF, MERGED_ORDER_LINES
 
 
+@discarding_intermediates()
 def merge_order_lines(store: Store, load: DataFrame, fact_orders: DataFrame, dim_products: DataFrame) -> None:
     """Merge a load of order lines into the store's product mart. Lines merged before are skipped.
 

@@ -18,7 +18,7 @@ from tillhouse.operators.requests import (
     parse_order_requests,
     rejected_event_requests,
 )
-from tillhouse.runtime import concurrently, materialize, materialize_measuring
+from tillhouse.runtime import concurrently, discarding_intermediates, materialize, materialize_measuring
 from tillhouse.sources import tables as T
 from tillhouse.sources.readers import read_files
 from tillhouse.sources.store import Store
@@ -34,6 +34,7 @@ def ingest_orders(spark: SparkSession, log: str, store: str) -> None:
     apply_order_requests(Store(spark, store), read_files(spark, log, T.ORDER_REQUESTS))
 
 
+@discarding_intermediates()
 def apply_event_requests(store: Store, log: DataFrame) -> None:
     """Append accepted requests as events, numbered on in `seq` order, and quarantine the others."""
     is_accepted = F.col("reason").isNull()
@@ -56,6 +57,7 @@ def apply_event_requests(store: Store, log: DataFrame) -> None:
     store.commit()
 
 
+@discarding_intermediates()
 def apply_order_requests(store: Store, log: DataFrame) -> None:
     """Admit checkout requests against the stock, and store what the confirmed ones create.
 

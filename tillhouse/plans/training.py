@@ -17,7 +17,7 @@ from tillhouse.models.segmentation import fit_segments
 from tillhouse.operators.recommendations import product_recommendations
 from tillhouse.operators.similarity import ProductSimilarities, customer_product_matrix
 from tillhouse.reports.customers import segment_summary
-from tillhouse.runtime import concurrently
+from tillhouse.runtime import concurrently, discarding_intermediates
 from tillhouse.sources import tables as T
 from tillhouse.sources.store import Store
 from tillhouse.sources.tables import Table
@@ -30,7 +30,6 @@ SEGMENT_SUMMARY = Table("segment_summary")
 CHURN_HOLDOUT_REPORT = Table("churn_holdout_report")
 CHURN_FEATURE_IMPORTANCE = Table("churn_feature_importance")
 LTV_HOLDOUT_METRICS = Table("ltv_holdout_metrics")
-EVALUATIONS = (SEGMENT_SUMMARY, CHURN_HOLDOUT_REPORT, CHURN_FEATURE_IMPORTANCE, LTV_HOLDOUT_METRICS)
 
 
 def train_all_models(spark: SparkSession, warehouse: str, models: str) -> DataFrame:
@@ -54,6 +53,7 @@ def retrain(warehouse: Store, models: Store) -> DataFrame:
     return reduce(DataFrame.union, [_size(table, warehouse.read(table)) for table in T.MODEL_TABLES])
 
 
+@discarding_intermediates()
 def train_segments(rfm: DataFrame, warehouse: Store, models: Store) -> None:
     """Stage the segments, the clustering with its scaling and labels, and a summary of the segments."""
     model, scores = fit_segments(rfm)
@@ -61,6 +61,7 @@ def train_segments(rfm: DataFrame, warehouse: Store, models: Store) -> None:
     models.replace(SEGMENT_SUMMARY, segment_summary(warehouse.replace(T.ML_SEGMENTS, scores)))
 
 
+@discarding_intermediates()
 def train_churn(rfm: DataFrame, warehouse: Store, models: Store) -> None:
     """Stage the churn scores, the forest, its test results and its feature importances."""
     model, scores = fit_churn(train_test_split(churn_features(rfm)))
@@ -69,6 +70,7 @@ def train_churn(rfm: DataFrame, warehouse: Store, models: Store) -> None:
     models.replace(CHURN_FEATURE_IMPORTANCE, feature_importance(models.spark, model))
 
 
+@discarding_intermediates()
 def train_ltv(rfm: DataFrame, fact_orders: DataFrame, warehouse: Store, models: Store) -> None:
     """Stage the predicted lifetime values, the boosted trees and their test results."""
     model, scores = fit_ltv(train_test_split(ltv_features(rfm, fact_orders)))
@@ -76,6 +78,7 @@ def train_ltv(rfm: DataFrame, fact_orders: DataFrame, warehouse: Store, models:
     models.replace(LTV_HOLDOUT_METRICS, regression_metrics(warehouse.replace(T.ML_LTV, scores)))
 
 
+@discarding_intermediates()
 def train_recommendations(fact_order_items: DataFrame, warehouse: Store, models: Store) -> None:
     """Stage each product's recommendations and the similarities they were chosen from."""
     similarities = ProductSimilarities.of(customer_product_matrix(fact_order_items))

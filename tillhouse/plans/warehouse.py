@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators import marts, star_schema
 from tillhouse.operators.quality import control_totals
 from tillhouse.operators.rfm import mart_rfm
-from tillhouse.runtime import concurrently
+from tillhouse.runtime import concurrently, discarding_intermediates
 from tillhouse.sources import tables as T
 from tillhouse.sources.readers import read_sources
 from tillhouse.sources.store import Store
@@ -23,6 +23,7 @@ def build_warehouse(spark: SparkSession, source: str, target: str, file_format:
     return load_warehouse(read_sources(spark, source, file_format), Store(spark, target))
 
 
+@discarding_intermediates()
 def load_warehouse(sources: Mapping[Table, DataFrame], warehouse: Store) -> DataFrame:
     """`build_warehouse` for shop tables from anywhere. All ten tables are published in one commit."""
     products = star_schema.dim_products(sources[T.PRODUCTS])

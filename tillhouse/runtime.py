@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,20 +13,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tillhouse.sources.filesystem import FileSystem
+
 MAX_CONCURRENT_ACTIONS = 10
 
+# The folders that `materialize` has made inside the innermost `discarding_intermediates`.
+_made_here: ContextVar[list[tuple[FileSystem, str]]] = ContextVar("intermediates")
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root is None:
-        if context.master.split("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        root = tempfile.mkdtemp(prefix="tillhouse-")
+    if root is None and context.master.split("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
-    return root.rstrip("/")
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="tillhouse-"))
+    return (root or context.getCheckpointDir()).rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -33,9 +38,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once into the shared checkpoint folder, where it outlives any executor."""
-    checkpoint_root(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute `frame` once into the shared checkpoint folder, where it outlives any executor.
+
+    Unlike a `checkpoint()`, a Parquet table lets later steps read only the columns they need, and
+    tells Spark its true size when it plans a join.
+    """
+    spark = frame.sparkSession
+    folder = scratch_folder(spark, "intermediate")
+    frame.write.option("parquet.enable.dictionary", "false").parquet(folder)
+    _made_here.get([]).append((FileSystem(spark, folder), folder))
+    return spark.read.schema(frame.schema).parquet(folder)
 
 
 def materialize_measuring(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -46,10 +58,24 @@ def materialize_measuring(frame: DataFrame, **measures: Column) -> tuple[DataFra
     return stored, stored.agg(*columns).collect()[0].asDict()
 
 
+@contextmanager
+def discarding_intermediates() -> Iterator[None]:
+    """On leaving, remove what `materialize` made inside. For jobs whose results are all stored elsewhere."""
+    made = []
+    token = _made_here.set(made)
+    try:
+        yield
+    finally:
+        _made_here.reset(token)
+        for files, folder in made:
+            files.remove_folder(folder)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
+    inheriting = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, action) for action in inheriting]
         return [future.result() for future in futures]
 
 

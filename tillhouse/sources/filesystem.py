@@ -24,6 +24,9 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._client.mkdirs(self._path(path))
 
+    def remove_folder(self, path: str) -> None:
+        self._client.delete(self._path(path), True)
+
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is not taken yet."""
         if self.exists(target):

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.carts import cart_lines, cart_totals, live_actions
 from tillhouse.operators.joins import lookup
-from tillhouse.runtime import concurrently, materialize, materialize_measuring
+from tillhouse.runtime import concurrently, discarding_intermediates, materialize, materialize_measuring
 from tillhouse.sources.store import Store
 from tillhouse.sources.tables import CART_ACTIONS, CART_TOTALS, LIVE_CART_ACTIONS, PRODUCTS
 from tillhouse.streaming.feeds import Feed
@@ -23,6 +23,7 @@ def stream_cart_totals(spark: SparkSession, feed: Feed) -> StreamingQuery:
     return feed.start(feed.read(spark, CART_ACTIONS), apply_cart_actions)
 
 
+@discarding_intermediates()
 def apply_cart_actions(store: Store, actions: DataFrame) -> None:
     """Replay the carts that `actions` touch, then insert, update or delete their totals."""
     touched = actions.select("cart_id").distinct()
