@@ -2,8 +2,10 @@ import pytest
 
 from tests.support import assert_rows, run_sql
 from tillhouse.plans.incremental import merge_order_lines
+from tillhouse.plans.warehouse import load_warehouse
 from tillhouse.queries import warehouse_sql
 from tillhouse.queries.shop import Shop
+from tillhouse.sources.readers import read_sources
 from tillhouse.sources.store import Store
 from tillhouse.sources.tables import MART_PRODUCT_PERF, ORDER_ITEMS
 
@@ -26,6 +28,14 @@ def test_loads_that_cut_through_an_order_repeat_and_overlap_add_up_to_the_mart(m
     assert_rows(merge("id >= 6"), run_sql(odd_shop, warehouse_sql.MART_PRODUCT_PERF)[1])
 
 
+def test_merging_continues_from_a_full_build_and_a_rebuild_starts_it_afresh(spark, merge, odd_shop, tmp_path):
+    sources = read_sources(spark, odd_shop)
+    sources[ORDER_ITEMS] = sources[ORDER_ITEMS].where("id <= 1")
+    for _ in range(2):
+        load_warehouse(sources, Store(spark, tmp_path))
+        assert_rows(merge("true"), run_sql(odd_shop, warehouse_sql.MART_PRODUCT_PERF)[1])
+
+
 def test_a_stopped_merge_leaves_the_previous_mart(spark, merge, odd_shop, tmp_path, monkeypatch):
     def fail(*_):
         raise OSError("disk full")

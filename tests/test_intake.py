@@ -24,9 +24,12 @@ def assert_orders_applied(store, folder):
     for table in (T.CUSTOMERS, T.ORDERS, T.ORDER_ITEMS, T.EVENTS):
         assert_rows(store.read(table), before[table] + served.added[table])
     assert_rows(store.read(T.PRODUCTS), [(*p[:4], served.stock[p[0]], *p[5:]) for p in before[T.PRODUCTS]])
+    assert_rows(store.read(T.REJECTED_ORDER_REQUESTS, missing_ok=True), quarantined(before, served))
+
+
+def quarantined(before, served):
     sent = {seq: (received_at, body) for seq, received_at, body in before[T.ORDER_REQUESTS]}
-    refused = [(seq, sent[seq][0], *why, sent[seq][1]) for seq, *why in served.verdicts if why[0] != "confirmed"]
-    assert_rows(store.read(T.REJECTED_ORDER_REQUESTS, missing_ok=True), refused)
+    return [(seq, sent[seq][0], *why, sent[seq][1]) for seq, *why in served.verdicts if why[0] != "confirmed"]
 
 
 def test_order_intake_leaves_the_store_as_serving_requests_in_turn_would(spark, any_shop):
@@ -132,6 +135,7 @@ def monthly_figures(before, served):
     [
         (intake.admit_orders, lambda _, served: served.verdicts),
         (intake.ingest_orders, lambda _, served: served.receipts),
+        (intake.rejected_order_requests, quarantined),
         (intake.upsert_customers, customers_after),
         (intake.materialize_order_lines, lines_with_orders),
         (intake.remaining_stock, stock_movements),

@@ -91,9 +91,24 @@ def test_scans_read_only_the_columns_rows_and_partitions_they_need(spark, small_
     one_year = plan_of(overview_kpis(store.replace(T.FACT_ORDERS, shop.fact_orders), [2024]), "formatted")
     assert re.search(r"PartitionFilters: .*year#\d+ = 2024", one_year)
 
-    receipts = store.replace(T.EVENT_RECEIPTS, spark.range(5).selectExpr("id AS seq", "id AS event_id"))
-    fresh = requests.not_yet_applied(spark.range(3, 9).toDF("seq"), receipts)
-    assert "GreaterThanOrEqual(seq,3)" in plan_of(fresh, "formatted")
+
+def rows_scanned(node):
+    """How many rows the file scans under an executed physical plan produced."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return rows_scanned(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return rows_scanned(node.plan())
+    if node.nodeName().startswith("Scan parquet"):
+        return node.metrics().apply("numOutputRows").value()
+    return sum(rows_scanned(node.children().apply(n)) for n in range(node.children().size()))
+
+
+def test_receipts_from_before_a_batch_are_not_read(spark, tmp_path):
+    history = spark.range(0, 8000, numPartitions=8).selectExpr("id AS seq", "id AS event_id")
+    receipts = Store(spark, tmp_path).replace(T.EVENT_RECEIPTS, history)
+    fresh = requests.not_yet_applied(spark.range(7998, 8002).toDF("seq"), receipts)
+    assert sorted(fresh.collect()) == [(8000,), (8001,)]
+    assert 0 < rows_scanned(fresh._jdf.queryExecution().executedPlan()) <= 1000
 
 
 def test_filtering_parsed_requests_does_not_parse_them_again(spark, small_shop):

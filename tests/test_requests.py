@@ -59,6 +59,14 @@ def test_event_requests_are_read_as_a_strict_parser_would(spark):
     assert actual[EVENT] == (None, 12, "page_view", "sé")
 
 
+def test_hostile_bodies_are_refused_without_failing_the_job(spark):
+    values = ["[" * 50_000, "9" * 5000, '"1e-999999999"', f'"{"9" * 100_000}"', "1e-999999999", "[" * 900 + "]" * 900]
+    bodies = [with_field(EVENT, "session_id" if value[0] == "1" else "product_id", value)[0] for value in values]
+    assert {row.reason for row in parsed(spark, parse_event_requests, bodies)} == {"malformed"}
+    (long,) = parsed(spark, parse_event_requests, with_field(EVENT, "session_id", f'"{"é" * 1_000_000}"')[:1])
+    assert long.reason is None and len(long.session_id) == 1_000_000
+
+
 def test_checkout_requests_are_read_as_a_strict_parser_would(spark):
     item = '{"product_id":4,"quantity":5,"unit_price":6}'
     bodies = [b for name in (*ORDER_HEADER, "items") for value in VALUES for b in with_field(CHECKOUT, name, value)]

@@ -1,11 +1,15 @@
 import shutil
+from contextlib import suppress
+from functools import partial
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 
 from tests.support import assert_rows, folder_of, frame
+from tillhouse.runtime import concurrently
 from tillhouse.sources import store as store_module
-from tillhouse.sources.store import MissingTableError, Store
+from tillhouse.sources.store import ConcurrentWriteError, MissingTableError, Store
 from tillhouse.sources.tables import Table
 
 NOTES = Table("notes", "id bigint, text string", key=("id",))
@@ -41,13 +45,20 @@ def test_replaced_and_abandoned_folders_are_listed_as_unused(spark, tmp_path):
     assert set(Store(spark, tmp_path).unused_folders()) == {f"file:{replaced}", f"file:{abandoned}"}
 
 
-def test_the_second_of_two_writers_fails(spark, tmp_path):
-    first, second = Store(spark, tmp_path), Store(spark, tmp_path)
-    first.marks["by"], second.marks["by"] = "first", "second"
-    first.commit()
-    with pytest.raises(FileExistsError):
-        second.commit()
-    assert Store(spark, tmp_path).marks == {"by": "first"}
+def test_exactly_one_of_several_racing_writers_commits(spark, tmp_path):
+    def commit(store):
+        start.wait()
+        with suppress(ConcurrentWriteError):
+            store.commit()
+            return store.marks
+
+    start = Barrier(6)
+    for _ in range(10):
+        stores = [Store(spark, tmp_path) for _ in range(start.parties)]
+        for number, store in enumerate(stores):
+            store.marks["by"] = str(number)
+        outcomes = concurrently(spark, [partial(commit, store) for store in stores])
+        assert [marks for marks in outcomes if marks] == [Store(spark, tmp_path).marks]
 
 
 def test_the_latest_version_is_found_after_any_number_of_commits(spark, tmp_path):

@@ -85,6 +85,15 @@ def test_a_crash_between_storing_a_batch_and_recording_it_applies_nothing_twice(
     assert sorted(row[column] for row in Store(spark, feed.store).read(target).collect()) == expected
 
 
+def test_both_intake_streams_can_share_a_store(spark, feed, tmp_path):
+    write_file(feed.source, T.ORDER_REQUESTS, [checkout(1, (1, 1))])
+    event_requests = write_file(tmp_path / "events", T.EVENT_REQUESTS, ODD_ROWS[T.EVENT_REQUESTS])
+    event_feed = Feed(event_requests, feed.store, str(tmp_path / "event progress"))
+    for query in [intake.stream_order_intake(spark, feed), intake.stream_event_intake(spark, event_feed)]:
+        query.awaitTermination()
+    assert sorted(row.id for row in Store(spark, feed.store).read(T.EVENTS).collect()) == [1, 2, 3, 4]
+
+
 def test_batches_are_planned_adaptively_so_that_hot_keys_are_split(spark, feed):
     plans = []
 

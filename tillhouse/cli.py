@@ -15,7 +15,7 @@ from tillhouse.session import build_session
 from tillhouse.sources import tables as T
 from tillhouse.sources.database import read_database
 from tillhouse.sources.readers import FORMAT_OPTIONS, read_files, read_sources
-from tillhouse.sources.store import MissingTableError, Store
+from tillhouse.sources.store import ConcurrentWriteError, MissingTableError, Store
 from tillhouse.streaming import carts, marts
 from tillhouse.streaming.feeds import Feed
 from tillhouse.streaming.intake import stream_event_intake, stream_order_intake
@@ -53,7 +53,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         result = job(SparkSession.getActiveSession() or build_session(), **options)
-    except MissingTableError as error:
+    except (MissingTableError, ConcurrentWriteError) as error:
         raise SystemExit(f"tillhouse: {error}") from None
     if result is not None and output:
         result.write.parquet(output)

@@ -1,4 +1,4 @@
-"""A many-to-one join that stays parallel when one key holds much of the data."""
+"""Joins for a key that holds much of the data, and for a side that is far longer than the other."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,3 +17,13 @@ def lookup(rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str =
     key_hash = F.hash(*[F.col(key).try_cast(types[key]) for key in keys])
     left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, per_key))
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+
+
+def recent_matches(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a long `history` whose mostly ascending `key` occurs in `batch`.
+
+    Files that end before the batch begins are skipped, and a small batch filters the rest without a shuffle.
+    """
+    keys = batch.select(key)
+    since = keys.agg(F.min(key)).scalar()
+    return lookup(history.where(F.col(key) >= since), keys.distinct(), key, "left_semi")

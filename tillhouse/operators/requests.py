@@ -10,7 +10,7 @@ from tillhouse.functions import strict_json as json
 from tillhouse.functions.labels import FUNNEL_STAGES, is_blank
 from tillhouse.functions.numbers import line_amount
 from tillhouse.functions.once import computed_once
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, recent_matches
 from tillhouse.sources.tables import MONEY, MONEY_SUM
 
 MALFORMED = "malformed"
@@ -31,10 +31,8 @@ def delivered_once(log: DataFrame) -> DataFrame:
 
 
 def not_yet_applied(log: DataFrame, receipts: DataFrame) -> DataFrame:
-    """The requests without a receipt. Receipt files that end before the log begins are not read."""
-    first = log.agg(F.min("seq")).first()[0]
-    recent = receipts.select("seq").where(F.col("seq") >= F.lit(first))
-    return delivered_once(log).join(recent, "seq", "left_anti")
+    """The requests without a receipt, once each."""
+    return delivered_once(log).join(recent_matches(receipts, log, "seq"), "seq", "left_anti")
 
 
 def parse_event_requests(log: DataFrame) -> DataFrame:

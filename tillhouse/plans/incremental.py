@@ -3,8 +3,8 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import recent_matches
 from tillhouse.operators.marts import advance_product_perf
 from tillhouse.operators.star_schema import fact_order_items
 from tillhouse.runtime import concurrently, discarding_intermediates, materialize_measuring
@@ -14,16 +14,14 @@ from tillhouse.sources.tables import FACT_ORDER_ITEMS, MART_PRODUCT_PERF, MERGED
 
 @discarding_intermediates()
 def merge_order_lines(store: Store, load: DataFrame, fact_orders: DataFrame, dim_products: DataFrame) -> None:
-    """Merge a load of order lines into the store's product mart. Lines merged before are skipped.
+    """Merge a load of order lines into the store's product mart, which may be a built warehouse's.
 
-    The ledger of merged lines is read only from the load's lowest ids up, so files of old loads are
-    skipped. A line whose order or product is still missing is not recorded and can come again.
+    Lines that the mart already counts are skipped. A line whose order or product is still missing is
+    not recorded and can come again. Only the mart changes; the facts wait for the next full build.
     """
-    if FACT_ORDER_ITEMS in store:
-        raise ValueError(f"The mart at {store.location} is rebuilt in full; merge into a store of its own.")
-    merged = store.read(MERGED_ORDER_LINES, missing_ok=True)
-    first_line, first_order = load.agg(F.min("id"), F.min("order_id")).first()
-    unseen = load.join(merged.where(F.col("id") >= F.lit(first_line)), "id", "left_anti")
+    built = MERGED_ORDER_LINES.conform(store.read(FACT_ORDER_ITEMS, missing_ok=True))
+    counted = store.read(MERGED_ORDER_LINES, missing_ok=True).union(built)
+    unseen = load.join(recent_matches(counted, load, "id"), "id", "left_anti")
     lines, seen = materialize_measuring(
         fact_order_items(unseen, fact_orders, dim_products).select(
             "id", "order_id", "product_id", "quantity", "revenue"
@@ -32,8 +30,7 @@ def merge_order_lines(store: Store, load: DataFrame, fact_orders: DataFrame, dim
     if not seen["rows"]:
         return
     mart = store.read(MART_PRODUCT_PERF, missing_ok=True)
-    same_orders = merged.where(F.col("order_id") >= first_order)
-    changed = advance_product_perf(mart, same_orders, lines, dim_products)
+    changed = advance_product_perf(mart, recent_matches(counted, lines, "order_id"), lines, dim_products)
     concurrently(
         store.spark,
         [partial(store.upsert, MART_PRODUCT_PERF, changed), partial(store.append, MERGED_ORDER_LINES, lines)],

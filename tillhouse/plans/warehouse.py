@@ -46,6 +46,7 @@ def load_warehouse(sources: Mapping[Table, DataFrame], warehouse: Store) -> Data
         lambda: warehouse.replace(T.MART_MONTHLY_REVENUE, marts.mart_monthly_revenue(orders)),
     ]
     concurrently(warehouse.spark, loads)
+    warehouse.withdraw(T.MERGED_ORDER_LINES)
     warehouse.commit()
 
     totals = control_totals({**sources, **{table: warehouse.read(table) for table in T.WAREHOUSE_TABLES}})

@@ -102,6 +102,12 @@ def ingest_orders(spark: SparkSession, folder: str) -> DataFrame:
     return with_doubles(shop.stored(_store_after_order_intake(shop, *T.SHOP_TABLES), T.ORDER_RECEIPTS))
 
 
+def rejected_order_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Run order intake and return the requests that it quarantined, with the reason and the line at fault."""
+    shop = Shop(spark, folder)
+    return shop.stored(_store_after_order_intake(shop, T.PRODUCTS), T.REJECTED_ORDER_REQUESTS)
+
+
 def upsert_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Run order intake and return the customer table, marking the buyers that it added."""
     shop = Shop(spark, folder)

@@ -41,12 +41,22 @@ class FileSystem:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
-        """Create a file that appears whole or not at all, and never in place of another."""
-        draft = f"{path}.{uuid.uuid4().hex}.draft"
-        stream = self._client.create(self._path(draft), False)
+    def write_text(self, path: str, text: str) -> None:
+        stream = self._client.create(self._path(path), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        self.rename(draft, path)
+
+    def claim_folder(self, folder: str, name: str, text: str) -> bool:
+        """Make `folder` appear with a whole text file in it. False if somebody else made it first.
+
+        Renaming a file could replace another one, but a renamed folder never replaces a filled folder.
+        """
+        token = uuid.uuid4().hex
+        draft = f"{folder}.{token}.draft"
+        self.write_text(f"{draft}/{name}", text)
+        self.write_text(f"{draft}/won-by-{token}", "")
+        if not self.exists(folder):
+            self._client.rename(self._path(draft), self._path(folder))
+        return self.exists(f"{folder}/won-by-{token}")

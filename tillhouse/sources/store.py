@@ -25,6 +25,10 @@ class MissingTableError(LookupError):
     """A job needs a table or model that its location does not hold."""
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another job committed to the location first. Nothing of this job was published; it can be rerun."""
+
+
 def largest_id(rows: DataFrame) -> int:
     """The id after which new rows are numbered: the largest there is, or 0."""
     return rows.agg(F.max("id")).first()[0] or 0
@@ -150,10 +154,12 @@ class Store:
         return PipelineModel.load(self._resolve(self._entry(name).base))
 
     def commit(self) -> None:
-        """Publish all changes at once. Raises `FileExistsError` if another writer got there first."""
+        """Publish all changes at once. Raises `ConcurrentWriteError` if another writer got there first."""
         entries = {name: asdict(entry) for name, entry in sorted(self._entries.items())}
         manifest = json.dumps({"entries": entries, "marks": self.marks}, indent=1)
-        self._files.create_text(self._manifest(self.version + 1), manifest)
+        folder, name = self._manifest(self.version + 1).rsplit("/", 1)
+        if not self._files.claim_folder(folder, name, manifest):
+            raise ConcurrentWriteError(f"{self.location} has changed since version {self.version} was read.")
         self.version += 1
 
     def unused_folders(self) -> list[str]:
@@ -168,7 +174,7 @@ class Store:
         return self._entries[name]
 
     def _manifest(self, version: int) -> str:
-        return f"{self.location}/_versions/{version:010d}.json"
+        return f"{self.location}/_versions/{version:010d}/manifest.json"
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so a few probes find the last without listing a long history."""

@@ -6,9 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.sources.store import Store
+from tillhouse.sources.store import ConcurrentWriteError, Store
 from tillhouse.sources.tables import Table
 
+ATTEMPTS_PER_BATCH = 5
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -34,12 +36,24 @@ class Feed:
     def start(
         self, rows: DataFrame, apply: Callable[[Store, DataFrame], None], output_mode: str = "append"
     ) -> StreamingQuery:
-        """Call `apply` with the store and each batch. A batch can come twice, so it must be idempotent."""
+        """Call `apply` with the store and each batch. A batch can come twice, so it must be idempotent.
+
+        Several streams may share a store: a batch that loses its commit to another is applied afresh.
+        """
+
+        def apply_batch(batch: DataFrame, _: int) -> None:
+            for attempts_left in reversed(range(ATTEMPTS_PER_BATCH)):
+                try:
+                    return apply(Store(batch.sparkSession, self.store), batch)
+                except ConcurrentWriteError:
+                    if not attempts_left:
+                        raise
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             rows.writeStream.outputMode(output_mode)
             .option("checkpointLocation", self.progress)
             .trigger(**trigger)
-            .foreachBatch(lambda batch, _: apply(Store(batch.sparkSession, self.store), batch))
+            .foreachBatch(apply_batch)
             .start()
         )

@@ -2,6 +2,7 @@
 
 There is no watermark: a late row corrects its own month or customer, however old. The state is one
 row per row of the mart. Batches write whole values rather than increments, so repeating one is harmless.
+A stream keeps the number of shuffle partitions it first ran with; the three small marts need very few.
 """
 
 from functools import partial
