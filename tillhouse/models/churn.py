@@ -21,6 +21,9 @@ FULLY_GROWN = {"maxDepth": 30, "maxBins": 2048}
 # For a label that the features only hint at, fully grown trees would learn noise and grow with the data.
 PRUNED = {"maxDepth": 8, "maxBins": 64}
 
+# A forest takes each row through all its trees in every pass, so few rows already make a task worthwhile.
+_MIN_ROWS_PER_TASK = 3_000
+
 
 def fit_churn(
     examples: DataFrame,
@@ -47,7 +50,7 @@ def fit_churn(
             **(FULLY_GROWN if fully_grown else PRUNED),
         )
         rows = sum(class_sizes.values())
-        vectors = training_vectors(training, ["customer_id"], features, ["churned"], rows)
+        vectors = training_vectors(training, ["customer_id"], features, ["churned"], rows, _MIN_ROWS_PER_TASK)
         stages = [assembling(features), forest.fit(vectors)]
     model = PipelineModel(stages)
     return Fitted(model, score_churn(model, examples))

@@ -33,7 +33,12 @@ def assembling(columns: Sequence[str]) -> VectorAssembler:
 
 
 def training_vectors(
-    examples: DataFrame, key: Sequence[str], features: Sequence[str], carried: Sequence[str], rows: int
+    examples: DataFrame,
+    key: Sequence[str],
+    features: Sequence[str],
+    carried: Sequence[str],
+    rows: int,
+    min_rows_per_task: int = MIN_ROWS_PER_TASK,
 ) -> DataFrame:
     """The vector `features` and the `carried` columns of about `rows` examples, checkpointed for a fit.
 
@@ -41,7 +46,7 @@ def training_vectors(
     unique `key` makes a seeded fit repeatable, however the examples were read.
     """
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, rows // MIN_ROWS_PER_TASK), math.ceil(rows / MAX_ROWS_PER_TASK))
+    tasks = max(1, min(cores, rows // min_rows_per_task), math.ceil(rows / MAX_ROWS_PER_TASK))
     placed = examples.repartition(tasks, *key).sortWithinPartitions(*key)
     checkpoint_root(examples.sparkSession)
     return assembling(features).transform(placed).select("features", *carried).checkpoint()

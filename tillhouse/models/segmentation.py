@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import mean
 from tillhouse.models.features import SEED, complete_measures, z_score_expressions
-from tillhouse.models.fitting import Fitted, adding, assembling, training_vectors
+from tillhouse.models.fitting import MAX_ROWS_PER_TASK, Fitted, adding, assembling, training_vectors
 from tillhouse.operators.rfm import MEASURES
-from tillhouse.runtime import concurrently, materialize_measuring
+from tillhouse.runtime import MAX_CONCURRENT_ACTIONS, concurrently, materialize_measuring
 
 # One label per cluster, from the highest mean spend to the lowest.
 SEGMENT_LABELS = ("High Value", "Mid Tier", "Occasional", "Dormant")
@@ -90,10 +90,14 @@ def _best_k_means(
 ) -> list[KMeansModel]:
     """For each of the ascending numbers of clusters, the start with the least squared distance.
 
-    All starts run side by side. Random starts can leave a cluster unused, or do worse than one cluster
-    fewer did. Such a size gets a second set of starts, drawn from many more candidate centres.
+    Random starts can leave a cluster unused, or do worse than one cluster fewer did. Such a size gets
+    a second set of starts, drawn from many more candidate centres.
     """
-    points = training_vectors(scaled, ["customer_id"], _SCALED, [], rows).persist()
+    spark = scaled.sparkSession
+    points = training_vectors(scaled, ["customer_id"], _SCALED, [], rows)
+    # Every running fit caches its own copy of the points, so only small inputs run many starts at once.
+    copies_that_fit = spark.sparkContext.defaultParallelism * MAX_ROWS_PER_TASK // max(rows, 1)
+    at_once = max(1, min(copies_that_fit, MAX_CONCURRENT_ACTIONS))
 
     def fit(ks: Sequence[int], first_seed: int, init_steps: int) -> list[KMeansModel]:
         estimators = [
@@ -101,21 +105,18 @@ def _best_k_means(
             for k in ks
             for start in range(starts)
         ]
-        return concurrently(scaled.sparkSession, [partial(each.fit, points) for each in estimators])
+        return concurrently(spark, [partial(each.fit, points) for each in estimators], at_once)
 
     def best_of(models: list[KMeansModel]) -> list[KMeansModel]:
         return [min((model for model in models if model.getK() == k), key=_cost) for k in sizes]
 
-    try:
-        best = best_of(fit(sizes, seed, init_steps=2))
-        poor = [
-            model.getK()
-            for fewer, model in zip([*best[:1], *best], best)
-            if _cost(model) > _cost(fewer) or (0 in model.summary.clusterSizes and _cost(model) > 0)
-        ]
-        return best_of(best + fit(poor, seed + starts, init_steps=12))
-    finally:
-        points.unpersist()
+    best = best_of(fit(sizes, seed, init_steps=2))
+    poor = [
+        model.getK()
+        for fewer, model in zip([*best[:1], *best], best)
+        if _cost(model) > _cost(fewer) or (0 in model.summary.clusterSizes and _cost(model) > 0)
+    ]
+    return best_of(best + fit(poor, seed + starts, init_steps=12))
 
 
 def _cost(model: KMeansModel) -> float:

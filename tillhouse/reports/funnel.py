@@ -17,17 +17,24 @@ def funnel_conversion(funnel: DataFrame) -> DataFrame:
     Types outside the funnel come last. These are ratios of events, so a step can exceed 100.
     """
     stages = Window.orderBy(F.asc_nulls_last("stage_order"), "event_type")
+    placed = funnel.withColumns(
+        {
+            "sort_order": F.row_number().over(stages),
+            "top": F.first("event_count").over(stages),
+            "previous": F.lag("event_count").over(stages),
+        }
+    )
 
-    def percent_of(base: Column) -> Column:
-        return round_ratio(F.col("event_count") * 100, base.over(stages), 1).cast("double")
+    def percent_of(base: str) -> Column:
+        return round_ratio(F.col("event_count") * 100, F.col(base), 1).cast("double")
 
-    return funnel.select(
+    return placed.select(
         "event_type",
-        F.row_number().over(stages).alias("sort_order"),
+        "sort_order",
         stage_title(F.col("event_type")).alias("stage"),
         "event_count",
-        percent_of(F.first("event_count")).alias("conversion_from_top"),
-        percent_of(F.lag("event_count")).alias("step_conversion"),
+        percent_of("top").alias("conversion_from_top"),
+        percent_of("previous").alias("step_conversion"),
     )
 
 

@@ -71,10 +71,12 @@ def discarding_intermediates() -> Iterator[None]:
             files.remove_folder(folder)
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
+def concurrently(
+    spark: SparkSession, actions: Iterable[Callable[[], Any]], at_once: int = MAX_CONCURRENT_ACTIONS
+) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     inheriting = [inheritable_thread_target(spark)(action) for action in actions]
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(copy_context().run, action) for action in inheriting]
         return [future.result() for future in futures]
 
