@@ -1,5 +1,6 @@
 """Exact ranks and running sums that never sort a whole table, or a whole group, in one task."""
 
+import json
 import math
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
@@ -30,30 +31,44 @@ class KeyRanges:
 
     def __init__(self, frame: DataFrame, columns: Sequence[str], rows: int, count: int | None = None):
         count = min(count or math.ceil(rows / ROWS_PER_RANGE), MAX_RANGES)
-        self.columns = list(columns)
-        # Borders travel as text, which is exact for every key type and free of time zone conversions.
-        as_text = ArrayType(StructType([StructField(name, StringType()) for name in columns]))
-        typed = ArrayType(StructType([StructField(name, frame.schema[name].dataType) for name in columns]))
-        text, found = "[]", 0
+        self._types = {name: frame.schema[name].dataType for name in columns}
+        self._borders = []
         if count > 1 and rows > 1:
             sampled = min(rows, count * _SAMPLES_PER_RANGE)
             stride = math.ceil(sampled / count)
             keys = F.sort_array(F.collect_list(F.struct(*columns)))
             borders = F.filter(keys, lambda _, index: index % stride == stride - 1)
             sample = frame.select(*columns).sample(sampled / rows, seed=0)
-            text, found = sample.agg(F.to_json(borders.cast(as_text)), F.size(borders)).first()
-        self.count = found + 1
-        self.borders = F.from_json(F.lit(text), as_text).cast(typed)
+            self._borders = sample.agg(borders.cast(_as_text(columns))).first()[0]
+        self.count = len(self._borders) + 1
 
     def assign(self, frame: DataFrame) -> DataFrame:
-        """Add the column `RANGE`: the number of borders below the row's key, found by bisection."""
-        columns, key, here = frame.columns, F.struct(*self.columns), F.col(RANGE)
+        """Add the column `RANGE`: the number of borders below the row's key, found bit by bit."""
+        columns, key, so_far = frame.columns, list(self._types), F.col(RANGE)
         frame = frame.withColumn(RANGE, F.lit(0))
-        for power in reversed(range((self.count - 1).bit_length())):
-            ahead = here + 2**power
-            frame = frame.withColumn(RANGE, F.when(F.get(self.borders, ahead - 1) < key, ahead).otherwise(here))
+        for bit in reversed(range(len(self._borders).bit_length())):
+            deciding = self._literal(self._borders[2**bit - 1 :: 2 ** (bit + 1)], key)
+            is_above = (F.struct(*key) > F.get(deciding, so_far)).eqNullSafe(True)
+            frame = frame.withColumn(RANGE, so_far * 2 + is_above.cast("int"))
         return frame.select(*columns, computed_once(RANGE))
 
+    def shared_with_a_border(self, columns: Sequence[str]) -> Column:
+        """Whether an assigned row has the same leading `columns` as either border of its range."""
+        if not columns:
+            return F.lit(True)
+        own, borders = F.struct(*columns), self._literal(self._borders, columns)
+        return (own == F.get(borders, F.col(RANGE) - 1)) | (own == F.get(borders, F.col(RANGE)))
+
+    def _literal(self, borders: Sequence[Row], columns: Sequence[str]) -> Column:
+        text = json.dumps([{name: border[name] for name in columns} for border in borders])
+        typed = ArrayType(StructType([StructField(name, self._types[name]) for name in columns]))
+        return F.from_json(F.lit(text), _as_text(columns)).cast(typed)
+
+
+def _as_text(columns: Sequence[str]) -> ArrayType:
+    """Borders travel as text, which is exact for every key type and free of time zone conversions."""
+    return ArrayType(StructType([StructField(name, StringType()) for name in columns]))
+
 
 class SplitWindow:
     """A window whose large partitions are worked on by many tasks.
@@ -93,7 +108,7 @@ class SplitWindow:
         own = self._frame.withColumns({n: summed(n, value, piece, self._order) for n, value in values.items()})
         if self._ranges.count == 1:
             return own.drop(RANGE)
-        pieces = self._frame.where(self._touches_border()).groupBy(*piece)
+        pieces = self._frame.where(self._ranges.shared_with_a_border(self._groups)).groupBy(*piece)
         owed = pieces.agg(*[F.sum(value).alias(name) for name, value in values.items()]).select(
             *piece,
             *[
@@ -107,14 +122,6 @@ class SplitWindow:
             .drop(RANGE, *[f"_owed_{name}" for name in values])
         )
 
-    def _touches_border(self) -> Column:
-        if not self._groups:
-            return F.lit(True)
-        below, above = (F.get(self._ranges.borders, F.col(RANGE) + shift) for shift in (-1, 0))
-        own = F.struct(*self._groups)
-        lower, upper = (F.struct(*[side[c].alias(c) for c in self._groups]) for side in (below, above))
-        return (own == lower) | (own == upper)
-
 
 def keys_at_positions(
     frame: DataFrame, columns: Sequence[str], positions: Sequence[int], rows: int
