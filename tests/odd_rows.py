@@ -88,7 +88,7 @@ ODD_ROWS = {
         checkout(10, (-3, 2), session_id="s"),
         checkout(20, (-3, 2), email="refused@shop.example"),
         checkout(25, email="new@shop.example", customer_name="First", customer_country="LI"),
-        checkout(40, (BIG, 2), (BIG, 2, "0.1"), email="", customer_name="　\n"),
+        checkout(40, (BIG, 2), (BIG, 2, "0.1"), email="", customer_name="\u3000\n"),
         checkout(50, (4, 1), (404, 1), (0, 1), email="refused@shop.example"),
         checkout(60, (2, 0), (404, 1)),
         checkout(70, (3, -1), email=" a@shop.example"),

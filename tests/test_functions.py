@@ -67,6 +67,6 @@ def test_segments_begin_at_their_thresholds(spark):
 
 
 def test_blank_means_what_a_browser_would_trim(spark):
-    blank = ["", " \t\r\n\v\f", " 　 ", "  ﻿", " " * 100_000]
-    filled = ["a", " a\n", "​", "\x85", "\x1f"]
+    blank = ["", " \t\r\n\v\f", "\u00a0\u3000\u2003", "\u2028\u2029\ufeff", " " * 100_000]
+    filled = ["a", " a\n", "\u200b", "\x85", "\x1f"]
     check(spark, labels.is_blank, "text string", {**dict.fromkeys(blank, True), **dict.fromkeys(filled, False)})

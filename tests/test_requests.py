@@ -16,8 +16,8 @@ VALUES = r"""
     3 -3 0 -0 3.0 3.5 3e2 30E-1 1e-30 1e999 0.005 0.015 -2.675 03 +3 .5 3. NaN Infinity 0x10
     2147483647 2147483648 -2147483648 9223372036854775807 9223372036854775808 -9223372036854775808
     9007199254740993.0 9999999999999999.99 10000000000000000 1e18 9.223372036854775807e18
-    "3" "-3" "3.0" "3.5" "1e2" "03" "3\n" "3f" "٣" "" "x" "null" "NaN" "3" "\q" 'x'
-    null true [] [3] [null] [[]] [{}] {} {"a":1,"a":2} "[]" "page_view" "Page_view" "page_view"
+    "3" "-3" "3.0" "3.5" "1e2" "03" "3\n" "3f" "٣" "" "x" "null" "NaN" "\u0033" "\q" 'x'
+    null true [] [3] [null] [[]] [{}] {} {"a":1,"a":2} "[]" "page_view" "Page_view" "page\u005fview"
 """.split()
 
 
@@ -27,8 +27,8 @@ def with_field(body, name, value):
 
 
 def around(body):
-    endings = ["x", "}", "]", ",", ",{}", body, "]}", ',"a":1', " // note", "\x00", " ", '],"a":[1']
-    others = [None, "", " ", "null", "3", '"text"', "{}", f"[{body}]", f"﻿{body}", f"{body[:-1]},}}"]
+    endings = ["x", "}", "]", ",", ",{}", body, "]}", ',"a":1', " // note", "\x00", "\u00a0", '],"a":[1']
+    others = [None, "", " ", "null", "3", '"text"', "{}", f"[{body}]", f"\ufeff{body}", f"{body[:-1]},}}"]
     spaced = f" \n\t{body.replace(':', ' : ').replace(',', ' , ')}\r\n"
     return [body, spaced, body.replace('"', "'"), *others, *[body + ending for ending in endings]]
 
@@ -48,7 +48,7 @@ def parsed(spark, parse, bodies):
 
 
 def test_event_requests_are_read_as_a_strict_parser_would(spark):
-    fields = ("event_type", "product_id", "customer_id", "session_id", "Event_Type", "other")
+    fields = ("event_type", "product_id", "customer_id", "session_id", "Event_Type", r"event\u005ftype", "other")
     bodies = [body for name in fields for value in VALUES for body in with_field(EVENT, name, value)]
     bodies += [*around(EVENT), *damaged(EVENT)]
     actual = {

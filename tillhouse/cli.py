@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.quality import source_integrity_audit
 from tillhouse.operators.star_schema import dim_products, fact_orders
-from tillhouse.plans import dashboard, incremental, intake, refresh, scoring, setup, training, warehouse
+from tillhouse.plans import dashboard, incremental, intake, refresh, scoring, setup, training
+from tillhouse.plans.warehouse import load_warehouse
 from tillhouse.queries.index import all_queries
 from tillhouse.session import build_session
 from tillhouse.sources import tables as T
@@ -73,11 +74,11 @@ def _audit(spark: SparkSession, source: str) -> DataFrame:
     return source_integrity_audit(read_sources(spark, source))
 
 
-def _build_warehouse(spark: SparkSession, source: str, file_format: str, **locations: str) -> DataFrame:
+def _build_warehouse(spark: SparkSession, source: str, warehouse: str, file_format: str) -> DataFrame:
     """Rebuild the star schema and the marts. The source may also be a JDBC URL."""
     is_database = source.startswith("jdbc:")
     sources = read_database(spark, source) if is_database else read_sources(spark, source, file_format)
-    return warehouse.load_warehouse(sources, Store(spark, locations["warehouse"]))
+    return load_warehouse(sources, Store(spark, warehouse))
 
 
 def _merge_lines(spark: SparkSession, load: str, source: str, store: str) -> None:
@@ -92,10 +93,10 @@ def _score(spark: SparkSession, models: str, source: str) -> DataFrame:
     return scoring.score_buyers(spark, models, fact_orders(read_sources(spark, source)[T.ORDERS]))
 
 
-def _refresh(spark: SparkSession, stop_after: str, **locations: str) -> DataFrame | None:
+def _refresh(spark: SparkSession, source: str, warehouse: str, models: str, stop_after: str) -> DataFrame | None:
     """Rebuild the warehouse, retrain and deliver the reports, resuming an unfinished run."""
-    refresh.full_refresh(spark, stop_after=stop_after, **locations)
-    return refresh.refresh_summary(spark, locations["warehouse"]) if stop_after == refresh.STAGES[-1] else None
+    refresh.full_refresh(spark, source, warehouse, models, stop_after)
+    return refresh.refresh_summary(spark, warehouse) if stop_after == refresh.STAGES[-1] else None
 
 
 def _stream(spark: SparkSession, name: str, landing: str, **feed: object) -> None:

@@ -6,7 +6,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions import strict_json as json
+from tillhouse.functions import strict_json
 from tillhouse.functions.labels import FUNNEL_STAGES, is_blank
 from tillhouse.functions.numbers import line_amount
 from tillhouse.functions.once import computed_once
@@ -17,11 +17,11 @@ MALFORMED = "malformed"
 INVALID_EVENT_TYPE = "invalid_event_type"
 
 # The fields that the two kinds of request body may carry.
-EVENT_BODY = dict.fromkeys(("event_type", "product_id", "customer_id", "session_id"), json.SCALAR)
+EVENT_BODY = dict.fromkeys(("event_type", "product_id", "customer_id", "session_id"), strict_json.SCALAR)
 ORDER_HEADER = ("customer_name", "customer_email", "customer_country", "customer_city", "session_id")
 ORDER_BODY = {
-    **dict.fromkeys(ORDER_HEADER, json.SCALAR),
-    "items": dict.fromkeys(("product_id", "quantity", "unit_price"), json.SCALAR),
+    **dict.fromkeys(ORDER_HEADER, strict_json.SCALAR),
+    "items": dict.fromkeys(("product_id", "quantity", "unit_price"), strict_json.SCALAR),
 }
 
 
@@ -42,15 +42,15 @@ def parse_event_requests(log: DataFrame) -> DataFrame:
     """
     body = F.col("_fields")
     typed = {
-        "customer_id": json.as_whole_number(body["customer_id"], "bigint"),
-        "product_id": json.as_whole_number(body["product_id"], "bigint"),
-        "event_type": json.as_text(body["event_type"]),
-        "session_id": json.as_text(body["session_id"]),
+        "customer_id": strict_json.as_whole_number(body["customer_id"], "bigint"),
+        "product_id": strict_json.as_whole_number(body["product_id"], "bigint"),
+        "event_type": strict_json.as_text(body["event_type"]),
+        "session_id": strict_json.as_text(body["session_id"]),
     }
     well_formed = _fields_fit(body, typed, required={"event_type"})
     known_type = F.col("event_type").isin(*FUNNEL_STAGES)
     reason = F.when(~well_formed, MALFORMED).when(~known_type, INVALID_EVENT_TYPE)
-    decoded = json.with_parsed_object(log, "body", EVENT_BODY, "_fields").withColumns(typed)
+    decoded = strict_json.with_parsed_object(log, "body", EVENT_BODY, "_fields").withColumns(typed)
     return decoded.select(*log.columns, computed_once(reason.alias("reason"), *typed))
 
 
@@ -62,11 +62,11 @@ def rejected_event_requests(parsed: DataFrame) -> DataFrame:
 def parse_order_requests(log: DataFrame) -> DataFrame:
     """Add `well_formed` and, only where it holds, the header fields, `n_lines` and the typed `items`."""
     body = F.col("_fields")
-    typed = {name: json.as_text(body[name]) for name in ORDER_HEADER}
+    typed = {name: strict_json.as_text(body[name]) for name in ORDER_HEADER}
     header_fits = _fields_fit(body, typed, required={"customer_name", "customer_email"})
     well_formed = header_fits & F.forall("items", _item_is_complete).eqNullSafe(True)
     decoded = (
-        json.with_parsed_object(log, "body", ORDER_BODY, "_fields")
+        strict_json.with_parsed_object(log, "body", ORDER_BODY, "_fields")
         .withColumns({**typed, "items": F.transform(body["items"], _typed_item)})
         .withColumns({"well_formed": well_formed, "n_lines": F.array_size("items")})
     )
@@ -116,7 +116,7 @@ def insufficient_stock_lines(lines: DataFrame, products: DataFrame) -> DataFrame
 def _fields_fit(body: Column, names: dict[str, Column], required: set[str]) -> Column:
     """Whether every named column got a typed value, or else was optional and left out of the body."""
     fits = [
-        F.col(name).isNotNull() if name in required else F.col(name).isNotNull() | json.is_absent(body[name])
+        F.col(name).isNotNull() if name in required else F.col(name).isNotNull() | strict_json.is_absent(body[name])
         for name in names
     ]
     return reduce(and_, fits)
@@ -124,9 +124,9 @@ def _fields_fit(body: Column, names: dict[str, Column], required: set[str]) -> C
 
 def _typed_item(item: Column) -> Column:
     return F.struct(
-        json.as_whole_number(item["product_id"], "bigint").alias("product_id"),
-        json.as_whole_number(item["quantity"], "int").alias("quantity"),
-        json.as_number(item["unit_price"], MONEY).alias("unit_price"),
+        strict_json.as_whole_number(item["product_id"], "bigint").alias("product_id"),
+        strict_json.as_whole_number(item["quantity"], "int").alias("quantity"),
+        strict_json.as_number(item["unit_price"], MONEY).alias("unit_price"),
     )
 
 

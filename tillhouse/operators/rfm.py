@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import elapsed_days
 from tillhouse.functions.labels import rfm_segment
+from tillhouse.functions.numbers import total
 from tillhouse.functions.once import computed_once
 from tillhouse.operators.ordering import is_after, keys_at_positions
 from tillhouse.runtime import concurrently, materialize_measuring
@@ -69,7 +70,7 @@ def _per_buyer(fact_orders: DataFrame) -> DataFrame:
     return fact_orders.groupBy("customer_id").agg(
         F.max("created_at").alias("last_order_at"),
         F.count("*").alias("frequency"),
-        F.coalesce(F.sum("total_chf"), F.lit(0)).alias("monetary"),
+        total("total_chf").alias("monetary"),
     )
 
 

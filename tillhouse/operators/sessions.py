@@ -121,7 +121,7 @@ def _funnel_outcomes(staged: DataFrame) -> DataFrame:
     """Count sessions by the stages `shown`, as bits, and the stage `reached` in order.
 
     Per stage, `soonest` is a time before which it cannot have been reached, and `surely` one by which
-    it was. A session for which only the first exists stays `open`, with its id and its `soonest` times.
+    it was. If some stage has only a `soonest`, the session stays `open`, with its id and those times.
     """
     places = range(1, len(FUNNEL_STAGES) + 1)
     spans = [

@@ -54,7 +54,7 @@ def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def segment_count_elbow(spark: SparkSession, folder: str) -> DataFrame:
-    """Clusters and inertia for one to six segments, to judge whether four are enough."""
+    """Clusters and inertia for one to six segments, to see whether four are enough."""
     return segmentation.segment_count_elbow(Shop(spark, folder).rfm_base)
 
 

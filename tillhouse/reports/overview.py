@@ -41,7 +41,7 @@ def monthly_revenue_series(monthly_revenue: DataFrame, years: Years = None) -> D
 
 
 def revenue_by_collection(fact_order_items: DataFrame, years: Years = None) -> DataFrame:
-    """Line revenue per product collection, and its share of all."""
+    """Line revenue per product collection, and its share of all. The window spans one row per collection."""
     revenue = filter_years(fact_order_items, years).groupBy("collection").agg(total("revenue").alias("revenue"))
     return revenue.withColumn("share", ratio(F.col("revenue"), F.sum("revenue").over(Window.partitionBy())))
 
