@@ -72,9 +72,9 @@ def near_duplicates(
 def _hubs(signed: DataFrame, index: HammingIndex, workspace: Workspace) -> DataFrame:
     """(doc_id, hub) for documents that share a key. A hub's own keys are the most widely shared."""
     postings = index.keys(signed, "doc_id")
-    shared = workspace.store(postings.groupBy("key").count().where("count > 1"))
+    shared = postings.groupBy("key").count().where("count > 1")
     sharing = workspace.store(
-        lookup(postings, broadcast_if_small(shared), "key")
+        lookup(postings, shared, "key")
         .groupBy("doc_id")
         .agg(F.collect_list("key").alias("keys"), F.sum("count").alias("reach"))
     ).select("doc_id", "reach", F.explode("keys").alias("key"))
