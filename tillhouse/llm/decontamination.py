@@ -9,7 +9,7 @@ exactly. Frequent phrases thus make no candidates, and no step pairs documents w
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import Workspace, broadcast_if_small, fetch, or_empty, spread, stored, texts_of
@@ -52,12 +52,10 @@ def benchmark_hits(
         occurrences = workspace.store(_occurrences(spread(texts), shingles))
         places = workspace.store(_candidate_places(occurrences, _prefixes(shingles, occurrences)))
         found = workspace.store(lookup(_words_at(fetch(texts, places, "doc_id")), windows, "window", "left_semi"))
-        positions = found.select("doc_id", "n_words", F.explode(F.expr("sequence(start, start + size(window) - 1)")))
-        covered = positions.distinct().groupBy("doc_id", "n_words").agg(F.count("*").alias("n_hit"))
         items = lookup(found.select("doc_id", "window").distinct(), windows, "window")
         items = items.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
         is_contaminated = 100 * F.col("n_hit") >= least_percent * F.col("n_words")
-        return stored(covered.join(items, "doc_id").withColumn("contaminated", is_contaminated))
+        return stored(_covered_words(found).join(items, "doc_id").withColumn("contaminated", is_contaminated))
 
 
 def _words(text: Column | str) -> Column:
@@ -113,3 +111,11 @@ def _words_at(candidates: DataFrame) -> DataFrame:
     places = candidates.select("doc_id", "n_words", "places", _words("text")).select("*", F.inline("places"))
     window = F.slice("words", F.col("start") + 1, F.col("length")).alias("window")
     return places.select("doc_id", "n_words", "start", window)
+
+
+def _covered_words(found: DataFrame) -> DataFrame:
+    """(doc_id, n_words, n_hit): each occurrence adds the words that reach beyond all those before it."""
+    end = F.col("start") + F.size("window")
+    before = Window.partitionBy("doc_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    added = F.greatest(end - F.greatest("start", F.max(end).over(before)), F.lit(0))
+    return found.withColumn("added", added).groupBy("doc_id", "n_words").agg(F.sum("added").alias("n_hit"))
