@@ -15,13 +15,8 @@ def _require(condition):
         raise ValueError("malformed")
 
 
-def _fraction(text):
-    """Plain decimals are exact; a number with an exponent is a double."""
-    return Decimal(repr(float(text)) if "e" in text.lower() else text)
-
-
 def _document(body):
-    document = json.loads(body or "", parse_float=_fraction, parse_constant=lambda _: _require(False))
+    document = json.loads(body or "", parse_float=Decimal, parse_int=Decimal, parse_constant=lambda _: _require(False))
     _require(isinstance(document, dict))
     return document
 
@@ -32,8 +27,8 @@ def _text(value, optional=False):
 
 
 def _number(value):
-    quoted = isinstance(value, str) and re.fullmatch(r"-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]{1,3})?", value)
-    _require(quoted or type(value) in (int, Decimal))
+    quoted = isinstance(value, str) and re.fullmatch(r"-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?", value)
+    _require(quoted or isinstance(value, Decimal))
     return Decimal(value)
 
 
@@ -80,7 +75,7 @@ def read_checkout(body):
         return None
 
 
-def serve_checkouts(tables):
+def serve_checkouts(tables, require_contact=False):
     """The receipts, failed lines, stock and new rows after serving each checkout request in turn."""
     rows = defaultdict(list, tables)
     stock = {row[0]: row[4] for row in rows[T.PRODUCTS]}
@@ -104,6 +99,8 @@ def serve_checkouts(tables):
     for seq, received_at, body in sorted(set(rows[T.ORDER_REQUESTS])):
         request = read_checkout(body)
         outcome, failed_line = verdict(request[-1]) if request else ("malformed", None)
+        if request and require_contact and not (request[0].strip() and request[1].strip()):
+            outcome, failed_line = "blank_contact", None
         served.verdicts.append((seq, outcome, failed_line))
         if outcome != "confirmed":
             served.receipts.append((seq, outcome, None, None, None))

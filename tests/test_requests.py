@@ -1,6 +1,7 @@
 """All bodies here, the deliberately corrupted ones included, are made up for the tests."""
 
 import random
+from hashlib import sha256
 
 from tests.one_at_a_time import read_checkout, read_event
 from tests.support import NOON, frame
@@ -16,6 +17,7 @@ VALUES = r"""
     3 -3 0 -0 3.0 3.5 3e2 30E-1 1e-30 1e999 0.005 0.015 -2.675 03 +3 .5 3. NaN Infinity 0x10
     2147483647 2147483648 -2147483648 9223372036854775807 9223372036854775808 -9223372036854775808
     9007199254740993.0 9999999999999999.99 10000000000000000 1e18 9.223372036854775807e18
+    9007199254740993e0 3.00000000000000000000001 3.00000000000000000000000 0e99 1e-9999 01e1 1e 1e2e3 {1e2:3}
     "3" "-3" "3.0" "3.5" "1e2" "03" "3\n" "3f" "٣" "" "x" "null" "NaN" "\u0033" "\q" 'x'
     null true [] [3] [null] [[]] [{}] {} {"a":1,"a":2} "[]" "page_view" "Page_view" "page\u005fview"
 """.split()
@@ -28,6 +30,8 @@ def with_field(body, name, value):
 
 def around(body):
     endings = ["x", "}", "]", ",", ",{}", body, "]}", ',"a":1', " // note", "\x00", "\u00a0", '],"a":[1']
+    digest = sha256(body.encode()).hexdigest()
+    endings += [',{"__end":true}]}', ',{"__end":true}]} garbage', f',{{"__end":"{digest}"}}]}}']
     others = [None, "", " ", "null", "3", '"text"', "{}", f"[{body}]", f"\ufeff{body}", f"{body[:-1]},}}"]
     spaced = f" \n\t{body.replace(':', ' : ').replace(',', ' , ')}\r\n"
     return [body, spaced, body.replace('"', "'"), *others, *[body + ending for ending in endings]]
@@ -49,8 +53,10 @@ def parsed(spark, parse, bodies):
 
 def test_event_requests_are_read_as_a_strict_parser_would(spark):
     fields = ("event_type", "product_id", "customer_id", "session_id", "Event_Type", r"event\u005ftype", "other")
+    fields += ("__end", "__enclosed", "__corrupt")
     bodies = [body for name in fields for value in VALUES for body in with_field(EVENT, name, value)]
-    bodies += [*around(EVENT), *damaged(EVENT)]
+    bodies += [*around(EVENT), *damaged(EVENT), *with_field(EVENT, "session_id", r'"1e5, \" 2e5}"')]
+    bodies += [*with_field(EVENT, "other", "9" * 1200), *with_field(EVENT, "other", f"[{'1,1e1,' * 50_000}1]")]
     actual = {
         row.body: row.reason or (row.customer_id, row.product_id, row.event_type, row.session_id)
         for row in parsed(spark, parse_event_requests, bodies)
@@ -69,7 +75,8 @@ def test_hostile_bodies_are_refused_without_failing_the_job(spark):
 
 def test_checkout_requests_are_read_as_a_strict_parser_would(spark):
     item = '{"product_id":4,"quantity":5,"unit_price":6}'
-    bodies = [b for name in (*ORDER_HEADER, "items") for value in VALUES for b in with_field(CHECKOUT, name, value)]
+    names = (*ORDER_HEADER, "items", "__end")
+    bodies = [b for name in names for value in VALUES for b in with_field(CHECKOUT, name, value)]
     bodies += [
         CHECKOUT.replace(item, changed)
         for name in ("product_id", "quantity", "unit_price", "strap")

@@ -2,8 +2,10 @@
 
 `from_json` alone is too forgiving for an API's bodies: it reads a number as a string and ignores
 whatever follows the first value. Scalar fields are therefore read as VARIANT, which keeps their JSON
-type, and converted by the functions below. Numbers are exact, except that an unquoted one with an
-exponent is a double.
+type, and converted by the functions below.
+
+Whatever this module adds to a body is marked with the body's SHA-256 digest, which no body can contain:
+an end marker, and quotes around the numbers that the parser would round or refuse.
 """
 
 from collections.abc import Mapping
@@ -22,13 +24,18 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "__corrupt",
 }
-_NUMBER = r"\A-?\d++(\.\d++)?([eE][-+]?\d{1,3})?\z"
+_DIGEST = "_body_digest"
+_NUMBER = r"\A(-?)(\d++)(?:\.(\d++))?(?:[eE]([-+]?\d++))?\z"
+
+# From the last match on, skips strings and plain numbers up to a number with an exponent or very many digits.
+_PLAIN = r'''[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d{1,19}+(?:\.\d{1,19}+)?+(?![\d.eE])'''
+_UNWIELDY_NUMBER = rf"\G((?:{_PLAIN})*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?)(?=\s*+[,\]}}])"
 
 
 def with_parsed_object(rows: DataFrame, body: str, fields: Fields, name: str) -> DataFrame:
     """Add the struct `name` with the declared `fields` of `body`; null unless that is a strict JSON object.
 
-    Other fields are ignored, and of a repeated field the last counts.
+    Other fields are ignored, and of a repeated field the last counts. The `as_` functions work on the result.
     """
     parsed, document = F.col(name), _document(F.col(name))
 
@@ -37,7 +44,7 @@ def with_parsed_object(rows: DataFrame, body: str, fields: Fields, name: str) ->
 
     second_look = F.exists(F.array(_parse(F.col(body), _untyped(fields))), only_replaced_values_were_unfit)
     sound = F.when(parsed["__corrupt"].isNull(), document).when(second_look, document)
-    rows = rows.withColumn(name, _parse(F.col(body), _typed(fields)))
+    rows = rows.withColumn(_DIGEST, F.sha2(body, 256)).withColumn(name, _parse(F.col(body), _typed(fields)))
     return rows.withColumn(name, F.when(_ends_with_marker(parsed), sound))
 
 
@@ -48,29 +55,42 @@ def is_absent(value: Column) -> Column:
 
 def as_text(value: Column) -> Column:
     """A JSON string, decoded; null for any other type."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    text = value.cast("string")
+    return F.when((F.schema_of_variant(value) == "STRING") & ~text.startswith(F.col(_DIGEST)), text)
 
 
 def as_number(value: Column, data_type: str) -> Column:
     """A number, quoted or not, rounded to a decimal type; null if it is none or does not fit."""
-    text = value.cast("string")
-    return F.when(text.rlike(_NUMBER), text.try_cast(data_type))
+    text = _number_text(value)
+    # Rounding a decimal with a huge exponent would take a huge time, so its size is tested first.
+    size = F.abs(text.try_cast("double"))
+    return F.when(text.rlike(_NUMBER), F.when(size < 1e-40, "0").when(size < 1e40, text)).try_cast(data_type)
 
 
 def as_whole_number(value: Column, data_type: str) -> Column:
-    """3, 3.0 or "3" as an integer type; null for fractions, other values and numbers that do not fit."""
-    text = value.cast("string")
-    number = as_number(value, "decimal(38,19)")
-    is_whole = (number % 1 == 0) & (number.cast("double") == text.try_cast("double"))
-    return F.when(text.rlike(r"\A-?\d++\z"), text.try_cast(data_type)).when(
-        is_whole, number.try_cast(data_type)
+    """3, 3.0 or "3" as an integer type; null for fractions, other values and numbers that do not fit.
+
+    It is decided from the digits: without their trailing zeros, they must not reach behind the point.
+    """
+    text = _number_text(value)
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _NUMBER, group) for group in (1, 2, 3, 4))
+    digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+    zeros = F.zeroifnull(exponent.try_cast("double")) + F.length(whole) - F.length(digits)
+    spelled_out = F.when(digits == "", "0").when(
+        zeros.between(0, 18), F.concat(sign, digits, F.repeat(F.lit("0"), zeros.cast("int")))
     )
+    return F.when(text.rlike(r"\A-?\d++\z"), text).when(text.rlike(_NUMBER), spelled_out).try_cast(data_type)
+
+
+def _number_text(value: Column) -> Column:
+    return F.replace(value.cast("string"), F.col(_DIGEST))
 
 
 def _parse(body: Column, declared: str) -> Column:
     """Parse a body as the first element of a list that ends in a marker."""
-    enclosed = F.concat(F.lit('{"__enclosed":['), body, F.lit(',{"__end":true}]}'))
-    schema = f"__enclosed array<struct<{declared}, __end boolean>>, __corrupt string"
+    exact = F.regexp_replace(body, F.lit(_UNWIELDY_NUMBER), F.concat(F.lit('$1"'), _DIGEST, F.lit('$2"')))
+    enclosed = F.concat(F.lit('{"__enclosed":['), exact, F.lit(',{"__end":"'), _DIGEST, F.lit('"}]}'))
+    schema = f"__enclosed array<struct<{declared}, __end string>>, __corrupt string"
     return F.from_json(enclosed, schema, _STRICT)
 
 
@@ -88,7 +108,7 @@ def _document(parsed: Column) -> Column:
 
 def _ends_with_marker(parsed: Column) -> Column:
     """The marker comes second only if the body is exactly one complete value."""
-    return (F.array_size(parsed["__enclosed"]) == 2) & F.get(parsed["__enclosed"], 1)["__end"]
+    return (F.array_size(parsed["__enclosed"]) == 2) & (F.get(parsed["__enclosed"], 1)["__end"] == F.col(_DIGEST))
 
 
 def _holds_last_values(typed: Column, untyped: Column, fields: Fields) -> Column:
