@@ -108,6 +108,40 @@ def test_neither_held_out_labels_nor_the_layout_affect_a_model(examples, fit, la
     assert_rows(fit(falsified.repartition(7), trees=4).scores.select("customer_id", score), expected)
 
 
+def test_the_number_of_cores_changes_no_score(spark, monkeypatch):
+    draw = random.Random(10)
+    rows = [(n, draw.randrange(900), draw.randint(1, 9), draw.randrange(10**4)) for n in range(12_000)]
+    extras = {"held_out": F.lit(False), "churned": (F.col("recency") + F.col("customer_id") % 300 > 600).cast("int")}
+
+    def scores(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        buyers = frame(spark, RFM, rows).repartition(cores)
+        risks = churn.fit_churn(buyers.withColumns(extras), ["recency", "monetary"], trees=5, max_depth=4).scores
+        return sorted(risks.collect()), sorted(segmentation.fit_segments(buyers, starts=2).scores.collect())
+
+    assert scores(2) == scores(16)
+
+
+@pytest.mark.parametrize(
+    "build, names, spends",
+    [
+        (
+            lambda orders: features.ltv_features(mart_rfm(orders), orders),
+            features.LTV_FEATURES,
+            [10_000 + n / 2 for n in range(200)],
+        ),
+        (features.early_ltv_features, features.EARLY_LTV_FEATURES, [9900 + n / 2 for n in range(500)]),
+    ],
+    ids=["value", "forecast"],
+)
+def test_boosting_tells_apart_buyers_whose_spend_differs_by_cents(spark, build, names, spends):
+    orders = fact_orders(frame(spark, T.ORDERS, [order(n, n, spend) for n, spend in enumerate(spends)]))
+    scores = lifetime_value.fit_ltv(features.train_test_split(build(orders)), names, trees=30).scores
+    trained = scores.where("NOT held_out").toPandas().astype({"ltv": float})
+    quintile_means = trained.groupby(trained.customer_id * 5 // len(spends)).ltv.transform("mean")
+    assert ((trained.ltv - trained.predicted_ltv) ** 2).sum() < 0.2 * ((trained.ltv - quintile_means) ** 2).sum()
+
+
 @pytest.mark.parametrize("trained_on, answer", [("false", 0), ("churned = 0", 0), ("churned = 1", 1)])
 def test_a_churn_model_that_saw_fewer_than_two_classes_is_constant(spark, examples, trained_on, answer):
     model, scores = churn.fit_churn(examples.withColumn("held_out", ~F.expr(trained_on)))

@@ -9,32 +9,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.models.features import CHURN_FEATURES, SEED
-from tillhouse.models.fitting import Fitted, adding, assembling, training_vectors
+from tillhouse.models.fitting import Fitted, adding, assembling, task_count, training_vectors
 from tillhouse.runtime import constant_rows
 
 TREES = 100
 
 # MLlib's deepest tree, with enough split points to tell apart every day of more than five years. Where
 # the features determine the label, such trees become pure after a few levels.
-FULLY_GROWN = {"maxDepth": 30, "maxBins": 2048}
-
-# For a label that the features only hint at, fully grown trees would learn noise and grow with the data.
-PRUNED = {"maxDepth": 8, "maxBins": 64}
-
-# A forest takes each row through all its trees in every pass, so few rows already make a task worthwhile.
-_MIN_ROWS_PER_TASK = 3_000
+MAX_DEPTH = 30
+_SPLIT_POINTS = 2048
 
 
 def fit_churn(
     examples: DataFrame,
     features: Sequence[str] = CHURN_FEATURES,
     trees: int = TREES,
-    fully_grown: bool = True,
+    max_depth: int = MAX_DEPTH,
     seed: int = SEED,
 ) -> Fitted:
     """Learn `churned` from the examples that are not `held_out`, and score all of them.
 
-    If training sees one class only, the model answers with that class; if it sees nobody, with 0.
+    If training sees one class only, the model answers with that class; if it sees nobody, with 0. Where the
+    features only hint at the label, trees grow with the data; a lower `max_depth` stops that.
     """
     training = examples.where(~F.col("held_out"))
     class_sizes = dict(training.groupBy("churned").count().collect())
@@ -46,11 +42,12 @@ def fit_churn(
             numTrees=trees,
             impurity="gini",
             featureSubsetStrategy="sqrt",
+            maxDepth=max_depth,
+            maxBins=_SPLIT_POINTS,
             seed=seed,
-            **(FULLY_GROWN if fully_grown else PRUNED),
         )
-        rows = sum(class_sizes.values())
-        vectors = training_vectors(training, ["customer_id"], features, ["churned"], rows, _MIN_ROWS_PER_TASK)
+        tasks = task_count(sum(class_sizes.values()))
+        vectors = training_vectors(training, ["customer_id"], features, ["churned"], tasks)
         stages = [assembling(features), forest.fit(vectors)]
     model = PipelineModel(stages)
     return Fitted(model, score_churn(model, examples))

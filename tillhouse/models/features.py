@@ -1,12 +1,12 @@
 """Training sets for the customer models. Buyers without a dated order lack features and are left out."""
 
 import math
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.customers import customer_totals
+from tillhouse.functions.numbers import mean
+from tillhouse.operators.customers import backtest_cutoff, customer_totals
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import is_after, keys_at_positions
 from tillhouse.operators.rfm import MEASURES, mart_rfm
@@ -37,8 +37,7 @@ def churn_features(rfm: DataFrame, days: int = CHURN_AFTER_DAYS) -> DataFrame:
 
 def churn_backtest_features(fact_orders: DataFrame, days: int = CHURN_AFTER_DAYS) -> DataFrame:
     """`CHURN_FEATURES` as they stood `days` before the newest order; `churned` if no order followed."""
-    newest = fact_orders.agg(F.max("created_at").cast("string")).first()[0]
-    cutoff = F.lit(newest).cast("timestamp_ntz") - F.lit(timedelta(days=days))
+    cutoff = backtest_cutoff(fact_orders, days)
     before = mart_rfm(fact_orders.where(F.col("created_at") <= cutoff))
     later = fact_orders.where(F.col("created_at") > cutoff).groupBy("customer_id").count()
     churned = F.col("count").isNull().cast("int").alias("churned")
@@ -79,14 +78,13 @@ def early_ltv_features(fact_orders: DataFrame) -> DataFrame:
 def z_score_expressions(buyers: DataFrame) -> list[str]:
     """SQL that centres each RFM measure of `buyers` and divides it by its population deviation.
 
-    As text it can be saved inside a pipeline. MLlib's scaler would use the sample deviation.
+    As text it can be saved inside a pipeline. MLlib's scaler would use the sample deviation. The deviation
+    is kept to eleven digits, since its last ones depend on how the buyers are partitioned.
     """
-    moments = buyers.agg(
-        *[F.array(F.avg(F.col(m).cast("double")), F.stddev_pop(m)).alias(m) for m in MEASURES]
-    ).first()
+    moments = buyers.agg(*[F.array(mean(m), F.stddev_pop(m)).alias(m) for m in MEASURES]).first()
     return [
-        f"(CAST({name} AS DOUBLE) - {mean!r}D) / {deviation!r}D AS {name}_z" if deviation else f"0D AS {name}_z"
-        for name, (mean, deviation) in moments.asDict().items()
+        f"(CAST({name} AS DOUBLE) - {centre!r}D) / {deviation:.10e}D AS {name}_z" if deviation else f"0D AS {name}_z"
+        for name, (centre, deviation) in moments.asDict().items()
     ]
 
 

@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame
 from tillhouse.runtime import checkpoint_root
 
 # A fit is hundreds of short passes, so a task must hold enough rows to be worth scheduling each time.
-MIN_ROWS_PER_TASK = 25_000
+MIN_ROWS_PER_TASK = 3_000
 MAX_ROWS_PER_TASK = 1_000_000
 
+# Up to this many tasks, more rows make more tasks. From there on, they first make larger ones.
+_ENOUGH_TASKS = 64
+
 
 class Fitted(NamedTuple):
     """A model that can be saved and loaded whole, and its scores for all the customers it was given."""
@@ -32,21 +35,19 @@ def assembling(columns: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(columns), outputCol="features")
 
 
+def task_count(rows: int) -> int:
+    """How many tasks share a fit. It follows from the data alone, so the size of the cluster changes no model."""
+    return max(1, min(rows // MIN_ROWS_PER_TASK, _ENOUGH_TASKS), math.ceil(rows / MAX_ROWS_PER_TASK))
+
+
 def training_vectors(
-    examples: DataFrame,
-    key: Sequence[str],
-    features: Sequence[str],
-    carried: Sequence[str],
-    rows: int,
-    min_rows_per_task: int = MIN_ROWS_PER_TASK,
+    examples: DataFrame, key: Sequence[str], features: Sequence[str], carried: Sequence[str], tasks: int
 ) -> DataFrame:
-    """The vector `features` and the `carried` columns of about `rows` examples, checkpointed for a fit.
+    """The vector `features` and the `carried` columns of the examples, checkpointed for a fit.
 
     MLlib draws its random numbers per partition and in row order. Placing and sorting rows by their
     unique `key` makes a seeded fit repeatable, however the examples were read.
     """
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, rows // min_rows_per_task), math.ceil(rows / MAX_ROWS_PER_TASK))
     placed = examples.repartition(tasks, *key).sortWithinPartitions(*key)
     checkpoint_root(examples.sparkSession)
     return assembling(features).transform(placed).select("features", *carried).checkpoint()

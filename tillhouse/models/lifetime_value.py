@@ -9,17 +9,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import mean
 from tillhouse.models.features import LTV_FEATURES, SEED
-from tillhouse.models.fitting import Fitted, adding, assembling, training_vectors
+from tillhouse.models.fitting import Fitted, adding, assembling, task_count, training_vectors
 from tillhouse.runtime import materialize_measuring
 
 TREES = 100
 DEPTH = 3
 LEARNING_RATE = 0.1
 
-# Features are binned on a logarithmic grid with this many steps per doubling, about 4% apart. Unlike
-# quantile bins, that keeps the few dealers who order or spend a hundred times the usual apart.
-GRID_STEPS = 16
-_MAX_SPLIT_POINTS = 512
+# The thresholds tried per feature. So many keep the few dealers who spend a hundred times the usual apart.
+_SPLIT_POINTS = 1024
 
 
 def fit_ltv(
@@ -27,16 +25,11 @@ def fit_ltv(
 ) -> Fitted:
     """Learn `ltv` from the examples that are not `held_out`, and score all of them; 0 if none is left.
 
-    Boosting passes over its input once per tree level, 300 times by default. Under squared error, the
-    customers of one grid cell act exactly as one example with their mean label and their number as
-    its weight. So customers are aggregated once, and the passes read cells, which hardly grow with them.
+    Under squared error, customers with identical features act exactly as one example with their mean
+    label and their number as its weight, so they are merged before the 300 passes of boosting.
     """
-    cell = [f"{name}_step" for name in features]
-    grid = adding(*[f"sign({n}) * round({GRID_STEPS} * log2(1 + abs({n}))) AS {n}_step" for n in features])
-    training = grid.transform(examples.where(~F.col("held_out")))
-    cells, seen = materialize_measuring(
-        training.groupBy(*cell).agg(mean("ltv").alias("ltv"), F.count("*").alias("customers"))
-    )
+    alike = examples.where(~F.col("held_out")).groupBy(*features)
+    merged, seen = materialize_measuring(alike.agg(mean("ltv").alias("ltv"), F.count("*").alias("customers")))
     if not seen["rows"]:
         stages = [adding("0D AS predicted_ltv")]
     else:
@@ -48,11 +41,11 @@ def fit_ltv(
             maxIter=trees,
             maxDepth=DEPTH,
             stepSize=LEARNING_RATE,
-            maxBins=_MAX_SPLIT_POINTS,
+            maxBins=_SPLIT_POINTS,
             seed=seed,
         )
-        vectors = training_vectors(cells, cell, cell, ["ltv", "customers"], seen["rows"])
-        stages = [grid, assembling(cell), boosting.fit(vectors)]
+        vectors = training_vectors(merged, features, features, ["ltv", "customers"], task_count(seen["rows"]))
+        stages = [assembling(features), boosting.fit(vectors)]
     model = PipelineModel(stages)
     return Fitted(model, score_ltv(model, examples))
 

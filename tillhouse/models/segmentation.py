@@ -1,23 +1,19 @@
 """Customer segments: k-means on standardized recency, frequency and spend."""
 
-from collections.abc import Sequence
-from functools import partial
-
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import mean
 from tillhouse.models.features import SEED, complete_measures, z_score_expressions
-from tillhouse.models.fitting import MAX_ROWS_PER_TASK, Fitted, adding, assembling, training_vectors
+from tillhouse.models.fitting import Fitted, adding
+from tillhouse.models.k_means import best_centres, nearest_centre
 from tillhouse.operators.rfm import MEASURES
-from tillhouse.runtime import MAX_CONCURRENT_ACTIONS, concurrently, materialize_measuring
+from tillhouse.runtime import materialize_measuring
 
 # One label per cluster, from the highest mean spend to the lowest.
 SEGMENT_LABELS = ("High Value", "Mid Tier", "Occasional", "Dormant")
 STARTS = 10
-MAX_ITERATIONS = 300
 
 _SCALED = [f"{measure}_z" for measure in MEASURES]
 
@@ -33,8 +29,9 @@ def fit_segments(rfm: DataFrame, starts: int = STARTS, seed: int = SEED) -> Fitt
         return Fitted(model, score_segments(model, buyers))
 
     scaling = adding(*z_score_expressions(buyers))
-    (k_means,) = _best_k_means(scaling.transform(buyers), seen["rows"], [len(SEGMENT_LABELS)], starts, seed)
-    stages = [scaling, assembling(_SCALED), k_means]
+    points = scaling.transform(buyers).select(_SCALED)
+    (centres,) = best_centres(points, seen["rows"], [len(SEGMENT_LABELS)], starts, seed).values()
+    stages = [scaling, adding(f"{nearest_centre(centres, _SCALED)} AS prediction")]
     spend = PipelineModel(stages).transform(buyers).groupBy("prediction")
     profiles = spend.agg(-mean("monetary"), mean("recency"), mean("frequency")).collect()
     by_spend = ", ".join(str(row.prediction) for row in sorted(profiles, key=lambda row: row[1:]))
@@ -51,21 +48,18 @@ def score_segments(model: PipelineModel, rfm: DataFrame) -> DataFrame:
     return assigned.select("customer_id", *MEASURES, "cluster", "segment_label")
 
 
-def segment_count_elbow(rfm: DataFrame, max_k: int = 6, starts: int = 4, seed: int = SEED) -> DataFrame:
+def segment_count_elbow(rfm: DataFrame, max_k: int = 6, starts: int = STARTS, seed: int = SEED) -> DataFrame:
     """For each k from 1 to `max_k`: the clusters' sizes and scaled means, and their total inertia.
 
     Where inertia stops falling steeply, further segments explain little.
     """
     buyers, seen = _buyers_to_cluster(rfm)
-    scaled = buyers.selectExpr("customer_id", *z_score_expressions(buyers))
-    sizes = range(2, max_k + 1) if seen["differ"] else []
-    assigned = assembling(_SCALED).transform(scaled).withColumn("cluster_of_1", F.lit(0))
-    for k, k_means in zip(sizes, _best_k_means(scaled, seen["rows"], sizes, starts, seed)):
-        assigned = k_means.setPredictionCol(f"cluster_of_{k}").transform(assigned)
-
-    choices = F.posexplode(F.array(*[f"cluster_of_{k}" for k in (1, *sizes)])).alias("index", "cluster")
+    points = buyers.selectExpr(*z_score_expressions(buyers))
+    by_size = best_centres(points, seen["rows"], range(2, max_k + 1), starts, seed) if seen["differ"] else {}
+    nearest = [nearest_centre(by_size[k], _SCALED) if k in by_size else "0" for k in range(1, max_k + 1)]
+    choices = F.posexplode(F.array(*map(F.expr, nearest))).alias("index", "cluster")
     clusters = (
-        assigned.select(*_SCALED, choices)
+        points.select(*_SCALED, choices)
         .groupBy((F.col("index") + 1).alias("k"), "cluster")
         .agg(
             F.count("*").alias("customers"),
@@ -83,41 +77,3 @@ def _buyers_to_cluster(rfm: DataFrame) -> tuple[DataFrame, dict]:
     """The complete buyers, their number, and whether any two `differ`, without which k-means has no work."""
     point = F.struct(*MEASURES)
     return materialize_measuring(complete_measures(rfm), differ=F.min(point) != F.max(point))
-
-
-def _best_k_means(
-    scaled: DataFrame, rows: int, sizes: Sequence[int], starts: int, seed: int
-) -> list[KMeansModel]:
-    """For each of the ascending numbers of clusters, the start with the least squared distance.
-
-    Random starts can leave a cluster unused, or do worse than one cluster fewer did. Such a size gets
-    a second set of starts, drawn from many more candidate centres.
-    """
-    spark = scaled.sparkSession
-    points = training_vectors(scaled, ["customer_id"], _SCALED, [], rows)
-    # Every running fit caches its own copy of the points, so only small inputs run many starts at once.
-    copies_that_fit = spark.sparkContext.defaultParallelism * MAX_ROWS_PER_TASK // max(rows, 1)
-    at_once = max(1, min(copies_that_fit, MAX_CONCURRENT_ACTIONS))
-
-    def fit(ks: Sequence[int], first_seed: int, init_steps: int) -> list[KMeansModel]:
-        estimators = [
-            KMeans(k=k, seed=first_seed + start, initSteps=init_steps, maxIter=MAX_ITERATIONS)
-            for k in ks
-            for start in range(starts)
-        ]
-        return concurrently(spark, [partial(each.fit, points) for each in estimators], at_once)
-
-    def best_of(models: list[KMeansModel]) -> list[KMeansModel]:
-        return [min((model for model in models if model.getK() == k), key=_cost) for k in sizes]
-
-    best = best_of(fit(sizes, seed, init_steps=2))
-    poor = [
-        model.getK()
-        for fewer, model in zip([*best[:1], *best], best)
-        if _cost(model) > _cost(fewer) or (0 in model.summary.clusterSizes and _cost(model) > 0)
-    ]
-    return best_of(best + fit(poor, seed + starts, init_steps=12))
-
-
-def _cost(model: KMeansModel) -> float:
-    return model.summary.trainingCost

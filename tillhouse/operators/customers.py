@@ -1,5 +1,7 @@
 """Each buyer's order history: its totals and its sequence."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,3 +34,9 @@ def order_sequence(fact_orders: DataFrame) -> DataFrame:
     )
     rank = F.when(dated, F.col("order_rank")).alias("order_rank")
     return counted.select("order_id", "customer_id", rank, "total_orders")
+
+
+def backtest_cutoff(fact_orders: DataFrame, days: int) -> Column:
+    """The time `days` times 24 hours before the newest order, as a constant that scans can skip files by."""
+    newest = fact_orders.agg(F.max("created_at").cast("string")).first()[0]
+    return F.lit(newest).cast("timestamp_ntz") - F.lit(timedelta(days=days))

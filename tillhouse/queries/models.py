@@ -89,7 +89,7 @@ def high_risk_customers(spark: SparkSession, folder: str) -> DataFrame:
 def churn_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Churn as a true forecast: features from a year ago, and the label from the year since."""
     examples = features.train_test_split(features.churn_backtest_features(Shop(spark, folder).fact_orders))
-    return with_doubles(churn.fit_churn(examples, fully_grown=False).scores.drop("churn_prediction"))
+    return with_doubles(churn.fit_churn(examples).scores.drop("churn_prediction"))
 
 
 def predict_ltv(spark: SparkSession, folder: str) -> DataFrame:
