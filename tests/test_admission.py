@@ -17,9 +17,9 @@ def verdicts(spark, products, requests, **options):
     return sorted(judged.select("seq", "outcome", "failed_line").collect())
 
 
-def assert_as_one_at_a_time(spark, products, requests, requests_per_stretch):
+def assert_as_one_at_a_time(spark, products, requests, lines_per_stretch):
     expected = serve_checkouts({PRODUCTS: products, ORDER_REQUESTS: requests}).verdicts
-    assert_rows(verdicts(spark, products, requests, requests_per_stretch=requests_per_stretch), expected)
+    assert_rows(verdicts(spark, products, requests, lines_per_stretch=lines_per_stretch), expected)
 
 
 def test_the_rules_by_hand(spark):
@@ -53,9 +53,16 @@ def test_any_log_is_judged_as_if_one_request_at_a_time(spark, stocks, baskets):
     assert_as_one_at_a_time(spark, products, [checkout(n, *items) for n, items in enumerate(baskets)], 10)
 
 
-def test_a_chain_in_which_every_request_decides_the_next(spark):
-    products = [product(number, stock=1) for number in range(16)]
-    assert_as_one_at_a_time(spark, products, [checkout(n, (n, 1), (n + 1, 1)) for n in range(15)], 3)
+def test_a_chain_in_which_every_request_decides_the_next_is_not_rewritten_over_and_over(spark, caplog, monkeypatch):
+    """Each pass writes the stretches that it looks at. A small allowance shows the bound on a short chain."""
+    monkeypatch.setattr("tillhouse.operators.admission._LOOKS_AT_FIRST", 1)
+    products = [product(number, stock=1) for number in range(37)]
+    with caplog.at_level(logging.INFO, "tillhouse.operators.admission"):
+        assert_as_one_at_a_time(spark, products, [checkout(n, (n, 1), (n + 1, 1)) for n in range(36)], 6)
+    views = [record.args[1:] for record in caplog.records]
+    stretches = views[0][1]
+    assert stretches >= 12 and sum(last - first + 1 for first, last in views) <= 5 * stretches
+    assert [first for first, _ in views] == sorted(first for first, _ in views)
 
 
 def test_a_best_seller_with_returns_settles_in_far_fewer_passes_than_stretches(spark, caplog):

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from tests.odd_rows import ODD_ROWS
@@ -5,6 +7,7 @@ from tests.one_at_a_time import serve_checkouts
 from tests.support import INPUT_TABLES, assert_rows, file_rows, run_sql, write_file
 from tillhouse.cli import main
 from tillhouse.queries import reports_sql, warehouse_sql
+from tillhouse.runtime import checkpoint_root
 from tillhouse.sources import tables as T
 from tillhouse.sources.readers import table_path
 
@@ -45,6 +48,12 @@ def test_a_query_by_name(odd_shop, result_of):
     assert_rows(result_of("query", "top_countries", odd_shop), run_sql(odd_shop, reports_sql.TOP_COUNTRIES)[1])
 
 
+def test_a_query_leaves_no_scratch_data_behind(spark, odd_shop, result_of):
+    before = set(os.listdir(checkpoint_root(spark)))
+    assert result_of("query", "mart_rfm", odd_shop).count() and result_of("query", "init_store", odd_shop).count()
+    assert set(os.listdir(checkpoint_root(spark))) == before
+
+
 def test_a_missing_table_ends_with_a_plain_message(spark, tmp_path):
     with pytest.raises(SystemExit, match="does not hold mart_rfm"):
         main(["train", str(tmp_path / "warehouse"), str(tmp_path / "models")])

@@ -7,6 +7,7 @@ from tests.one_at_a_time import read_checkout, read_event, serve_checkouts
 from tests.support import INPUT_TABLES, NOON, assert_rows, checkout, file_rows, frame, product
 from tillhouse.plans import setup
 from tillhouse.plans.intake import apply_event_requests, apply_order_requests
+from tillhouse.plans.warehouse import build_warehouse
 from tillhouse.queries import intake
 from tillhouse.queries.shop import Shop
 from tillhouse.sources import tables as T
@@ -74,7 +75,25 @@ def test_an_absurd_price_or_return_does_not_stop_intake(spark, tmp_path):
     apply_order_requests(store, frame(spark, T.ORDER_REQUESTS, requests))
     totals = store.read(T.ORDER_RECEIPTS).select("order_id", "customer_id", "total_chf")
     assert_rows(totals, [(1, 1, 4.5e16), (2, 1, -10.0 * 2**31), (3, 1, 10.0)])
-    assert_rows(store.read(T.PRODUCTS).select("id", "stock"), [(1, 4), (2, None)])
+    assert_rows(store.read(T.PRODUCTS).select("id", "stock"), [(1, 4), (2, 10 + 2**31)])
+    assert_rows(store.read(T.ORDERS).select("id", "customer_id", "total_chf"), totals.collect())
+
+    apply_order_requests(store, frame(spark, T.ORDER_REQUESTS, [checkout(4, (2, 2**31 - 1, 0))]))
+    assert_rows(store.read(T.PRODUCTS).select("id", "stock"), [(1, 4), (2, 11)])
+    amounts = {row.table_name: row.amount_chf for row in build_warehouse(spark, tmp_path, tmp_path / "built").collect()}
+    assert amounts["fact_orders"] == 45 * 10**15 - 10 * 2**31 + 10
+
+
+def test_a_blank_contact_leaves_its_stock_and_ids_to_the_next_request(spark, tmp_path):
+    setup.init_store(spark, tmp_path)
+    store = Store(spark, tmp_path)
+    store.replace(T.PRODUCTS, frame(spark, T.PRODUCTS, [product(1, stock=1)]))
+    requests = [checkout(1, (1, 1), customer_name=" "), checkout(2, (404, 1), email=""), checkout(3, (1, 1))]
+    apply_order_requests(store, frame(spark, T.ORDER_REQUESTS, requests), require_contact=True)
+    refused = [(seq, "blank_contact", None, None, None) for seq in (1, 2)]
+    assert_rows(store.read(T.ORDER_RECEIPTS), [*refused, (3, "confirmed", 1, 1, 10.0)])
+    quarantine = store.read(T.REJECTED_ORDER_REQUESTS).select("reason", "body")
+    assert_rows(quarantine, [("blank_contact", body) for *_, body in requests[:2]])
 
 
 def test_event_intake_applies_late_requests_and_skips_repeated_ones(spark, tmp_path):
@@ -147,3 +166,8 @@ def test_query_matches_serving_requests_in_turn(spark, request, shop, query, exp
     folder = request.getfixturevalue(shop)
     before = contents(folder)
     assert_rows(query(spark, folder), expected(before, serve_checkouts(before)))
+
+
+def test_intake_under_the_contact_rule_matches_serving_requests_in_turn(spark, any_shop):
+    served = serve_checkouts(contents(any_shop), require_contact=True)
+    assert_rows(intake.storefront_order_intake(spark, any_shop), served.receipts)

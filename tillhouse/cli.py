@@ -12,6 +12,7 @@ from tillhouse.operators.star_schema import dim_products, fact_orders
 from tillhouse.plans import dashboard, incremental, intake, refresh, scoring, setup, training
 from tillhouse.plans.warehouse import load_warehouse
 from tillhouse.queries.index import all_queries
+from tillhouse.runtime import discarding_intermediates
 from tillhouse.session import build_session
 from tillhouse.sources import tables as T
 from tillhouse.sources.database import read_database
@@ -46,8 +47,9 @@ LOCATIONS = {
 }
 
 
+@discarding_intermediates()
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one subcommand and print its result, or write it to `--output`."""
+    """Run one subcommand and print its result, or write it to `--output`. Then remove its scratch data."""
     options = vars(_parser().parse_args(arguments))
     job, output, rows = options.pop("job"), options.pop("output"), options.pop("rows")
     logging.basicConfig(format="%(asctime)s %(message)s")
@@ -143,7 +145,8 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--adopt", help="a folder of Parquet exports to start from, without copying them")
     sub.add_argument("--catalog", help="Parquet files of the starter catalog")
     command("ingest-events", intake.ingest_events, "log", "store")
-    command("ingest-orders", intake.ingest_orders, "log", "store")
+    sub = command("ingest-orders", intake.ingest_orders, "log", "store")
+    sub.add_argument("--require-contact", action="store_true", help="refuse requests with a blank name or email")
     command("audit", _audit, "source")
     sub = command("build-warehouse", _build_warehouse, "source", "warehouse")
     sub.add_argument("--format", dest="file_format", choices=FORMAT_OPTIONS, default="parquet")

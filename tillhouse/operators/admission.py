@@ -2,13 +2,16 @@
 
 Lines of products with enough stock for all demand always pass. For the others a running sum is no
 answer: a refused request leaves its stock to later ones, and a request with several lines ties
-products together. So the log is cut into consecutive stretches of bounded size, which also splits the
-lines of a best seller, and the stretches are judged side by side, each from a guess of its opening stock.
+products together. So these lines are cut into consecutive stretches of bounded size, which also splits
+those of a best seller, and the stretches are judged side by side, each from a guess of its opening stock.
 
 A judged stretch tells, per product, how much it took and how far its opening stock could move
 without changing a decision. Chaining these summaries gives better guesses, and only stretches whose
 guess has left that margin are judged again. When none has, the result is exactly that of judging one
 request at a time. Each pass settles at least one more stretch, and in practice a few passes settle all.
+
+Settled stretches are set aside for good. Looking ahead has an allowance that settling refills, so even a log
+in which every request decides the next is judged a constant number of times over.
 """
 
 import logging
@@ -20,17 +23,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.labels import is_blank
 from tillhouse.functions.numbers import total
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import RANGE, KeyRanges
 from tillhouse.operators.requests import MALFORMED, request_lines
-from tillhouse.runtime import materialize, materialize_measuring
+from tillhouse.runtime import materialize, materialize_measuring, scratch_folder
 
 CONFIRMED = "confirmed"
 UNKNOWN_PRODUCT = "unknown_product"
 INSUFFICIENT_STOCK = "insufficient_stock"
+BLANK_CONTACT = "blank_contact"
+
+# Stretches grow from the first size to the second once there are enough of them to keep a cluster busy.
+MIN_LINES_PER_STRETCH = 2_000
+MAX_LINES_PER_STRETCH = 200_000
+_ENOUGH_STRETCHES = 32
 
-REQUESTS_PER_STRETCH = 100_000
+# How many stretches may be looked at in all: so many per stretch from the start, and so many more when it settles.
+_LOOKS_AT_FIRST = 6
+_LOOKS_WHEN_SETTLED = 4
 
 # Stands for the stock of unknown and uncounted products: below any quantity, negative ones included.
 _NO_STOCK = -(2**62)
@@ -39,21 +51,25 @@ log = logging.getLogger(__name__)
 
 
 def admit_orders(
-    requests: DataFrame, products: DataFrame, requests_per_stretch: int = REQUESTS_PER_STRETCH
+    requests: DataFrame, products: DataFrame, require_contact: bool = False, lines_per_stretch: int | None = None
 ) -> DataFrame:
     """Add `outcome` and `failed_line` to parsed checkout requests, which must have distinct `seq`.
 
     Lines are checked in list order and the first failure decides. Each is checked alone against the
     stock before its request, so listing a product twice can oversell it. A refusal takes no stock.
+    With `require_contact`, a blank name or email is refused before any line is looked at.
     """
-    requests, seen = materialize_measuring(requests)
-    stretches = KeyRanges(requests, ["seq"], seen["rows"], math.ceil(seen["rows"] / requests_per_stretch))
-    lines = _contested(request_lines(stretches.assign(requests), RANGE).drop("unit_price"), products)
-    failures = _settle(lines, stretches.count).where(F.col("margin") < 0)
+    lacks_contact = F.lit(require_contact) & (is_blank(F.col("customer_name")) | is_blank(F.col("customer_email")))
+    on_sight = F.when(~F.col("well_formed"), MALFORMED).when(lacks_contact, BLANK_CONTACT)
+    requests = materialize(requests.drop("body"))
+    asked = request_lines(requests.where(on_sight.isNull())).drop("unit_price")
+    lines, seen = materialize_measuring(_contested(asked, products))
+    usual = min(max(seen["rows"] // _ENOUGH_STRETCHES, MIN_LINES_PER_STRETCH), MAX_LINES_PER_STRETCH)
+    stretches = KeyRanges(lines, ["seq"], seen["rows"], math.ceil(seen["rows"] / (lines_per_stretch or usual)))
+    failures = _settle(stretches.assign(lines), stretches.count).where(F.col("margin") < 0)
     reason = F.when(F.col("known"), INSUFFICIENT_STOCK).otherwise(UNKNOWN_PRODUCT)
     refusals = failures.select("seq", reason.alias("outcome"), F.col("line_no").alias("failed_line"))
-    outcome = F.coalesce("outcome", F.when(F.col("well_formed"), CONFIRMED).otherwise(MALFORMED))
-    return requests.join(refusals, "seq", "left").withColumn("outcome", outcome)
+    return requests.join(refusals, "seq", "left").withColumn("outcome", F.coalesce(on_sight, "outcome", F.lit(CONFIRMED)))
 
 
 def _contested(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -67,19 +83,37 @@ def _contested(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def _settle(lines: DataFrame, stretch_count: int) -> DataFrame:
     """Judge the stretches until each one's opening stock agrees with those before it."""
+    spark, stretch = lines.sparkSession, F.col(RANGE)
     judged = _judge(lines, stretch_count)
-    for _ in range(stretch_count - 1):
+    if stretch_count == 1:
+        return judged
+    aside, settled = scratch_folder(spark, "settled"), judged.limit(0)
+    first, end, allowance = 0, stretch_count, _LOOKS_AT_FIRST * stretch_count
+    while True:
         judged = materialize(judged)
         openings, seen = materialize_measuring(
-            _chain(_summarize(judged)), stale=F.collect_set(F.when(F.col("stale"), F.col(RANGE)))
+            _chain(_after(settled, _summarize(judged))), stale=F.collect_set(F.when(F.col("stale"), stretch))
         )
-        log.info("%d of %d stretches need another look", len(seen["stale"]), stretch_count)
-        if not seen["stale"]:
-            break
-        is_stale = F.col(RANGE).isin(seen["stale"])
-        again = judged.where(is_stale).drop("opening").join(openings, ["product_id", RANGE])
-        judged = judged.where(~is_stale).unionByName(_judge(again.select(lines.columns), stretch_count))
-    return judged
+        log.info("%d of stretches %d to %d need another look", len(seen["stale"]), first + 1, end)
+        unsettled = min(seen["stale"], default=end)
+        if unsettled == stretch_count:
+            return settled.unionByName(judged)
+        judged.where(stretch < unsettled).write.mode("append").parquet(aside)
+        settled = spark.read.schema(judged.schema).parquet(aside)
+
+        allowance += _LOOKS_WHEN_SETTLED * (unsettled - first) - (end - first)
+        next_end = min(unsettled + max(allowance // 2, 2), stretch_count)
+        in_view, is_stale = judged.where(stretch.between(unsettled, next_end - 1)), stretch.isin(seen["stale"])
+        again = in_view.where(is_stale).drop("opening").join(openings, ["product_id", RANGE]).select(lines.columns)
+        unseen = lines.where(stretch.between(end, next_end - 1) & F.lit(end < next_end))
+        judged = in_view.where(~is_stale).unionByName(_judge(again.union(unseen), stretch_count))
+        first, end = unsettled, next_end
+
+
+def _after(settled: DataFrame, summaries: DataFrame) -> DataFrame:
+    """The summaries with the stock that the settled lines leave."""
+    gone = settled.where("confirmed").groupBy("product_id").agg(F.sum("quantity").alias("gone"))
+    return summaries.join(gone, "product_id", "left").withColumn("stock", F.col("stock") - F.zeroifnull("gone"))
 
 
 def _judge(lines: DataFrame, stretch_count: int) -> DataFrame:

@@ -8,7 +8,6 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import SplitWindow
 from tillhouse.operators.requests import request_lines, with_request_totals
 from tillhouse.runtime import materialize_measuring
-from tillhouse.sources.tables import MONEY
 
 
 def resolve_buyers(confirmed: DataFrame, customers: DataFrame, last_id: int) -> DataFrame:
@@ -56,12 +55,12 @@ def with_order_ids(
 
 
 def order_rows(placed: DataFrame) -> DataFrame:
-    """Rows for the order table. A claimed total too large for it is stored as null; intake must go on."""
+    """Rows for the order table."""
     return placed.select(
         F.col("order_id").alias("id"),
         "customer_id",
         F.lit(CONFIRMED).alias("status"),
-        F.col("total_chf").try_cast(MONEY).alias("total_chf"),
+        "total_chf",
         F.col("received_at").alias("created_at"),
     )
 
@@ -101,5 +100,5 @@ def remaining_stock(products: DataFrame, sold_lines: DataFrame) -> DataFrame:
 
 
 def restocked_products(remaining: DataFrame) -> DataFrame:
-    """The product rows that `remaining_stock` changes. Stock beyond the column's range becomes unknown."""
-    return remaining.where("units_taken != 0").withColumn("stock", F.col("stock_after").try_cast("int"))
+    """The product rows that `remaining_stock` changes."""
+    return remaining.where("units_taken != 0").withColumn("stock", F.col("stock_after"))

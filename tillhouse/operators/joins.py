@@ -1,5 +1,8 @@
 """Joins for a key that holds much of the data, and for a side that is far longer than the other."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +25,11 @@ def lookup(rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str =
 def recent_matches(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a long `history` whose mostly ascending `key` occurs in `batch`.
 
-    Files that end before the batch begins are skipped, and a small batch filters the rest without a shuffle.
+    The batch's keys are covered by at most 66 ranges, each twice as far from its newest key as the one before.
+    Files outside them are skipped, so a very late key costs only the files around it.
     """
-    keys = batch.select(key)
-    since = keys.agg(F.min(key)).scalar()
-    return lookup(history.where(F.col(key) >= since), keys.distinct(), key, "left_semi")
+    keys, value = batch.select(key), F.col(key)
+    age = F.floor(F.log2(keys.agg(F.max(key)).scalar().cast("double") - value + 1))
+    ranges = keys.withColumn("_age", age).groupBy("_age").agg(F.min(key), F.max(key)).collect()
+    covered = reduce(or_, [value.between(lowest, highest) for _, lowest, highest in ranges], F.lit(False))
+    return lookup(history.where(covered), keys.distinct(), key, "left_semi")

@@ -13,6 +13,7 @@ from tillhouse.operators import fulfilment
 from tillhouse.operators.admission import CONFIRMED, admit_orders
 from tillhouse.operators.ordering import SplitWindow
 from tillhouse.operators.requests import (
+    delivered_once,
     not_yet_applied,
     parse_event_requests,
     parse_order_requests,
@@ -29,9 +30,9 @@ def ingest_events(spark: SparkSession, log: str, store: str) -> None:
     apply_event_requests(Store(spark, store), read_files(spark, log, T.EVENT_REQUESTS))
 
 
-def ingest_orders(spark: SparkSession, log: str, store: str) -> None:
+def ingest_orders(spark: SparkSession, log: str, store: str, require_contact: bool = False) -> None:
     """Apply the checkout requests in the Parquet files at `log` to the store at `store`."""
-    apply_order_requests(Store(spark, store), read_files(spark, log, T.ORDER_REQUESTS))
+    apply_order_requests(Store(spark, store), read_files(spark, log, T.ORDER_REQUESTS), require_contact)
 
 
 @discarding_intermediates()
@@ -58,17 +59,18 @@ def apply_event_requests(store: Store, log: DataFrame) -> None:
 
 
 @discarding_intermediates()
-def apply_order_requests(store: Store, log: DataFrame) -> None:
+def apply_order_requests(store: Store, log: DataFrame, require_contact: bool = False) -> None:
     """Admit checkout requests against the stock, and store what the confirmed ones create.
 
     That is new customers, orders, their lines, one purchase event per order and the lower stock. A
     refused request changes nothing, not even by a new customer, and is quarantined with its reason.
+    `require_contact` applies the storefront's rule that name and email must not be blank.
     """
     products = store.read(T.PRODUCTS)
     fresh = parse_order_requests(not_yet_applied(log, store.read(T.ORDER_RECEIPTS, missing_ok=True)))
     is_confirmed = F.col("outcome") == CONFIRMED
     judged, seen = materialize_measuring(
-        admit_orders(fresh, products).withColumn("body", F.when(~is_confirmed, F.col("body"))),
+        admit_orders(fresh, products, require_contact),
         orders=F.count_if(is_confirmed),
         lines=F.sum(F.when(is_confirmed, F.col("n_lines")).otherwise(0)),
     )
@@ -87,6 +89,7 @@ def apply_order_requests(store: Store, log: DataFrame) -> None:
     events = fulfilment.purchase_events(placed).withColumn("id", F.col("order_id") - last_order + last_event)
     lines = fulfilment.order_item_rows(placed)
     restocked = fulfilment.restocked_products(fulfilment.remaining_stock(products, lines))
+    reasons = refused.select("seq", F.col("outcome").alias("reason"), "failed_line")
     writes = [
         partial(store.append, T.CUSTOMERS, buyers.where("is_new"), last_customer + found["new"]),
         partial(store.append, T.ORDERS, fulfilment.order_rows(placed), last_order + seen["orders"]),
@@ -94,7 +97,7 @@ def apply_order_requests(store: Store, log: DataFrame) -> None:
         partial(store.append, T.EVENTS, events, last_event + seen["orders"]),
         partial(store.upsert, T.PRODUCTS, restocked),
         partial(store.append, T.ORDER_RECEIPTS, placed.unionByName(refused, allowMissingColumns=True)),
-        partial(store.append, T.REJECTED_ORDER_REQUESTS, refused.withColumnRenamed("outcome", "reason")),
+        partial(store.append, T.REJECTED_ORDER_REQUESTS, delivered_once(log.join(reasons, "seq"))),
     ]
     concurrently(store.spark, writes)
     store.commit()

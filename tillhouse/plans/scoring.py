@@ -14,7 +14,7 @@ from tillhouse.plans.training import CHURN_MODEL, LTV_MODEL, SEGMENT_MODEL
 from tillhouse.reports.insights import customer_risk_value
 from tillhouse.runtime import concurrently
 from tillhouse.sources.store import Store
-from tillhouse.sources.tables import SIMILARITY_PAIRS, SIMILARITY_PRODUCTS
+from tillhouse.sources.tables import SIMILARITY_ENTRIES, SIMILARITY_PRODUCTS
 
 
 def score_buyers(spark: SparkSession, models: str, fact_orders: DataFrame) -> DataFrame:
@@ -34,4 +34,4 @@ def score_buyers(spark: SparkSession, models: str, fact_orders: DataFrame) -> Da
 def load_similarities(spark: SparkSession, models: str) -> ProductSimilarities:
     """The product similarities saved at `models`, ready to score any pair or to find more neighbours."""
     store = Store(spark, models)
-    return ProductSimilarities(store.read(SIMILARITY_PRODUCTS), store.read(SIMILARITY_PAIRS))
+    return ProductSimilarities(store.read(SIMILARITY_PRODUCTS), store.read(SIMILARITY_ENTRIES))

@@ -85,7 +85,7 @@ def train_recommendations(fact_order_items: DataFrame, warehouse: Store, models:
     writes = [
         lambda: warehouse.replace(T.ML_RECOMMENDATIONS, product_recommendations(similarities)),
         lambda: models.replace(T.SIMILARITY_PRODUCTS, similarities.products),
-        lambda: models.replace(T.SIMILARITY_PAIRS, similarities.pairs),
+        lambda: models.replace(T.SIMILARITY_ENTRIES, similarities.entries),
     ]
     concurrently(models.spark, writes)
 

@@ -23,7 +23,7 @@ def init_store(spark: SparkSession, folder: str) -> DataFrame:
     def products_after_setup(name: str, location: str) -> DataFrame:
         for _ in range(2):
             setup.init_store(spark, location, shop.read(T.STARTER_CATALOG))
-        return product_catalog(shop.stored(location, T.PRODUCTS)).select(F.lit(name).alias("store"), "*")
+        return product_catalog(T.PRODUCTS.conform(shop.stored(location, T.PRODUCTS))).select(F.lit(name).alias("store"), "*")
 
     fresh = products_after_setup("fresh", shop.new_store())
     return with_doubles(fresh.union(products_after_setup("existing", shop.new_store(T.PRODUCTS))))
@@ -102,6 +102,13 @@ def ingest_orders(spark: SparkSession, folder: str) -> DataFrame:
     return with_doubles(shop.stored(_store_after_order_intake(shop, *T.SHOP_TABLES), T.ORDER_RECEIPTS))
 
 
+def storefront_order_intake(spark: SparkSession, folder: str) -> DataFrame:
+    """Run order intake with the rule that name and email must not be blank, and return its receipts."""
+    shop = Shop(spark, folder)
+    store = _store_after_order_intake(shop, *T.SHOP_TABLES, require_contact=True)
+    return with_doubles(shop.stored(store, T.ORDER_RECEIPTS))
+
+
 def rejected_order_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Run order intake and return the requests that it quarantined, with the reason and the line at fault."""
     shop = Shop(spark, folder)
@@ -149,9 +156,9 @@ def _judged_requests(shop: Shop) -> DataFrame:
     return admission.admit_orders(_order_requests(shop), shop.read(T.PRODUCTS))
 
 
-def _store_after_order_intake(shop: Shop, *tables: T.Table) -> str:
+def _store_after_order_intake(shop: Shop, *tables: T.Table, require_contact: bool = False) -> str:
     """A store that began with the folder's `tables`, the others empty, and then took in the order log."""
     store = shop.new_store(*tables)
     setup.init_store(shop.spark, store)
-    intake.ingest_orders(shop.spark, shop.path(T.ORDER_REQUESTS), store)
+    intake.ingest_orders(shop.spark, shop.path(T.ORDER_REQUESTS), store, require_contact)
     return store

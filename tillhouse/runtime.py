@@ -1,5 +1,7 @@
 """Shared scratch space, reliable lineage cuts and side-by-side Spark actions."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -17,24 +19,35 @@ from tillhouse.sources.filesystem import FileSystem
 
 MAX_CONCURRENT_ACTIONS = 10
 
-# The folders that `materialize` has made inside the innermost `discarding_intermediates`.
+# The folders that `scratch_folder` has named inside the innermost `discarding_intermediates`.
 _made_here: ContextVar[list[tuple[FileSystem, str]]] = ContextVar("intermediates")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
+    """The shared folder named by `spark.checkpoint.dir`.
+
+    Only a local session may go without one. It gets a folder that is removed when this process ends.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None and context.master.split("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="tillhouse-"))
+        context.setCheckpointDir(root or _folder_for_this_process())
     return (root or context.getCheckpointDir()).rstrip("/")
 
 
+def _folder_for_this_process() -> str:
+    folder = tempfile.mkdtemp(prefix="tillhouse-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused location under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
+    folder = f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
+    _made_here.get([]).append((FileSystem(spark, folder), folder))
+    return folder
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -46,7 +59,6 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     folder = scratch_folder(spark, "intermediate")
     frame.write.option("parquet.enable.dictionary", "false").parquet(folder)
-    _made_here.get([]).append((FileSystem(spark, folder), folder))
     return spark.read.schema(frame.schema).parquet(folder)
 
 
@@ -60,7 +72,7 @@ def materialize_measuring(frame: DataFrame, **measures: Column) -> tuple[DataFra
 
 @contextmanager
 def discarding_intermediates() -> Iterator[None]:
-    """On leaving, remove what `materialize` made inside. For jobs whose results are all stored elsewhere."""
+    """On leaving, remove the scratch folders made inside. For jobs whose results are all stored elsewhere."""
     made = []
     token = _made_here.set(made)
     try:

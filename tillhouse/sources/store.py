@@ -73,6 +73,7 @@ class Store:
 
     def read(self, table: Table, missing_ok: bool = False) -> DataFrame:
         """A table's current rows. With `missing_ok`, a table that was never written is empty."""
+        table = table.as_stored()
         if missing_ok and table not in self:
             return constant_rows(self.spark, table.schema)
         entry = self._entry(table.name)
@@ -102,11 +103,12 @@ class Store:
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as read back."""
-        self._entries[table.name] = _Entry(self._write(table, table.conform(rows)))
+        self._entries[table.name] = _Entry(self._write(table, table.as_stored().conform(rows)))
         return self.read(table)
 
     def append(self, table: Table, rows: DataFrame, last_id: int | None = None) -> None:
         """Add rows to an unpartitioned table. `last_id` is its largest id afterwards, if known."""
+        table = table.as_stored()
         if table.partition_by:
             raise ValueError(f"{table.name} is partitioned and can only be replaced.")
         if table not in self:
@@ -130,7 +132,7 @@ class Store:
             self.replace(table, rows)
             return
         entry = self._entry(table.name)
-        changes = table.conform(rows).withColumn("_deleted", F.lit(False))
+        changes = table.as_stored().conform(rows).withColumn("_deleted", F.lit(False))
         if deleted is not None:
             removals = deleted.select(*table.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)

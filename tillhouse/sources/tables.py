@@ -1,6 +1,6 @@
 """Every table that the jobs read or write, with its declared schema."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -14,12 +14,21 @@ class Table:
     """A table's name and schema in DDL. Without a schema, it has whatever columns it is written with.
 
     `key` identifies a row for upserts; `partition_by` names columns that readers can skip files by.
+    `widened` gives columns a larger type in a store than in exports, to hold whatever intake computes.
     """
 
     name: str
     schema: str | None = None
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    widened: str | None = None
+
+    def as_stored(self) -> "Table":
+        """The table with the types that a store keeps it in."""
+        if self.widened is None:
+            return self
+        fields = {field.name: field for ddl in (self.schema, self.widened) for field in StructType.fromDDL(ddl)}
+        return replace(self, schema=StructType(list(fields.values())).toDDL(), widened=None)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the declared columns of `rows`, in their declared order and types."""
@@ -35,6 +44,7 @@ PRODUCTS = Table(
     f"id bigint, name string, collection string, price_chf {MONEY}, stock int, description string, "
     "created_at timestamp_ntz",
     key=("id",),
+    widened="stock bigint",
 )
 CUSTOMERS = Table(
     "shop_customers",
@@ -43,6 +53,7 @@ CUSTOMERS = Table(
 ORDERS = Table(
     "shop_orders",
     f"id bigint, customer_id bigint, status string, total_chf {MONEY}, created_at timestamp_ntz",
+    widened=f"total_chf {MONEY_SUM}",
 )
 ORDER_ITEMS = Table(
     "shop_order_items", f"id bigint, order_id bigint, product_id bigint, quantity int, unit_price {MONEY}"
@@ -88,7 +99,7 @@ DIM_CUSTOMERS = Table(
     "customer_id bigint, name string, email string, country string, city string, first_seen_at timestamp_ntz",
 )
 DIM_PRODUCTS = Table(
-    "dim_products", f"product_id bigint, name string, collection string, price_chf {MONEY}, stock int"
+    "dim_products", f"product_id bigint, name string, collection string, price_chf {MONEY}, stock bigint"
 )
 DIM_DATE = Table(
     "dim_date",
@@ -97,7 +108,7 @@ DIM_DATE = Table(
 )
 FACT_ORDERS = Table(
     "fact_orders",
-    f"order_id bigint, customer_id bigint, status string, total_chf {MONEY}, created_at timestamp_ntz, "
+    f"order_id bigint, customer_id bigint, status string, total_chf {MONEY_SUM}, created_at timestamp_ntz, "
     "date_id int, year int, month int",
     partition_by=("year",),
 )
@@ -156,18 +167,16 @@ ML_RECOMMENDATIONS = Table(
 )
 MODEL_TABLES = (ML_SEGMENTS, ML_CHURN, ML_LTV, ML_RECOMMENDATIONS)
 
-# The two halves of `ProductSimilarities`, kept with the fitted models.
-SIMILARITY_PRODUCTS = Table("similarity_products", "product_id bigint, norm2 double, bulk map<bigint,double>")
-SIMILARITY_PAIRS = Table(
-    "similarity_pairs", "product_id bigint, other_product_id bigint, shared_customers bigint, dot double"
-)
+# The factors of `ProductSimilarities`, kept with the fitted models.
+SIMILARITY_PRODUCTS = Table("similarity_products", "product_id bigint, norm2 double, buyers bigint, has_returns boolean")
+SIMILARITY_ENTRIES = Table("similarity_entries", "customer_id bigint, product_id bigint, quantity double")
 
 # Tables that the streaming and incremental jobs keep current.
 EVENTS_PER_MONTH = Table("events_per_month", "period string, event_type string, event_count bigint")
 CUSTOMER_TOTALS = Table(
     "customer_totals",
     f"customer_id bigint, frequency bigint, monetary {MONEY_SUM}, first_order_at timestamp_ntz, "
-    f"last_order_at timestamp_ntz, first_order_value {MONEY}",
+    f"last_order_at timestamp_ntz, first_order_value {MONEY_SUM}",
     key=("customer_id",),
 )
 CART_TOTALS = Table(

@@ -1,5 +1,7 @@
 """Continuous intake. Receipts, not a watermark, recognise a repeated request, so none is ever too late."""
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,10 +15,10 @@ def stream_event_intake(spark: SparkSession, feed: Feed) -> StreamingQuery:
     return feed.start(feed.read(spark, EVENT_REQUESTS), apply_event_requests)
 
 
-def stream_order_intake(spark: SparkSession, feed: Feed) -> StreamingQuery:
+def stream_order_intake(spark: SparkSession, feed: Feed, require_contact: bool = False) -> StreamingQuery:
     """Admit arriving checkout requests against the store's live stock and customers, exactly once.
 
     If files arrive in `seq` order, the result is that of one batch run. A request that comes after
     later ones were judged meets the stock that they left.
     """
-    return feed.start(feed.read(spark, ORDER_REQUESTS), apply_order_requests)
+    return feed.start(feed.read(spark, ORDER_REQUESTS), partial(apply_order_requests, require_contact=require_contact))
