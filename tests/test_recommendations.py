@@ -4,10 +4,13 @@ from collections import defaultdict
 from fractions import Fraction
 from itertools import permutations
 
+import numpy as np
 import pytest
 
 from tests.support import assert_rows, frame, run_sql
 from tillhouse.operators import similarity
+from tillhouse.operators.neighbors import contending_pairs
+from tillhouse.operators.pairing import likely_pairs
 from tillhouse.operators.recommendations import approx_product_neighbors, product_recommendations
 from tillhouse.operators.similarity import ProductSimilarities, item_similarity, wide_matrix
 from tillhouse.queries import recommendations, recommendations_sql
@@ -57,7 +60,6 @@ def random_matrix(seed, large_baskets):
 @pytest.fixture
 def small_tiles(monkeypatch):
     monkeypatch.setattr(similarity, "TILE_SIZE", 8)
-    monkeypatch.setattr(similarity, "MAX_BULK_BASKETS", 3)
 
 
 def recommended(spark, entries):
@@ -92,12 +94,59 @@ def test_recommendations_match_comparing_all_products(spark, small_tiles, large_
 def test_a_basket_of_the_whole_catalog_is_not_expanded_into_pairs(spark):
     showroom = spark.range(20_000).selectExpr("0L AS customer_id", "id AS product_id", "1 + id % 7 AS quantity")
     similarities = ProductSimilarities.of(showroom)
-    assert similarities.pairs.isEmpty()
+    assert contending_pairs(similarities, 3).count() <= 10 * 20_000
     found = product_recommendations(similarities)
     assert found.count() == 60_000
     assert_rows(found.where("product_id = 1"), [(1, 1, 0, 1.0), (1, 2, 2, 1.0), (1, 3, 3, 1.0)])
 
 
+def whole_catalog_buyers():
+    draw = random.Random(1)
+    return [(buyer, number, draw.randint(1, 20)) for buyer in range(4) for number in range(2000)]
+
+
+def dealers(count, size, catalog):
+    """Each dealer stocks a random half of some lines of twenty products."""
+    draw = random.Random(2)
+    return [
+        (dealer, 20 * line + number, draw.randint(1, 5))
+        for dealer in range(count)
+        for line in draw.sample(range(catalog // 20), size // 10)
+        for number in draw.sample(range(20), 10)
+    ]
+
+
+def all_cosines(entries):
+    customers, products, quantities = np.array(entries).T
+    vectors = np.zeros((products.max() + 1, customers.max() + 1))
+    vectors[products, customers] = quantities
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
+    return vectors @ vectors.T * (1 - np.eye(len(vectors)))
+
+
+@pytest.mark.parametrize(
+    "entries, share", [(whole_catalog_buyers(), 0.1), (dealers(100, 300, 4000), 0.25)], ids=["showrooms", "dealers"]
+)
+def test_overlapping_large_baskets_need_few_of_their_pairs(spark, entries, share):
+    scored = contending_pairs(ProductSimilarities.of(frame(spark, MATRIX, entries)), 3).toArrow()
+    one, other, scores = map(np.asarray, scored.columns)
+    true = all_cosines(entries)
+    assert len(scores) <= share * len(true) ** 2 / 2
+    found = np.zeros_like(true)
+    found[one, other] = found[other, one] = scores
+    assert np.allclose(np.sort(found)[:, -3:], np.sort(true)[:, -3:], rtol=1e-12)
+
+
+def test_approximate_neighbours_among_many_middling_baskets_need_few_of_their_pairs(spark):
+    entries = dealers(300, 100, 3000)
+    similarities, true = ProductSimilarities.of(frame(spark, MATRIX, entries)), all_cosines(entries)
+    found = approx_product_neighbors(similarities).collect()
+    tried = likely_pairs(similarities.weighted(similarities.entries), reach=4).distinct().count()
+    assert sum(row.similarity_score for row in found) >= 0.9 * np.sort(true)[:, -3:].sum()
+    assert len({row.product_id for row in found}) >= 0.9 * true.any(axis=1).sum()
+    assert tried <= 0.25 * np.count_nonzero(true) / 2
+
+
 def test_all_pairs_are_complete_when_baskets_are_tiled(spark, small_tiles):
     entries = random_matrix(7, large_baskets=4)
     buyers = defaultdict(set)
@@ -112,20 +161,21 @@ def test_all_pairs_are_complete_when_baskets_are_tiled(spark, small_tiles):
     assert_rows(ProductSimilarities.of(matrix).scores(wanted), [(*pair, s) for pair, s in scores.items()])
 
 
-def test_approximate_neighbours_have_true_scores_near_the_best_at_every_rank(spark, small_tiles):
+def test_approximate_neighbours_have_true_scores_and_become_exact_with_enough_reach(spark):
     entries = random_matrix(8, large_baskets=3)
-    scores = signed_squared_cosines(entries)
-    found = approx_product_neighbors(ProductSimilarities.of(frame(spark, MATRIX, entries))).collect()
+    similarities, scores = ProductSimilarities.of(frame(spark, MATRIX, entries)), signed_squared_cosines(entries)
+    best = [row for row in best_by_comparing_all(entries) if row[3] > 0]
+    found = approx_product_neighbors(similarities).collect()
     assert_rows(found, [(a, rank, b, cosine(scores[a, b])) for a, rank, b, _ in found])
-    at_rank = {(a, rank): score for a, rank, _, score in found}
-    for a, rank, _, best in best_by_comparing_all(entries):
-        assert at_rank[a, rank] >= 0.9 * best if best > 0 else (a, rank) not in at_rank
+    assert {row[:2] for row in found} <= {row[:2] for row in best}
+    assert sum(row[3] for row in found) >= 0.9 * sum(row[3] for row in best)
+    assert_rows(approx_product_neighbors(similarities, reach=70), best)
 
 
 def test_approximate_neighbours_of_a_shop(spark, any_shop):
     best = [row for row in run_sql(any_shop, recommendations_sql.PRODUCT_RECOMMENDATIONS)[1] if row[3] > 0]
     found = recommendations.approx_product_neighbors(spark, any_shop).collect()
-    assert_rows([row[:2] for row in found], [row[:2] for row in best])
+    assert len({row[0] for row in found}) >= 0.9 * len({row[0] for row in best})
     assert sum(row[3] for row in found) >= 0.9 * sum(row[3] for row in best)
 
 

@@ -1,136 +1,70 @@
-"""Each product's most similar others, without pairing up the products of a bulk basket.
+"""Each product's most similar others, without pairing up all the products of a large basket."""
 
-A product's candidates are its stored pairs, plus offers for what those cannot show. Products whose
-bulk quantities point in the same direction rank all others alike through the bulk baskets, so offers
-are worked out once per direction. One bulk basket has just two directions: bought and returned.
-"""
-
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import top_per_group
+from tillhouse.operators.pairing import likely_pairs, pairs_that_may_reach
 from tillhouse.operators.similarity import (
     PAIR,
     ProductSimilarities,
     both_ways,
-    bulk_dot,
     cosine,
-    lower_id_first,
+    large_baskets,
     pair_sums,
     with_both_products,
 )
-from tillhouse.runtime import constant_rows, materialize, materialize_measuring
-
-_OFFER = "product_id bigint, other_product_id bigint, place int, similarity_score double"
-_DEEPEN = 32
+from tillhouse.runtime import materialize, materialize_measuring
 
 
 def nearest(similarities: ProductSimilarities, k: int) -> DataFrame:
-    """Exactly the `k` highest scores of each product, lower id first on ties; 0 and below compete too.
-
-    Offers come best first, so whatever was not offered is worse than the last offer. A product is
-    settled once its k-th neighbour is no worse than that. Only returns, which can pull a stored pair
-    below its offer, leave a product unsettled, and it is then offered more.
-    """
-    products, pairs = similarities.products, similarities.pairs
-    depth, unsettled, settled = k + 1, None, []
-    while True:
-        searching = _among(products, unsettled)
-        offers = _bulk_offers(searching, similarities, depth).union(_zero_offers(searching, products, depth))
-        best = _best(_among(_candidates(similarities, pairs, offers), unsettled), "product_id", k, "rank")
-        standing = F.struct((-F.col("similarity_score")).alias("negated"), "other_product_id")
-        last_offers = offers.where(F.col("place") == depth).groupBy("product_id")
-        best, seen = materialize_measuring(
-            best.join(last_offers.agg(F.min(standing).alias("last_offer")), "product_id", "left")
-            .withColumn("in_doubt", (F.col("rank") == k) & (standing > F.col("last_offer")))
-            .drop("last_offer"),
-            in_doubt=F.count_if("in_doubt"),
-        )
-        if not seen["in_doubt"]:
-            return _as_recommendations(reduce(DataFrame.unionByName, settled, best))
-        unsettled = best.where("in_doubt").select("product_id")
-        settled.append(best.join(unsettled, "product_id", "left_anti"))
-        pairs = lower_id_first(_among(both_ways(similarities.pairs), unsettled), "dot")
-        depth *= _DEEPEN
-
+    """Exactly the `k` highest scores of each product, lower id first on ties; 0 and below compete too."""
+    scored = both_ways(contending_pairs(similarities, k))
+    return materialize(_best(scored.unionByName(_zero_scores(similarities.products, scored, k)), k))
 
-def approximately_nearest(similarities: ProductSimilarities, k: int, grid: int) -> DataFrame:
-    """Up to `k` neighbours with their true, positive scores, found in one pass.
-
-    Directions are rounded to multiples of 1 / `grid`, so that far fewer of them need comparing.
-    """
-    offers = _bulk_offers(similarities.products, similarities, k + 1, grid)
-    candidates = _candidates(similarities, similarities.pairs, offers).where("similarity_score > 0")
-    return _as_recommendations(_best(candidates, "product_id", k, "rank"))
 
+def approximately_nearest(similarities: ProductSimilarities, k: int, reach: int) -> DataFrame:
+    """Up to `k` neighbours with their true, positive scores, from a number of pairs that is linear in the sales."""
+    scored = similarities.scores(likely_pairs(similarities.weighted(similarities.entries), reach))
+    return _best(both_ways(scored.where("similarity_score > 0")), k)
 
-def _candidates(similarities: ProductSimilarities, pairs: DataFrame, offers: DataFrame) -> DataFrame:
-    both = pairs.unionByName(lower_id_first(offers), allowMissingColumns=True)
-    return both_ways(similarities.complete(both.groupBy(*PAIR).agg(F.max("dot").alias("dot"))))
 
+def contending_pairs(similarities: ProductSimilarities, k: int) -> DataFrame:
+    """Scored pairs, once each, among which are every product's best `k`, or else all its non-zero scores.
 
-def _zero_offers(searching: DataFrame, products: DataFrame, depth: int) -> DataFrame:
-    """The `depth` lowest ids, which win among the products that share no buyer with a searching one."""
+    A small basket gives all its pairs, a bounded number per entry. In large ones, likely pairs set a floor
+    under each product's k-th score, and then only the pairs that may reach it are added.
+    """
+    entries = similarities.entries
+    large = large_baskets(entries)
+    if large.isEmpty():
+        return materialize(with_both_products(pair_sums(entries), similarities.products).select(*PAIR, cosine(F.col("dot"))))
+    in_large = materialize(similarities.weighted(lookup(entries, large, "customer_id", "left_semi")))
+    in_small = pair_sums(lookup(entries, large, "customer_id", "left_anti")).select(*PAIR)
+    first = materialize(similarities.scores(in_small.union(likely_pairs(in_large, k + 1))))
+    kth = _best(both_ways(first), k).where((F.col("rank") == k) & (F.col("similarity_score") > 0))
+    floors = kth.select("product_id", F.col("similarity_score").alias("floor"))
+    further = pairs_that_may_reach(in_large, floors, k).distinct().join(first, PAIR, "left_anti")
+    return first.union(materialize(similarities.scores(further)))
+
+
+def _zero_scores(products: DataFrame, scored: DataFrame, k: int) -> DataFrame:
+    """For products with fewer than k positive scores, the lowest ids among those they share no customer with."""
+    tallies = scored.groupBy("product_id").agg(
+        F.count("*").alias("partners"), F.count_if(F.col("similarity_score") > 0).alias("positive")
+    )
+    short = products.join(tallies, "product_id", "left").where(F.zeroifnull("positive") < k)
+    short, seen = materialize_measuring(
+        short.select("product_id", (F.zeroifnull("partners") + k + 1).alias("depth")), depth=F.max("depth")
+    )
     ids = products.select(F.col("product_id").alias(PAIR[1]), F.lit(0.0).alias("similarity_score"))
-    lowest = top_per_group(ids, [], "similarity_score", PAIR[1], depth, "place")
-    places = searching.select("product_id", F.explode(F.sequence(F.lit(1), F.lit(depth))).alias("place"))
-    return lookup(places, lowest, "place").select(*PAIR, "place", "similarity_score")
-
-
-def _bulk_offers(
-    searching: DataFrame, similarities: ProductSimilarities, depth: int, grid: int | None = None
-) -> DataFrame:
-    """For each searching product, the `depth` best positive scores that bulk baskets alone would give."""
-
-    def with_directions(rows: DataFrame) -> DataFrame:
-        in_bulk = rows.where(F.col("bulk").isNotNull()).withColumn("bulk_norm2", bulk_dot("bulk", "bulk"))
-        return in_bulk.withColumns({"direction": _direction(grid), "share": F.expr("bulk_norm2 / norm2")})
-
-    if not similarities.has_bulk:
-        return constant_rows(searching.sparkSession, _OFFER)
-
-    # Within a direction, the product that owes most of its sales to bulk baskets is everybody's favourite.
-    members = with_directions(similarities.products)
-    members = materialize(top_per_group(members, ["direction"], "share", "product_id", depth, "place"))
-    leaders = members.where("place = 1")
-
-    entries = leaders.select("product_id", F.explode("bulk").alias("customer_id", "quantity"))
-    itself = leaders.select("product_id", "product_id", "bulk_norm2")
-    linked = both_ways(pair_sums(entries)).select(*PAIR, "dot").union(itself).where("dot > 0")
-    linked = with_both_products(linked, leaders).select("*", cosine(F.col("dot")))
-    near = _best(linked, "product_id", depth, "place").select("direction", "bulk", "norm2", "other_direction")
-
-    asking = with_directions(searching)
-    bulk_score = cosine(bulk_dot("bulk", "other_bulk"))
-    others = members.toDF(*[f"other_{name}" for name in members.columns])
-    wanted = near.join(asking.select("direction").distinct(), "direction", "left_semi")
-    fronts = _best(lookup(wanted, others, "other_direction").select("*", bulk_score), "direction", depth, "place")
-    fronts = materialize(fronts.select("direction", "place", PAIR[1], "other_norm2", "other_bulk"))
-    return lookup(asking, fronts, "direction").select(*PAIR, "place", bulk_score)
-
-
-def _direction(grid: int | None) -> Column:
-    """Equal for products whose bulk quantities are proportional, or nearly so on a `grid`."""
-
-    def component(entry: Column) -> Column:
-        quantity, norm2 = entry["value"], F.col("bulk_norm2")
-        size = F.round(quantity / F.sqrt(norm2) * grid) if grid else quantity * F.abs(quantity) / norm2
-        return F.struct(entry["key"].alias("customer_id"), size.alias("size"))
-
-    return F.filter(F.transform(F.sort_array(F.map_entries("bulk")), component), lambda c: c["size"] != 0)
-
-
-def _best(scored: DataFrame, group: str, k: int, name: str) -> DataFrame:
-    return top_per_group(scored, [group], "similarity_score", PAIR[1], k, name)
-
-
-def _among(rows: DataFrame, products: DataFrame | None) -> DataFrame:
-    return rows if products is None else lookup(rows, products, "product_id", "left_semi")
+    lowest = top_per_group(ids, [], "similarity_score", PAIR[1], seen["depth"] or 1, "place")
+    places = short.select("product_id", F.explode(F.sequence(F.lit(1), "depth")).alias("place"))
+    offers = lookup(places, lowest, "place").where("product_id != other_product_id")
+    return offers.drop("place").join(lookup(scored, short, "product_id", "left_semi"), PAIR, "left_anti")
 
 
-def _as_recommendations(best: DataFrame) -> DataFrame:
-    recommended = F.col(PAIR[1]).alias("recommended_product_id")
-    return best.select("product_id", "rank", recommended, "similarity_score")
+def _best(scored: DataFrame, k: int) -> DataFrame:
+    best = top_per_group(scored, ["product_id"], "similarity_score", PAIR[1], k)
+    return best.select("product_id", "rank", F.col(PAIR[1]).alias("recommended_product_id"), "similarity_score")

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import ratio
+from tillhouse.operators.customers import backtest_cutoff
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.neighbors import approximately_nearest, nearest
-from tillhouse.operators.ordering import top_per_group
-from tillhouse.operators.similarity import ProductSimilarities
+from tillhouse.operators.ordering import SplitWindow, top_per_group
+from tillhouse.operators.similarity import ProductSimilarities, customer_product_matrix
+from tillhouse.runtime import materialize, materialize_measuring
 
 RECOMMENDATIONS = 3
 
@@ -18,10 +20,10 @@ def product_recommendations(similarities: ProductSimilarities, k: int = RECOMMEN
 
 
 def approx_product_neighbors(
-    similarities: ProductSimilarities, k: int = RECOMMENDATIONS, grid: int = 8
+    similarities: ProductSimilarities, k: int = RECOMMENDATIONS, reach: int = 4
 ) -> DataFrame:
-    """Nearly each product's `k` most similar others, with true scores. A finer `grid` misses fewer."""
-    return approximately_nearest(similarities, k, grid)
+    """Nearly each product's `k` most similar others, with true scores. A longer `reach` misses fewer."""
+    return approximately_nearest(similarities, k, reach)
 
 
 def customer_recommendations(
@@ -54,3 +56,41 @@ def cross_sell_coverage(fact_orders: DataFrame, offers: DataFrame, recommendatio
     coverage = ratio(F.col("covered_customers"), F.col("repeat_customers")).alias("coverage")
     with_pairing = reach.withColumn("top", strongest.limit(1).select(pairing).scalar())
     return with_pairing.select("repeat_customers", "covered_customers", coverage, "top.*")
+
+
+def recommendation_backtest(
+    fact_order_items: DataFrame, fact_orders: DataFrame, days: int = 365, k: int = RECOMMENDATIONS
+) -> DataFrame:
+    """Recommend from the orders up to `days` before the newest one, and count the hits among later purchases.
+
+    One row per customer who had a product then and has bought a new one since. `baseline_hits` is what
+    recommending the `k` most owned products that they lacked would have scored.
+    """
+    is_early = (F.col("created_at") <= backtest_cutoff(fact_orders, days)).alias("is_early")
+    lines = lookup(fact_order_items, fact_orders.select("order_id", is_early), "order_id")
+    lines = materialize(lines.select("customer_id", "product_id", "quantity", "is_early"))
+    owned, keys = materialize(customer_product_matrix(lines.where("is_early"))), ["customer_id", "product_id"]
+    new = lines.where("NOT is_early").select(keys).distinct().join(owned, keys, "left_anti")
+    new = lookup(new, owned.select("customer_id").distinct(), "customer_id", "left_semi")
+
+    offers = customer_recommendations(owned, product_recommendations(ProductSimilarities.of(owned), k), k)
+    is_new = F.col("baseline_rank").isNotNull()
+    judged = _with_baseline_rank(new, owned).join(offers, keys, "full").groupBy("customer_id")
+    return judged.agg(
+        F.count_if(is_new).alias("new_products"),
+        F.count("rank").cast("int").alias("recommended"),
+        F.count(F.when(is_new, F.col("rank"))).cast("int").alias("hits"),
+        F.min(F.when(is_new, F.col("rank"))).alias("first_hit_rank"),
+        F.count_if(F.col("baseline_rank").between(1, k)).cast("int").alias("baseline_hits"),
+    ).where("new_products > 0")
+
+
+def _with_baseline_rank(new: DataFrame, owned: DataFrame) -> DataFrame:
+    """Each new product's place by number of owners, skipping its customer's own products; 0 if it had no owner."""
+    owners, seen = materialize_measuring(owned.groupBy("product_id").agg((-F.count("*")).alias("fewer_owners")))
+    places = SplitWindow(owners, ["fewer_owners", "product_id"], rows=seen["rows"]).row_numbers("place")
+    both = new.withColumn("own", F.lit(0)).unionByName(owned.select(*new.columns, F.lit(1).alias("own")))
+    both, seen = materialize_measuring(lookup(both, places, "product_id", "left").fillna({"place": 0}))
+    window = SplitWindow(both, ["place", "product_id"], ["customer_id"], seen["rows"])
+    counted = window.sums(running={"skipped": F.col("own")}).where("own = 0")
+    return counted.select(*new.columns, (F.col("place") - F.col("skipped")).alias("baseline_rank"))

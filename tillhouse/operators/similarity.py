@@ -1,27 +1,23 @@
 """Cosine similarity between products, each being the vector of quantities its customers bought.
 
 A customer with m products links m * (m - 1) / 2 pairs, and a showroom's account buys nearly the whole
-catalog. So the largest baskets, the bulk ones, are not expanded into pairs: their quantities are kept
-beside each product and added in when a pair is scored. Every customer counts in every score.
+catalog. So similarities are kept as their factors, the quantities and the norms, and a pair is scored when
+it is asked for. Every customer counts in every score.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import total
 from tillhouse.operators.joins import lookup
-from tillhouse.runtime import concurrently, materialize
+from tillhouse.runtime import materialize
 
-# A basket with more products than this is paired in tiles of about this size.
+# A basket with more products than this is large. Where all its pairs are wanted, it is paired in tiles of this size.
 TILE_SIZE = 128
 
-# A basket is bulk if it alone would make more pairs than the matrix has entries, and is one of the largest.
-MAX_BULK_BASKETS = 64
-
 PAIR = ["product_id", "other_product_id"]
 
 
@@ -37,56 +33,58 @@ def wide_matrix(matrix: DataFrame, product_ids: Sequence[int]) -> DataFrame:
 
 def item_similarity(matrix: DataFrame) -> DataFrame:
     """Every pair of products with a non-zero score, lower id first, and how many buyers they share."""
-    entries = _entries(matrix)
-    scored = with_both_products(pair_sums(entries).where("dot != 0"), _norms(entries))
+    similarities = ProductSimilarities.of(matrix)
+    scored = with_both_products(pair_sums(similarities.entries).where("dot != 0"), similarities.products)
     return scored.select(*PAIR, "shared_customers", cosine(F.col("dot")))
 
 
 @dataclass(frozen=True)
 class ProductSimilarities:
-    """All similarities, in a form whose size does not grow with the square of the largest baskets.
+    """All similarities, in a form no larger than the sales.
 
-    `products` holds each sold product's squared norm and its quantities in the bulk baskets. `pairs`
-    holds the dot products over all other baskets.
+    `products` holds each sold product's squared norm, its number of buyers and whether any returned it.
+    `entries` holds the non-zero quantities per customer and product.
     """
 
     products: DataFrame
-    pairs: DataFrame
+    entries: DataFrame
 
     @classmethod
     def of(cls, matrix: DataFrame) -> "ProductSimilarities":
-        """Compute both halves from `customer_product_matrix`."""
-        entries = _entries(matrix)
-        largest = _large_baskets(entries).orderBy(F.desc("size"), "customer_id").take(MAX_BULK_BASKETS)
-        budget = entries.count() if largest else 0
-        is_bulk = F.col("customer_id").isin([customer for customer, size in largest if size**2 > 2 * budget])
-        quantities = F.map_from_entries(F.collect_list(F.struct("customer_id", "quantity"))).alias("bulk")
-        bulk = entries.where(is_bulk & (F.col("quantity") != 0)).groupBy("product_id").agg(quantities)
-        halves = _norms(entries).join(bulk, "product_id", "left"), pair_sums(entries.where(~is_bulk))
-        return cls(*concurrently(matrix.sparkSession, [partial(materialize, half) for half in halves]))
-
-    @cached_property
-    def has_bulk(self) -> bool:
-        """Whether any basket was large enough to be kept as bulk."""
-        return not self.products.where(F.col("bulk").isNotNull()).isEmpty()
+        """From `customer_product_matrix`. Doubles hold its sums exactly up to 2 ** 53, and cannot overflow."""
+        quantity = F.col("quantity")
+        sold = materialize(matrix.withColumn("quantity", quantity.cast("double")))
+        products = sold.groupBy("product_id").agg(
+            F.sum(quantity * quantity).alias("norm2"),
+            F.count_if(quantity != 0).alias("buyers"),
+            F.bool_or(quantity < 0).alias("has_returns"),
+        )
+        return cls(materialize(products), sold.where(quantity != 0))
 
     def scores(self, wanted: DataFrame) -> DataFrame:
-        """The score of each distinct pair of sold products in `wanted`, lower id first."""
-        return self.complete(lower_id_first(wanted).distinct().join(self.pairs, PAIR, "left"))
+        """The score of each distinct pair of sold products in `wanted`, lower id first.
+
+        The buyers of the rarer product are looked up among those of the other, so a best seller costs little.
+        """
+        pairs = with_both_products(lower_id_first(wanted).distinct(), self.products)
+        first_is_rarer = F.col("buyers") <= F.col("other_buyers")
+        rarer, commoner = (F.when(first_is_rarer, F.col(a)).otherwise(F.col(b)) for a, b in (PAIR, PAIR[::-1]))
+        pairs = pairs.select(*PAIR, "norm2", "other_norm2", rarer.alias("rarer"), commoner.alias("commoner"))
+        entries = self.entries.select("customer_id", "product_id", "quantity")
+        bought = lookup(pairs, entries.toDF("customer_id", "rarer", "quantity"), "rarer", "left")
+        both = lookup(bought, entries.toDF("customer_id", "commoner", "too"), ["customer_id", "commoner"], "left")
+        dots = both.groupBy(*PAIR, "norm2", "other_norm2").agg(total(F.col("quantity") * F.col("too")).alias("dot"))
+        return dots.select(*PAIR, cosine(F.col("dot")))
 
-    def complete(self, pairs: DataFrame) -> DataFrame:
-        """Score pairs that carry their stored `dot`, or null if they have none."""
-        dot = F.zeroifnull("dot")
-        if self.has_bulk:
-            dot += F.zeroifnull(bulk_dot("bulk", "other_bulk"))
-        completed = with_both_products(pairs, self.products).withColumn("dot", dot)
-        return completed.select(*PAIR, cosine(F.col("dot")))
+    def weighted(self, entries: DataFrame) -> DataFrame:
+        """Some of the entries with their product's columns and `weight`, the quantity over the product's norm."""
+        return lookup(entries, self.products, "product_id").withColumn("weight", F.col("quantity") / F.sqrt("norm2"))
 
 
 def pair_sums(entries: DataFrame) -> DataFrame:
     """Dot products and shared buyers. A large basket is paired tile by tile, so many tasks share it."""
     tiles = F.coalesce(F.ceil(F.col("size") / TILE_SIZE), F.lit(1))
-    tiled = lookup(entries.where("quantity != 0"), _large_baskets(entries), "customer_id", "left").withColumns(
+    tiled = lookup(entries, large_baskets(entries), "customer_id", "left").withColumns(
         {"tile": F.pmod(F.xxhash64("product_id"), tiles), "last_tile": tiles - 1}
     )
     left = tiled.withColumn("other_tile", F.explode(F.sequence("tile", "last_tile")))
@@ -120,12 +118,6 @@ def with_both_products(pairs: DataFrame, products: DataFrame) -> DataFrame:
     return lookup(lookup(pairs, products, "product_id"), others, "other_product_id")
 
 
-def bulk_dot(left: str, right: str) -> Column:
-    """The dot product of two products' bulk quantities; null if either has none."""
-    shared = F.map_values(F.map_zip_with(left, right, lambda _, a, b: F.zeroifnull(a * b)))
-    return F.aggregate(shared, F.lit(0.0), lambda so_far, term: so_far + term)
-
-
 def cosine(dot: Column) -> Column:
     """The score of a pair from `with_both_products`.
 
@@ -148,15 +140,6 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(F.struct(*PAIR), swapped)), *pairs.drop(*PAIR).columns)
 
 
-def _entries(matrix: DataFrame) -> DataFrame:
-    """Doubles hold sums of whole quantities exactly up to 2 ** 53, and unlike longs cannot overflow."""
-    return materialize(matrix.withColumn("quantity", F.col("quantity").cast("double")))
-
-
-def _norms(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("product_id").agg(F.sum(F.col("quantity") * F.col("quantity")).alias("norm2"))
-
-
-def _large_baskets(entries: DataFrame) -> DataFrame:
-    sizes = entries.where("quantity != 0").groupBy("customer_id").agg(F.count("*").alias("size"))
-    return sizes.where(F.col("size") > TILE_SIZE)
+def large_baskets(entries: DataFrame) -> DataFrame:
+    """The customers with more than `TILE_SIZE` products, and that number as `size`."""
+    return entries.groupBy("customer_id").agg(F.count("*").alias("size")).where(F.col("size") > TILE_SIZE)

@@ -57,5 +57,11 @@ def cross_sell_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return recommendations.cross_sell_coverage(shop.fact_orders, for_buyers, for_products)
 
 
+def recommendation_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per returning buyer, how many recommendations from a year ago came true, next to a best seller list's."""
+    shop = Shop(spark, folder)
+    return recommendations.recommendation_backtest(shop.fact_order_items, shop.fact_orders)
+
+
 def _for_products(matrix: DataFrame) -> DataFrame:
     return recommendations.product_recommendations(ProductSimilarities.of(matrix))

@@ -70,3 +70,26 @@ SELECT count(*) AS repeat_customers, count(rank) AS covered_customers,
 FROM (SELECT customer_id FROM shop_orders GROUP BY customer_id HAVING count(*) >= 2)
 LEFT JOIN (SELECT customer_id, rank FROM ({CUSTOMER_RECOMMENDATIONS}) WHERE rank = 1) USING (customer_id)
 """
+
+RECOMMENDATION_BACKTEST = f"""
+WITH cutoff AS (SELECT max(created_at) - INTERVAL 365 DAY AS cutoff FROM shop_orders),
+early_orders AS (SELECT * FROM shop_orders WHERE created_at <= (FROM cutoff)),
+offers AS ({CUSTOMER_RECOMMENDATIONS.replace("shop_orders", "early_orders")}),
+bought AS (
+    SELECT customer_id, product_id, min(created_at) <= (FROM cutoff) AS is_owned FROM ({SOLD_LINES})
+    GROUP BY customer_id, product_id
+), owned AS (SELECT customer_id, product_id FROM bought WHERE is_owned),
+baseline AS (
+    SELECT customer_id, product_id, true AS picked
+    FROM (SELECT DISTINCT customer_id FROM owned)
+    CROSS JOIN (SELECT product_id, count(*) AS owners FROM owned GROUP BY product_id)
+    ANTI JOIN owned USING (customer_id, product_id)
+    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY owners DESC, product_id) <= 3
+)
+SELECT b.customer_id, count(*) AS new_products,
+       CAST((SELECT count(*) FROM offers WHERE offers.customer_id = b.customer_id) AS INT) AS recommended,
+       CAST(count(rank) AS INT) AS hits, min(rank) AS first_hit_rank, CAST(count(picked) AS INT) AS baseline_hits
+FROM bought b LEFT JOIN offers USING (customer_id, product_id) LEFT JOIN baseline USING (customer_id, product_id)
+WHERE NOT is_owned AND b.customer_id IN (SELECT customer_id FROM owned)
+GROUP BY b.customer_id
+"""
