@@ -56,9 +56,13 @@ STATED_IN_SQL = [
     (reports.funnel_conversion, reports_sql.FUNNEL_CONVERSION),
     (reports.events_per_month, reports_sql.EVENTS_PER_MONTH),
     (reports.refresh_dashboard, reports_sql.REFRESH_DASHBOARD),
+    (reports.dashboard_display, reports_sql.DASHBOARD_DISPLAY),
+    (reports.cohort_retention, reports_sql.COHORT_RETENTION),
     (storefront.product_catalog, storefront_sql.PRODUCT_CATALOG),
     (storefront.product_lookup, storefront_sql.PRODUCT_LOOKUP),
     (storefront.cart_rollup, storefront_sql.CART_ROLLUP),
+    (storefront.checkout_baskets, storefront_sql.CHECKOUT_BASKETS),
+    (storefront.order_attribution, storefront_sql.ORDER_ATTRIBUTION),
     (storefront.session_summary, storefront_sql.SESSION_SUMMARY),
     (storefront.session_funnel, storefront_sql.SESSION_FUNNEL),
     (storefront.product_funnel, storefront_sql.PRODUCT_FUNNEL),
@@ -78,6 +82,7 @@ STATED_IN_SQL = [
     (recommendations.recommendation_map, recommendations_sql.RECOMMENDATION_MAP),
     (recommendations.customer_recommendations, recommendations_sql.CUSTOMER_RECOMMENDATIONS),
     (recommendations.cross_sell_coverage, recommendations_sql.CROSS_SELL_COVERAGE),
+    (recommendations.recommendation_backtest, recommendations_sql.RECOMMENDATION_BACKTEST),
     (models.churn_features, models_sql.CHURN_FEATURES),
     (models.ltv_features, models_sql.LTV_FEATURES),
     (models.standardize_rfm, models_sql.STANDARDIZE_RFM),

@@ -36,6 +36,8 @@ def settings(spark, values):
         reports.customer_kpis,
         reports.product_ranking,
         storefront.cart_rollup,
+        storefront.checkout_baskets,
+        storefront.order_attribution,
         storefront.session_funnel,
         intake.purchase_events,
         recommendations.item_similarity,
@@ -111,6 +113,14 @@ def test_receipts_from_before_a_batch_are_not_read(spark, tmp_path):
     assert 0 < rows_scanned(fresh._jdf.queryExecution().executedPlan()) <= 1000
 
 
+def test_a_very_late_copy_reads_only_the_receipts_around_it(spark, tmp_path):
+    history = spark.range(0, 16_000, numPartitions=16).selectExpr("id AS seq", "id AS event_id")
+    receipts = Store(spark, tmp_path).replace(T.EVENT_RECEIPTS, history)
+    fresh = requests.not_yet_applied(spark.range(15_998, 16_001).union(spark.range(5, 6)).toDF("seq"), receipts)
+    assert fresh.collect() == [(16_000,)]
+    assert 0 < rows_scanned(fresh._jdf.queryExecution().executedPlan()) <= 2000
+
+
 def test_filtering_parsed_requests_does_not_parse_them_again(spark, small_shop):
     parsed = requests.parse_event_requests(Shop(spark, small_shop).read(T.EVENT_REQUESTS))
     filtered = parsed.where("reason IS NULL AND product_id > 0")

@@ -51,6 +51,13 @@ def test_a_restart_continues_after_the_last_finished_stage(refreshed):
     assert refreshed.warehouse.version == 3
 
 
+def test_a_restart_with_another_source_starts_over(spark, odd_shop, empty_shop, tmp_path):
+    locations = str(tmp_path / "warehouse"), str(tmp_path / "models")
+    ran = [refresh.full_refresh(spark, source, *locations, "warehouse") for source in (odd_shop, odd_shop, empty_shop)]
+    assert ran == [["warehouse"], [], ["warehouse"]]
+    assert Store(spark, locations[0]).read(T.FACT_ORDERS).isEmpty()
+
+
 @pytest.mark.parametrize("table", T.WAREHOUSE_TABLES, ids=lambda table: table.name)
 def test_stored_warehouse_tables_hold_the_stated_rows(refreshed, sample_shop, table):
     columns, rows = run_sql(sample_shop, getattr(warehouse_sql, table.name.upper()))
@@ -72,6 +79,14 @@ def test_every_report_of_every_tab_is_delivered(refreshed, sample_shop):
         assert_rows(refreshed.warehouse.read(T.table_named(name)), run_sql(sample_shop, sql)[1])
 
 
+def test_the_customers_tab_has_its_scatter_and_its_formatted_segments(refreshed, buyers):
+    read = refreshed.warehouse.read
+    points = read(T.MART_RFM).select("customer_id", "recency", "monetary", "frequency", "rfm_score")
+    assert_rows(read(T.table_named("report_customers_recency_against_spend")), points.collect())
+    texts = [(label, f"{spend:,.0f}") for label, spend in buyers.groupby("segment_label").monetary.mean().items()]
+    assert_rows(read(T.table_named("report_customers_segment_table")).select("segment_label", "avg_spend_text"), texts)
+
+
 def test_segments_are_settled_clusters_named_by_spend(buyers):
     by_spend = buyers.groupby("segment_label").monetary.mean().sort_values(ascending=False)
     assert tuple(by_spend.index) == SEGMENT_LABELS
@@ -157,7 +172,7 @@ def test_a_stopped_build_keeps_the_old_tables_and_a_finished_one_replaces_them(
 def test_the_dashboard_skips_reports_whose_tables_are_missing(spark, odd_shop, tmp_path):
     headlines = dashboard.refresh_dashboard(spark, tmp_path).collect()
     assert len(headlines) == 11 and {row.metric_value for row in headlines} == {None}
-    assert Store(spark, tmp_path).names() == [dashboard.HEADLINES.name]
+    assert Store(spark, tmp_path).names() == [dashboard.HEADLINE_TEXTS.name, dashboard.HEADLINES.name]
 
     build_warehouse(spark, odd_shop, tmp_path)
     headlines = {row[:2]: row[2] for row in dashboard.refresh_dashboard(spark, tmp_path, [2022]).collect()}

@@ -2,12 +2,12 @@ import random
 from datetime import datetime, timedelta
 
 from tests.one_at_a_time import fill_carts
-from tests.support import assert_rows, frame, product, random_cart_actions, run_sql, write_shop
+from tests.support import assert_rows, frame, order, product, random_cart_actions, run_sql, write_shop
 from tillhouse.functions.labels import FUNNEL_STAGES
 from tillhouse.operators import carts, catalog, sessions
 from tillhouse.queries import storefront, storefront_sql
 from tillhouse.sources.readers import read_table
-from tillhouse.sources.tables import CART_ACTIONS, EVENTS, PRODUCTS
+from tillhouse.sources.tables import CART_ACTIONS, EVENTS, ORDERS, PRODUCTS
 
 
 def test_carts_hold_what_pressing_the_buttons_in_turn_leaves(spark):
@@ -21,6 +21,21 @@ def test_carts_hold_what_pressing_the_buttons_in_turn_leaves(spark):
     assert_rows(carts.cart_rollup(frame(spark, CART_ACTIONS, actions), products), expected)
 
 
+def test_each_checkout_submits_what_its_cart_held_just_before(spark):
+    actions = random_cart_actions(900)
+    products = frame(spark, PRODUCTS, [product(1), product(2)])
+    expected = [
+        (seq, cart_id, product_id, quantity)
+        for seq, _, cart_id, _, action in set(actions)
+        if action == "checkout"
+        for (held_by, product_id), quantity in fill_carts([row for row in actions if row[0] < seq], {1, 2}).items()
+        if held_by == cart_id
+    ]
+    baskets = carts.checkout_baskets(frame(spark, CART_ACTIONS, actions), products)
+    assert expected
+    assert_rows(baskets.select("checkout_seq", "cart_id", "product_id", "quantity"), expected)
+
+
 def random_events():
     draw, start = random.Random(6), datetime(2024, 1, 1)
     return [
@@ -56,6 +71,13 @@ def test_session_reports_on_events_with_many_equal_times(spark, tmp_path):
     assert_rows(storefront.abandoned_cart_products(spark, folder), abandoned)
 
 
+def test_attribution_includes_both_ends_of_an_orders_span(spark, tmp_path):
+    times = [datetime(2024, 1, day) + timedelta(minutes=minute) for day in (1, 2) for minute in range(-1, 14)]
+    orders = [order(number, number % 4, 1, time) for number, time in enumerate([None, *times] * 4)]
+    folder = write_shop(tmp_path, {EVENTS: random_events(), ORDERS: orders})
+    assert_rows(storefront.order_attribution(spark, folder), run_sql(folder, storefront_sql.ORDER_ATTRIBUTION)[1])
+
+
 def test_audience_estimates_are_close_and_row_counts_exact(spark, any_shop):
     exact = {row[0]: row for row in run_sql(any_shop, storefront_sql.EXACT_MONTHLY_AUDIENCE)[1]}
     estimated = storefront.approx_monthly_audience(spark, any_shop).collect()

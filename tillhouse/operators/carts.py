@@ -25,15 +25,15 @@ def live_actions(actions: DataFrame) -> DataFrame:
     return delivered_once(live.select(actions.columns))
 
 
-def cart_lines(live: DataFrame, products: DataFrame, rows: int | None = None) -> DataFrame:
-    """The quantity and value of each known product that `live_actions` leave in a cart.
+def cart_lines(live: DataFrame, products: DataFrame, rows: int | None = None, cart: str = "cart_id") -> DataFrame:
+    """The quantity, price and value of each known product that `live_actions` leave in each `cart`.
 
     A quantity stops at 0 instead of going negative. That makes the final quantity the largest net
     gain over any closing run of the line's actions that holds no removal: a running sum, newest first.
     """
     action = F.col("action")
     steps = live.where(action != CHECKOUT).withColumn("newest_first", F.bitwise_not("seq"))
-    closing_runs = SplitWindow(steps, ["newest_first"], ["cart_id", "product_id"], rows).sums(
+    closing_runs = SplitWindow(steps, ["newest_first"], [cart, "product_id"], rows).sums(
         running={
             "gain": F.when(action == "dec", -1).otherwise(1),
             "removals": (action == "remove").cast("int"),
@@ -41,12 +41,12 @@ def cart_lines(live: DataFrame, products: DataFrame, rows: int | None = None) ->
     )
     quantities = (
         closing_runs.where("removals = 0 AND gain > 0")
-        .groupBy("cart_id", "product_id")
+        .groupBy(cart, "product_id")
         .agg(F.max("gain").alias("quantity"))
     )
     priced = lookup(quantities, products.select(F.col("id").alias("product_id"), "price_chf"), "product_id")
     value = line_amount(F.col("price_chf"), F.col("quantity")).alias("line_total_chf")
-    return priced.select("cart_id", "product_id", "quantity", value)
+    return priced.select(cart, "product_id", "quantity", F.col("price_chf").alias("unit_price"), value)
 
 
 def cart_totals(lines: DataFrame) -> DataFrame:
@@ -61,5 +61,27 @@ def cart_totals(lines: DataFrame) -> DataFrame:
 def cart_rollup(actions: DataFrame, products: DataFrame) -> DataFrame:
     """Every current cart line, with its cart's item count and value."""
     live, seen = materialize_measuring(live_actions(actions))
-    lines = materialize(cart_lines(live, products, seen["rows"]))
+    lines = materialize(cart_lines(live, products, seen["rows"]).drop("unit_price"))
     return lookup(lines, cart_totals(lines).drop("cart_lines"), "cart_id")
+
+
+def checkout_baskets(actions: DataFrame, products: DataFrame) -> DataFrame:
+    """The lines that each checkout submitted, with their total. Checking out an empty cart submits nothing.
+
+    Counting a cart's checkouts from its newest action back gives a checkout and the actions that it ends the
+    same number. Each such run is then replayed as a cart of its own.
+    """
+    is_checkout = F.col("action") == CHECKOUT
+    known = delivered_once(actions.where(F.col("action").isin(CHECKOUT, *LINE_ACTIONS)))
+    known, seen = materialize_measuring(known.withColumn("newest_first", F.bitwise_not("seq")))
+    window = SplitWindow(known, ["newest_first"], ["cart_id"], seen["rows"])
+    runs = materialize(window.sums(running={"run": is_checkout.cast("int")}))
+    checkouts = runs.where(is_checkout).select(
+        F.col("seq").alias("checkout_seq"), "cart_id", F.col("received_at").alias("checked_out_at"), "run"
+    )
+    submitted = lookup(runs.where(F.col("product_id").isNotNull()), checkouts, ["cart_id", "run"])
+    lines = materialize(cart_lines(submitted, products, seen["rows"], "checkout_seq"))
+    totals = lines.groupBy("checkout_seq").agg(F.sum("line_total_chf").alias("basket_total_chf"))
+    return lookup(lines, checkouts.join(totals, "checkout_seq"), "checkout_seq").select(
+        *checkouts.drop("run").columns, *lines.drop("checkout_seq").columns, "basket_total_chf"
+    )

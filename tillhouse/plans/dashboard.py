@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.reports import customers, funnel, insights, overview, products
+from tillhouse.reports.headlines import headline_texts
 from tillhouse.runtime import concurrently, discarding_intermediates
 from tillhouse.sources import tables as T
 from tillhouse.sources.store import Store
@@ -16,6 +17,7 @@ from tillhouse.sources.tables import Table
 
 INPUTS = tuple(table for table in T.WAREHOUSE_TABLES + T.MODEL_TABLES if table != T.DIM_DATE)
 HEADLINES = Table("report_headlines", "tab string, metric string, metric_value double")
+HEADLINE_TEXTS = Table("report_headline_texts", "tab string, metric string, display_text string")
 
 log = logging.getLogger(__name__)
 
@@ -59,6 +61,9 @@ def dashboard_reports(years: Sequence[int]) -> list[Report]:
         Report("customers", "kpis", customers.customer_kpis, [T.MART_RFM]),
         Report("customers", "rfm_segments", customers.rfm_segment_summary, [T.MART_RFM]),
         Report("customers", "segments", customers.segment_summary, [T.ML_SEGMENTS]),
+        Report("customers", "segment_table", customers.segment_summary_table, [T.ML_SEGMENTS]),
+        Report("customers", "recency_against_spend", customers.recency_against_spend, [T.MART_RFM]),
+        Report("customers", "cohorts", customers.cohort_retention, [T.FACT_ORDERS]),
         Report("customers", "new_per_month", customers.new_customers_per_month, [T.DIM_CUSTOMERS]),
         Report("funnel", "conversion", funnel.funnel_conversion, [T.MART_FUNNEL]),
         Report("funnel", "events_per_month", in_years(funnel.events_per_month), [T.FACT_EVENTS]),
@@ -92,8 +97,13 @@ def deliver_reports(warehouse: Store, years: Sequence[int] | None = None) -> Dat
             log.info("Skipping %s: a table that it needs is missing", report.table.name)
             warehouse.withdraw(report.table)
 
-    deliveries = [partial(deliver, report) for report in dashboard_reports(years)]
-    concurrently(warehouse.spark, [lambda: warehouse.replace(HEADLINES, _headlines(inputs, years)), *deliveries])
+    texts = headline_texts(inputs[T.FACT_ORDERS], inputs[T.MART_PRODUCT_PERF], inputs[T.MART_RFM], years)
+    deliveries = [
+        partial(warehouse.replace, HEADLINES, _headlines(inputs, years)),
+        partial(warehouse.replace, HEADLINE_TEXTS, texts),
+        *[partial(deliver, report) for report in dashboard_reports(years)],
+    ]
+    concurrently(warehouse.spark, deliveries)
     warehouse.commit()
     return warehouse.read(HEADLINES)
 

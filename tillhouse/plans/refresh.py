@@ -14,11 +14,13 @@ from tillhouse.plans.training import retrain
 from tillhouse.plans.warehouse import build_warehouse, load_warehouse
 from tillhouse.reports.insights import HIGH_RISK_ABOVE, customer_risk_value
 from tillhouse.sources import tables as T
+from tillhouse.sources.filesystem import FileSystem
 from tillhouse.sources.readers import read_sources
 from tillhouse.sources.store import Store
 
 STAGES = ("warehouse", "models", "reports")
 _NEXT_STAGE = "full_refresh.next_stage"
+_LOCATIONS = "full_refresh.locations"
 
 log = logging.getLogger(__name__)
 
@@ -29,9 +31,13 @@ def full_refresh(
     """Rebuild the warehouse, retrain the models and deliver the reports. Returns the stages that it ran.
 
     Each stage commits the refresh's progress together with its tables. A refresh that failed, or was
-    ended early by `stop_after`, continues after its last finished stage; a finished one starts over.
+    ended early by `stop_after`, continues after its last finished stage. A finished one starts over, and so
+    does one that is given another source or model location.
     """
     store = Store(spark, warehouse)
+    locations = " ".join(FileSystem(spark, str(path)).absolute(str(path)) for path in (source, models))
+    if store.marks.get(_LOCATIONS) != locations:
+        store.marks |= {_LOCATIONS: locations, _NEXT_STAGE: STAGES[0]}
     actions = {
         "warehouse": lambda: load_warehouse(read_sources(spark, source), store),
         "models": lambda: retrain(store, Store(spark, models)),

@@ -7,7 +7,9 @@ from tillhouse.plans import dashboard
 from tillhouse.plans.warehouse import build_warehouse
 from tillhouse.queries.shop import Shop, with_doubles
 from tillhouse.reports import customers, funnel, overview, products
-from tillhouse.runtime import scratch_folder
+from tillhouse.runtime import concurrently, scratch_folder
+from tillhouse.sources.store import Store
+from tillhouse.sources.tables import FACT_ORDERS, MART_PRODUCT_PERF, MART_RFM
 
 
 def order_years(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,6 +81,11 @@ def rfm_segment_summary(spark: SparkSession, folder: str) -> DataFrame:
     return with_doubles(customers.rfm_segment_summary(Shop(spark, folder).mart_rfm))
 
 
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's first-time buyers over time: how many order again, and the lifetime value they reach."""
+    return with_doubles(customers.cohort_retention(Shop(spark, folder).fact_orders))
+
+
 def funnel_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """Each funnel stage as a percentage of the first and of the previous one."""
     return funnel.funnel_conversion(mart_funnel(Shop(spark, folder).fact_events))
@@ -95,3 +102,17 @@ def refresh_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = scratch_folder(spark, "warehouse")
     build_warehouse(spark, folder, warehouse)
     return dashboard.refresh_dashboard(spark, warehouse)
+
+
+def dashboard_display(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the order facts and two marts, deliver the reports that they allow, and return the headline texts."""
+    shop, warehouse = Shop(spark, folder), Store(spark, scratch_folder(spark, "warehouse"))
+    loads = [
+        lambda: warehouse.replace(MART_RFM, shop.mart_rfm),
+        lambda: warehouse.replace(FACT_ORDERS, shop.fact_orders),
+        lambda: warehouse.replace(MART_PRODUCT_PERF, shop.mart_product_perf),
+    ]
+    concurrently(spark, loads)
+    warehouse.commit()
+    dashboard.refresh_dashboard(spark, warehouse.location)
+    return shop.stored(warehouse.location, dashboard.HEADLINE_TEXTS)

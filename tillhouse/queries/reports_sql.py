@@ -135,3 +135,54 @@ FROM ({CUSTOMER_KPIS})
 UNION ALL
 SELECT 'ml', 'high_risk_customers', NULL
 """
+
+DASHBOARD_DISPLAY = f"""
+SELECT 'overview' AS tab,
+       unnest(['total_revenue', 'total_orders', 'avg_order_value', 'active_customers']) AS metric,
+       unnest([format('CHF {{:,}}', {_half_even("cents", "100")}), format('{{:,}}', n),
+               format('CHF {{:,}}', {_half_even("cents", "100 * n")}), format('{{:,}}', buyers)]) AS display_text
+FROM (
+    SELECT CAST(sum(total_chf) * 100 AS BIGINT) AS cents, nullif(count(*), 0) AS n,
+           nullif(count(DISTINCT customer_id), 0) AS buyers
+    FROM shop_orders WHERE created_at IS NOT NULL
+)
+UNION ALL
+SELECT 'products', unnest(['units_sold', 'total_revenue', 'best_product']),
+       unnest([format('{{:,}}', units), format('CHF {{:,}}', {_half_even("cents", "100")}), best])
+FROM (
+    SELECT CAST(sum(units_sold) AS BIGINT) AS units, CAST(sum(total_revenue) * 100 AS BIGINT) AS cents,
+           first(name ORDER BY total_revenue DESC, product_id) AS best
+    FROM ({PRODUCT_SALES})
+)
+UNION ALL
+SELECT 'customers', unnest(['total_customers', 'avg_recency', 'avg_frequency', 'avg_spend']),
+       unnest([format('{{:,}}', n), format('{{}} days', {_half_even("idle", "dated")}),
+               format('{{:.1f}} orders', {_half_even("10 * placed", "n")} / 10),
+               format('CHF {{:,}}', {_half_even("cents", "100 * n")})])
+FROM (
+    SELECT nullif(count(*), 0) AS n, CAST(sum(recency) AS BIGINT) AS idle, nullif(count(recency), 0) AS dated,
+           CAST(sum(frequency) AS BIGINT) AS placed, CAST(sum(CAST(monetary * 100 AS BIGINT)) AS BIGINT) AS cents
+    FROM ({MART_RFM})
+)
+"""
+
+COHORT_RETENTION = """
+WITH dated AS (
+    SELECT customer_id, total_chf, date_trunc('month', created_at) AS ordered,
+           min(date_trunc('month', created_at)) OVER (PARTITION BY customer_id) AS joined
+    FROM shop_orders WHERE created_at IS NOT NULL
+), months AS (
+    SELECT joined, count(DISTINCT customer_id) AS cohort_size,
+           unnest(generate_series(joined, (SELECT max(ordered) FROM dated), INTERVAL 1 MONTH)) AS ordered
+    FROM dated GROUP BY joined
+), figures AS (
+    SELECT joined, ordered, cohort_size, count(DISTINCT customer_id) AS active_customers,
+           count(customer_id) AS n_orders, coalesce(sum(total_chf), 0) AS amount
+    FROM months LEFT JOIN dated USING (joined, ordered) GROUP BY ALL
+)
+SELECT strftime(joined, '%Y-%m') AS cohort, CAST(date_diff('month', joined, ordered) AS INT) AS month_offset,
+       cohort_size, active_customers, n_orders, CAST(amount AS DOUBLE) AS revenue,
+       active_customers / cohort_size AS retention,
+       sum(amount) OVER (PARTITION BY joined ORDER BY ordered) / cohort_size AS cumulative_ltv
+FROM figures
+"""

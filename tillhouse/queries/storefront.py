@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators import audience, carts, catalog, sessions
+from tillhouse.operators import attribution, audience, carts, catalog, sessions
 from tillhouse.queries.shop import Shop, with_doubles
 from tillhouse.sources.readers import read_table
-from tillhouse.sources.tables import CART_ACTIONS, EVENTS, PRODUCTS
+from tillhouse.sources.tables import CART_ACTIONS, EVENTS, ORDERS, PRODUCTS
 
 
 def product_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,6 +25,18 @@ def cart_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return with_doubles(carts.cart_rollup(shop.read(CART_ACTIONS), shop.read(PRODUCTS)))
 
 
+def checkout_baskets(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines and the total that each checkout in the cart log submitted."""
+    shop = Shop(spark, folder)
+    return with_doubles(carts.checkout_baskets(shop.read(CART_ACTIONS), shop.read(PRODUCTS)))
+
+
+def order_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's browsing session, and that session's views and cart adds in the 24 hours before the order."""
+    shop = Shop(spark, folder)
+    return attribution.order_attribution(shop.read(ORDERS), shop.read(EVENTS))
+
+
 def session_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each browsing session's span, depth, furthest funnel stage and customer."""
     return sessions.session_summary(read_table(spark, folder, EVENTS))

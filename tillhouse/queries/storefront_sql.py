@@ -118,3 +118,43 @@ FROM (
 )
 WHERE month IS NOT NULL GROUP BY ROLLUP (month)
 """
+
+CHECKOUT_BASKETS = """
+WITH actions AS (
+    SELECT *, min(seq) FILTER (action = 'checkout') OVER (PARTITION BY cart_id ORDER BY seq DESC) AS checkout_seq
+    FROM (SELECT DISTINCT * FROM cart_actions)
+), steps AS (
+    SELECT checkout_seq, product_id, seq,
+           sum(CASE action WHEN 'dec' THEN -1 ELSE 1 END)
+               OVER (PARTITION BY checkout_seq, product_id ORDER BY seq) AS unfloored
+    FROM actions a
+    WHERE action IN ('add', 'inc', 'dec') AND NOT EXISTS (
+        SELECT 1 FROM actions later
+        WHERE later.checkout_seq = a.checkout_seq AND later.product_id = a.product_id
+          AND later.action = 'remove' AND later.seq > a.seq)
+), quantities AS (
+    SELECT checkout_seq, product_id, CAST(arg_max(unfloored, seq) - least(min(unfloored), 0) AS BIGINT) AS quantity
+    FROM steps GROUP BY ALL
+)
+SELECT q.checkout_seq, c.cart_id, c.received_at AS checked_out_at, q.product_id, quantity,
+       CAST(price_chf AS DOUBLE) AS unit_price, CAST(quantity * price_chf AS DOUBLE) AS line_total_chf,
+       CAST(sum(quantity * price_chf) OVER (PARTITION BY q.checkout_seq) AS DOUBLE) AS basket_total_chf
+FROM quantities q JOIN actions c ON c.seq = q.checkout_seq JOIN shop_products p ON p.id = q.product_id
+WHERE quantity > 0
+"""
+
+ORDER_ATTRIBUTION = """
+WITH linked AS (
+    SELECT o.id, o.customer_id, o.created_at, first(e.session_id ORDER BY e.created_at DESC, e.id DESC) AS session_id
+    FROM shop_orders o LEFT JOIN (SELECT * FROM shop_events WHERE session_id != '') e
+      ON e.customer_id = o.customer_id AND e.created_at BETWEEN o.created_at - INTERVAL 24 HOUR AND o.created_at
+    GROUP BY ALL
+)
+SELECT o.id AS order_id, o.customer_id, o.session_id, min(e.created_at) AS first_event_at,
+       CAST(sum(CAST(event_type = 'page_view' AS INT)) AS BIGINT) AS page_views,
+       CAST(sum(CAST(event_type = 'product_view' AS INT)) AS BIGINT) AS product_views,
+       CAST(sum(CAST(event_type = 'add_to_cart' AS INT)) AS BIGINT) AS cart_adds
+FROM linked o LEFT JOIN shop_events e
+  ON e.session_id = o.session_id AND e.created_at BETWEEN o.created_at - INTERVAL 24 HOUR AND o.created_at
+GROUP BY ALL
+"""

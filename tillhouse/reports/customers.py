@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import period
-from tillhouse.functions.numbers import mean, ratio, round_ratio
+from tillhouse.functions.numbers import mean, ratio, round_ratio, whole_francs
 
 _AVERAGES = {"avg_recency": "recency", "avg_orders": "frequency", "avg_spend": "monetary"}
 
@@ -50,6 +50,49 @@ def segment_summary(segments: DataFrame) -> DataFrame:
     return summary.select("segment_label", "customers", _share_of_customers(), *_AVERAGES)
 
 
+def segment_summary_table(segments: DataFrame) -> DataFrame:
+    """`segment_summary` with the mean spend as display text in whole francs."""
+    text = whole_francs(round_ratio(F.sum("monetary"), F.count("*"))).alias("avg_spend_text")
+    texts = segments.groupBy("segment_label").agg(text)
+    return segment_summary(segments).drop("avg_spend").join(texts, "segment_label")
+
+
+def recency_against_spend(rfm: DataFrame) -> DataFrame:
+    """A point per buyer for a scatter chart, sized by frequency and coloured by score."""
+    return rfm.select("customer_id", "recency", "monetary", "frequency", "rfm_score")
+
+
+def cohort_retention(fact_orders: DataFrame) -> DataFrame:
+    """Each month's first-time buyers in every month since: how many ordered, and their mean spend so far.
+
+    Undated orders are ignored. Orders are summed per customer and month first, so no window holds more rows
+    than there are months.
+    """
+    month = F.col("year") * 12 + F.col("month") - 1
+    visits = fact_orders.where(F.col("year").isNotNull()).groupBy("customer_id", month.alias("month"))
+    visits = visits.agg(F.count("*").alias("n_orders"), F.sum("total_chf").alias("revenue"))
+    active = (
+        visits.withColumn("joined", F.min("month").over(Window.partitionBy("customer_id")))
+        .groupBy("joined", "month")
+        .agg(F.count("*").alias("active_customers"), *[F.sum(name).alias(name) for name in ("n_orders", "revenue")])
+    )
+    so_far = Window.partitionBy("joined").orderBy("month")
+    running = {"next_month": F.lead("month"), "cohort_size": F.first("active_customers"), "spent": F.sum("revenue")}
+    active = active.withColumns({name: value.over(so_far) for name, value in running.items()})
+    # Each month with orders also stands for the quiet months that follow it.
+    until = F.coalesce(F.col("next_month") - 1, fact_orders.agg(F.max(month)).scalar())
+    months = active.withColumn("until", until).withColumn("quiet", F.explode(F.expr("sequence(0, until - month)")))
+    counts = ("active_customers", "n_orders", "revenue")
+    return months.withColumns({name: F.when(F.col("quiet") == 0, F.col(name)).otherwise(0) for name in counts}).select(
+        period(F.floor(F.col("joined") / 12), F.col("joined") % 12 + 1).alias("cohort"),
+        (F.col("month") + F.col("quiet") - F.col("joined")).alias("month_offset"),
+        "cohort_size",
+        *counts,
+        ratio(F.col("active_customers"), F.col("cohort_size")).alias("retention"),
+        ratio(F.col("spent"), F.col("cohort_size")).alias("cumulative_ltv"),
+    )
+
+
 def _share_of_customers() -> Column:
     """The window spans one row per segment."""
     return ratio(F.col("customers"), F.sum("customers").over(Window.partitionBy())).alias("share")
