@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import binaries, bounded_batches, combine, flat_bytes, offsets_of, ranges, run_heads
-from tillhouse.llm.frames import Workspace, broadcast_if_small, fetch, spread, stored, texts_of
+from tillhouse.llm.frames import Workspace, fetch, spread, stored, texts_of
 from tillhouse.llm.suffix_array import SuffixArray, eight_bytes_at
 from tillhouse.operators.joins import lookup
 
@@ -51,7 +51,7 @@ def dedup_substrings(
     texts = texts_of(docs)
     spans = repeated_spans(texts, min_bytes, bytes_per_shard, pieces_per_part)
     none = F.array().cast(spans.schema["spans"].dataType)
-    joined = texts.join(spans, "doc_id", "left").select(
+    joined = texts.join(spans.hint("merge"), "doc_id", "left").select(
         "doc_id", F.col("text").cast("binary").alias("bytes"), F.coalesce("spans", none).alias("spans")
     )
 
@@ -81,8 +81,8 @@ def repeated_spans(
         with Workspace(docs.sparkSession) as briefly:
             pieces = briefly.store(_pieces(spread(texts), min_bytes))
             recurring = pieces.groupBy("anchor").agg(F.sum("occurrences").alias("count")).where("count > 1")
-            recurring = briefly.store(recurring.select("anchor", F.ceil(F.col("count") / pieces_per_part).alias("parts")))
-            suspects = workspace.store(lookup(pieces.drop("occurrences"), broadcast_if_small(recurring), "anchor"))
+            recurring = recurring.select("anchor", F.ceil(F.col("count") / pieces_per_part).alias("parts"))
+            suspects = workspace.store(lookup(pieces.drop("occurrences"), briefly.store(recurring), "anchor"))
         findings = workspace.store(_search_shards(texts, suspects, min_bytes, bytes_per_shard, workspace))
 
         def merge(runs: pa.Table) -> pa.Table:
