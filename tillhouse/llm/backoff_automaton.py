@@ -15,10 +15,11 @@ power of c(h), as the number of different words after a history does.
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillhouse.llm.arrays import combine, word_hashes
+from tillhouse.llm.arrays import GOLDEN, combine, word_hashes
 
 ROOT = 0
 
@@ -79,7 +80,8 @@ class BackoffAutomaton:
     def __init__(self, ngrams: Ngrams, counts: np.ndarray, tokens: int, vocabulary: int, smoothing: Smoothing):
         self._order = len(ngrams.distinct)
         self.counts = counts = np.append(tokens, counts)
-        prior = smoothing.scale * np.maximum(counts, 1) ** smoothing.power
+        state_count = len(counts) - ngrams.distinct[-1]
+        prior = smoothing.scale * np.maximum(counts[:state_count], 1) ** smoothing.power
         source, suffix, label = np.zeros((3, len(counts)), np.int32)
         probability = (counts + 0.5) / (tokens + 0.5 * (vocabulary + 1))
         first = 1
@@ -92,16 +94,14 @@ class BackoffAutomaton:
             first += distinct
 
         numbers = np.arange(len(counts), dtype=np.int32)
-        target = np.where((numbers < first - ngrams.distinct[-1]) & (counts > 0), numbers, suffix)
+        target = np.where((numbers < state_count) & (counts > 0), numbers, suffix)
         end = ngrams.tokens[0]
         target[label == end] = target[end]
         arcs = np.flatnonzero((counts > 0) | (source == ROOT))
         arcs = arcs[arcs != ROOT]
-        keys = _arc_key(source[arcs], label[arcs])
-        by_key = np.argsort(keys)
-        self._arc_keys = np.append(keys[by_key], np.iinfo(np.int64).max)
-        self._arc_targets, self._arc_weights = target[arcs[by_key]], np.log10(probability[arcs[by_key]])
-        self._failure_targets, self._failure_weights = suffix, np.log10(prior / (counts + prior))
+        self._arcs = pd.Index(_arc_key(source[arcs], label[arcs]))
+        self._arc_targets, self._arc_weights = target[arcs], np.log10(probability[arcs])
+        self._failure_targets, self._failure_weights = suffix, np.log10(prior / (counts[:state_count] + prior))
         self.root_weights = np.log10(probability[: ngrams.distinct[0] + 1])
 
     def traverse(self, tokens: np.ndarray) -> np.ndarray:
@@ -122,9 +122,8 @@ class BackoffAutomaton:
         """Move each lane along failure arcs until its token has an arc, then along that. Returns their weights."""
         weights, waiting = np.zeros(len(states)), np.arange(len(states))
         while len(waiting):
-            keys = _arc_key(states[waiting], labels[waiting])
-            arcs = np.searchsorted(self._arc_keys, keys)
-            exists = self._arc_keys[arcs] == keys
+            arcs = self._arcs.get_indexer(_arc_key(states[waiting], labels[waiting]))
+            exists = arcs >= 0
             weights[waiting[exists]] += self._arc_weights[arcs[exists]]
             states[waiting[exists]] = self._arc_targets[arcs[exists]]
             waiting = waiting[~exists]
@@ -134,4 +133,5 @@ class BackoffAutomaton:
 
 
 def _arc_key(states: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    return states.astype(np.int64) << 32 | labels
+    """One number per (state, label). The odd factor keeps them distinct, and spreads them over a hash table."""
+    return (states.astype(np.int64) << 32 | labels).view(np.uint64) * GOLDEN
