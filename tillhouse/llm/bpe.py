@@ -71,9 +71,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
 def _codec_for_tasks(rows: DataFrame, tokenizer_path: str) -> Callable[[], "ByteBpe"]:
     settings = json.loads(Path(tokenizer_path).read_text("utf-8"))
-    model = settings["model"]
-    extras = ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-    if model["type"] != "BPE" or any(map(model.get, extras)) or not encodes_words_alone(settings):
+    if settings["model"].get("ignore_merges") or not encodes_words_alone(settings):
         raise ValueError(f"{tokenizer_path} is not a plain byte-level BPE tokenizer.")
     return once_per_worker(rows.sparkSession, tokenizer_path, ByteBpe)
 

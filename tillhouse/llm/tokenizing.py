@@ -21,6 +21,8 @@ TOKEN_ID = np.dtype("<u4")
 BATCH_BYTES = 4 << 20
 CACHE_BYTES = 64 << 20
 
+_WORDS_PER_CALL = 64
+
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = "".join(
     map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
@@ -55,11 +57,13 @@ def once_per_worker(spark: SparkSession, path: str, build: Callable[[str], Built
 
 
 def encodes_words_alone(settings: dict) -> bool:
-    """Whether a tokenizer's settings guarantee that no token reaches from a word into the blanks after it."""
+    """Whether a tokenizer's tokens are plain runs of bytes, and none reaches from a word into the blanks after it."""
     splitter = settings.get("pre_tokenizer") or {}
     return (
         not settings.get("normalizer")
-        and not settings["model"].get("dropout")
+        and settings["model"]["type"] == "BPE"
+        and not any(map(settings["model"].get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]))
+        and sum(len(token) == 1 for token in settings["model"]["vocab"]) >= 256
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
@@ -70,45 +74,48 @@ def encodes_words_alone(settings: dict) -> bool:
     )
 
 
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Marks each space or line feed that surely follows something other than white space. No token spans such a cut."""
+    may_end_blank = np.zeros((256, 256), bool)
+    for *before, last in (blank.encode() for blank in WHITE_SPACE):
+        may_end_blank[before[-1] if before else slice(None), last] = True
+    blanks = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
+    starts = np.zeros(len(data) + 1, bool)
+    starts[blanks] = ~may_end_blank[data[blanks - 2], data[blanks - 1]]
+    return starts
+
+
 class WordCache:
     """Encodes texts word by word, and calls `encode_words` only for words that it does not remember.
 
-    A word is cut off before a space or line feed that follows anything but white space, and so carries its
-    leading blanks. Once `capacity` bytes are in use, further words are encoded but not remembered.
+    Once `capacity` bytes are in use, further words are encoded but not remembered.
     """
 
     def __init__(self, encode_words: Encoder, capacity: int = CACHE_BYTES):
         self._encode_words, self._capacity = encode_words, capacity
-        self._words = self._ids = pa.array([], pa.binary())
-        self._may_end_blank = np.zeros((256, 256), bool)
-        for *before, last in (blank.encode() for blank in WHITE_SPACE):
-            self._may_end_blank[before[-1] if before else slice(None), last] = True
+        self._known = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(texts)
-        cuts = self._cuts(data, offsets)
+        is_cut = _word_starts(data)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
         coded = pc.dictionary_encode(binaries(data, cuts))
         ids, id_offsets = flat_bytes(self._ids_of(coded.dictionary).take(coded.indices))
         return binaries(ids, id_offsets[np.searchsorted(cuts, offsets)])
 
-    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        blanks = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[blanks] = ~self._may_end_blank[data[blanks - 2], data[blanks - 1]]
-        is_cut[offsets] = True
-        return np.flatnonzero(is_cut)
-
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        found = pc.index_in(self._words, distinct)
+        found = pc.index_in(self._known["word"], distinct)
+        remembered = self._known["ids"].filter(found.is_valid())
         slots = np.full(len(distinct), -1)
-        slots[np.asarray(found.drop_null())] = np.flatnonzero(np.asarray(found.is_valid()))
+        slots[found.drop_null().to_numpy()] = np.arange(len(remembered))
         missing = np.flatnonzero(slots < 0)
-        slots[missing] = len(self._words) + np.arange(len(missing))
-        new_words = distinct.take(missing)
-        ids = pa.concat_arrays([self._ids, self._encode_words(new_words)])
-        if ids.nbytes + self._words.nbytes + new_words.nbytes <= self._capacity:
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
-        return ids.take(slots)
+        slots[missing] = len(remembered) + np.arange(len(missing))
+        words = distinct.take(missing)
+        ids = self._encode_words(words)
+        if len(words) and self._known.nbytes + words.nbytes + ids.nbytes <= self._capacity:
+            self._known = pa.concat_tables([self._known, pa.table({"word": words, "ids": ids})])
+        return pa.concat_arrays([*remembered.chunks, ids]).take(slots)
 
 
 def strings(values: pa.Array) -> list[str]:
@@ -126,13 +133,22 @@ def library_encoder(tokenizer_json: str) -> Encoder:
         each = (tokenizer.encode(text, add_special_tokens=False).ids for text in strings(texts))
         return pa.array([np.array(ids, TOKEN_ID).tobytes() for ids in each], pa.binary())
 
-    def encode_words(words: pa.Array, at_once: int = 256) -> pa.Array:
-        ids, lengths, words = [], [], strings(words)
-        for start in range(0, len(words), at_once):
-            some = words[start : start + at_once]
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            lengths += np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)).tolist()
-        return binaries(np.array(ids, TOKEN_ID), offsets_of(lengths))
-
-    return WordCache(encode_words) if encodes_words_alone(json.loads(tokenizer_json)) else encode_texts
+    if not encodes_words_alone(json.loads(tokenizer_json)):
+        return encode_texts
+    # A byte-level token has one character per byte, while an added one is plain text.
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    sizes |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
+    def encode_words(words: pa.Array) -> pa.Array:
+        """Calls are costly, so words are joined wherever that keeps their border. Token sizes part the ids again."""
+        data, offsets = flat_bytes(pa.array(strings(words), pa.string()))
+        is_border = ~_word_starts(data)[offsets]
+        is_border[::_WORDS_PER_CALL] = True
+        ids = []
+        for joined in strings(binaries(data, offsets[is_border])):
+            ids += tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids
+        ids = np.array(ids, TOKEN_ID)
+        return binaries(ids, np.searchsorted(offsets_of(token_bytes[ids]), offsets))
+
+    return WordCache(encode_words)
