@@ -10,7 +10,10 @@ join keeps the lines that have any candidate. These try a few of the earliest li
 only those still standing are compared with all the rest.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,11 +27,12 @@ RARITY_BITS = 22
 # The most lines under one token that a task holds at once.
 LINES_PER_BUCKET = 4096
 
-_BLANKS = r"[ \t\x0B\f\r]"
+_OTHER_BLANKS = "\t\x0b\x0c\r"
 _EARLIEST_TRIED = 4
 _LEVELS_PER_DOUBLING = 3
 _PAGE_BITS = 10
-_FILTERED = ["size", "position", "bits_0", "bits_1"]
+_SHORT_LINE_TOKENS = 64
+_SKETCH = ["size", "parity", "half_parity"]
 
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.8, lines_per_bucket: int = LINES_PER_BUCKET) -> DataFrame:
@@ -61,38 +65,48 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, lines_per_bucket: in
 
     Earlier means a smaller doc_id, or the same document and a smaller number, so of equal lines the first
     stays. The earlier line counts even if it goes itself. Line feeds part lines, other ASCII blanks part
-    tokens, and case matters. A line without tokens matches nothing. Tokens are compared by 64-bit hashes.
+    tokens, and case matters. A line without tokens matches nothing. Filters use 56-bit token hashes.
     """
     similarity = Fraction(str(threshold))
     if not 0 < similarity <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
+    texts = texts_of(docs)
     with Workspace(docs.sparkSession) as workspace:
-        lines = workspace.store(_token_sets(spread(texts_of(docs))))
-        copies = workspace.store(_later_copies(lines))
-        prefixes = _prefixes(lines, *_rarity_levels(lines, workspace), similarity)
+        lines = _lines(spread(texts))
+        prefixes = workspace.store(_prefixes(lines, *_rarity_levels(lines, workspace), similarity))
+        copies = workspace.store(_later_copies(prefixes))
         postings = _postings(prefixes.join(broadcast_if_small(copies.select("line_id")), "line_id", "left_anti"))
         suspected = workspace.store(
             _with_any_candidate(postings, similarity, lines_per_bucket)
-            .groupBy("line_id", "size", "bits_0", "bits_1")
+            .groupBy("line_id")
             .agg(F.collect_list(F.struct("token", "position")).alias("prefix"))
         )
-        suspects = workspace.store(fetch(lines.drop("digest"), suspected, "line_id"))
-        early = workspace.store(_verified(_pairs_with_earliest(suspects, similarity), suspects, similarity))
+        suspects = workspace.store(fetch(prefixes.drop("digest", "prefix"), suspected, "line_id"))
+        sets = workspace.store(_token_sets(texts, suspects, workspace))
+        early = workspace.store(_verified(_pairs_with_earliest(suspects, similarity), sets, similarity))
         standing = suspects.join(broadcast_if_small(early.select("line_id")), "line_id", "left_anti")
-        late = _verified(_pairs_with_all(standing, suspects, similarity, lines_per_bucket), suspects, similarity)
+        late = _verified(_pairs_with_all(standing, suspects, similarity, lines_per_bucket), sets, similarity)
         return stored(copies.unionByName(early).unionByName(late).select("place.*"))
 
 
-def _token_sets(texts: DataFrame) -> DataFrame:
-    """Per line with tokens: line_id (fixed once stored), place, a digest of its text, and its distinct tokens."""
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    hashes = F.transform(F.split("line", _BLANKS), lambda token: F.xxhash64(token))
-    return lines.where(F.col("line").rlike(r"\S")).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.struct("doc_id", "line_no").alias("place"),
-        F.unhex(F.md5("line")).alias("digest"),
-        F.array_except(hashes, F.array(F.xxhash64(F.lit("")))).alias("tokens"),
-    )
+def _split_lines(text: Column) -> Column:
+    """The lines of a text, with a space for any other blank. Splitting at one character needs no slow pattern."""
+    has_other_blanks = reduce(or_, map(text.contains, _OTHER_BLANKS))
+    spaced = F.translate(text, _OTHER_BLANKS, " " * len(_OTHER_BLANKS))
+    return F.split(F.when(has_other_blanks, spaced).otherwise(text), "\n")
+
+
+def _lines(texts: DataFrame) -> DataFrame:
+    lines = texts.select("doc_id", F.posexplode(_split_lines(F.col("text"))).alias("line_no", "line"))
+    return lines.where(F.trim("line") != "")
+
+
+def _token_sets(texts: DataFrame, lines: DataFrame, workspace: Workspace) -> DataFrame:
+    """(line_id, place, tokens) for the given lines."""
+    wanted = lines.groupBy("place.doc_id").agg(F.collect_list(F.struct("line_id", "place")).alias("wanted"))
+    holders = fetch(texts, workspace.store(wanted), "doc_id").select("wanted", _split_lines(F.col("text")).alias("lines"))
+    tokens = F.array_except(F.split(F.col("lines")[F.col("place.line_no")], " "), F.array(F.lit("")))
+    return holders.select("lines", F.inline("wanted")).select("line_id", "place", tokens.alias("tokens"))
 
 
 def _later_copies(lines: DataFrame) -> DataFrame:
@@ -107,12 +121,12 @@ def _level(count: Column) -> Column:
 
 
 def _rarity_levels(lines: DataFrame, workspace: Workspace) -> tuple[Column, int]:
-    """An array with the level of the number of lines in each hash slot, over all lines, and its slot mask.
+    """An array with the level of each hash slot's count over all lines, and the slot mask.
 
     Any order of tokens gives the same result, so tokens that share a slot only cost some pruning.
     """
-    slots = lines.select(F.explode("tokens").alias("token")).select(_slot(F.col("token"), 2**RARITY_BITS - 1))
-    counts = workspace.store(slots.groupBy("slot").count())
+    tokens = lines.select(F.explode(F.split("line", " ")).alias("token"))
+    counts = workspace.store(tokens.groupBy(_slot(F.xxhash64("token"), 2**RARITY_BITS - 1)).count())
     mask = 2 ** min((8 * counts.count()).bit_length(), RARITY_BITS) - 1
     unused = lines.sparkSession.range(mask + 1).select(F.col("id").cast("int"), F.lit(0).cast("bigint"))
     totals = counts.union(unused).groupBy(_slot(F.col("slot"), mask)).agg(_level(F.sum("count")).alias("level"))
@@ -129,75 +143,95 @@ def _slot(token: Column, mask: int) -> Column:
 
 
 def _prefixes(lines: DataFrame, levels: Column, mask: int, similarity: Fraction) -> DataFrame:
-    """Per line: its size, a 128-bit parity bitmap of its tokens, and its prefix, each token led by its level."""
+    """Per line: line_id (fixed once stored), place, a digest of its text, its size, its bitmap and its prefix.
 
-    def ranked(token: Column) -> Column:
-        level = F.col("levels")[token.bitwiseAND(mask).cast("int")].cast("bigint")
-        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(token, 8))
+    A prefix token is a hash led by its level. Each token flips one bit of `parity`. In a long line, half of
+    the tokens flip that bit of `half_parity` too, which makes a bitmap of 128 bits out of the two.
+    """
 
-    def bitmap(half: int) -> Column:
-        bit = f"shiftleft((shiftright(token, 6) & 1) ^ {half}, cast(token & 63 AS int))"
-        return F.expr(f"aggregate(tokens, 0L, (bits, token) -> bits ^ {bit})").alias(f"bits_{half}")
+    def ranked(token: Column) -> Column:
+        level = F.col("levels")[token.bitwiseAND(mask).cast("int")]
+        return F.shiftleft(F.coalesce(level, F.lit(0).cast("bigint")), 56).bitwiseOR(F.shiftrightunsigned(token, 8))
+
+    def sketch(tokens: Column) -> Column:
+        def flipped(bit_of: Callable[[Column], Column]) -> Column:
+            def flip(bits: Column, token: Column) -> Column:
+                return bits.bitwiseXOR(F.call_function("shiftleft", bit_of(token), F.hash(token)))
+
+            return F.aggregate(tokens, F.lit(0).cast("bigint"), flip)
+
+        is_long = F.size(tokens) > _SHORT_LINE_TOKENS
+        return F.struct(
+            F.size(tokens).alias("size"),
+            flipped(lambda _: F.lit(1).cast("bigint")).alias("parity"),
+            F.when(is_long, flipped(lambda token: F.shiftrightunsigned(token, 63))).alias("half_parity"),
+            F.transform(tokens, ranked).alias("ranked"),
+        )
 
-    size = F.size("tokens")
-    length = F.floor(size.cast("bigint") * (similarity.denominator - similarity.numerator) / similarity.denominator) + 1
-    prefix = F.slice(F.sort_array(F.transform("tokens", ranked)), 1, length.cast("int"))
-    columns = "line_id", size.alias("size"), bitmap(0), bitmap(1), prefix.alias("prefix")
-    return lines.withColumn("levels", levels).select(*columns)
+    hashes = F.transform(F.split("line", " "), lambda token: F.xxhash64(token))
+    sets = lines.select(
+        F.struct("doc_id", "line_no").alias("place"),
+        F.struct(F.xxhash64("line"), F.hash("line")).alias("digest"),
+        F.array_except(hashes, F.array(F.xxhash64(F.lit("")))).alias("tokens"),
+    )
+    # Lambdas read an array that another lambda made much faster than one that lies in a row.
+    sketch_of_set = F.transform(F.array(F.transform("tokens", lambda token: token)), sketch)[0]
+    sketched = sets.withColumn("levels", levels).select("place", "digest", sketch_of_set.alias("sketch"))
+    size = F.col("sketch.size").cast("bigint")
+    length = F.floor(size * (similarity.denominator - similarity.numerator) / similarity.denominator) + 1
+    prefix = F.slice(F.sort_array("sketch.ranked"), 1, length.cast("int")).alias("prefix")
+    line_id = F.monotonically_increasing_id().alias("line_id")
+    return sketched.select(line_id, "place", "digest", *[f"sketch.{name}" for name in _SKETCH], prefix)
 
 
 def _postings(prefixes: DataFrame) -> DataFrame:
-    """One row per prefix token, but for those that no other line holds."""
-    postings = prefixes.select("*", F.posexplode_outer("prefix").alias("position", "token")).drop("prefix")
+    """One row per prefix token, but for those that occur only once."""
+    postings = prefixes.select("line_id", *_SKETCH, F.posexplode("prefix").alias("position", "token"))
     return postings.where(F.shiftright("token", 56) > 0)
 
 
-def _other(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.withColumnsRenamed({name: f"other_{name}" for name in rows.columns if name not in keys})
-
-
 def _may_match(similarity: Fraction) -> Column:
-    """False only for pairs that are not similar, or that share an earlier token and are found under that.
+    """False only if the postings `own` and `other` are of dissimilar lines, or these share an earlier token.
 
     Each test bounds from below the number of tokens that only one of the two lines holds.
     """
-    size, position, other_size, other_position = map(F.col, ["size", "position", "other_size", "other_position"])
+    size, position, parity, half = (F.col(f"own.{name}") for name in ("size", "position", "parity", "half_parity"))
+    other_size, other_position = F.col("other.size"), F.col("other.position")
     top, bottom = similarity.numerator, similarity.denominator
 
     def allows(differing: Column) -> Column:
         return differing.cast("bigint") * (bottom + top) <= (size + other_size).cast("bigint") * (bottom - top)
 
+    flips, half_flips = parity.bitwiseXOR(F.col("other.parity")), half.bitwiseXOR(F.col("other.half_parity"))
+    by_bitmap = F.coalesce(F.bit_count(half_flips) + F.bit_count(half_flips.bitwiseXOR(flips)), F.bit_count(flips))
     by_length = F.abs(size - other_size)
     by_position = position + other_position + F.abs((size - position) - (other_size - other_position))
-    by_bitmap = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in ("bits_0", "bits_1"))
-    return allows(by_length) & allows(by_position) & allows(by_bitmap)
+    return allows(by_length) & allows(by_bitmap) & allows(by_position)
 
 
 def _with_any_candidate(postings: DataFrame, similarity: Fraction, lines_per_bucket: int) -> DataFrame:
     """The postings that pass the filters with another line's, and those of tokens too common to join at once."""
     is_common = F.shiftright("token", 56) > _level(F.lit(lines_per_bucket))
-    # The salt sends a common token's postings apart. Each then meets itself, and so is kept.
-    salted = postings.withColumn("salt", F.when(is_common, F.hash("line_id")).otherwise(0))
-    same_bucket = (F.col("token") == F.col("other_token")) & (F.col("salt") == F.col("other_salt"))
-    is_candidate = _may_match(similarity) & (F.col("line_id") != F.col("other_line_id"))
-    return salted.join(_other(salted).hint("merge"), same_bucket & (is_candidate | is_common), "left_semi")
+    own, other = (postings.where(~is_common).alias(side) for side in ("own", "other"))
+    meet = F.expr("own.token = other.token") & _may_match(similarity) & F.expr("own.line_id != other.line_id")
+    return own.join(other.hint("merge"), meet, "left_semi").union(postings.where(is_common))
 
 
 def _suspect_postings(suspects: DataFrame) -> DataFrame:
-    return suspects.select("line_id", "place", "size", "bits_0", "bits_1", F.inline("prefix"))
+    return suspects.select("line_id", "place", *_SKETCH, F.inline("prefix"))
 
 
 def _candidates(probes: DataFrame, index: DataFrame, keys: list[str], similarity: Fraction) -> DataFrame:
-    pairs = lookup(probes, _other(index, *keys), keys)
-    pairs = pairs.where((F.col("other_place") < F.col("place")) & _may_match(similarity))
-    return pairs.select("line_id", "other_line_id").distinct()
+    pairs = probes.alias("own").join(index.hint("merge").alias("other"), keys)
+    pairs = pairs.where((F.col("other.place") < F.col("own.place")) & _may_match(similarity))
+    return pairs.select("own.line_id", F.col("other.line_id").alias("other_line_id")).distinct()
 
 
 def _pairs_with_earliest(suspects: DataFrame, similarity: Fraction) -> DataFrame:
     """Candidates among a few early lines per token: the first of each of some random shares of its lines."""
     postings = _suspect_postings(suspects)
     share = F.pmod(F.xxhash64("token", "place"), F.lit(_EARLIEST_TRIED))
-    earliest = postings.groupBy("token", share).agg(F.min(F.struct("place", "line_id", *_FILTERED)).alias("line"))
+    earliest = postings.groupBy("token", share).agg(F.min(F.struct("place", "line_id", "position", *_SKETCH)).alias("line"))
     return _candidates(postings, earliest.select("token", "line.*"), ["token"], similarity)
 
 
@@ -212,10 +246,10 @@ def _pairs_with_all(standing: DataFrame, suspects: DataFrame, similarity: Fracti
     return _candidates(probes.drop("parts"), index.drop("parts"), ["token", "part"], similarity)
 
 
-def _verified(pairs: DataFrame, suspects: DataFrame, similarity: Fraction) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
     """(line_id, place) of the lines that are truly similar to one of their candidates."""
-    sets = suspects.select("line_id", "place", "tokens").hint("merge")
-    both = lookup(lookup(pairs, sets, "line_id"), _other(sets.drop("place")), "other_line_id")
+    others = sets.select(F.col("line_id").alias("other_line_id"), F.col("tokens").alias("other_tokens"))
+    both = lookup(lookup(pairs, sets.hint("merge"), "line_id"), others.hint("merge"), "other_line_id")
     common = F.size(F.array_intersect("tokens", "other_tokens")).cast("bigint")
     sizes = F.size("tokens").cast("bigint") + F.size("other_tokens")
     is_similar = common * (similarity.denominator + similarity.numerator) >= sizes * similarity.numerator
