@@ -25,6 +25,8 @@ from tillhouse.llm.toxicity import train_toxicity
 from tillhouse.runtime import discarding_intermediates
 from tillhouse.session import build_session
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train the classifier on the labelled documents, and drop every document that it rejects."""
@@ -56,7 +58,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per document: doc_id, n_tokens, ids (little-endian 32-bit), and digests of the ids and of their decoded text."""
-    encoded = encode_documents(docs, tokenizer_file(TOKENIZER), with_decoded=True)
+    encoded = encode_documents(_documents(docs), tokenizer_file(TOKENIZER), with_decoded=True)
     digests = [F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded")]
     return encoded.select("doc_id", "n_tokens", *digests, "ids")
 
@@ -81,6 +83,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _documents(docs: DataFrame) -> DataFrame:
+    """A stage's input. Python workers outlive their stage and keep their memory, so they get small batches."""
+    session = docs.sparkSession
+    session.conf.set(_BATCH_SETTING, session.conf.get(_BATCH_SETTING, "2m"))
     return one_row_per(docs.select(*DOCUMENT_COLUMNS), "doc_id")
 
 
