@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import rows_of
-from tillhouse.llm.permutation_index import PermutationIndex, _footrule, _inverted_files
+from tillhouse.llm.permutation_index import PermutationIndex, _footrule, _inverted_files, _prefixes
 from tillhouse.llm.queries import nearest_embeddings
 
 
@@ -71,4 +71,4 @@ def test_the_inverted_files_give_spearmans_footrule():
     pivots, vectors = rng.normal(size=(12, 3)), rng.normal(size=(30, 3))
     positions = np.minimum(np.argsort(np.argsort(-vectors @ pivots.T)), 5)
     expected = np.abs(positions[:4, None] - positions).sum(axis=2)
-    assert (_footrule(_inverted_files(vectors[:4], pivots, 5), _inverted_files(vectors, pivots, 5), 5) == expected).all()
+    assert ([*_footrule(_prefixes(vectors[:4], pivots, 5), _inverted_files(vectors, pivots, 5))] == expected).all()

@@ -9,6 +9,7 @@ copies of one vector never pile up. Blocks of queries visit every shard.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -117,9 +118,16 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / _norms(vectors)[:, None]
 
 
+def _prefixes(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> np.ndarray:
+    """Each vector's `prefix` nearest pivots, nearest first."""
+    farness = -vectors @ pivots.T
+    nearest = np.argpartition(farness, prefix - 1, axis=1)[:, :prefix]
+    return np.take_along_axis(nearest, np.argsort(np.take_along_axis(farness, nearest, 1), axis=1), 1)
+
+
 def _inverted_files(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> dict[str, np.ndarray]:
-    """For each pivot, the rows that have it among their `prefix` nearest, and at which position."""
-    nearest = np.argsort(-vectors @ pivots.T, axis=1)[:, :prefix].ravel()
+    """For each pivot, the rows that have it in their prefix, and at which position."""
+    nearest = _prefixes(vectors, pivots, prefix).ravel().astype(np.min_scalar_type(len(pivots)))
     members, positions = np.divmod(np.argsort(nearest, kind="stable"), prefix)
     file_starts = offsets_of(np.bincount(nearest, minlength=len(pivots)))
     return {"file_starts": file_starts, "members": members, "positions": positions}
@@ -132,20 +140,20 @@ def _post(shard: pa.Table, pivots: np.ndarray, prefix: int) -> pa.Table:
     return pa.table({"shard": shard["shard"][:1], **packed})
 
 
-def _footrule(asked: dict[str, np.ndarray], held: dict[str, np.ndarray], prefix: int) -> np.ndarray:
-    """Distances from each query to each vector. A pivot outside a prefix counts as just behind it.
+def _footrule(prefixes: np.ndarray, files: dict[str, np.ndarray]) -> Iterator[np.ndarray]:
+    """Each query's distances to all posted vectors. A pivot outside a prefix counts as just behind it.
 
     Two prefixes without a common pivot are prefix (prefix + 1) apart, and each common pivot takes off twice
     the distance from its later position to the end.
     """
-    saved = np.zeros((len(asked["members"]) // prefix, len(held["members"]) // prefix), np.min_scalar_type(prefix**2))
-    for pivot in np.flatnonzero(np.diff(asked["file_starts"])):
-        readers, posted = (slice(*files["file_starts"][pivot : pivot + 2]) for files in (asked, held))
-        to_end = np.zeros(saved.shape[1], saved.dtype)
-        to_end[held["members"][posted]] = prefix - held["positions"][posted]
-        own_to_end = (prefix - asked["positions"][readers, None]).astype(saved.dtype)
-        saved[asked["members"][readers]] += np.minimum(own_to_end, to_end)
-    return prefix * (prefix + 1) - 2 * saved.astype(np.int32)
+    prefix, sizes = prefixes.shape[1], np.diff(files["file_starts"])
+    to_end = np.zeros((len(sizes), len(files["members"]) // prefix), np.min_scalar_type(prefix))
+    to_end[np.repeat(np.arange(len(sizes)), sizes), files["members"]] = prefix - files["positions"]
+    own_to_end = np.arange(prefix, 0, -1, dtype=to_end.dtype)[:, None].repeat(to_end.shape[1], axis=1)
+    for nearest in prefixes:
+        read = to_end[nearest]
+        saved = np.minimum(read, own_to_end, out=read).sum(axis=0, dtype=np.min_scalar_type(prefix**2))
+        yield prefix * (prefix + 1) - 2 * saved.astype(np.int32)
 
 
 def _promising(query: np.ndarray, distances: np.ndarray, vectors: np.ndarray, norms: np.ndarray) -> np.ndarray:
@@ -173,7 +181,7 @@ def _visit(shard: pa.Table, block: pa.Table, pivots: np.ndarray, prefix: int, k:
         held = {name: np.frombuffer(shard[name][0].as_py(), dtype) for name, dtype in _SHARD_ARRAYS.items()}
         ids, vectors = held["ids"], held["vectors"].reshape(-1, pivots.shape[1])
         queries, norms = _matrix(block["embedding"], pivots.shape[1]), _norms(vectors)
-        distances = _footrule(_inverted_files(queries, pivots, prefix), held, prefix)
+        distances = _footrule(_prefixes(queries, pivots, prefix), held)
         for query_id, query, length, row in zip(block["vec_id"].to_pylist(), queries, _norms(queries), distances):
             chosen = np.sort(_largest(_promising(query / (length or 1), row, vectors, norms), candidates + 1))
             chosen = chosen[ids[chosen] != query_id]
