@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 # Extra columns, named like those that the operators use inside or return.
-CLASHING = ("score", "count", "key", "line", "tokens", "start", "kept", "n_removed", "held_out", "host", "shard", "rank")
+CLASHING = "score count key line tokens start kept n_removed held_out host shard rank".split()
 
 SCHEMAS = {
     "documents": {"doc_id": pa.int64(), "text": pa.string()},

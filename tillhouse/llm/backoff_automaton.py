@@ -89,8 +89,8 @@ class BackoffAutomaton:
             own, shorter, these = ngrams.ending_at[length], ngrams.ending_at[length - 1], slice(first, first + distinct)
             source[own], suffix[own], label[own] = np.roll(shorter, 1), shorter, ngrams.tokens
             if length > 1:
-                weight = prior[source[these]]
-                probability[these] = (counts[these] + weight * probability[suffix[these]]) / (counts[source[these]] + weight)
+                weight, lower = prior[source[these]], probability[suffix[these]]
+                probability[these] = (counts[these] + weight * lower) / (counts[source[these]] + weight)
             first += distinct
 
         numbers = np.arange(len(counts), dtype=np.int32)

@@ -90,7 +90,7 @@ class ByteBpe:
         settings, byte_of = json.loads(tokenizer_json), _byte_of_character()
         vocabulary = settings["model"]["vocab"]
         specials = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        spelled = {number: bytes(map(byte_of.get, token)) for token, number in vocabulary.items() if token not in specials}
+        spelled = {vocabulary[token]: bytes(map(byte_of.get, token)) for token in vocabulary if token not in specials}
 
         self._joinable = np.zeros((256, 256), bool)
         for left, right in {pair for token in spelled.values() for pair in zip(token, token[1:])}:

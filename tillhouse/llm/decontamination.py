@@ -102,7 +102,7 @@ def _prefixes(shingles: DataFrame, occurrences: DataFrame) -> DataFrame:
 def _candidate_places(occurrences: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Per document, each (start, length) that a prefix points to and that lies inside the document."""
     start = F.col("position") - F.col("offset")
-    fitting = lookup(occurrences, prefixes, "shingle").where((start >= 0) & (start + F.col("length") <= F.col("n_words")))
+    fitting = lookup(occurrences, prefixes, "shingle").where(start.between(0, F.col("n_words") - F.col("length")))
     places = F.collect_set(F.struct(start.alias("start"), "length")).alias("places")
     return fitting.groupBy("doc_id", "n_words").agg(places)
 

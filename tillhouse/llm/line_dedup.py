@@ -104,7 +104,8 @@ def _lines(texts: DataFrame) -> DataFrame:
 def _token_sets(texts: DataFrame, lines: DataFrame, workspace: Workspace) -> DataFrame:
     """(line_id, place, tokens) for the given lines."""
     wanted = lines.groupBy("place.doc_id").agg(F.collect_list(F.struct("line_id", "place")).alias("wanted"))
-    holders = fetch(texts, workspace.store(wanted), "doc_id").select("wanted", _split_lines(F.col("text")).alias("lines"))
+    holders = fetch(texts, workspace.store(wanted), "doc_id")
+    holders = holders.select("wanted", _split_lines(F.col("text")).alias("lines"))
     tokens = F.array_except(F.split(F.col("lines")[F.col("place.line_no")], " "), F.array(F.lit("")))
     return holders.select("lines", F.inline("wanted")).select("line_id", "place", tokens.alias("tokens"))
 
@@ -231,7 +232,8 @@ def _pairs_with_earliest(suspects: DataFrame, similarity: Fraction) -> DataFrame
     """Candidates among a few early lines per token: the first of each of some random shares of its lines."""
     postings = _suspect_postings(suspects)
     share = F.pmod(F.xxhash64("token", "place"), F.lit(_EARLIEST_TRIED))
-    earliest = postings.groupBy("token", share).agg(F.min(F.struct("place", "line_id", "position", *_SKETCH)).alias("line"))
+    line = F.struct("place", "line_id", "position", *_SKETCH)
+    earliest = postings.groupBy("token", share).agg(F.min(line).alias("line"))
     return _candidates(postings, earliest.select("token", "line.*"), ["token"], similarity)
 
 

@@ -77,7 +77,7 @@ class PermutationIndex:
         return top_per_group(found, ["query_id"], "score", "vec_id", k).select("query_id", "rank", "vec_id", "score")
 
     def recall(self, queries: DataFrame, k: int = 20, candidates: int | None = None) -> float:
-        """The share of the true k nearest that `search` finds, measured by scoring every vector. 1 if there are none."""
+        """The share of the true k nearest that `search` finds, against scoring every vector; 1 if there are none."""
         exact = self.search(queries, k, candidates=2**31).select("query_id", "vec_id")
         found = exact.join(self.search(queries, k, candidates), ["query_id", "vec_id"], "left")
         return found.agg(F.coalesce(F.avg(F.col("rank").isNotNull().cast("int")), F.lit(1.0))).first()[0]

@@ -41,7 +41,10 @@ _FINDINGS = f"{_SPANS}, bucket bigint, run binary"
 
 
 def dedup_substrings(
-    docs: DataFrame, min_bytes: int = 100, bytes_per_shard: int = BYTES_PER_SHARD, pieces_per_part: int = PIECES_PER_PART
+    docs: DataFrame,
+    min_bytes: int = 100,
+    bytes_per_shard: int = BYTES_PER_SHARD,
+    pieces_per_part: int = PIECES_PER_PART,
 ) -> DataFrame:
     """Per document: doc_id, n_bytes, spans (see `repeated_spans`) and kept, the bytes outside them.
 
@@ -65,11 +68,15 @@ def dedup_substrings(
             columns = {"doc_id": batch["doc_id"], "n_bytes": np.diff(offsets), "spans": batch["spans"], "kept": kept}
             yield pa.record_batch(columns)
 
-    return joined.mapInArrow(cut, "doc_id bigint, n_bytes bigint, spans array<struct<start bigint, end bigint>>, kept binary")
+    schema = "doc_id bigint, n_bytes bigint, spans array<struct<start bigint, end bigint>>, kept binary"
+    return joined.mapInArrow(cut, schema)
 
 
 def repeated_spans(
-    docs: DataFrame, min_bytes: int = 100, bytes_per_shard: int = BYTES_PER_SHARD, pieces_per_part: int = PIECES_PER_PART
+    docs: DataFrame,
+    min_bytes: int = 100,
+    bytes_per_shard: int = BYTES_PER_SHARD,
+    pieces_per_part: int = PIECES_PER_PART,
 ) -> DataFrame:
     """(doc_id, spans) for documents with repeats: the maximal runs (start, end) of repeated UTF-8 bytes, in order.
 
@@ -122,7 +129,7 @@ def _pieces(texts: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _anchors(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    """By position, the hash of the substring there, of up to half a window, and the least of them in the window there."""
+    """By position, the hash of the short substring that starts there, and the least such hash in its window."""
     width = min(8, min_bytes)
     hashes = eight_bytes_at(data)[: len(data) - width + 1] >> np.uint64(64 - 8 * width)
     while 4 * width <= min_bytes:
@@ -190,7 +197,8 @@ def _deal_run(run: np.ndarray, bucket_count: int) -> pa.Table:
     buckets = np.fromiter(map(xxhash.xxh32_intdigest, run["window"].tolist()), np.int64, len(run)) % bucket_count
     by_bucket = np.argsort(buckets, kind="stable")
     firsts = np.flatnonzero(run_heads(buckets[by_bucket]))
-    return pa.table({"bucket": buckets[by_bucket[firsts]], "run": binaries(run[by_bucket], np.append(firsts, len(run)))})
+    shares = binaries(run[by_bucket], np.append(firsts, len(run)))
+    return pa.table({"bucket": buckets[by_bucket[firsts]], "run": shares})
 
 
 def _merge_runs(packed_runs: list[bytes], min_bytes: int) -> pa.Table:
@@ -202,7 +210,8 @@ def _merge_runs(packed_runs: list[bytes], min_bytes: int) -> pa.Table:
         slots = np.searchsorted(into["window"], other["window"])
         in_both = into["window"].take(slots, mode="clip") == other["window"]
         held, met = into[slots[in_both]], other[in_both]
-        is_earlier = np.where(met["doc_id"] == held["doc_id"], met["start"] < held["start"], met["doc_id"] < held["doc_id"])
+        same_document = met["doc_id"] == held["doc_id"]
+        is_earlier = np.where(same_document, met["start"] < held["start"], met["doc_id"] < held["doc_id"])
         into[slots[in_both][is_earlier]] = met[is_earlier]
         repeats += [held[is_earlier], met[~is_earlier]]
         runs.append(np.insert(into, slots[~in_both], other[~in_both]))

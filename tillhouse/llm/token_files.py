@@ -85,7 +85,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
-    """The ids from `start` up to `stop` of the stream, as one (start, ids) per segment. Only their blocks are unpacked."""
+    """The ids from `start` up to `stop`, as one (start, ids) per segment. Only their blocks are unpacked."""
 
     def to_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for segment in (row for batch in batches for row in batch.to_struct_array()):

@@ -24,9 +24,8 @@ CACHE_BYTES = 64 << 20
 _WORDS_PER_CALL = 64
 
 # The characters with Unicode's White_Space property.
-WHITE_SPACE = "".join(
-    map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
-)
+_WIDE_SPACES = [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0" + "".join(map(chr, _WIDE_SPACES))
 
 Built = TypeVar("Built")
 Encoder = Callable[[pa.Array], pa.Array]

@@ -72,7 +72,8 @@ def train_toxicity(
     texts = texts_of(docs)
     with Workspace(docs.sparkSession) as workspace:
         known = workspace.store(known.join(texts, "doc_id", "left_semi"))
-        buckets, ratios = _telling_ngrams(spread(texts).join(broadcast_if_small(known), "doc_id"), max_features, workspace)
+        labelled = spread(texts).join(broadcast_if_small(known), "doc_id")
+        buckets, ratios = _telling_ngrams(labelled, max_features, workspace)
         sample = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
         examples = _features(spread(texts).join(sample, "doc_id"), buckets, ratios).toArrow().sort_by("doc_id")
     toxic = np.asarray(examples["toxic"])

@@ -102,8 +102,9 @@ def path_templates(examples: DataFrame, settings: TreeSettings = TreeSettings())
     """(host, shape, template, purity, rejected) for each path shape of the pages (host, shape, blocked or null)."""
     counts = F.count("*").alias("pages"), F.count("blocked").alias("labelled"), F.count_if("blocked").alias("blocked")
     with Workspace(examples.sparkSession) as workspace:
+        shapes = examples.groupBy("host", "shape").agg(*counts)
         # A path starts with "/", so its first segment is empty and stands for the host's root.
-        paths = workspace.store(examples.groupBy("host", "shape").agg(*counts).withColumn("segments", F.split("shape", "/")))
+        paths = workspace.store(shapes.withColumn("segments", F.split("shape", "/")))
         paths = workspace.store(_generalize_rare_segments(paths, settings))
         paths = workspace.store(_merge_similar_branches(paths, settings))
         return stored(_judge_templates(paths, settings))
