@@ -69,7 +69,8 @@ def admit_orders(
     failures = _settle(stretches.assign(lines), stretches.count).where(F.col("margin") < 0)
     reason = F.when(F.col("known"), INSUFFICIENT_STOCK).otherwise(UNKNOWN_PRODUCT)
     refusals = failures.select("seq", reason.alias("outcome"), F.col("line_no").alias("failed_line"))
-    return requests.join(refusals, "seq", "left").withColumn("outcome", F.coalesce(on_sight, "outcome", F.lit(CONFIRMED)))
+    outcome = F.coalesce(on_sight, "outcome", F.lit(CONFIRMED))
+    return requests.join(refusals, "seq", "left").withColumn("outcome", outcome)
 
 
 def _contested(lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -39,7 +39,8 @@ def contending_pairs(similarities: ProductSimilarities, k: int) -> DataFrame:
     entries = similarities.entries
     large = large_baskets(entries)
     if large.isEmpty():
-        return materialize(with_both_products(pair_sums(entries), similarities.products).select(*PAIR, cosine(F.col("dot"))))
+        pairs = with_both_products(pair_sums(entries), similarities.products)
+        return materialize(pairs.select(*PAIR, cosine(F.col("dot"))))
     in_large = materialize(similarities.weighted(lookup(entries, large, "customer_id", "left_semi")))
     in_small = pair_sums(lookup(entries, large, "customer_id", "left_anti")).select(*PAIR)
     first = materialize(similarities.scores(in_small.union(likely_pairs(in_large, k + 1))))

@@ -23,7 +23,8 @@ def init_store(spark: SparkSession, folder: str) -> DataFrame:
     def products_after_setup(name: str, location: str) -> DataFrame:
         for _ in range(2):
             setup.init_store(spark, location, shop.read(T.STARTER_CATALOG))
-        return product_catalog(T.PRODUCTS.conform(shop.stored(location, T.PRODUCTS))).select(F.lit(name).alias("store"), "*")
+        products = T.PRODUCTS.conform(shop.stored(location, T.PRODUCTS))
+        return product_catalog(products).select(F.lit(name).alias("store"), "*")
 
     fresh = products_after_setup("fresh", shop.new_store())
     return with_doubles(fresh.union(products_after_setup("existing", shop.new_store(T.PRODUCTS))))

@@ -168,7 +168,9 @@ ML_RECOMMENDATIONS = Table(
 MODEL_TABLES = (ML_SEGMENTS, ML_CHURN, ML_LTV, ML_RECOMMENDATIONS)
 
 # The factors of `ProductSimilarities`, kept with the fitted models.
-SIMILARITY_PRODUCTS = Table("similarity_products", "product_id bigint, norm2 double, buyers bigint, has_returns boolean")
+SIMILARITY_PRODUCTS = Table(
+    "similarity_products", "product_id bigint, norm2 double, buyers bigint, has_returns boolean"
+)
 SIMILARITY_ENTRIES = Table("similarity_entries", "customer_id bigint, product_id bigint, quantity double")
 
 # Tables that the streaming and incremental jobs keep current.
