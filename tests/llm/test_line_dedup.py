@@ -3,6 +3,7 @@ import re
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpora import as_documents, by_id, rows_of, values_by_id
@@ -34,6 +35,19 @@ def test_the_filters_lose_nothing_among_lines_from_a_tiny_vocabulary(spark, thre
     assert by_id(result, "text") == {key: "\n".join(kept) for key, kept in expected.items()}
 
 
+def test_tokens_that_share_a_hash_neither_hide_nor_fake_a_match_at_any_id(spark):
+    words = spark.range(400_000).select(F.md5(F.col("id").cast("string")).alias("word"))
+    twins = words.groupBy(F.hash("word")).agg(F.collect_list("word").alias("words")).where("size(words) = 2")
+    one, other = twins.first().words
+    texts = {
+        -(2**63): f"{one} {other} a b\nc d {one}\ne f",
+        2**63 - 2: f"{one} {other} a b more\nc d {other}\ng h\ng h",
+        2**63 - 1: "g h\ne f\ni",
+    }
+    kept = by_id(dedup_lines(as_documents(spark, texts)), "text")
+    assert [kept[key] for key in texts] == [texts[-(2**63)], f"c d {other}\ng h", "i"]
+
+
 def test_a_threshold_outside_its_range_is_refused(spark):
     with pytest.raises(ValueError):
         dedup_lines(as_documents(spark, ["a"]), threshold=0)

@@ -3,14 +3,14 @@
 A line is the set of its tokens. With all tokens in one order, rarest first, two similar lines share a
 token among the first few of each (Xiao et al., 2008), so only these *prefixes* are joined. Length,
 positional and bitmap filters (Sandes et al., 2020) then bound the number of tokens in which a pair
-differs, and what passes is verified on the full sets.
+differs, and what passes is verified on the full sets. The filters see 32-bit hashes of each line's distinct
+tokens. Tokens that share a hash only make lines look closer, so no match is lost to them.
 
-One earlier match condemns a line, so the pairs of a group are never listed. Copies collapse first. A semi
-join keeps the lines that have any candidate. These try a few of the earliest lines under each token, and
+One earlier match condemns a line, so the pairs of a group are never listed. Copies collapse first. Semi
+joins keep the lines that have any candidate. These try a few of the earliest lines under each token, and
 only those still standing are compared with all the rest.
 """
 
-from collections.abc import Callable
 from fractions import Fraction
 from functools import reduce
 from operator import or_
@@ -28,11 +28,13 @@ RARITY_BITS = 22
 LINES_PER_BUCKET = 4096
 
 _OTHER_BLANKS = "\t\x0b\x0c\r"
+_DIGEST = ["digest", "second_digest"]
 _EARLIEST_TRIED = 4
 _LEVELS_PER_DOUBLING = 3
-_PAGE_BITS = 10
+_ROWS_PER_PAGE = 4096
 _SHORT_LINE_TOKENS = 64
 _SKETCH = ["size", "parity", "half_parity"]
+_SLOTS_PER_ROW = 8
 
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.8, lines_per_bucket: int = LINES_PER_BUCKET) -> DataFrame:
@@ -65,30 +67,30 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, lines_per_bucket: in
 
     Earlier means a smaller doc_id, or the same document and a smaller number, so of equal lines the first
     stays. The earlier line counts even if it goes itself. Line feeds part lines, other ASCII blanks part
-    tokens, and case matters. A line without tokens matches nothing. Filters use 56-bit token hashes.
+    tokens, and case matters. A line without tokens matches nothing.
     """
     similarity = Fraction(str(threshold))
     if not 0 < similarity <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     texts = texts_of(docs)
     with Workspace(docs.sparkSession) as workspace:
-        lines = _lines(spread(texts))
-        prefixes = workspace.store(_prefixes(lines, *_rarity_levels(lines, workspace), similarity))
-        copies = workspace.store(_later_copies(prefixes))
-        postings = _postings(prefixes.join(broadcast_if_small(copies.select("line_id")), "line_id", "left_anti"))
-        suspected = workspace.store(
-            _with_any_candidate(postings, similarity, lines_per_bucket)
-            .groupBy("line_id")
-            .agg(F.collect_list(F.struct("token", "position")).alias("prefix"))
-        )
-        suspects = workspace.store(fetch(prefixes.drop("digest", "prefix"), suspected, "line_id"))
-        sets = workspace.store(_token_sets(texts, suspects, workspace))
-        early = workspace.store(_verified(_pairs_with_earliest(suspects, similarity), sets, similarity))
-        standing = suspects.join(broadcast_if_small(early.select("line_id")), "line_id", "left_anti")
-        late = _verified(_pairs_with_all(standing, suspects, similarity, lines_per_bucket), sets, similarity)
+        with Workspace(docs.sparkSession) as until_ranked:
+            lines = until_ranked.store(_hashed_lines(spread(texts)))
+            copies = workspace.store(_later_copies(lines))
+            originals = _without(lines, copies)
+            prefixes = workspace.store(_prefixes(originals, *_rarity_levels(originals, until_ranked), similarity))
+        suspects = workspace.store(_suspects(prefixes, similarity, lines_per_bucket, workspace))
+        wording = workspace.store(_wording(texts, suspects, workspace))
+        early = workspace.store(_verified(_pairs_with_earliest(suspects, similarity), wording, similarity))
+        standing = _without(suspects, early)
+        late = _verified(_pairs_with_all(standing, suspects, similarity, lines_per_bucket), wording, similarity)
         return stored(copies.unionByName(early).unionByName(late).select("place.*"))
 
 
+def _without(lines: DataFrame, removed: DataFrame) -> DataFrame:
+    return lines.join(broadcast_if_small(removed.select("line_id")), "line_id", "left_anti")
+
+
 def _split_lines(text: Column) -> Column:
     """The lines of a text, with a space for any other blank. Splitting at one character needs no slow pattern."""
     has_other_blanks = reduce(or_, map(text.contains, _OTHER_BLANKS))
@@ -96,23 +98,50 @@ def _split_lines(text: Column) -> Column:
     return F.split(F.when(has_other_blanks, spaced).otherwise(text), "\n")
 
 
-def _lines(texts: DataFrame) -> DataFrame:
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    """Per line with tokens: line_id (fixed once stored), place, a digest, its size, its bitmap and its token hashes.
+
+    Each token flips one bit of `parity`. In a long line, half of the tokens flip that bit of `half_parity`
+    too, which makes a bitmap of 128 bits out of the two.
+    """
+
+    def flip(bits: Column, token: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), token))
+
+    def sketch(tokens: Column) -> Column:
+        none = F.lit(0).cast("bigint")
+        half = F.aggregate(tokens, none, lambda bits, token: F.when(token < 0, flip(bits, token)).otherwise(bits))
+        return F.struct(
+            F.size(tokens).alias("size"),
+            F.aggregate(tokens, none, flip).alias("parity"),
+            F.when(F.size(tokens) > _SHORT_LINE_TOKENS, half).alias("half_parity"),
+            tokens.alias("tokens"),
+        )
+
     lines = texts.select("doc_id", F.posexplode(_split_lines(F.col("text"))).alias("line_no", "line"))
-    return lines.where(F.trim("line") != "")
+    hashes = F.transform(F.array_except(F.split("line", " "), F.array(F.lit(""))), lambda token: F.hash(token))
+    hashed = lines.select(
+        F.struct("doc_id", "line_no").alias("place"),
+        F.xxhash64("line").alias("digest"),
+        F.hash("line").alias("second_digest"),
+        F.inline(F.transform(F.array(hashes), sketch)),
+    )
+    return hashed.where("size > 0").withColumn("line_id", F.monotonically_increasing_id())
 
 
-def _token_sets(texts: DataFrame, lines: DataFrame, workspace: Workspace) -> DataFrame:
-    """(line_id, place, tokens) for the given lines."""
-    wanted = lines.groupBy("place.doc_id").agg(F.collect_list(F.struct("line_id", "place")).alias("wanted"))
+def _wording(texts: DataFrame, lines: DataFrame, workspace: Workspace) -> DataFrame:
+    """(line_id, place, size, line) for the given lines."""
+    wanted = lines.groupBy("place.doc_id").agg(F.collect_list(F.struct("line_id", "place", "size")).alias("wanted"))
     holders = fetch(texts, workspace.store(wanted), "doc_id")
-    holders = holders.select("wanted", _split_lines(F.col("text")).alias("lines"))
-    tokens = F.array_except(F.split(F.col("lines")[F.col("place.line_no")], " "), F.array(F.lit("")))
-    return holders.select("lines", F.inline("wanted")).select("line_id", "place", tokens.alias("tokens"))
+    holders = holders.select("wanted", _split_lines(F.col("text")).alias("lines")).select("lines", F.inline("wanted"))
+    return holders.withColumn("line", F.col("lines")[F.col("place.line_no")]).drop("lines")
 
 
 def _later_copies(lines: DataFrame) -> DataFrame:
-    firsts = lines.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-    later = lookup(lines, firsts.where("copies > 1"), "digest").where(F.col("place") > F.col("first"))
+    """The lines that repeat one verbatim. A place is made a number, since Spark would sort to find the least struct."""
+    place = F.col("place.doc_id").cast("decimal(20,0)") * 2**31 + F.col("place.line_no")
+    firsts = lines.groupBy(*_DIGEST).agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+    later = lookup(lines, firsts.where("copies > 1"), _DIGEST).where(place > F.col("first"))
     return later.select("line_id", "place")
 
 
@@ -126,69 +155,35 @@ def _rarity_levels(lines: DataFrame, workspace: Workspace) -> tuple[Column, int]
 
     Any order of tokens gives the same result, so tokens that share a slot only cost some pruning.
     """
-    tokens = lines.select(F.explode(F.split("line", " ")).alias("token"))
-    counts = workspace.store(tokens.groupBy(_slot(F.xxhash64("token"), 2**RARITY_BITS - 1)).count())
-    mask = 2 ** min((8 * counts.count()).bit_length(), RARITY_BITS) - 1
-    unused = lines.sparkSession.range(mask + 1).select(F.col("id").cast("int"), F.lit(0).cast("bigint"))
-    totals = counts.union(unused).groupBy(_slot(F.col("slot"), mask)).agg(_level(F.sum("count")).alias("level"))
-    in_order = F.sort_array(F.collect_list(F.col("slot").cast("bigint") * 128 + F.col("level")))
-    pages = totals.groupBy(F.shiftright("slot", _PAGE_BITS).alias("page")).agg(
-        F.transform(in_order, lambda entry: (entry % 128).cast("tinyint")).alias("levels")
-    )
-    table = pages.agg(F.flatten(F.sort_array(F.collect_list(F.struct("page", "levels")))["levels"]).alias("levels"))
-    return table.scalar(), mask
-
-
-def _slot(token: Column, mask: int) -> Column:
-    return token.bitwiseAND(mask).cast("int").alias("slot")
+    tokens = lines.select(F.explode("tokens").alias("token"))
+    counts = workspace.store(tokens.groupBy(F.col("token").bitwiseAND(2**RARITY_BITS - 1).alias("slot")).count())
+    mask = 2 ** min((_SLOTS_PER_ROW * (counts.count() + 1)).bit_length(), RARITY_BITS) - 1
+    slot = F.col("slot").bitwiseAND(mask)
+    one_of_each_row = lines.sparkSession.range(0, mask + 1, _SLOTS_PER_ROW).withColumn("count", F.lit(0))
+    totals = [F.sum(F.when(slot % _SLOTS_PER_ROW == place, F.col("count"))) for place in range(_SLOTS_PER_ROW)]
+    rows = counts.union(one_of_each_row).groupBy(F.floor(slot / _SLOTS_PER_ROW).alias("number"))
+    rows = rows.agg(F.array(*[_level(total).cast("tinyint") for total in totals]).alias("levels"))
+    end_to_end = F.flatten(F.sort_array(F.collect_list(F.struct("number", "levels")))["levels"]).alias("levels")
+    pages = rows.groupBy(F.floor(F.col("number") / _ROWS_PER_PAGE).alias("page")).agg(end_to_end)
+    return pages.withColumnRenamed("page", "number").agg(end_to_end).scalar(), mask
 
 
 def _prefixes(lines: DataFrame, levels: Column, mask: int, similarity: Fraction) -> DataFrame:
-    """Per line: line_id (fixed once stored), place, a digest of its text, its size, its bitmap and its prefix.
-
-    A prefix token is a hash led by its level. Each token flips one bit of `parity`. In a long line, half of
-    the tokens flip that bit of `half_parity` too, which makes a bitmap of 128 bits out of the two.
-    """
+    """Per line: line_id, place, its size, its bitmap and its prefix. A prefix token is a hash led by its level."""
 
     def ranked(token: Column) -> Column:
-        level = F.col("levels")[token.bitwiseAND(mask).cast("int")]
-        return F.shiftleft(F.coalesce(level, F.lit(0).cast("bigint")), 56).bitwiseOR(F.shiftrightunsigned(token, 8))
-
-    def sketch(tokens: Column) -> Column:
-        def flipped(bit_of: Callable[[Column], Column]) -> Column:
-            def flip(bits: Column, token: Column) -> Column:
-                return bits.bitwiseXOR(F.call_function("shiftleft", bit_of(token), F.hash(token)))
+        level = F.col("levels")[token.bitwiseAND(mask)].cast("bigint")
+        # Spark sorts an array much faster if its type rules out nulls.
+        return F.coalesce(F.shiftleft(level, 32) + token, F.lit(0))
 
-            return F.aggregate(tokens, F.lit(0).cast("bigint"), flip)
+    prefix = F.slice(F.sort_array(F.transform("tokens", ranked)), 1, _share_of_size(1 - similarity) + 1)
+    return lines.withColumn("levels", levels).select("line_id", "place", *_SKETCH, prefix.alias("prefix"))
 
-        is_long = F.size(tokens) > _SHORT_LINE_TOKENS
-        return F.struct(
-            F.size(tokens).alias("size"),
-            flipped(lambda _: F.lit(1).cast("bigint")).alias("parity"),
-            F.when(is_long, flipped(lambda token: F.shiftrightunsigned(token, 63))).alias("half_parity"),
-            F.transform(tokens, ranked).alias("ranked"),
-        )
 
-    hashes = F.transform(F.split("line", " "), lambda token: F.xxhash64(token))
-    sets = lines.select(
-        F.struct("doc_id", "line_no").alias("place"),
-        F.struct(F.xxhash64("line"), F.hash("line")).alias("digest"),
-        F.array_except(hashes, F.array(F.xxhash64(F.lit("")))).alias("tokens"),
-    )
-    # Lambdas read an array that another lambda made much faster than one that lies in a row.
-    sketch_of_set = F.transform(F.array(F.transform("tokens", lambda token: token)), sketch)[0]
-    sketched = sets.withColumn("levels", levels).select("place", "digest", sketch_of_set.alias("sketch"))
-    size = F.col("sketch.size").cast("bigint")
-    length = F.floor(size * (similarity.denominator - similarity.numerator) / similarity.denominator) + 1
-    prefix = F.slice(F.sort_array("sketch.ranked"), 1, length.cast("int")).alias("prefix")
-    line_id = F.monotonically_increasing_id().alias("line_id")
-    return sketched.select(line_id, "place", "digest", *[f"sketch.{name}" for name in _SKETCH], prefix)
-
-
-def _postings(prefixes: DataFrame) -> DataFrame:
-    """One row per prefix token, but for those that occur only once."""
-    postings = prefixes.select("line_id", *_SKETCH, F.posexplode("prefix").alias("position", "token"))
-    return postings.where(F.shiftright("token", 56) > 0)
+def _share_of_size(share: Fraction) -> Column:
+    """That share of a line's tokens, rounded down."""
+    scaled = F.col("size").cast("bigint") * share.numerator
+    return F.call_function("div", scaled, F.lit(share.denominator)).cast("int")
 
 
 def _may_match(similarity: Fraction) -> Column:
@@ -210,12 +205,27 @@ def _may_match(similarity: Fraction) -> Column:
     return allows(by_length) & allows(by_bitmap) & allows(by_position)
 
 
-def _with_any_candidate(postings: DataFrame, similarity: Fraction, lines_per_bucket: int) -> DataFrame:
-    """The postings that pass the filters with another line's, and those of tokens too common to join at once."""
-    is_common = F.shiftright("token", 56) > _level(F.lit(lines_per_bucket))
-    own, other = (postings.where(~is_common).alias(side) for side in ("own", "other"))
-    meet = F.expr("own.token = other.token") & _may_match(similarity) & F.expr("own.line_id != other.line_id")
-    return own.join(other.hint("merge"), meet, "left_semi").union(postings.where(is_common))
+def _suspects(prefixes: DataFrame, similarity: Fraction, lines_per_bucket: int, workspace: Workspace) -> DataFrame:
+    """The lines with any candidate, and of their prefix the tokens that have one or are too common to join at once.
+
+    The first token that similar lines share lies in about the first half of the shorter one's prefix. So whole
+    prefixes probe only these leading parts, and the few postings that find a partner then look for all of theirs.
+    """
+
+    def meeting(postings: DataFrame, partners: DataFrame, sizes: str) -> DataFrame:
+        meet = F.expr(f"own.token = other.token AND {sizes} AND own.line_id != other.line_id") & _may_match(similarity)
+        return postings.alias("own").join(partners.alias("other").hint("merge"), meet, "left_semi")
+
+    postings = prefixes.select("line_id", *_SKETCH, F.posexplode("prefix").alias("position", "token"))
+    level, most = F.shiftright(F.col("token") + 2**31, 32), _level(F.lit(lines_per_bucket))
+    shared = postings.where(level.between(1, most))
+    leading = shared.where(F.col("position") <= _share_of_size((1 - similarity) / (1 + similarity)))
+    longer = workspace.store(meeting(shared, leading, "own.size >= other.size"))
+    probed = leading.join(broadcast_if_small(longer.select("token")), "token", "left_semi")
+    shorter = meeting(probed, longer, "own.size < other.size")
+    found = longer.unionByName(shorter).unionByName(postings.where(level > most))
+    by_line = found.groupBy("line_id").agg(F.collect_set(F.struct("token", "position")).alias("prefix"))
+    return fetch(prefixes.drop("prefix"), workspace.store(by_line), "line_id")
 
 
 def _suspect_postings(suspects: DataFrame) -> DataFrame:
@@ -248,11 +258,11 @@ def _pairs_with_all(standing: DataFrame, suspects: DataFrame, similarity: Fracti
     return _candidates(probes.drop("parts"), index.drop("parts"), ["token", "part"], similarity)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+def _verified(pairs: DataFrame, wording: DataFrame, similarity: Fraction) -> DataFrame:
     """(line_id, place) of the lines that are truly similar to one of their candidates."""
-    others = sets.select(F.col("line_id").alias("other_line_id"), F.col("tokens").alias("other_tokens"))
-    both = lookup(lookup(pairs, sets.hint("merge"), "line_id"), others.hint("merge"), "other_line_id")
-    common = F.size(F.array_intersect("tokens", "other_tokens")).cast("bigint")
-    sizes = F.size("tokens").cast("bigint") + F.size("other_tokens")
+    others = wording.select(*[F.col(name).alias(f"other_{name}") for name in ("line_id", "size", "line")])
+    both = lookup(lookup(pairs, wording.hint("merge"), "line_id"), others.hint("merge"), "other_line_id")
+    shared = F.array_remove(F.array_intersect(F.split("line", " "), F.split("other_line", " ")), "")
+    common, sizes = F.size(shared).cast("bigint"), F.col("size").cast("bigint") + F.col("other_size")
     is_similar = common * (similarity.denominator + similarity.numerator) >= sizes * similarity.numerator
     return both.where(is_similar).select("line_id", "place").distinct()
