@@ -12,6 +12,7 @@ from tillhouse.sources.filesystem import FileSystem
 # The most rows of a few numbers each that are ever broadcast. Larger tables are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
+_PLAIN_PAGES = {"parquet.enable.dictionary": "false", "parquet.size.statistics.enabled": "false"}
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -65,14 +66,16 @@ class Workspace:
         for folder in self._folders:
             FileSystem(self._spark, folder).remove_folder(folder)
 
-    def store(self, frame: DataFrame) -> DataFrame:
+    def store(self, frame: DataFrame, compressed: bool = True) -> DataFrame:
+        """Compute `frame` into a table. One that holds mostly hashes hardly shrinks, and is better not `compressed`."""
         self._folders.append(scratch_folder(self._spark, "corpus"))
-        return _write(frame, self._folders[-1])
+        return _write(frame, self._folders[-1], compressed)
 
 
-def _write(frame: DataFrame, folder: str) -> DataFrame:
+def _write(frame: DataFrame, folder: str, compressed: bool = True) -> DataFrame:
+    codec = "zstd" if compressed else "uncompressed"
     with releasing_shuffles(frame.sparkSession):
-        frame.write.option("parquet.enable.dictionary", "false").parquet(folder, compression="zstd")
+        frame.write.options(**_PLAIN_PAGES).parquet(folder, compression=codec)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 

@@ -75,10 +75,11 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, lines_per_bucket: in
     texts = texts_of(docs)
     with Workspace(docs.sparkSession) as workspace:
         with Workspace(docs.sparkSession) as until_ranked:
-            lines = until_ranked.store(_hashed_lines(spread(texts)))
+            lines = until_ranked.store(_hashed_lines(spread(texts)), compressed=False)
             copies = workspace.store(_later_copies(lines))
             originals = _without(lines, copies)
-            prefixes = workspace.store(_prefixes(originals, *_rarity_levels(originals, until_ranked), similarity))
+            levels, mask = _rarity_levels(originals, until_ranked)
+            prefixes = workspace.store(_prefixes(originals, levels, mask, similarity), compressed=False)
         suspects = workspace.store(_suspects(prefixes, similarity, lines_per_bucket, workspace))
         wording = workspace.store(_wording(texts, suspects, workspace))
         early = workspace.store(_verified(_pairs_with_earliest(suspects, similarity), wording, similarity))
