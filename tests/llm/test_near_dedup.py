@@ -7,8 +7,9 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, values_by_id
 from tillhouse.llm.components import connected_components
+from tillhouse.llm.frames import Workspace
 from tillhouse.llm.minhash import HammingIndex
-from tillhouse.llm.near_dedup import near_duplicates
+from tillhouse.llm.near_dedup import _meetings, _tiles, near_duplicates
 from tillhouse.llm.queries import near_duplicate_groups
 from tillhouse.llm.tables import read_corpus_table
 
@@ -25,6 +26,18 @@ def test_groups_that_are_split_into_many_cells_lose_no_link(spark, odd_corpus):
     assert by_id(result, "component_id") == brute_force.near_duplicate_groups(values_by_id(odd_corpus), 5, Fraction(17, 20))
 
 
+def test_the_cells_of_a_huge_settled_group_meet_outsiders_but_not_each_other(spark):
+    group, unsettled, foreign = [(5, True, part) for part in range(1000)], (5, False, 0), (9, True, 0)
+    schema = "cell struct<hub: bigint, settled: boolean, part: bigint>, signature array<smallint>"
+    cells = spark.createDataFrame([(cell, [1, 2]) for cell in (*group, unsettled, foreign)], schema)
+    with Workspace(spark) as workspace:
+        meetings = _meetings(cells, HammingIndex(size=2, chunks=1, max_distance=0), workspace)
+        assert meetings.count() == 2 * 1002
+        tiles = [row.tile for row in _tiles(meetings).collect()]
+    expected = [(unsettled, cell) for cell in (unsettled, *group, foreign)] + [(cell, foreign) for cell in group]
+    assert sorted(tiles) == expected
+
+
 @pytest.mark.parametrize("index", [HammingIndex(), HammingIndex(size=32, bits=8, chunks=4, max_distance=11)])
 def test_signatures_within_the_distance_always_share_a_key(spark, index):
     """The errors are spread as evenly as they can be, which is the worst case. One more then escapes."""

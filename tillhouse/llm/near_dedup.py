@@ -59,7 +59,8 @@ def near_duplicates(
         candidates = workspace.store(with_shingles(fetch(texts, workspace.store(hubs), "doc_id"), shingle_words))
         compared = workspace.store(_compare_with_hub(candidates, similarity))
         spokes = compared.where("settled").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
-        others = _links_in_tiles(_cells(compared, shingles_per_cell, workspace), index, similarity)
+        cells = _cells(compared, shingles_per_cell, workspace)
+        others = _links_in_tiles(cells, _tiles(_meetings(cells, index, workspace)), index, similarity)
         components = connected_components(spokes.unionByName(others)).withColumnRenamed("node", "doc_id")
         grouped = distinct.join(components, "doc_id", "left").where("copies > 1 OR component IS NOT NULL")
         by_set = stored(grouped.select("set_id", F.coalesce("component", "doc_id").alias("component")))
@@ -105,17 +106,30 @@ def _cells(compared: DataFrame, shingles_per_cell: int, workspace: Workspace) ->
     return lookup(compared, split, ["hub", "settled"], "left").select(cell, "doc_id", "signature", "shingles")
 
 
-def _links_in_tiles(cells: DataFrame, index: HammingIndex, similarity: Fraction) -> DataFrame:
-    """Links (a, b) that, with those to the hubs, connect all that any link between candidates connects."""
+def _meetings(cells: DataFrame, index: HammingIndex, workspace: Workspace) -> DataFrame:
+    """(cell, other) for cells that share a key, in one order or both.
+
+    The hub with the most settled cells under a key does not probe with them. They are connected with each other,
+    and all other cells find them, so a huge group costs as many rows as it has cells and not their square.
+    """
+    further = index.keys(cells.where("cell.settled AND cell.part > 0"), "cell").distinct()
+    counted = further.groupBy("key", "cell.hub").count()
+    largest = workspace.store(counted.groupBy("key").agg(F.max_by("hub", "count").alias("settled_with")))
     postings = index.keys(cells, "cell").distinct()
-    left, right = F.col("left"), F.col("right")
-    tiles = (
-        postings.withColumnRenamed("cell", "left")
-        .join(postings.withColumnRenamed("cell", "right"), "key")
-        .where((left <= right) & ~((left["hub"] == right["hub"]) & left["settled"] & right["settled"]))
-        .select(F.struct(left, right).alias("tile"))
-        .distinct()
-    )
+    probes = postings.withColumn("settled_with", F.when(F.col("cell.settled"), F.col("cell.hub")))
+    probes = lookup(probes, broadcast_if_small(largest), ["key", "settled_with"], "left_anti")
+    return probes.join(postings.withColumnRenamed("cell", "other"), "key").select("cell", "other")
+
+
+def _tiles(meetings: DataFrame) -> DataFrame:
+    """Each pair of cells that meet, once, unless both are settled with one hub."""
+    apart = meetings.where("NOT (cell.hub = other.hub AND cell.settled AND other.settled)")
+    tile = F.struct(F.least("cell", "other").alias("left"), F.greatest("cell", "other").alias("right"))
+    return apart.select(tile.alias("tile")).distinct()
+
+
+def _links_in_tiles(cells: DataFrame, tiles: DataFrame, index: HammingIndex, similarity: Fraction) -> DataFrame:
+    """Links (a, b) that, with those to the hubs, connect all that any link between candidates connects."""
     sides = tiles.select("tile", F.explode(F.array_distinct(F.array("tile.left", "tile.right"))).alias("cell"))
     members = cells.hint("merge").join(sides, "cell").select(
         "tile",
