@@ -6,14 +6,18 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan_of
+from tests.support import NOON, assert_rows, checkout, frame, plan_of, product, write_file
 from tillhouse.operators import catalog, joins, requests
 from tillhouse.operators.ordering import top_per_group
+from tillhouse.plans.setup import init_store
 from tillhouse.queries import intake, models, recommendations, reports, storefront, warehouse
 from tillhouse.queries.shop import Shop
 from tillhouse.reports.overview import overview_kpis
 from tillhouse.sources import tables as T
 from tillhouse.sources.store import Store
+from tillhouse.streaming.carts import apply_cart_actions
+from tillhouse.streaming.feeds import Feed
+from tillhouse.streaming.intake import stream_order_intake
 
 
 @contextmanager
@@ -121,6 +125,55 @@ def test_a_very_late_copy_reads_only_the_receipts_around_it(spark, tmp_path):
     assert 0 < rows_scanned(fresh._jdf.queryExecution().executedPlan()) <= 2000
 
 
+@contextmanager
+def counting_reads(table):
+    """Yields a list that gets the number of rows scanned by each read of a stored table."""
+    counts, read = [], Store.read
+
+    def counting(store, wanted, *arguments, **options):
+        rows = read(store, wanted, *arguments, **options)
+        if wanted == table:
+            rows.collect()
+            counts.append(rows_scanned(rows._jdf.queryExecution().executedPlan()))
+        return rows
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Store, "read", counting)
+        yield counts
+
+
+def test_a_small_batch_with_a_very_late_copy_reads_little_of_the_cart_state(spark, tmp_path):
+    history = [(seq, NOON, f"cart {seq}", 1, "add") for seq in range(4000)]
+    store = Store(spark, tmp_path)
+    store.replace(T.PRODUCTS, frame(spark, T.PRODUCTS, [product(1)]))
+    apply_cart_actions(store, frame(spark, T.CART_ACTIONS, history))
+    with counting_reads(T.LIVE_CART_ACTIONS) as counts:
+        apply_cart_actions(store, frame(spark, T.CART_ACTIONS, [history[5], (4000, NOON, "cart 9", 1, "inc")]))
+    assert 0 < sum(counts) <= 200
+    assert_rows(store.read(T.CART_TOTALS).groupBy("cart_items").count(), [(1, 3999), (2, 1)])
+
+
+def test_a_small_batch_of_checkouts_reads_few_of_the_adopted_customers(spark, tmp_path):
+    feed = Feed(*(str(tmp_path / name) for name in ("landing", "store", "progress")))
+    # The accounts are made up for the test.
+    accounts = [(number, "Name", f"{number}@example.org", None, None, None) for number in range(4000)]
+    store = Store(spark, feed.store)
+    store.link(T.CUSTOMERS, write_file(tmp_path / "export", T.CUSTOMERS, accounts))
+    store.replace(T.PRODUCTS, frame(spark, T.PRODUCTS, [product(1)]))
+    store.commit()
+    init_store(spark, feed.store)
+
+    first, second = (checkout(seq, (1, 1), email=f"{seq}@example.org") for seq in (7, 3000))
+    write_file(feed.source, T.ORDER_REQUESTS, [first])
+    stream_order_intake(spark, feed).awaitTermination()
+    write_file(feed.source, T.ORDER_REQUESTS, [first, second])
+    with counting_reads(T.CUSTOMERS) as counts:
+        stream_order_intake(spark, feed).awaitTermination()
+    assert 0 < sum(counts) <= 100
+    assert_rows(Store(spark, feed.store).read(T.ORDERS).select("customer_id"), [(7,), (3000,)])
+    assert_rows(Store(spark, feed.store).read(T.CUSTOMERS), accounts)
+
+
 def test_filtering_parsed_requests_does_not_parse_them_again(spark, small_shop):
     parsed = requests.parse_event_requests(Shop(spark, small_shop).read(T.EVENT_REQUESTS))
     filtered = parsed.where("reason IS NULL AND product_id > 0")

@@ -102,6 +102,17 @@ def test_upserts_and_deletes_apply_in_order_across_compaction(spark, tmp_path, m
         assert_rows(Store(spark, tmp_path).read(NOTES), expected.items())
 
 
+def test_a_lookup_finds_its_rows_wherever_they_were_written(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "COMPACT_AFTER", 2)
+    table, store = Table("notes", NOTES.schema, key=("id",), looked_up_by="text"), Store(spark, tmp_path)
+    store.replace(table, notes(spark, (1, "a"), (2, "b"), (3, None), (4, "a")))
+    for number in (5, 6, 7):
+        store.append(table, notes(spark, (number, "a")))
+    store.upsert(table, notes(spark, (2, "a")), deleted=notes(spark, (4, None)))
+    found = store.read(table, near=notes(spark, (0, "a"), (0, None)))
+    assert_rows(found, [(1, "a"), (2, "a"), (3, None), (5, "a"), (6, "a"), (7, "a")])
+
+
 def test_the_last_id_follows_every_kind_of_write(spark, tmp_path):
     store = Store(spark, tmp_path)
     store.replace(NOTES, notes(spark))

@@ -80,8 +80,9 @@ def apply_order_requests(store: Store, log: DataFrame, require_contact: bool = F
     last_customer, last_order, last_line, last_event = concurrently(
         store.spark, [partial(store.last_id, t) for t in (T.CUSTOMERS, T.ORDERS, T.ORDER_ITEMS, T.EVENTS)]
     )
+    customers = store.read(T.CUSTOMERS, near=confirmed.select(F.col("customer_email").alias("email")))
     buyers, found = materialize_measuring(
-        fulfilment.resolve_buyers(confirmed, store.read(T.CUSTOMERS), last_customer), new=F.count_if("is_new")
+        fulfilment.resolve_buyers(confirmed, customers, last_customer), new=F.count_if("is_new")
     )
     numbered = fulfilment.with_order_ids(confirmed, last_order, last_line, seen["orders"])
     placed = materialize(fulfilment.with_customer_ids(numbered, buyers))

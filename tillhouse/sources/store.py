@@ -8,12 +8,14 @@ folders. A job that stops before that leaves the previous version whole. Nothing
 import json
 import uuid
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.runtime import constant_rows
+from tillhouse.sources.buckets import BUCKET, may_hold, with_buckets
 from tillhouse.sources.filesystem import FileSystem
 from tillhouse.sources.tables import Table
 
@@ -71,13 +73,16 @@ class Store:
         """The tables and models held."""
         return sorted(self._entries)
 
-    def read(self, table: Table, missing_ok: bool = False) -> DataFrame:
-        """A table's current rows. With `missing_ok`, a table that was never written is empty."""
+    def read(self, table: Table, missing_ok: bool = False, near: DataFrame | None = None) -> DataFrame:
+        """A table's current rows. With `missing_ok`, a table that was never written is empty.
+
+        `near` holds values of the column that the table is `looked_up_by`. Partitions without any are left out.
+        """
         table = table.as_stored()
         if missing_ok and table not in self:
             return constant_rows(self.spark, table.schema)
         entry = self._entry(table.name)
-        rows = self._scan(table.schema, entry.folders)
+        rows = self._rows(table, entry.folders, near)
         if table.partition_by:
             rows = table.conform(rows)
         if not entry.upserts:
@@ -101,9 +106,13 @@ class Store:
             raise MissingTableError(f"There is no {table.name} at {path}.")
         self._entries[table.name] = _Entry(files.absolute(path))
 
+    def is_linked(self, table: Table) -> bool:
+        """Whether a table still rests on the files that it was linked to."""
+        return ":/" in self._entry(table.name).base
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as read back."""
-        self._entries[table.name] = _Entry(self._write(table, table.as_stored().conform(rows)))
+        self._entries[table.name] = _Entry(self._write(table, table.as_stored().conform(rows), in_bulk=True))
         return self.read(table)
 
     def append(self, table: Table, rows: DataFrame, last_id: int | None = None) -> None:
@@ -119,7 +128,7 @@ class Store:
             # Only folders of like size are merged, so a row is rewritten a logarithmic number of times.
             while len(appends) >= COMPACT_AFTER and appends[-COMPACT_AFTER][1] == appends[-1][1]:
                 folders, sizes = zip(*appends[-COMPACT_AFTER:])
-                merged = self._write(table, self._scan(table.schema, folders))
+                merged = self._write(table, self._rows(table, folders), in_bulk=True)
                 appends[-COMPACT_AFTER:] = [(merged, sum(sizes))]
         self._entry(table.name).last_id = last_id
 
@@ -195,7 +204,17 @@ class Store:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(*map(self._resolve, folders))
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        folder = f"{table.name}/{uuid.uuid4().hex}"
-        rows.write.partitionBy(*table.partition_by).parquet(self._resolve(folder))
+    def _rows(self, table: Table, folders: list[str], near: DataFrame | None = None) -> DataFrame:
+        if not table.looked_up_by:
+            return self._scan(table.schema, folders)
+        # Spark finds partitions only under one root at a time.
+        rows = reduce(DataFrame.union, [self._scan(f"{table.schema}, {BUCKET} int", [folder]) for folder in folders])
+        return (rows if near is None else rows.where(may_hold(near, table.looked_up_by))).drop(BUCKET)
+
+    def _write(self, table: Table, rows: DataFrame, in_bulk: bool = False) -> str:
+        """Only writes `in_bulk` are dealt into buckets, which would make many tiny files of a single batch."""
+        folder, partitions = f"{table.name}/{uuid.uuid4().hex}", table.partition_by
+        if in_bulk and table.looked_up_by:
+            rows, partitions = with_buckets(rows, table.looked_up_by), (*partitions, BUCKET)
+        rows.write.partitionBy(*partitions).parquet(self._resolve(folder))
         return folder

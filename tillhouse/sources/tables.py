@@ -14,6 +14,7 @@ class Table:
     """A table's name and schema in DDL. Without a schema, it has whatever columns it is written with.
 
     `key` identifies a row for upserts; `partition_by` names columns that readers can skip files by.
+    `looked_up_by` names the column by which small batches find their rows in it.
     `widened` gives columns a larger type in a store than in exports, to hold whatever intake computes.
     """
 
@@ -21,6 +22,7 @@ class Table:
     schema: str | None = None
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    looked_up_by: str | None = None
     widened: str | None = None
 
     def as_stored(self) -> "Table":
@@ -49,6 +51,7 @@ PRODUCTS = Table(
 CUSTOMERS = Table(
     "shop_customers",
     "id bigint, name string, email string, country string, city string, created_at timestamp_ntz",
+    looked_up_by="email",
 )
 ORDERS = Table(
     "shop_orders",
@@ -187,7 +190,10 @@ CART_TOTALS = Table(
     key=("cart_id",),
 )
 LIVE_CART_ACTIONS = Table(
-    "live_cart_actions", "seq bigint, cart_id string, product_id bigint, action string", key=("seq",)
+    "live_cart_actions",
+    "seq bigint, cart_id string, product_id bigint, action string",
+    key=("seq",),
+    looked_up_by="cart_id",
 )
 MERGED_ORDER_LINES = Table("merged_order_lines", "id bigint, order_id bigint, product_id bigint")
 

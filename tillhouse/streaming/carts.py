@@ -27,8 +27,8 @@ def stream_cart_totals(spark: SparkSession, feed: Feed) -> StreamingQuery:
 def apply_cart_actions(store: Store, actions: DataFrame) -> None:
     """Replay the carts that `actions` touch, then insert, update or delete their totals."""
     touched = actions.select("cart_id").distinct()
-    earlier = lookup(store.read(LIVE_CART_ACTIONS, missing_ok=True), touched, "cart_id", "left_semi")
-    earlier = materialize(earlier)
+    nearby = store.read(LIVE_CART_ACTIONS, missing_ok=True, near=actions)
+    earlier = materialize(lookup(nearby, touched, "cart_id", "left_semi"))
     live, seen = materialize_measuring(live_actions(earlier.unionByName(LIVE_CART_ACTIONS.conform(actions))))
 
     def update_totals() -> None:

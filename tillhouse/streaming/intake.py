@@ -2,11 +2,12 @@
 
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.plans.intake import apply_event_requests, apply_order_requests
-from tillhouse.sources.tables import EVENT_REQUESTS, ORDER_REQUESTS
+from tillhouse.sources.store import Store
+from tillhouse.sources.tables import CUSTOMERS, EVENT_REQUESTS, ORDER_REQUESTS
 from tillhouse.streaming.feeds import Feed
 
 
@@ -21,4 +22,12 @@ def stream_order_intake(spark: SparkSession, feed: Feed, require_contact: bool =
     If files arrive in `seq` order, the result is that of one batch run. A request that comes after
     later ones were judged meets the stock that they left.
     """
-    return feed.start(feed.read(spark, ORDER_REQUESTS), partial(apply_order_requests, require_contact=require_contact))
+    return feed.start(feed.read(spark, ORDER_REQUESTS), partial(_apply_checkouts, require_contact))
+
+
+def _apply_checkouts(require_contact: bool, store: Store, log: DataFrame) -> None:
+    """Adopted customers are first copied into buckets, once, so that no later batch has to scan them all."""
+    if store.is_linked(CUSTOMERS):
+        store.replace(CUSTOMERS, store.read(CUSTOMERS))
+        store.commit()
+    apply_order_requests(store, log, require_contact)
