@@ -22,6 +22,7 @@ def test_the_lines_that_go_are_those_of_comparing_all_pairs(spark, request, exec
     expected |= {key: (None, 0, 0) for key, text in rows_of(folder, "documents") if text is None and key is not None}
     assert by_id(deduplicated_lines(spark, folder), "text", "n_lines", "n_removed") == expected
     assert executed_plans and not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(executed_plans))
+    assert not re.search(r"\[id=#\d+\] AS levels", "".join(executed_plans)), "every row carries the rarity table"
 
 
 @pytest.mark.parametrize("threshold, lines_per_bucket", [("0.8", 4096), ("0.6", 8)])

@@ -1,7 +1,7 @@
 """DataFrame plumbing for corpus-sized tables: clean keys, lineage cuts and joins that spare the texts."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from tillhouse.sources.filesystem import FileSystem
 # The most rows of a few numbers each that are ever broadcast. Larger tables are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
+_FLAT_LISTS = "spark.sql.parquet.writeLegacyFormat"
 _PLAIN_PAGES = {"parquet.enable.dictionary": "false", "parquet.size.statistics.enabled": "false"}
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -37,14 +38,18 @@ def or_empty(column: Column | str) -> Column:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of each action inside when it ends, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(setting, before)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark drop the shuffle files of each action inside when it ends, not at some later garbage collection."""
+    return _switched_on(spark, _SHUFFLE_CLEANUP)
 
 
 def stored(frame: DataFrame) -> DataFrame:
@@ -66,14 +71,18 @@ class Workspace:
         for folder in self._folders:
             FileSystem(self._spark, folder).remove_folder(folder)
 
-    def store(self, frame: DataFrame, compressed: bool = True) -> DataFrame:
-        """Compute `frame` into a table. One that holds mostly hashes hardly shrinks, and is better not `compressed`."""
+    def store(self, frame: DataFrame, codec: str = "zstd") -> DataFrame:
+        """Compute `frame` into a table."""
         self._folders.append(scratch_folder(self._spark, "corpus"))
-        return _write(frame, self._folders[-1], compressed)
+        return _write(frame, self._folders[-1], codec)
+
+    def store_hashes(self, frame: DataFrame) -> DataFrame:
+        """`store` for arrays of hashes. They do not compress, and Parquet's two-level lists cost less per element."""
+        with _switched_on(self._spark, _FLAT_LISTS):
+            return self.store(frame, "uncompressed")
 
 
-def _write(frame: DataFrame, folder: str, compressed: bool = True) -> DataFrame:
-    codec = "zstd" if compressed else "uncompressed"
+def _write(frame: DataFrame, folder: str, codec: str = "zstd") -> DataFrame:
     with releasing_shuffles(frame.sparkSession):
         frame.write.options(**_PLAIN_PAGES).parquet(folder, compression=codec)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)

@@ -18,7 +18,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import Workspace, broadcast_if_small, fetch, one_row_per, spread, stored, texts_of
+from tillhouse.llm.frames import Workspace, broadcast_if_small, fetch, one_row_per, or_empty, spread, stored, texts_of
 from tillhouse.operators.joins import lookup
 
 # Tokens are counted in at most 2 ** RARITY_BITS hash slots, so the table that orders them has a fixed bound.
@@ -44,14 +44,15 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, lines_per_bucket: int =
     left out, and rows that share one count once.
     """
     texts = one_row_per(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")), "doc_id")
-    cleaned = remove_lines(texts, repeated_lines(texts, threshold, lines_per_bucket))
+    cleaned = remove_lines(texts, _repeated_lines(texts, threshold, lines_per_bucket))
     return cleaned.select("doc_id", "text", "n_lines", "n_removed")
 
 
 def remove_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Take the distinct (doc_id, line_no) of `lines` out of the texts, and set n_lines and n_removed."""
-    gone, parts = F.col("_gone"), F.split("text", "\n")
+    gone, parts = F.col("_gone"), F.col("_parts")
     numbers = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), gone)
+    # A caller's filter on the text gets the split inlined. Bound to `once`, it still is not redone for every line.
     rest = F.transform(F.array(parts), lambda once: F.transform(numbers, lambda number: once[number]))[0]
     by_document = lines.groupBy("doc_id").agg(F.collect_list("line_no").alias("_gone"))
     changes = {
@@ -59,7 +60,8 @@ def remove_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
         "n_lines": F.coalesce(F.array_size(parts), F.lit(0)).cast("bigint"),
         "n_removed": F.coalesce(F.array_size(gone), F.lit(0)).cast("bigint"),
     }
-    return docs.drop("_gone").join(by_document, "doc_id", "left").withColumns(changes).drop("_gone")
+    joined = docs.drop("_gone").join(by_document, "doc_id", "left").withColumn("_parts", F.split("text", "\n"))
+    return joined.withColumns(changes).drop("_gone", "_parts")
 
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8, lines_per_bucket: int = LINES_PER_BUCKET) -> DataFrame:
@@ -69,17 +71,20 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, lines_per_bucket: in
     stays. The earlier line counts even if it goes itself. Line feeds part lines, other ASCII blanks part
     tokens, and case matters. A line without tokens matches nothing.
     """
+    return _repeated_lines(texts_of(docs), threshold, lines_per_bucket)
+
+
+def _repeated_lines(texts: DataFrame, threshold: float, lines_per_bucket: int) -> DataFrame:
     similarity = Fraction(str(threshold))
     if not 0 < similarity <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
-    texts = texts_of(docs)
-    with Workspace(docs.sparkSession) as workspace:
-        with Workspace(docs.sparkSession) as until_ranked:
-            lines = until_ranked.store(_hashed_lines(spread(texts)), compressed=False)
+    with Workspace(texts.sparkSession) as workspace:
+        with Workspace(texts.sparkSession) as until_ranked:
+            lines = until_ranked.store_hashes(_hashed_lines(spread(texts)))
             copies = workspace.store(_later_copies(lines))
             originals = _without(lines, copies)
             levels, mask = _rarity_levels(originals, until_ranked)
-            prefixes = workspace.store(_prefixes(originals, levels, mask, similarity), compressed=False)
+            prefixes = workspace.store_hashes(_prefixes(originals, levels, mask, similarity))
         suspects = workspace.store(_suspects(prefixes, similarity, lines_per_bucket, workspace))
         wording = workspace.store(_wording(texts, suspects, workspace))
         early = workspace.store(_verified(_pairs_with_earliest(suspects, similarity), wording, similarity))
@@ -100,7 +105,20 @@ def _split_lines(text: Column) -> Column:
 
 
 def _hashed_lines(texts: DataFrame) -> DataFrame:
-    """Per line with tokens: line_id (fixed once stored), place, a digest, its size, its bitmap and its token hashes.
+    """Per line with tokens: line_id (fixed once stored), place, a digest and the hashes of its distinct tokens."""
+    lines = texts.select("doc_id", F.posexplode(_split_lines(or_empty("text"))).alias("line_no", "line"))
+    tokens = F.array_except(F.split("line", " "), F.array(F.lit("")))
+    return lines.where(F.ltrim("line") != "").select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.struct("doc_id", "line_no").alias("place"),
+        F.xxhash64("line").alias("digest"),
+        F.hash("line").alias("second_digest"),
+        F.transform(tokens, lambda token: F.hash(token)).alias("tokens"),
+    )
+
+
+def _sketch(tokens: Column) -> list[Column]:
+    """A line's size and bitmap.
 
     Each token flips one bit of `parity`. In a long line, half of the tokens flip that bit of `half_parity`
     too, which makes a bitmap of 128 bits out of the two.
@@ -109,25 +127,10 @@ def _hashed_lines(texts: DataFrame) -> DataFrame:
     def flip(bits: Column, token: Column) -> Column:
         return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), token))
 
-    def sketch(tokens: Column) -> Column:
-        none = F.lit(0).cast("bigint")
-        half = F.aggregate(tokens, none, lambda bits, token: F.when(token < 0, flip(bits, token)).otherwise(bits))
-        return F.struct(
-            F.size(tokens).alias("size"),
-            F.aggregate(tokens, none, flip).alias("parity"),
-            F.when(F.size(tokens) > _SHORT_LINE_TOKENS, half).alias("half_parity"),
-            tokens.alias("tokens"),
-        )
-
-    lines = texts.select("doc_id", F.posexplode(_split_lines(F.col("text"))).alias("line_no", "line"))
-    hashes = F.transform(F.array_except(F.split("line", " "), F.array(F.lit(""))), lambda token: F.hash(token))
-    hashed = lines.select(
-        F.struct("doc_id", "line_no").alias("place"),
-        F.xxhash64("line").alias("digest"),
-        F.hash("line").alias("second_digest"),
-        F.inline(F.transform(F.array(hashes), sketch)),
-    )
-    return hashed.where("size > 0").withColumn("line_id", F.monotonically_increasing_id())
+    size, none = F.size(tokens), F.lit(0).cast("bigint")
+    half = F.aggregate(tokens, none, lambda bits, token: F.call_function("if", token < 0, flip(bits, token), bits))
+    values = size, F.aggregate(tokens, none, flip), F.when(size > _SHORT_LINE_TOKENS, half)
+    return [value.alias(name) for name, value in zip(_SKETCH, values)]
 
 
 def _wording(texts: DataFrame, lines: DataFrame, workspace: Workspace) -> DataFrame:
@@ -177,13 +180,15 @@ def _prefixes(lines: DataFrame, levels: Column, mask: int, similarity: Fraction)
         # Spark sorts an array much faster if its type rules out nulls.
         return F.coalesce(F.shiftleft(level, 32) + token, F.lit(0))
 
-    prefix = F.slice(F.sort_array(F.transform("tokens", ranked)), 1, _share_of_size(1 - similarity) + 1)
-    return lines.withColumn("levels", levels).select("line_id", "place", *_SKETCH, prefix.alias("prefix"))
+    tokens = F.col("tokens")
+    prefix = F.slice(F.sort_array(F.transform(tokens, ranked)), 1, _share_of(F.size(tokens), 1 - similarity) + 1)
+    # Only in a projection of its own is `levels` inlined. Beside other computed columns it is copied into every row.
+    return lines.withColumn("levels", levels).select("line_id", "place", *_sketch(tokens), prefix.alias("prefix"))
 
 
-def _share_of_size(share: Fraction) -> Column:
+def _share_of(size: Column, share: Fraction) -> Column:
     """That share of a line's tokens, rounded down."""
-    scaled = F.col("size").cast("bigint") * share.numerator
+    scaled = size.cast("bigint") * share.numerator
     return F.call_function("div", scaled, F.lit(share.denominator)).cast("int")
 
 
@@ -220,7 +225,7 @@ def _suspects(prefixes: DataFrame, similarity: Fraction, lines_per_bucket: int,
     postings = prefixes.select("line_id", *_SKETCH, F.posexplode("prefix").alias("position", "token"))
     level, most = F.shiftright(F.col("token") + 2**31, 32), _level(F.lit(lines_per_bucket))
     shared = postings.where(level.between(1, most))
-    leading = shared.where(F.col("position") <= _share_of_size((1 - similarity) / (1 + similarity)))
+    leading = shared.where(F.col("position") <= _share_of(F.col("size"), (1 - similarity) / (1 + similarity)))
     longer = workspace.store(meeting(shared, leading, "own.size >= other.size"))
     probed = leading.join(broadcast_if_small(longer.select("token")), "token", "left_semi")
     shorter = meeting(probed, longer, "own.size < other.size")
