@@ -4,7 +4,17 @@ import random
 import pytest
 
 from tests.llm import brute_force
-from tests.llm.corpora import as_documents, by_id, insulting, odd_tables, prose, rows_of, values_by_id, write_corpus
+from tests.llm.corpora import (
+    as_documents,
+    by_id,
+    edited,
+    insulting,
+    odd_tables,
+    prose,
+    rows_of,
+    values_by_id,
+    write_corpus,
+)
 from tillhouse.llm.queries import toxicity_scores
 from tillhouse.llm.toxicity import train_toxicity
 
@@ -17,6 +27,55 @@ def test_held_out_documents_are_classified_well(spark, sample_corpus):
     assert caught / (caught + missed) >= 0.9 and caught / (caught + wronged) >= 0.9
 
 
+@pytest.mark.parametrize("original, edits", [(3097, 0), (9369, 3)], ids=["exact", "near"])
+def test_copies_of_one_toxic_document_do_not_hide_the_others(spark, sample_corpus, tmp_path, original, edits):
+    folder, rng = os.path.join(os.path.dirname(sample_corpus), "sf0.1"), random.Random(3)
+    texts, labels = values_by_id(folder), dict(rows_of(folder, "labels"))
+    # The copies and their changed words are made up for the test. They are a third of the rows.
+    first = max(texts) + 1
+    copies = {first + number: edited(rng, texts[original], edits) for number in range(len(labels) // 2)}
+    tables = {"documents": {key: texts[key] for key in labels} | copies, "labels": labels | dict.fromkeys(copies, 1)}
+    skewed = write_corpus(tmp_path, {name: list(rows.items()) for name, rows in tables.items()})
+    predicted = by_id(toxicity_scores(spark, skewed).where("held_out"), "predicted")
+    outcomes = [(toxic, predicted[key]) for key, toxic in labels.items() if key in predicted]
+    caught, missed, wronged = (outcomes.count(outcome) for outcome in [(1, 1), (1, 0), (0, 1)])
+    assert caught / (caught + missed) >= 0.9 and caught / (caught + wronged) >= 0.9
+
+
+def test_every_telling_ngram_counts_however_many_there_are(spark):
+    rng = random.Random(11)
+    # The insults are random letters, made up for the test. Each of the last ten is in only three texts.
+    insults = ["".join(rng.choices("bcdfghjklmnpqrstvwxz", k=12)) for _ in range(310)]
+    used = [rng.choices(insults[:300], k=40) for _ in range(100)] + [[insult] * 2 for insult in insults[300:] * 3]
+    texts = [" ".join([prose(rng, 20), *words]) for words in used] + [prose(rng, 400) for _ in range(370)]
+    labels = spark.range(500).selectExpr("id AS doc_id", "id < 130 AS toxic")
+    model = train_toxicity(as_documents(spark, texts), labels)
+    unseen = as_documents(spark, [f"{prose(rng, 20)} {insult} {insult} {insult}" for insult in insults[300:]])
+    assert set(by_id(model.score(unseen), "predicted").values()) == {1}
+    assert len(model.buckets) > 20 * len(insults)
+
+
+def test_fitting_on_the_executors_gives_the_same_model(spark, monkeypatch):
+    rng = random.Random(7)
+    docs = as_documents(spark, [(insulting if number % 4 == 0 else prose)(rng, 60) for number in range(40)])
+    labels = spark.range(40).selectExpr("id AS doc_id", "id % 4 = 0 AS toxic")
+    local = train_toxicity(docs, labels)
+    monkeypatch.setattr("tillhouse.llm.toxicity._LOCAL_VALUES", 0)
+    monkeypatch.setattr("tillhouse.llm.toxicity._BLOCK_VALUES", 300)
+    dealt = train_toxicity(docs, labels)
+    assert local.weights.any()
+    assert [*dealt.weights, dealt.intercept] == pytest.approx([*local.weights, local.intercept], abs=1e-3)
+
+
+def test_near_copies_do_not_crowd_other_texts_out_of_the_sample(spark):
+    rng = random.Random(7)
+    texts, original = [(insulting if number % 4 == 0 else prose)(rng, 100) for number in range(100)], prose(rng, 100)
+    docs = as_documents(spark, texts + [edited(rng, original, 1) for _ in range(9900)])
+    labels = spark.range(10_000).selectExpr("id AS doc_id", "id < 100 AND id % 4 = 0 AS toxic")
+    model = train_toxicity(docs, labels, max_examples=40)
+    assert by_id(model.score(as_documents(spark, [insulting(rng, 100), prose(rng, 100)])), "predicted") == {0: 1, 1: 0}
+
+
 def test_every_odd_document_gets_a_score_that_no_held_out_label_moves(spark, odd_corpus, tmp_path):
     found, texts = by_id(toxicity_scores(spark, odd_corpus), "held_out", "score", "predicted"), values_by_id(odd_corpus)
     assert found.keys() == texts.keys()

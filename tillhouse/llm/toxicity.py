@@ -2,20 +2,25 @@
 
 A feature is the rate of an n-gram in the text, times the logarithm of how much more frequent it is in toxic
 than in clean texts. Rates, unlike presence, keep a long clean text from being condemned for a stray word.
-Spark counts the n-grams of all labelled texts, and logistic regression then weighs the telling ones.
+Spark counts the n-grams of all distinct labelled texts, and logistic regression then weighs every telling one.
+Copies are no new evidence, so a group of them weighs about as much as one text.
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillhouse.llm.arrays import GOLDEN, flat_lists
+from tillhouse.llm.arrays import GOLDEN, bounded_batches, combine, flat_lists, word_hashes
 from tillhouse.llm.frames import Workspace, broadcast_if_small, one_row_per, spread, texts_of
 from tillhouse.llm.tokenizing import strings
+from tillhouse.operators.joins import lookup
 
 NGRAM_LENGTHS = (3, 4, 5)
 HASH_BITS = 22
@@ -27,6 +32,18 @@ _PADDING_CHARACTERS = 600
 _LEAST_RATIO = 1.0
 _LEAST_EVIDENCE = 10.83
 
+# Near copies are recognised by the smallest hashes of their runs of words.
+_SHINGLE_WORDS = 5
+_SKETCH_SIZE = 32
+_SKETCH_BATCH_BYTES = 1 << 21
+
+# A text's weight is a multiple of this, so that weights add up to the same in any order.
+_WEIGHT_STEP = 2.0**-20
+
+# Sparse rows are fitted in this process up to so many values, and beyond that on the executors, in blocks.
+_LOCAL_VALUES = 5_000_000
+_BLOCK_VALUES = 1_000_000
+
 _NEWTON_STEPS = 50
 _GRADIENT_STEPS = 40
 
@@ -58,31 +75,80 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_features: int = 2048, max_examples: int = 20_000, penalty: float = 3.0
+    docs: DataFrame, labels: DataFrame, *, max_examples: int = 20_000, penalty: float = 3.0
 ) -> ToxicityModel:
     """Learn from the documents to which `labels` (doc_id, toxic) gives 0 or 1; other labels are ignored.
 
-    The ratios come from all of them, and the `max_features` n-grams with the strongest evidence are kept. The
-    weights are fitted on a repeatable random sample of at most `max_examples`, with an L2 `penalty`. A document
-    labelled both ways counts as toxic. Without both classes, every text gets the smoothed share of toxic
-    labels, and without any label it gets 1/3.
+    Within a class, equal texts count once and near copies share the weight of one text. The ratios come from
+    all distinct texts, and every telling n-gram is kept. The weights are fitted on a repeatable random sample of
+    at most `max_examples` of them, with an L2 `penalty`. A document labelled both ways counts as toxic. Without
+    both classes, every text gets the smoothed share of toxic texts, and without any label it gets 1/3.
     """
     known = labels.where(F.col("toxic").cast("int").isin(0, 1))
     known = one_row_per(known.select(F.col("doc_id").cast("bigint"), F.col("toxic").cast("int")), "doc_id")
     texts = texts_of(docs)
     with Workspace(docs.sparkSession) as workspace:
         known = workspace.store(known.join(texts, "doc_id", "left_semi"))
-        labelled = spread(texts).join(broadcast_if_small(known), "doc_id")
-        buckets, ratios = _telling_ngrams(labelled, max_features, workspace)
-        sample = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
-        examples = _features(spread(texts).join(sample, "doc_id"), buckets, ratios).toArrow().sort_by("doc_id")
-    toxic = np.asarray(examples["toxic"])
-    if not len(buckets) or len(set(toxic)) < 2:
-        return ToxicityModel(buckets, 0 * ratios, float(np.log((toxic.sum() + 0.5) / ((1 - toxic).sum() + 1))))
-    weights, intercept = _fit(examples, len(buckets), penalty)
+        distinct = _distinct_texts(spread(texts).join(broadcast_if_small(known), "doc_id"), workspace)
+        buckets, ratios = _telling_ngrams(spread(texts).join(broadcast_if_small(distinct), "doc_id"), workspace)
+        sample = _sample(distinct, max_examples, workspace)
+        sizes = dict(sample.groupBy("toxic").agg(F.sum(_weight())).collect())
+        if not len(buckets) or len(sizes) < 2:
+            return ToxicityModel(buckets, 0 * ratios, float(np.log((sizes.get(1, 0) + 0.5) / (sizes.get(0, 0) + 1))))
+        examples = workspace.store(_features(spread(texts).join(broadcast_if_small(sample), "doc_id"), buckets, ratios))
+        with _summing_over(examples) as total:
+            weights, intercept = _fit(total, len(buckets), penalty)
     return ToxicityModel(buckets, weights * ratios, intercept)
 
 
+def _distinct_texts(labelled: DataFrame, workspace: Workspace) -> DataFrame:
+    """(doc_id, toxic, copies) for the first document of each text and label.
+
+    `copies` estimates the size of its group of near copies: two thirds of the shingles in its sketch are in the
+    sketches of at least so many distinct texts of its class.
+    """
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches, "text", _SKETCH_BATCH_BYTES):
+            words, offsets = word_hashes(batch["text"])
+            sketches = [_sketch(words[start:end]) for start, end in zip(offsets, offsets[1:])]
+            yield batch.drop_columns("text").append_column("sketch", pa.array(sketches, pa.list_(pa.int64())))
+
+    digested = labelled.select("doc_id", "toxic", F.unhex(F.sha2("text", 256)).alias("digest"), "text")
+    sketched = digested.mapInArrow(sketch, "doc_id bigint, toxic int, digest binary, sketch array<bigint>")
+    firsts = sketched.groupBy("digest", "toxic").agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"))
+    firsts = workspace.store_hashes(firsts.drop("digest"))
+    postings = firsts.select("doc_id", "toxic", F.size("sketch").alias("size"), F.explode("sketch").alias("shingle"))
+    postings = postings.select("doc_id", "size", F.xxhash64("shingle", "toxic").alias("key"))
+    shared = postings.groupBy("key").count().where("count > 1")
+    copies = F.try_element_at(F.sort_array(F.collect_list("count"), False), F.ceil(2 * F.max("size") / 3).cast("int"))
+    groups = lookup(postings, shared, "key").groupBy("doc_id").agg(copies.alias("copies"))
+    return workspace.store(firsts.drop("sketch").join(groups, "doc_id", "left").fillna({"copies": 1}))
+
+
+def _sketch(words: np.ndarray) -> np.ndarray:
+    """The smallest hashes of a text's shingles. A text shorter than a shingle has none."""
+    shingles = words
+    for place in range(1, _SHINGLE_WORDS):
+        shingles = combine(shingles[:-1], words[place:])
+    return np.unique(shingles)[:_SKETCH_SIZE].astype(np.int64)
+
+
+def _weight() -> Column:
+    return (F.ceil(1 / _WEIGHT_STEP / F.col("copies")) * _WEIGHT_STEP).alias("weight")
+
+
+def _sample(distinct: DataFrame, size: int, workspace: Workspace) -> DataFrame:
+    """At most `size` texts. A group of near copies is as likely to be drawn as one text, so it crowds none out."""
+    rank = (F.xxhash64("doc_id") / 2.0**64 + 0.5) * F.col("copies")
+    sample = workspace.store(distinct.orderBy(rank, "doc_id").limit(size))
+    if distinct.count() <= size:
+        return sample
+    # Of a large group, about as many texts as the last rank are drawn, and they share its weight.
+    drawn = max(sample.agg(F.max(rank)).first()[0] or 1.0, 1.0)
+    return sample.withColumn("copies", F.least("copies", F.lit(drawn)))
+
+
 def _buckets(text: str) -> np.ndarray:
     """The hash bucket of every n-gram of the lower-cased text between two spaces."""
     characters = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4").astype(np.uint64)
@@ -102,20 +168,22 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
-def _telling_ngrams(labelled: DataFrame, max_features: int, workspace: Workspace) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets whose counts differ most surely between the classes, and their log-count ratios."""
+def _telling_ngrams(labelled: DataFrame, workspace: Workspace) -> tuple[np.ndarray, np.ndarray]:
+    """All buckets whose counts surely differ between the classes, and their log-count ratios."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        clean, toxic = by_label = np.zeros((2, 1 << HASH_BITS), np.int64)
+        clean, toxic = by_label = np.zeros((2, 1 << HASH_BITS))
         for batch in batches:
-            for text, label in zip(strings(batch["text"]), batch["toxic"].to_pylist()):
-                np.add.at(by_label[label], _buckets(text), 1)
+            labels, weights = batch["toxic"].to_pylist(), batch["weight"].to_pylist()
+            for text, label, weight in zip(strings(batch["text"]), labels, weights):
+                np.add.at(by_label[label], _buckets(text), weight)
         seen = np.flatnonzero(by_label.any(axis=0))
         yield pa.record_batch({"bucket": seen, "clean": clean[seen], "toxic": toxic[seen]})
 
     classes = ("clean", "toxic")
     sums = [F.sum(name).alias(name) for name in classes]
-    counts = labelled.mapInArrow(count, "bucket bigint, clean bigint, toxic bigint").groupBy("bucket").agg(*sums)
+    weighted = labelled.select("text", "toxic", _weight())
+    counts = weighted.mapInArrow(count, "bucket bigint, clean double, toxic double").groupBy("bucket").agg(*sums)
     counts = workspace.store(counts)
     totals = counts.agg(*sums).first()
     if not all(totals):
@@ -123,11 +191,11 @@ def _telling_ngrams(labelled: DataFrame, max_features: int, workspace: Workspace
     share = {name: totals[name] / sum(totals) for name in classes}
     # Two made-up occurrences, dealt by the size of the classes, leave an unseen n-gram with a ratio of 0.
     ratio = F.log((F.col("toxic") / share["toxic"] + 2) / (F.col("clean") / share["clean"] + 2))
-    seen = F.col("clean") + F.col("toxic")
-    evidence = 2 * sum(F.col(name) * F.log(F.greatest(name, F.lit(1)) / (seen * share[name])) for name in classes)
+    seen, least = F.col("clean") + F.col("toxic"), F.lit(_WEIGHT_STEP)
+    evidence = 2 * sum(F.col(name) * F.log(F.greatest(name, least) / (seen * share[name])) for name in classes)
     telling = counts.where((F.abs(ratio) >= _LEAST_RATIO) & (evidence >= _LEAST_EVIDENCE))
-    best = telling.orderBy(evidence.desc(), "bucket").limit(max_features).select("bucket", ratio).toArrow()
-    return np.asarray(best[0]), np.asarray(best[1])
+    found = telling.select("bucket", ratio.alias("ratio")).toArrow().sort_by("bucket")
+    return np.asarray(found["bucket"]), np.asarray(found["ratio"])
 
 
 def _features(labelled: DataFrame, buckets: np.ndarray, ratios: np.ndarray) -> DataFrame:
@@ -139,40 +207,92 @@ def _features(labelled: DataFrame, buckets: np.ndarray, ratios: np.ndarray) -> D
         for batch in batches:
             columns, values = [], []
             for text in strings(batch["text"]):
-                counts = np.bincount(number[_buckets(text)])[1:]
-                columns.append(held := np.flatnonzero(counts).astype(np.int32))
-                values.append((counts[held] * ratios[held] * _rate(text)).astype(np.float32))
+                numbers = number[_buckets(text)]
+                held, counts = np.unique(numbers[numbers > 0] - 1, return_counts=True)
+                columns.append(held)
+                values.append((counts * ratios[held] * _rate(text)).astype(np.float32))
             sparse = pa.array(columns, pa.list_(pa.int32())), pa.array(values, pa.list_(pa.float32()))
-            yield pa.record_batch([batch["doc_id"], batch["toxic"], *sparse], ["doc_id", "toxic", "columns", "values"])
-
-    return labelled.mapInArrow(featurize, "doc_id bigint, toxic int, columns array<int>, values array<float>")
-
-
-def _fit(examples: pa.Table, features: int, penalty: float) -> tuple[np.ndarray, float]:
-    """Logistic regression by Newton's method.
+            yield batch.drop_columns("text").append_column("columns", sparse[0]).append_column("values", sparse[1])
+
+    schema = "doc_id bigint, toxic int, weight double, columns array<int>, values array<float>"
+    return labelled.select("doc_id", "toxic", _weight(), "text").mapInArrow(featurize, schema)
+
+
+class _Block:
+    """Sparse rows, and their part of the logistic loss and of its derivatives."""
+
+    def __init__(self, examples: pa.Table):
+        (columns, offsets), (self.values, _) = flat_lists(examples["columns"]), flat_lists(examples["values"])
+        self.columns, lengths = columns.astype(np.intp), np.diff(offsets)
+        self.rows, self.filled = np.repeat(np.arange(len(examples)), lengths), np.flatnonzero(lengths)
+        self.starts, self.products = offsets[self.filled], np.zeros(len(columns))
+        self.model = self.chance = None
+        self.toxic, self.weights = np.asarray(examples["toxic"]), np.asarray(examples["weight"])
+
+    def loss(self, model: np.ndarray) -> float:
+        return (self.weights * np.logaddexp(0, (1 - 2 * self.toxic) * self._margins(model))).sum()
+
+    def gradient(self, model: np.ndarray) -> np.ndarray:
+        return self._back(self._chance(model) - self.toxic, len(model) - 2)
+
+    def curvature(self, model: np.ndarray, way: np.ndarray) -> np.ndarray:
+        """The Hessian at `model`, times `way`."""
+        chance = self._chance(model)
+        return self._back(chance * (1 - chance) * self._margins(way), len(model) - 2)
+
+    def _chance(self, model: np.ndarray) -> np.ndarray:
+        if not np.array_equal(model, self.model):
+            self.model, self.chance = model.copy(), _sigmoid(self._margins(model))
+        return self.chance
+
+    def _times(self, factors: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """values * factors[places], in one reused array. The default mode of `take` would allocate another."""
+        return np.multiply(factors.take(places, out=self.products, mode="clip"), self.values, out=self.products)
+
+    def _margins(self, model: np.ndarray) -> np.ndarray:
+        margins = np.full(len(self.toxic), model[-1])
+        margins[self.filled] += np.add.reduceat(self._times(model[:-2] + model[-2], self.columns), self.starts)
+        return margins
+
+    def _back(self, per_example: np.ndarray, features: int) -> np.ndarray:
+        weighted = per_example * self.weights
+        own = np.bincount(self.columns, self._times(weighted, self.rows), features)
+        return np.append(own, [own.sum(), weighted.sum()])
+
+
+@contextmanager
+def _summing_over(examples: DataFrame) -> Iterator[Callable]:
+    """Gives a function that sums a method of `_Block`, called with the further arguments, over all `examples`."""
+    values = examples.agg(F.sum(F.size("columns") + 1)).first()[0]
+    if values <= _LOCAL_VALUES:
+        whole = _Block(examples.toArrow().sort_by("doc_id"))
+        yield lambda part, *at: part(whole, *at)
+        return
+    schema = to_arrow_schema(examples.schema)
+    dealt = examples.repartition(values // _BLOCK_VALUES + 1, "doc_id").sortWithinPartitions("doc_id").rdd.glom()
+    blocks = dealt.filter(len).map(lambda rows: _Block(pa.Table.from_pylist([row.asDict() for row in rows], schema)))
+    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield lambda part, *at: blocks.map(lambda block: part(block, *at)).treeReduce(np.add)
+    finally:
+        blocks.unpersist()
+
+
+def _fit(total: Callable, features: int, penalty: float) -> tuple[np.ndarray, float]:
+    """Logistic regression by Newton's method, on the examples that `total` sums over.
 
     A weight is a part common to all features plus one of its own. The penalty thus draws the model towards
     naive Bayes rather than towards nothing, which helps n-grams that the sample rarely shows.
     """
-    (columns, offsets), (values, _) = flat_lists(examples["columns"]), flat_lists(examples["values"])
-    rows, toxic = np.repeat(np.arange(len(examples)), np.diff(offsets)), np.asarray(examples["toxic"])
     penalties = np.append(np.full(features, penalty), [penalty, 0.01])
 
-    def margins(model: np.ndarray) -> np.ndarray:
-        return np.bincount(rows, values * (model[:-2] + model[-2])[columns], len(examples)) + model[-1]
-
-    def back(per_example: np.ndarray) -> np.ndarray:
-        own = np.bincount(columns, values * per_example[rows], features)
-        return np.append(own, [own.sum(), per_example.sum()])
-
     def loss(model: np.ndarray) -> float:
-        return np.logaddexp(0, (1 - 2 * toxic) * margins(model)).sum() + (penalties * model**2).sum() / 2
+        return total(_Block.loss, model) + (penalties * model**2).sum() / 2
 
     model = np.zeros(features + 2)
     for _ in range(_NEWTON_STEPS):
-        chance = _sigmoid(margins(model))
-        gradient, curvature = back(chance - toxic) + penalties * model, chance * (1 - chance)
-        step = _solve(lambda way: back(curvature * margins(way)) + penalties * way, gradient)
+        gradient = total(_Block.gradient, model) + penalties * model
+        step = _solve(lambda way: total(_Block.curvature, model, way) + penalties * way, gradient)
         if gradient @ step < 1e-3:
             break
         before = loss(model)
