@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.models.features import CHURN_FEATURES, SEED
 from tillhouse.models.fitting import Fitted, adding, assembling, task_count, training_vectors
+from tillhouse.models.forest import Forest, fit_forest
 from tillhouse.runtime import constant_rows
 
 TREES = 100
@@ -19,6 +20,9 @@ TREES = 100
 MAX_DEPTH = 30
 _SPLIT_POINTS = 2048
 
+# MLlib's time grows with the rows times the leaves. Trees that may get more leaves than this are grown in a table.
+_LEAVES_ON_DRIVER = 2048
+
 
 def fit_churn(
     examples: DataFrame,
@@ -30,12 +34,18 @@ def fit_churn(
     """Learn `churned` from the examples that are not `held_out`, and score all of them.
 
     If training sees one class only, the model answers with that class; if it sees nobody, with 0. Where the
-    features only hint at the label, trees grow with the data; a lower `max_depth` stops that.
+    features only hint at the label, trees grow with the data, and the model keeps them in the checkpoint
+    folder until it is saved.
     """
     training = examples.where(~F.col("held_out"))
-    class_sizes = dict(training.groupBy("churned").count().collect())
+    spans = [F.struct(F.min(name), F.max(name)) for name in features]
+    classes = training.groupBy("churned").agg(F.count("*"), *spans).collect()
+    class_sizes = dict(row[:2] for row in classes)
     if len(class_sizes) < 2:
         stages = [adding(f"{max(class_sizes, default=0)}D AS churn_probability")]
+    elif min(sum(class_sizes.values()), 2**max_depth) > _LEAVES_ON_DRIVER and not _are_apart(*classes):
+        vectors = assembling(features).transform(training).select("features", F.col("churned").alias("label"))
+        stages = [assembling(features), fit_forest(vectors, len(features), "churn_probability", trees, max_depth, seed)]
     else:
         forest = RandomForestClassifier(
             labelCol="churned",
@@ -67,8 +77,13 @@ def feature_importance(
 ) -> DataFrame:
     """Each feature's share of the forest's decrease in impurity, ranked; all 0 for a constant model."""
     shares = [0.0] * len(features)
-    if isinstance(model.stages[-1], RandomForestClassificationModel):
+    if isinstance(model.stages[-1], (RandomForestClassificationModel, Forest)):
         shares = [round(share, 3) for share in model.stages[-1].featureImportances.toArray().tolist()]
     ranked = sorted(zip(features, shares), key=lambda pair: (-pair[1], pair[0]))
     rows = [(feature, share, rank) for rank, (feature, share) in enumerate(ranked, 1)]
     return constant_rows(spark, "feature string, importance double, rank int", rows)
+
+
+def _are_apart(one: Row, other: Row) -> bool:
+    """Whether some feature's spans in the two classes do not overlap, so that one split makes any node pure."""
+    return any(a[1] < b[0] or b[1] < a[0] for a, b in zip(one[2:], other[2:]))
