@@ -147,6 +147,24 @@ def test_approximate_neighbours_among_many_middling_baskets_need_few_of_their_pa
     assert tried <= 0.25 * np.count_nonzero(true) / 2
 
 
+def test_scoring_does_not_go_through_a_products_buyers_for_each_of_its_pairs(spark, monkeypatch):
+    draw = random.Random(3)
+    entries = [(buyer, number, draw.randint(1, 3)) for buyer in range(3000) for number in draw.sample(range(40), 2)]
+    entries += [(3000, number, 1) for number in range(20, 200)]
+    matrix, joined = frame(spark, MATRIX, entries), []
+    join, pairs = type(matrix).join, [(a, b) for b in range(40) for a in range(b)]
+
+    def recording(*arguments):
+        joined.append(join(*arguments))
+        return joined[-1]
+
+    monkeypatch.setattr(type(matrix), "join", recording)
+    scores = ProductSimilarities.of(matrix).scores(frame(spark, "product_id bigint, other_product_id bigint", pairs))
+    true = all_cosines(entries)
+    assert_rows(scores, [(*pair, float(true[pair])) for pair in pairs])
+    assert max(rows.count() for rows in joined) <= 2 * len(entries)
+
+
 def test_all_pairs_are_complete_when_baskets_are_tiled(spark, small_tiles):
     entries = random_matrix(7, large_baskets=4)
     buyers = defaultdict(set)

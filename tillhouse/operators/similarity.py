@@ -62,25 +62,56 @@ class ProductSimilarities:
         return cls(materialize(products), sold.where(quantity != 0))
 
     def scores(self, wanted: DataFrame) -> DataFrame:
-        """The score of each distinct pair of sold products in `wanted`, lower id first.
+        """The score of each distinct pair of sold products in `wanted`, lower id first."""
+        return self.by_basket_size().scores(wanted)
 
-        The buyers of the rarer product are looked up among those of the other, so a best seller costs little.
-        """
-        pairs = with_both_products(lower_id_first(wanted).distinct(), self.products)
-        first_is_rarer = F.col("buyers") <= F.col("other_buyers")
-        rarer, commoner = (F.when(first_is_rarer, F.col(a)).otherwise(F.col(b)) for a, b in (PAIR, PAIR[::-1]))
-        pairs = pairs.select(*PAIR, "norm2", "other_norm2", rarer.alias("rarer"), commoner.alias("commoner"))
+    def by_basket_size(self) -> "Baskets":
+        """The similarities in the form that pairs are scored from. Keep it to score several sets of pairs."""
         entries = self.entries.select("customer_id", "product_id", "quantity")
-        bought = lookup(pairs, entries.toDF("customer_id", "rarer", "quantity"), "rarer", "left")
-        both = lookup(bought, entries.toDF("customer_id", "commoner", "too"), ["customer_id", "commoner"], "left")
-        dots = both.groupBy(*PAIR, "norm2", "other_norm2").agg(total(F.col("quantity") * F.col("too")).alias("dot"))
-        return dots.select(*PAIR, cosine(F.col("dot")))
+        large = materialize(large_baskets(entries))
+        small = lookup(entries, large, "customer_id", "left_anti")
+        small = small.repartition(_stated_partitions(entries), "customer_id")
+        others = small.toDF("customer_id", PAIR[1], "too").hint("merge")
+        terms = small.join(others, "customer_id").where("product_id < other_product_id")
+        in_large = lookup(entries, large, "customer_id", "left_semi")
+        return Baskets(self.products, materialize(_dots(terms)), materialize(in_large))
 
     def weighted(self, entries: DataFrame) -> DataFrame:
         """Some of the entries with their product's columns and `weight`, the quantity over the product's norm."""
         return lookup(entries, self.products, "product_id").withColumn("weight", F.col("quantity") / F.sqrt("norm2"))
 
 
+@dataclass(frozen=True)
+class Baskets:
+    """The dot products over all small baskets, fewer than `TILE_SIZE` / 2 per entry, and the large ones' entries.
+
+    Going through a product's buyers for each of its pairs would cost the square of its sales. This way, only
+    the few buyers with large baskets are gone through.
+    """
+
+    products: DataFrame
+    small_dots: DataFrame
+    large_entries: DataFrame
+
+    def scores(self, wanted: DataFrame) -> DataFrame:
+        """The score of each distinct pair of sold products in `wanted`, lower id first."""
+        pairs = materialize(lower_id_first(wanted).distinct().join(self.small_dots, PAIR, "left"))
+        dots = pairs.join(self._large_dots(pairs.select(PAIR)).toDF(*PAIR, "large_dot"), PAIR, "left")
+        dots = dots.select(*PAIR, (F.zeroifnull("dot") + F.zeroifnull("large_dot")).alias("dot"))
+        return with_both_products(dots, self.products).select(*PAIR, cosine(F.col("dot")))
+
+    def _large_dots(self, pairs: DataFrame) -> DataFrame:
+        """The buyers of the rarer product are looked up among those of the other, so a best seller costs little."""
+        entries = self.large_entries
+        pairs = with_both_products(pairs, entries.groupBy("product_id").agg(F.count("*").alias("buyers")))
+        first_is_rarer = F.col("buyers") <= F.col("other_buyers")
+        rarer, commoner = (F.when(first_is_rarer, F.col(a)).otherwise(F.col(b)) for a, b in (PAIR, PAIR[::-1]))
+        pairs = pairs.select(*PAIR, rarer.alias("rarer"), commoner.alias("commoner"))
+        bought = lookup(pairs, entries.toDF("customer_id", "rarer", "quantity"), "rarer")
+        both = lookup(bought, entries.toDF("customer_id", "commoner", "too"), ["customer_id", "commoner"])
+        return materialize(_dots(both))
+
+
 def pair_sums(entries: DataFrame) -> DataFrame:
     """Dot products and shared buyers. A large basket is paired tile by tile, so many tasks share it."""
     tiles = F.coalesce(F.ceil(F.col("size") / TILE_SIZE), F.lit(1))
@@ -95,10 +126,8 @@ def pair_sums(entries: DataFrame) -> DataFrame:
         F.col("quantity").alias("other_quantity"),
     ).withColumn("tile", F.explode(F.sequence(F.lit(0), "other_tile")))
     square = ["customer_id", "tile", "other_tile"]
-    # A stated partition count keeps Spark from merging tasks whose input is small but whose output is not.
-    partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = (
-        left.repartition(partitions, *square)
+        left.repartition(_stated_partitions(entries), *square)
         .join(right.hint("merge"), square)
         .where("tile < other_tile OR product_id < other_product_id")
     )
@@ -143,3 +172,12 @@ def both_ways(pairs: DataFrame) -> DataFrame:
 def large_baskets(entries: DataFrame) -> DataFrame:
     """The customers with more than `TILE_SIZE` products, and that number as `size`."""
     return entries.groupBy("customer_id").agg(F.count("*").alias("size")).where(F.col("size") > TILE_SIZE)
+
+
+def _dots(terms: DataFrame) -> DataFrame:
+    return terms.groupBy(*PAIR).agg(F.sum(F.col("quantity") * F.col("too")).alias("dot"))
+
+
+def _stated_partitions(frame: DataFrame) -> int:
+    """A stated partition count keeps Spark from merging tasks whose input is small but whose output is not."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
