@@ -142,6 +142,28 @@ def test_boosting_tells_apart_buyers_whose_spend_differs_by_cents(spark, build,
     assert ((trained.ltv - trained.predicted_ltv) ** 2).sum() < 0.2 * ((trained.ltv - quintile_means) ** 2).sum()
 
 
+def test_boosting_runs_few_tasks_and_predicts_as_with_many(spark, monkeypatch):
+    """No two splits gain exactly the same here. Between such splits, the order of adding up would decide."""
+    columns = ["id AS customer_id", "id % 900 AS recency", "id DIV 900 AS frequency", "false AS held_out"]
+    buyers = spark.range(72_000).selectExpr(*columns, "sqrt(id) * log(2 + id % 900) AS ltv")
+    fit, tasks = lifetime_value.GBTRegressor.fit, []
+
+    def recording(estimator, rows):
+        tasks.append(rows.rdd.getNumPartitions())
+        return fit(estimator, rows)
+
+    def predictions():
+        scores = lifetime_value.fit_ltv(buyers, ["recency", "frequency"], trees=2).scores
+        return scores.select("customer_id", "predicted_ltv").collect()
+
+    monkeypatch.setattr(lifetime_value.GBTRegressor, "fit", recording)
+    with_few = predictions()
+    assert tasks == [12]
+    monkeypatch.setattr(lifetime_value, "_FEW_TASKS", 64)
+    assert_rows(with_few, predictions())
+    assert tasks == [12, 24]
+
+
 @pytest.mark.parametrize("trained_on, answer", [("false", 0), ("churned = 0", 0), ("churned = 1", 1)])
 def test_a_churn_model_that_saw_fewer_than_two_classes_is_constant(spark, examples, trained_on, answer):
     model, scores = churn.fit_churn(examples.withColumn("held_out", ~F.expr(trained_on)))

@@ -19,6 +19,11 @@ LEARNING_RATE = 0.1
 # The thresholds tried per feature. So many keep the few dealers who spend a hundred times the usual apart.
 _SPLIT_POINTS = 1024
 
+# A pass of boosting serves a single tree. Beyond a few tasks, a further one is worth shipping its histograms
+# 300 times only if it brings so many rows.
+_FEW_TASKS = 12
+_ROWS_PER_FURTHER_TASK = 100_000
+
 
 def fit_ltv(
     examples: DataFrame, features: Sequence[str] = LTV_FEATURES, trees: int = TREES, seed: int = SEED
@@ -44,7 +49,8 @@ def fit_ltv(
             maxBins=_SPLIT_POINTS,
             seed=seed,
         )
-        vectors = training_vectors(merged, features, features, ["ltv", "customers"], task_count(seen["rows"]))
+        tasks = min(task_count(seen["rows"]), max(_FEW_TASKS, seen["rows"] // _ROWS_PER_FURTHER_TASK))
+        vectors = training_vectors(merged, features, features, ["ltv", "customers"], tasks)
         stages = [assembling(features), boosting.fit(vectors)]
     model = PipelineModel(stages)
     return Fitted(model, score_ltv(model, examples))

@@ -37,17 +37,16 @@ def contending_pairs(similarities: ProductSimilarities, k: int) -> DataFrame:
     under each product's k-th score, and then only the pairs that may reach it are added.
     """
     entries = similarities.entries
-    large = large_baskets(entries)
-    if large.isEmpty():
+    if large_baskets(entries).isEmpty():
         pairs = with_both_products(pair_sums(entries), similarities.products)
         return materialize(pairs.select(*PAIR, cosine(F.col("dot"))))
-    in_large = materialize(similarities.weighted(lookup(entries, large, "customer_id", "left_semi")))
-    in_small = pair_sums(lookup(entries, large, "customer_id", "left_anti")).select(*PAIR)
-    first = materialize(similarities.scores(in_small.union(likely_pairs(in_large, k + 1))))
+    baskets = similarities.by_basket_size()
+    in_large = materialize(similarities.weighted(baskets.large_entries))
+    first = materialize(baskets.scores(baskets.small_dots.select(*PAIR).union(likely_pairs(in_large, k + 1))))
     kth = _best(both_ways(first), k).where((F.col("rank") == k) & (F.col("similarity_score") > 0))
     floors = kth.select("product_id", F.col("similarity_score").alias("floor"))
     further = pairs_that_may_reach(in_large, floors, k).distinct().join(first, PAIR, "left_anti")
-    return first.union(materialize(similarities.scores(further)))
+    return first.union(materialize(baskets.scores(further)))
 
 
 def _zero_scores(products: DataFrame, scored: DataFrame, k: int) -> DataFrame:
