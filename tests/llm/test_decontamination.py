@@ -1,10 +1,13 @@
 import random
 import re
+import sys
 from hashlib import sha256
 
+import pytest
+
 from tests.llm import brute_force
 from tests.llm.corpora import as_documents, by_id, rows_of, values_by_id
-from tillhouse.llm.decontamination import contamination
+from tillhouse.llm.decontamination import benchmark_hits, contamination
 from tillhouse.llm.queries import benchmark_contamination
 
 
@@ -29,3 +32,51 @@ def test_frequent_shingles_and_a_benchmark_too_large_to_broadcast_change_nothing
     overlap = brute_force.benchmark_overlap(texts, items.items(), 6)
     expected = {key: (words, hit, sorted(found)) for key, (words, hit, found) in overlap.items()}
     assert by_id(result, "n_words", "n_hit", "item_ids") == expected
+
+
+def test_only_one_pass_cuts_the_whole_corpus_into_words(spark, sample_corpus, executed_plans):
+    result = benchmark_contamination(spark, sample_corpus)
+    assert not any("documents.parquet" in name for name in result.inputFiles())
+    _, for_candidates = [plan for plan in executed_plans if re.search(r"FileScan parquet \[doc_id#\w+,text#", plan)]
+    assert "LeftSemi" in for_candidates
+
+
+def test_clean_empty_and_repeated_documents_are_counted_once_and_are_no_hits(spark):
+    rows = [(1, None), (2, ""), (3, " .. "), (4, "a"), (None, "a")]
+    rows += [(5, "-x y-"), (5, "-x y-"), (6, "a b"), (6, "z a b")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    benchmark = as_documents(spark, ["a", "a b", "a b c d e"]).withColumnRenamed("doc_id", "item_id")
+    clean = {1: (0, 0, [], False), 2: (0, 0, [], False), 3: (0, 0, [], False), 5: (2, 0, [], False)}
+    hit = {4: (1, 1, [0], True), 6: (3, 2, [0, 1], True)}
+    columns = "n_words", "n_hit", "item_ids", "contaminated"
+    assert by_id(contamination(docs, benchmark), *columns) == clean | hit
+    assert by_id(benchmark_hits(docs, benchmark), *columns) == hit
+
+
+@pytest.fixture(params=["en", "tr"])
+def any_locale(spark, request):
+    locale = spark._jvm.java.util.Locale
+    before = locale.getDefault()
+    locale.setDefault(locale(request.param))
+    yield
+    locale.setDefault(before)
+
+
+def test_only_ascii_letters_match_their_other_case(spark, any_locale):
+    cased = "".join(char for char in map(chr, range(sys.maxunicode + 1)) if char.upper() != char)
+    items = ["it is", "straße", "école", "ΟΔΟΣ a", "\N{KELVIN SIGN}m", "ﬁn", f"a{cased}b c"]
+    texts = [f"{start} {change(item)}" for item in items for change in (str, str.upper, str.lower) for start in "xé"]
+    texts += ["ΟΔΟΣ.A", "STRAßE", "ıt ıs", "İT İS", *[f"It{chr(code)}iS" for code in range(256)]]
+    benchmark = as_documents(spark, items).withColumnRenamed("doc_id", "item_id")
+    overlap = brute_force.benchmark_overlap(dict(enumerate(texts)), enumerate(items))
+    expected = {key: (words, hit, sorted(found)) for key, (words, hit, found) in overlap.items()}
+    assert by_id(contamination(as_documents(spark, texts), benchmark), "n_words", "n_hit", "item_ids") == expected
+
+
+def test_passages_with_broken_utf8_are_found(spark):
+    # The corrupted bytes are made up for the test.
+    broken = [b"a\xed\xa0\x80", b"b\xff", b"c\xe2\x82 d", b"e\xf4\x90\x80\x80"]
+    rows = spark.createDataFrame(list(enumerate(broken)), "doc_id bigint, text binary")
+    docs = rows.withColumn("text", rows.text.cast("string"))
+    result = contamination(docs, docs.withColumnRenamed("doc_id", "item_id"))
+    assert by_id(result, "n_hit", "item_ids") == {0: (1, [0]), 1: (1, [1]), 2: (2, [2]), 3: (1, [3])}

benchmark_contamination: cut the corpus into words once, cheaply

Symptom: Finding benchmark passages took 307 CPU seconds per GB of documents, nearly all of it spent on cutting texts into words.
Evidence: On 0.51 GB the shingle pass took 92 JVM CPU seconds, and a second pass that only counted words 47. Both tried regex ranges on every character, and the first also ran translate over the whole corpus.
Fix: One pass splits on a listed set of separators, folds case with upper and keeps each document's word count. Only candidates get the exact A-Z folding, so the hits are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 929 -> 376 s, shuffle 1.47 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.24 GB, longest task 31 -> 13 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 6578 -> 1362 s, shuffle 1.00 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 18.27 -> 12.33 GB, longest task 78 -> 21 s, peak JVM execution memory of a task 245 -> 212 MB; with hot keys, at 0.6 GB of input CPU 462 -> 280 s, shuffle 0.45 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.39 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -8,6 +8,7 @@ exactly. Frequent phrases thus make no candidates, and no step pairs documents w
 """
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 from tillhouse.llm.frames import Workspace, broadcast_if_small, fetch, or_empty, spread, stored, texts_of
 from tillhouse.operators.joins import lookup
 
-# A word: ASCII letters and digits, and anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is ASCII letters and digits, and anything beyond ASCII. The other characters are listed one by one:
+# Java finds listed ones in a table, but tries ranges in turn on every character of the corpus.
+BETWEEN_WORDS = "[" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 
 def contamination(
@@ -28,39 +30,61 @@ def contamination(
     count once.
     """
     texts = texts_of(docs)
-    hits = benchmark_hits(texts, benchmark, window_words, least_percent, shingle_words)
-    counted = spread(texts).select("doc_id", F.regexp_count("text", F.lit(WORD)).cast("bigint").alias("n_words"))
+    hits = benchmark_hits(texts, benchmark, window_words, least_percent, shingle_words, with_misses=True)
     no_items = F.array().cast(hits.schema["item_ids"].dataType)
-    joined = counted.join(hits.drop("n_words"), "doc_id", "left").fillna({"n_hit": 0, "contaminated": False})
-    return joined.withColumn("item_ids", F.coalesce("item_ids", no_items))
+    return hits.fillna({"n_hit": 0, "contaminated": False}).withColumn("item_ids", F.coalesce("item_ids", no_items))
 
 
 def benchmark_hits(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = 13, least_percent: int = 5, shingle_words: int = 4
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = 13,
+    least_percent: int = 5,
+    shingle_words: int = 4,
+    with_misses: bool = False,
 ) -> DataFrame:
     """The documents in which a window of a `benchmark` item (item_id, text) occurs, A-Z counting as a-z.
 
     A window is `window_words` consecutive words of an item, or all the words of a shorter one. The columns are
     doc_id, n_words, n_hit (words inside any occurrence), item_ids (sorted and distinct) and contaminated (at
     least `least_percent` of the words are hit). An item without words has no window, and one without an id
-    hits words but is not listed. `shingle_words` changes only the cost.
+    hits words but is not listed. `shingle_words` changes only the cost. `with_misses` adds the other documents,
+    with their n_words and otherwise nulls.
     """
     texts = texts_of(docs)
     with Workspace(docs.sparkSession) as workspace:
         windows = workspace.store(_windows(benchmark, window_words))
         shingles = workspace.store(_shingles(windows.select("window").distinct(), shingle_words))
-        occurrences = workspace.store(_occurrences(spread(texts), shingles))
+        scanned = workspace.store(_occurrences(spread(texts), shingles))
+        occurrences = scanned.where("in_benchmark")
         places = workspace.store(_candidate_places(occurrences, _prefixes(shingles, occurrences)))
         found = workspace.store(lookup(_words_at(fetch(texts, places, "doc_id")), windows, "window", "left_semi"))
         items = lookup(found.select("doc_id", "window").distinct(), windows, "window")
         items = items.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
         is_contaminated = 100 * F.col("n_hit") >= least_percent * F.col("n_words")
-        return stored(_covered_words(found).join(items, "doc_id").withColumn("contaminated", is_contaminated))
+        hits = stored(_covered_words(found).join(items, "doc_id").withColumn("contaminated", is_contaminated))
+        if not with_misses:
+            return hits
+        counted = stored(scanned.where("is_first").select("doc_id", "n_words"))
+        return counted.join(hits.drop("n_words"), "doc_id", "left")
+
+
+def _lowered(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _words(text: Column | str) -> Column:
-    lowered = F.translate(or_empty(text), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words")
+def _caseless(text: Column) -> Column:
+    """Upper case in all alphabets, which is far cheaper than `_lowered` and good enough to find candidates.
+
+    It moves no word boundary, and words that `_lowered` makes equal are equal here too. For that, broken UTF-8
+    is repaired as `_lowered` does it, and the collation keeps the JVM's locale out.
+    """
+    valid = F.when(F.is_valid_utf8(text), text).otherwise(_lowered(text))
+    return F.collate(F.upper(F.collate(valid, "UNICODE")), "UTF8_BINARY")
+
+
+def _words(text: Column | str, fold: Callable[[Column], Column] = _lowered) -> Column:
+    return F.array_remove(F.split(fold(or_empty(text)), BETWEEN_WORDS), "").alias("words")
 
 
 def _starts(words: str, length: int) -> Column:
@@ -76,20 +100,27 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 def _shingles(windows: DataFrame, shingle_words: int) -> DataFrame:
     """Per shingle of each window: its hash, its size in words and its offset."""
-    words = F.slice("window", F.col("offset") + 1, shingle_words)
-    offsets = windows.select("window", _starts("window", shingle_words).alias("offset"))
+    words = F.slice("words", F.col("offset") + 1, shingle_words)
+    caseless = windows.select("window", _words(F.array_join("window", " "), _caseless))
+    offsets = caseless.select("*", _starts("words", shingle_words).alias("offset"))
     return offsets.select("window", "offset", F.xxhash64(words).alias("shingle"), F.size(words).alias("size"))
 
 
 def _occurrences(texts: DataFrame, shingles: DataFrame) -> DataFrame:
-    """(doc_id, n_words, position, shingle) wherever a document holds a shingle of the benchmark."""
+    """(doc_id, n_words, position, shingle) wherever a document holds a shingle that is `in_benchmark`.
+
+    Every document also keeps the one row that `is_first`, so that its words need not be counted again.
+    """
     sizes = [size for (size,) in shingles.select("size").distinct().collect()] or [1]
     # Hashing words one by one gives the hash of their array.
     hashes = [F.xxhash64(*[F.get("words", F.col("position") + step) for step in range(size)]) for size in sizes]
-    positions = texts.select("doc_id", _words("text")).select("*", _starts("words", min(sizes)).alias("position"))
+    words = texts.select("doc_id", _words("text", _caseless))
+    positions = words.select("*", _starts("words", min(sizes)).alias("position"))
     n_words = F.size("words").cast("bigint").alias("n_words")
-    everywhere = positions.select("doc_id", n_words, "position", F.explode(F.array(*hashes)).alias("shingle"))
-    return lookup(everywhere, broadcast_if_small(shingles.select("shingle").distinct()), "shingle", "left_semi")
+    everywhere = positions.select("doc_id", n_words, "position", F.posexplode(F.array(*hashes)).alias("nth", "shingle"))
+    known = broadcast_if_small(shingles.select("shingle").distinct().withColumn("in_benchmark", F.lit(True)))
+    marked = lookup(everywhere, known, "shingle", "left").withColumn("is_first", F.expr("position = 0 AND nth = 0"))
+    return marked.where("in_benchmark OR is_first").drop("nth")
 
 
 def _prefixes(shingles: DataFrame, occurrences: DataFrame) -> DataFrame:
