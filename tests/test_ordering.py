@@ -35,6 +35,16 @@ def test_ranges_are_consecutive_and_split_a_hot_group(table, rows):
     assert max(Counter(numbers).values()) < len(rows) / 8
 
 
+@pytest.mark.parametrize("most_ranges", [8, 1000])
+def test_ranges_of_an_uncounted_table_are_even_and_bounded(table, rows, most_ranges, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_RANGES", most_ranges)
+    range_of = dict(KeyRanges.in_one_pass(table, ["name", "at", "id"]).assign(table).select("id", RANGE).collect())
+    numbers = [range_of[row[2]] for row in in_order(rows)]
+    assert numbers == sorted(numbers)
+    assert max(numbers) <= most_ranges
+    assert max(Counter(numbers).values()) < len(rows) / 4
+
+
 @pytest.mark.parametrize("ranges", [1, 16, 3000])
 def test_sums_do_not_depend_on_the_number_of_ranges(table, rows, ranges, monkeypatch):
     monkeypatch.setattr(ordering, "ROWS_PER_RANGE", len(rows) / ranges)
@@ -46,6 +56,25 @@ def test_sums_do_not_depend_on_the_number_of_ranges(table, rows, ranges, monkeyp
     assert_rows(summed.select("id", "so_far", "size"), expected)
 
 
+@pytest.mark.parametrize("step", [-1, 1])
+@pytest.mark.parametrize("rows_per_range", [20, 10**6])
+def test_needed_rows_keep_their_sums_and_their_neighbours_across_ranges(table, rows, rows_per_range, step, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", rows_per_range)
+    ordered, so_far, sizes, sums = in_order(rows), Counter(), Counter(row[0] for row in rows), {}
+    for name, _, row_id, value in ordered:
+        so_far[name] += value
+        sums[row_id] = (so_far[name], sizes[name])
+    walk = ordered[::step]
+    wanted = {row[2] for row, other in zip(walk, walk[1:]) if other[0] == row[0] and other[3] == 5}
+
+    window = SplitWindow(table, ["at", "id"], ["name"], costly_to_count=True)
+    summed = window.sums({"so_far": F.col("value")}, {"size": F.lit(1)}, window.may_hold(F.col("value") == 5, step))
+    found = {row.id: (row.so_far, row.size) for row in summed.collect()}
+    assert found.items() <= sums.items()
+    assert wanted <= found.keys()
+    assert len(found) <= len(wanted) + len(rows) / rows_per_range
+
+
 def test_row_numbers_over_a_whole_table(table, rows):
     numbered = SplitWindow(table, ["name", "at", "id"]).row_numbers("n")
     assert_rows(numbered.select("n", "id"), enumerate((row[2] for row in in_order(rows)), 1))

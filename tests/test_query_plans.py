@@ -2,11 +2,12 @@
 
 import re
 from contextlib import contextmanager
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOON, assert_rows, checkout, frame, plan_of, product, write_file
+from tests.support import NOON, assert_rows, checkout, frame, order, plan_of, product, write_file, write_shop
 from tillhouse.operators import catalog, joins, requests
 from tillhouse.operators.ordering import top_per_group
 from tillhouse.plans.setup import init_store
@@ -109,6 +110,24 @@ def rows_scanned(node):
     return sum(rows_scanned(node.children().apply(n)) for n in range(node.children().size()))
 
 
+def test_attribution_reads_the_events_three_times_and_stores_few_of_their_running_counts(spark, tmp_path, monkeypatch):
+    start = datetime(2025, 1, 1)
+    events = [(n, 1, None, "page_view", "kiosk", start + timedelta(seconds=n)) for n in range(3000)]
+    orders = [order(n, 1, 1, start + timedelta(seconds=n)) for n in (0, 1000, 2999)]
+    folder = write_shop(tmp_path, {T.EVENTS: events, T.ORDERS: orders})
+    written, collected, frame_class = [], [], type(spark.range(1))
+    writer_of, collect = frame_class.write.fget, frame_class.collect
+    with monkeypatch.context() as patch:
+        patch.setattr(frame_class, "write", property(lambda rows: written.append(rows) or writer_of(rows)))
+        patch.setattr(frame_class, "collect", lambda rows: collected.append(rows) or collect(rows))
+        patch.setattr(frame_class, "count", lambda rows: len(rows.collect()))
+        result = storefront.order_attribution(spark, folder).collect()
+    assert_rows(result, [(n, 1, "kiosk", start, n + 1, 0, 0) for n in (0, 1000, 2999)])
+    plans = "".join(plan_of(rows, "formatted") for rows in written + collected)
+    assert 0 < plans.count("shop_events.parquet") <= 3
+    assert 0 < sum(rows.count() for rows in written if "seen" in rows.columns) < len(events) / 10
+
+
 def test_receipts_from_before_a_batch_are_not_read(spark, tmp_path):
     history = spark.range(0, 8000, numPartitions=8).selectExpr("id AS seq", "id AS event_id")
     receipts = Store(spark, tmp_path).replace(T.EVENT_RECEIPTS, history)

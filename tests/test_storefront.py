@@ -78,6 +78,27 @@ def test_attribution_includes_both_ends_of_an_orders_span(spark, tmp_path):
     assert_rows(storefront.order_attribution(spark, folder), run_sql(folder, storefront_sql.ORDER_ATTRIBUTION)[1])
 
 
+def test_attribution_with_nulls_and_repeated_rows(spark, tmp_path):
+    early, late = datetime(2025, 12, 20, 10), datetime(2025, 12, 20, 11)
+    events = [
+        *[(1, 1, None, "page_view", "a", late)] * 2,
+        (2, None, None, "add_to_cart", "a", early),
+        (3, 1, None, "page_view", None, late),
+        (4, 1, None, "page_view", "b", None),
+        (5, 2, None, None, "c", early),
+        (6, 3, None, "product_view", "d", late),
+    ]
+    orders = [order(1, 1, 1), order(2, 2, 1), *[order(3, 3, 1)] * 2, order(4, None, 1), order(None, 1, 1)]
+    expected = [
+        (1, 1, "a", early, 2, 0, 1),
+        (2, 2, "c", early, 0, 0, 0),
+        *[(3, 3, "d", late, 0, 2, 0)] * 2,
+        (4, None, *[None] * 5),
+        (None, 1, *[None] * 5),
+    ]
+    assert_rows(storefront.order_attribution(spark, write_shop(tmp_path, {EVENTS: events, ORDERS: orders})), expected)
+
+
 def test_audience_estimates_are_close_and_row_counts_exact(spark, any_shop):
     exact = {row[0]: row for row in run_sql(any_shop, storefront_sql.EXACT_MONTHLY_AUDIENCE)[1]}
     estimated = storefront.approx_monthly_audience(spark, any_shop).collect()

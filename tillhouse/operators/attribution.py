order_attribution: get the running counts from fewer passes

Symptom: Linking orders to sessions read 35.1M rows for 4.36M rows of input, and scanned the events five times.
Evidence: Each of its two windows read its input four times: to count, to sample, to sum, and again for the totals carried between ranges. It then stored every event's counts and read them back twice, though only an event next to an order is looked up.
Fix: SplitWindow can now sample without counting first, and store just the needed rows, taking the carried totals from that table. Attribution uses this; other callers keep their plans.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1006 -> 865 s, shuffle 3.32 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 2.87 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 3204 -> 2595 s, shuffle 19.95 -> 13.32 GB, spill 0.00 -> 0.00 GB, read 28.69 -> 17.20 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 605 -> 605 MB; with hot keys, at 1 GB of input CPU 1094 -> 863 s, shuffle 3.64 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 2.78 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -19,6 +19,9 @@ COUNTED_EVENTS = {"page_views": "page_view", "product_views": "product_view", "c
 # How rows with one time are ordered, so that a span includes both its ends.
 _SPAN_START, _EVENT, _SPAN_END = -1, 0, 1
 
+# Where an event stands, seen from the probe next to it.
+_JUST_BEFORE, _JUST_AFTER = -1, 1
+
 
 def order_attribution(orders: DataFrame, events: DataFrame, span: timedelta = timedelta(hours=24)) -> DataFrame:
     """Every order with its session, that session's first event in the `span` up to the order, and its counts there.
@@ -33,18 +36,23 @@ def order_attribution(orders: DataFrame, events: DataFrame, span: timedelta = ti
     return orders.select("id", "customer_id").join(figures, "id", "left").withColumnRenamed("id", "order_id")
 
 
-def _among_events(probes: DataFrame, events: DataFrame, key: str, counted: dict[str, str]) -> DataFrame:
-    """Probes and events, each with how many events its key has had so far: `seen` in all, and by `counted` type."""
+def _among_events(probes: DataFrame, events: DataFrame, key: str, counted: dict[str, str], place: int) -> DataFrame:
+    """Probes and events, each with how many events its key has had so far: `seen` in all, and by `counted` type.
+
+    All events are counted, but those that cannot stand at `place` next to a probe are left out of the result.
+    """
     rows = events.withColumn("side", F.lit(_EVENT)).unionByName(probes, allowMissingColumns=True)
     flags = {name: F.col("event_type").eqNullSafe(event_type) for name, event_type in counted.items()}
     flags["seen"] = F.col("side") == _EVENT
-    window = SplitWindow(rows, ["created_at", "side", "id"], [key])
-    return materialize(window.sums(running={name: flag.cast("int") for name, flag in flags.items()}))
+    window = SplitWindow(rows, ["created_at", "side", "id"], [key], costly_to_count=True)
+    is_probe = F.col("side") != _EVENT
+    needed = is_probe | window.may_hold(is_probe, -place)
+    return window.sums(running={name: flag.cast("int") for name, flag in flags.items()}, needed=needed)
 
 
 def _latest_sessions(orders: DataFrame, events: DataFrame, span: timedelta) -> DataFrame:
     signed_in = events.where(F.col("customer_id").isNotNull()).select("id", "customer_id", "created_at", "session_id")
-    rows = _among_events(orders.withColumn("side", F.lit(_SPAN_END)), signed_in, "customer_id", {})
+    rows = _among_events(orders.withColumn("side", F.lit(_SPAN_END)), signed_in, "customer_id", {}, _JUST_BEFORE)
     is_event = F.col("side") == _EVENT
     latest = rows.where(is_event).select("customer_id", "seen", "session_id", F.col("created_at").alias("event_at"))
     linked = lookup(rows.where(~is_event).drop("session_id"), latest, ["customer_id", "seen"])
@@ -57,7 +65,7 @@ def _figures_in_span(linked: DataFrame, events: DataFrame, span: timedelta) -> D
     probes = starts.union(linked.withColumn("side", F.lit(_SPAN_END)))
     browsed = lookup(events, linked.select("session_id").distinct(), "session_id", "left_semi")
     browsed = materialize(browsed.select("id", "session_id", "created_at", "event_type"))
-    rows = _among_events(probes, browsed, "session_id", COUNTED_EVENTS)
+    rows = _among_events(probes, browsed, "session_id", COUNTED_EVENTS, _JUST_AFTER)
     differences = [F.sum(side * F.col(name)).alias(name) for name in COUNTED_EVENTS]
     spans = rows.where(side != _EVENT).groupBy("id", "session_id").agg((F.min("seen") + 1).alias("seen"), *differences)
     firsts = rows.where(side == _EVENT).select("session_id", "seen", F.col("created_at").alias("first_event_at"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tillhouse.functions.once import computed_once
+from tillhouse.runtime import materialize
 
 ROWS_PER_RANGE = 65_536
 MAX_RANGES = 20_000
@@ -42,6 +43,13 @@ class KeyRanges:
             self._borders = sample.agg(borders.cast(_as_text(columns))).first()[0]
         self.count = len(self._borders) + 1
 
+    @classmethod
+    def in_one_pass(cls, frame: DataFrame, columns: Sequence[str]) -> "KeyRanges":
+        """Ranges for a frame of unknown size: up to `MAX_RANGES`, the share of rows to sample is always the same."""
+        most = MAX_RANGES * _SAMPLES_PER_RANGE
+        sample = frame.select(*columns).sample(min(1.0, _SAMPLES_PER_RANGE / ROWS_PER_RANGE), seed=0)
+        return cls(sample.orderBy(F.rand(1)).limit(most), columns, most, MAX_RANGES)
+
     def assign(self, frame: DataFrame) -> DataFrame:
         """Add the column `RANGE`: the number of borders below the row's key, found bit by bit."""
         columns, key, so_far = frame.columns, list(self._types), F.col(RANGE)
@@ -75,7 +83,8 @@ class SplitWindow:
 
     Each range of (partition, order) keys is summed on its own. Only a partition that holds a border
     can span ranges, so what such pieces owe each other is at most two rows per range, and is broadcast.
-    Pass `rows` if the frame's size is known or cheaply estimated. Partition columns must not be null.
+    Pass `rows` if the frame's size is known or cheaply estimated, or else `costly_to_count` if finding it out
+    would take a pass over the data. Partition columns must not be null.
     """
 
     def __init__(
@@ -84,19 +93,34 @@ class SplitWindow:
         order_by: Sequence[str],
         partition_by: Sequence[str] = (),
         rows: int | None = None,
+        costly_to_count: bool = False,
     ):
         self._order, self._groups = list(order_by), list(partition_by)
-        self._ranges = KeyRanges(frame, self._groups + self._order, frame.count() if rows is None else rows)
+        if costly_to_count:
+            self._ranges = KeyRanges.in_one_pass(frame, self._groups + self._order)
+        else:
+            self._ranges = KeyRanges(frame, self._groups + self._order, frame.count() if rows is None else rows)
         self._frame = self._ranges.assign(frame)
 
     def row_numbers(self, name: str) -> DataFrame:
         """The frame with each row's position in its partition, from 1."""
         return self.sums(running={name: F.lit(1)})
 
+    def may_hold(self, condition: Column, step: int) -> Column:
+        """For `sums`' `needed`: true where `condition` holds `step` rows on, or that row may be in another range."""
+        return F.coalesce(self._in_piece(condition, step), self._ranges.shared_with_a_border(self._groups))
+
     def sums(
-        self, running: Mapping[str, Column] | None = None, overall: Mapping[str, Column] | None = None
+        self,
+        running: Mapping[str, Column] | None = None,
+        overall: Mapping[str, Column] | None = None,
+        needed: Column | None = None,
     ) -> DataFrame:
-        """The frame with sums of non-null values: up to and including each row, and over its partition."""
+        """The frame with sums of non-null values: up to and including each row, and over its partition.
+
+        Each use of the result reads the frame twice. With `needed`, it is read once and for all: every row
+        counts, but only those that meet this condition are stored and returned.
+        """
         values = {**(running or {}), **(overall or {})}
         piece = [*self._groups, RANGE]
 
@@ -106,10 +130,18 @@ class SplitWindow:
             return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, end))
 
         own = self._frame.withColumns({n: summed(n, value, piece, self._order) for n, value in values.items()})
+        at_border = self._ranges.shared_with_a_border(self._groups)
+        if needed is None:
+            pieces = self._frame.where(at_border).groupBy(*piece)
+            totals = pieces.agg(*[F.sum(value).alias(name) for name, value in values.items()])
+        else:
+            # The sums in a piece's last row are its totals.
+            has_totals = self._in_piece(F.col(RANGE), 1).isNull() & at_border
+            kept = materialize(own.withColumns({"_needed": needed, "_totals": has_totals}).where("_needed OR _totals"))
+            own, totals = kept.where("_needed").drop("_needed", "_totals"), kept.where("_totals")
         if self._ranges.count == 1:
             return own.drop(RANGE)
-        pieces = self._frame.where(self._ranges.shared_with_a_border(self._groups)).groupBy(*piece)
-        owed = pieces.agg(*[F.sum(value).alias(name) for name, value in values.items()]).select(
+        owed = totals.select(
             *piece,
             *[
                 (summed(name, F.col(name), self._groups, [RANGE]) - F.col(name)).alias(f"_owed_{name}")
@@ -122,6 +154,10 @@ class SplitWindow:
             .drop(RANGE, *[f"_owed_{name}" for name in values])
         )
 
+    def _in_piece(self, value: Column, step: int) -> Column:
+        """`value` in the row `step` places on; null beyond the row's own partition and range."""
+        return F.lead(value, step).over(Window.partitionBy(*self._groups, RANGE).orderBy(*self._order))
+
 
 def keys_at_positions(
     frame: DataFrame, columns: Sequence[str], positions: Sequence[int], rows: int
