@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import NOON, assert_rows, checkout, frame, order, plan_of, product, write_file, write_shop
 from tillhouse.operators import catalog, joins, requests
 from tillhouse.operators.ordering import top_per_group
+from tillhouse.operators.similarity import pair_sums
 from tillhouse.plans.setup import init_store
 from tillhouse.queries import intake, models, recommendations, reports, storefront, warehouse
 from tillhouse.queries.shop import Shop
@@ -110,6 +111,23 @@ def rows_scanned(node):
     return sum(rows_scanned(node.children().apply(n)) for n in range(node.children().size()))
 
 
+def rows_shuffled(node):
+    """How many rows the shuffles under an executed physical plan wrote."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return rows_shuffled(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return rows_shuffled(node.plan())
+    own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+    return own + sum(rows_shuffled(node.children().apply(n)) for n in range(node.children().size()))
+
+
+def test_pairing_shuffles_the_entries_of_small_baskets_once(spark):
+    entries = spark.range(0, 6000, numPartitions=4).selectExpr("id div 3 AS customer_id", "id % 3 AS product_id")
+    sums = pair_sums(entries.withColumn("quantity", F.lit(1.0)))
+    assert_rows(sums, [(0, 1, 2000, 2000.0), (0, 2, 2000, 2000.0), (1, 2, 2000, 2000.0)])
+    assert 0 < rows_shuffled(sums._jdf.queryExecution().executedPlan()) < 6100
+
+
 def test_attribution_reads_the_events_three_times_and_stores_few_of_their_running_counts(spark, tmp_path, monkeypatch):
     start = datetime(2025, 1, 1)
     events = [(n, 1, None, "page_view", "kiosk", start + timedelta(seconds=n)) for n in range(3000)]

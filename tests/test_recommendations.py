@@ -179,6 +179,14 @@ def test_all_pairs_are_complete_when_baskets_are_tiled(spark, small_tiles):
     assert_rows(ProductSimilarities.of(matrix).scores(wanted), [(*pair, s) for pair, s in scores.items()])
 
 
+@pytest.mark.parametrize("tile_size", [1, 3, 128])
+def test_null_keys_pair_with_nothing_and_repeated_entries_each_count(spark, monkeypatch, tile_size):
+    monkeypatch.setattr(similarity, "TILE_SIZE", tile_size)
+    entries = [(1, 1, 1), (1, 1, 1), (1, 2, 2), (1, None, 5), (1, 3, 0), (1, 4, None)]
+    entries += [(2, 1, 1), (2, 2, 1), (None, 1, 1), (None, 2, 2)]
+    assert_rows(item_similarity(frame(spark, MATRIX, entries)), [(1, 2, 3, 5 / 6)])
+
+
 def test_approximate_neighbours_have_true_scores_and_become_exact_with_enough_reach(spark):
     entries = random_matrix(8, large_baskets=3)
     similarities, scores = ProductSimilarities.of(frame(spark, MATRIX, entries)), signed_squared_cosines(entries)

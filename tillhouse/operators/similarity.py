@@ -114,25 +114,12 @@ class Baskets:
 
 def pair_sums(entries: DataFrame) -> DataFrame:
     """Dot products and shared buyers. A large basket is paired tile by tile, so many tasks share it."""
-    tiles = F.coalesce(F.ceil(F.col("size") / TILE_SIZE), F.lit(1))
-    tiled = lookup(entries, large_baskets(entries), "customer_id", "left").withColumns(
-        {"tile": F.pmod(F.xxhash64("product_id"), tiles), "last_tile": tiles - 1}
-    )
-    left = tiled.withColumn("other_tile", F.explode(F.sequence("tile", "last_tile")))
-    right = tiled.select(
-        "customer_id",
-        F.col("tile").alias("other_tile"),
-        F.col("product_id").alias("other_product_id"),
-        F.col("quantity").alias("other_quantity"),
-    ).withColumn("tile", F.explode(F.sequence(F.lit(0), "other_tile")))
-    square = ["customer_id", "tile", "other_tile"]
-    pairs = (
-        left.repartition(_stated_partitions(entries), *square)
-        .join(right.hint("merge"), square)
-        .where("tile < other_tile OR product_id < other_product_id")
-    )
+    # Stored, its size is known before the joins are planned, so a short list costs no shuffle of the entries.
+    large = materialize(large_baskets(entries))
+    in_small = _basket_pairs(lookup(entries, large, "customer_id", "left_anti"))
+    in_large = _tile_pairs(lookup(entries, large, "customer_id"))
     return (
-        lower_id_first(pairs, "quantity", "other_quantity")
+        lower_id_first(in_small.unionByName(in_large), "quantity", "other_quantity")
         .groupBy(*PAIR)
         .agg(
             F.count("*").alias("shared_customers"),
@@ -174,6 +161,35 @@ def large_baskets(entries: DataFrame) -> DataFrame:
     return entries.groupBy("customer_id").agg(F.count("*").alias("size")).where(F.col("size") > TILE_SIZE)
 
 
+def _basket_pairs(entries: DataFrame) -> DataFrame:
+    """Every two entries of a customer, once. Both sides of the join read the same shuffle."""
+    baskets = entries.select("customer_id", "product_id", "quantity")
+    baskets = baskets.repartition(_stated_partitions(entries), "customer_id")
+    others = baskets.toDF("customer_id", "other_product_id", "other_quantity").hint("merge")
+    pairs = baskets.join(others, "customer_id").where("product_id < other_product_id")
+    return pairs.select(*PAIR, "quantity", "other_quantity")
+
+
+def _tile_pairs(entries: DataFrame) -> DataFrame:
+    """`_basket_pairs`, in either direction, for entries that hold the `size` of their large basket."""
+    tiles = F.ceil(F.col("size") / TILE_SIZE)
+    tiled = entries.withColumns({"tile": F.pmod(F.xxhash64("product_id"), tiles), "last_tile": tiles - 1})
+    left = tiled.withColumn("other_tile", F.explode(F.sequence("tile", "last_tile")))
+    right = tiled.select(
+        "customer_id",
+        F.col("tile").alias("other_tile"),
+        F.col("product_id").alias("other_product_id"),
+        F.col("quantity").alias("other_quantity"),
+    ).withColumn("tile", F.explode(F.sequence(F.lit(0), "other_tile")))
+    square = ["customer_id", "tile", "other_tile"]
+    return (
+        left.repartition(_stated_partitions(entries), *square)
+        .join(right.hint("merge"), square)
+        .where("tile < other_tile OR product_id < other_product_id")
+        .select(*PAIR, "quantity", "other_quantity")
+    )
+
+
 def _dots(terms: DataFrame) -> DataFrame:
     return terms.groupBy(*PAIR).agg(F.sum(F.col("quantity") * F.col("too")).alias("dot"))
 
